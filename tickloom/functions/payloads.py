@@ -1,62 +1,64 @@
 """Strict reading of JSON payloads with built-in functions.
 
-``from_json`` is lenient: it ignores text after the first value, turns numbers into strings
-and gives null both for an absent key and for an explicit null. These helpers close those gaps.
+``from_json`` is lenient: it ignores text after the first value, reads on past some syntax errors,
+turns numbers into strings, and gives null both for an absent key and for an explicit null. These
+helpers close those gaps.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": "damage"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 # Spellings of infinity that the parser takes but no sender's JSON library writes.
 _FOREIGN_INFINITY = r"INF|\+Infinity"
 _STRING_MARK = "'"
 
 
-def _seal(payload: Column) -> Column:
-    return F.xxhash64(payload).cast("string")
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _parse_sealed(payload: Column, text: Column, element_type: str) -> Column:
-    """Parse ``[text, seal]``. The seal is reached only if the text is exactly one value.
+def _single_object(payload: Column, text: Column, object_type: str) -> Column:
+    """The parsed text; null unless the payload is exactly one UTF-8 JSON object.
 
-    Because the seal is a hash of the payload, a payload cannot bring its own.
+    The text is parsed as the first of a pair whose second, the seal, is reached only if nothing
+    follows the object. The seal is a hash of the payload, so a payload cannot bring its own.
     """
-    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), _seal(payload), F.lit('"}]'))
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     suspect = text.contains("INF") | text.contains("+Inf")
     foreign = suspect & F.regexp_replace(text, _STRING_LITERAL, "").rlike(_FOREIGN_INFINITY)
-    return F.when(
-        F.is_valid_utf8(payload.cast("string")) & ~foreign,
-        F.from_json(sealed, f"array<{element_type}>", _OPTIONS),
-    )
+
+    def unseal(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        is_sealed = (F.size(pair) == 2) & (F.get(pair, 1)["seal"].try_cast("string") == seal)
+        return F.when(parsed["damage"].isNull() & is_sealed, F.get(pair, 0))
+
+    parsed = F.from_json(sealed, f"pair array<{object_type}>, damage string", _OPTIONS)
+    return F.when(F.is_valid_utf8(payload.cast("string")) & ~foreign, let(parsed, unseal))
 
 
 def parse_fields(payload: Column, keys: Iterable[str]) -> Column:
-    """Parse the given keys as variants, which keep their JSON type. See ``single_object``.
+    """A struct of the given keys as variants, which keep their JSON type; null if it is no object.
 
     An absent key is SQL null, an explicit null is a variant null, and of a repeated key the
     last counts.
     """
     fields = ", ".join(f"`{key}`: variant" for key in (*keys, "seal"))
-    return _parse_sealed(payload, payload.cast("string"), f"struct<{fields}>")
+    return _single_object(payload, payload.cast("string"), f"struct<{fields}>")
 
 
 def parse_members(payload: Column) -> Column:
-    """Parse all top-level keys into a map. See ``single_object`` and ``member_types``.
+    """All top-level members as a map for ``member_types``; null if the payload is no object.
 
     Every string is given a leading mark first, so that ``"1"`` stays apart from ``1``.
     """
     marked = F.regexp_replace(payload.cast("string"), _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    return _parse_sealed(payload, marked, "map<string, string>")
-
-
-def single_object(parsed: Column, payload: Column) -> Column:
-    """The object in a parse result; null unless the payload is exactly one UTF-8 JSON object."""
-    intact = (F.size(parsed) == 2) & (F.get(parsed, 1)["seal"].try_cast("string") == _seal(payload))
-    return F.when(intact, F.get(parsed, 0))
+    return _single_object(payload, marked, "map<string, string>")
 
 
 def member_types(members: Column) -> Column:

@@ -80,4 +80,7 @@ def _fit_segment(segment: pa.Table, steps: int) -> pa.Table:
             "next_variance": np.concatenate(next_variances),
         }
     )
-    return fits if segment["segment"][0].is_valid else fits.slice(likelihoods.argmax(), 1)
+    if not segment["segment"][0].is_valid:
+        return fits.slice(likelihoods.argmax(), 1)
+    # Past the end of a series there are segments of borrowed returns only.
+    return fits if first < segment.num_rows else fits.slice(0, 0)

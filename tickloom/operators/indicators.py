@@ -78,14 +78,16 @@ def strength_index(position: Column, period: int = WILDER_PERIOD) -> Column:
     return F.when(position > period, 100 * F.coalesce(share, F.lit(0.5)))
 
 
-def with_rsi(series: Series, period: int = WILDER_PERIOD) -> Series:
-    """Add ``rsi`` to series of finite closes."""
+def with_rsi(series: Series, period: int = WILDER_PERIOD, and_standard: bool = False) -> Series:
+    """Add ``rsi`` to series of finite closes, and if asked the standard indicators in the same pass."""
     position = F.col("position")
+
+    def framed(window: WindowSpec) -> dict[str, Column]:
+        columns = {"change": close_change(window), "position": F.row_number().over(window)}
+        return columns | (standard_indicators(window) if and_standard else {})
+
     return (
-        series.with_frames(
-            lambda window: {"change": close_change(window), "position": F.row_number().over(window)},
-            before=period + 1,
-        )
+        series.with_frames(framed, before=max(period + 1, LONG_ROWS - 1))
         .with_recurrences(**gain_and_loss(F.col("change"), position, period))
         .with_columns(rsi=strength_index(position, period))
     )
@@ -101,7 +103,7 @@ def rsi(raw: DataFrame, period: int = WILDER_PERIOD) -> DataFrame:
 
 def clean_indicators(raw: DataFrame) -> DataFrame:
     """Moving averages, volatility and relative strength over the final close of each bar."""
-    rated = with_rsi(with_indicators(close_series(raw))).rows()
+    rated = with_rsi(close_series(raw), and_standard=True).rows()
     return rated.select("symbol", "event_time", "close_price", "sma_5", "sma_20", "volatility", "rsi")
 
 

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.payloads import member_types, parse_fields, parse_members, single_object
+from tickloom.functions.payloads import let, member_types, parse_fields, parse_members
 from tickloom.functions.times import format_bar_time, utc_date
 from tickloom.operators.evaluation import with_column_once
 from tickloom.schemas import BAR_VALUES, MESSAGE_FIELDS, QUOTE_VALUES
@@ -16,6 +16,19 @@ from tickloom.schemas import BAR_VALUES, MESSAGE_FIELDS, QUOTE_VALUES
 # The only prices that may be written in quotes, since JSON has no numbers for them.
 NON_FINITE_PRICES = ("NaN", "Infinity", "-Infinity")
 
+# Nearly all messages have just the seven keys, in order, with plain values. Those are valid by
+# their looks and can be parsed without examining each value's type, which is three times as fast.
+_INTEGER = r"-?(?:0|[1-9]\d{0,17}+)"
+_PLAIN_TEXT = r'"[ !#-\[\]-~]{0,%d}+"'
+_PLAIN_VALUES = {
+    "symbol": _PLAIN_TEXT % schemas.MAX_SYMBOL_LENGTH,
+    "timestamp": _PLAIN_TEXT % schemas.MAX_TIME_LENGTH,
+    **dict.fromkeys(("open", "high", "low", "close"), rf"{_INTEGER}(?:\.\d{{1,30}}+)?+"),
+    "volume": _INTEGER,
+}
+_PLAIN_MEMBERS = ", ?".join(f'"{key}": ?{value}' for key, value in _PLAIN_VALUES.items())
+_PLAIN_MESSAGE = rf"\A\{{{_PLAIN_MEMBERS}\}}\z"
+
 
 def bar_to_quote(bars: DataFrame) -> DataFrame:
     """The seven values of a quote for each bar that can be sent, which is one with a volume."""
@@ -43,16 +56,33 @@ def stamp_ingest(quotes: DataFrame, now: datetime) -> DataFrame:
     return quotes.select(*QUOTE_VALUES, F.lit(now).alias("ingest_at"))
 
 
-def _has_right_type(key: str, value: Column, json_type: Column) -> Column:
+def _has_right_type(key: str, value: Column) -> Column:
+    json_type = F.schema_of_variant(value)
     if key in ("symbol", "timestamp"):
         return json_type.isin("STRING", "VOID")
     if key == "volume":
         return json_type.isin("BIGINT", "VOID")
-    return (
-        json_type.startswith("DECIMAL")
-        | json_type.isin("DOUBLE", "BIGINT", "VOID")
-        | ((json_type == "STRING") & value.try_cast("string").isin(*NON_FINITE_PRICES))
+    is_number = json_type.rlike("^(DECIMAL|DOUBLE|BIGINT|VOID)")
+    return is_number | value.try_cast("string").isin(*NON_FINITE_PRICES).eqNullSafe(True)
+
+
+def _examine(fields: Column) -> Column:
+    """The typed ``message`` and the ``reason`` against it, from an object's fields as variants."""
+    types = schemas.column_types(schemas.MESSAGE)
+    values = {key: fields[key].try_cast(types[key]) for key in MESSAGE_FIELDS}
+    wrong_types = (
+        fields[key].isNotNull() & ~_has_right_type(key, fields[key]) for key in MESSAGE_FIELDS
+    )
+    too_long = (F.length(values["symbol"]) > schemas.MAX_SYMBOL_LENGTH) | (
+        F.length(values["timestamp"]) > schemas.MAX_TIME_LENGTH
+    )
+    reason = (
+        F.when(reduce(or_, wrong_types, fields.isNull()), "malformed")
+        .when(reduce(or_, (fields[key].isNull() for key in MESSAGE_FIELDS)), "missing_key")
+        .when(too_long, "too_long")
     )
+    message = F.struct(*(value.alias(key) for key, value in values.items()))
+    return F.struct(message.alias("message"), reason.alias("reason"))
 
 
 def decode_message(records: DataFrame) -> DataFrame:
@@ -62,30 +92,15 @@ def decode_message(records: DataFrame) -> DataFrame:
     (not exactly one UTF-8 JSON object, or a value of the wrong type), ``missing_key`` and
     ``too_long``. Values may be null and unknown keys are ignored.
     """
-    payload, fields = F.col("payload"), F.col("_fields")
-    parsed = with_column_once(records, "_parsed", parse_fields(payload, MESSAGE_FIELDS))
-    parsed = with_column_once(parsed, "_fields", single_object(F.col("_parsed"), payload))
-    types = {f"_type_{key}": F.schema_of_variant(fields[key]) for key in MESSAGE_FIELDS}
-
-    well_typed = reduce(
-        and_,
-        (
-            fields[key].isNull() | _has_right_type(key, fields[key], F.col(f"_type_{key}"))
-            for key in MESSAGE_FIELDS
-        ),
-    )
-    too_long = (F.length("symbol") > schemas.MAX_SYMBOL_LENGTH) | (
-        F.length("record_time") > schemas.MAX_TIME_LENGTH
+    payload, text = F.col("payload"), F.col("payload").cast("string")
+    no_reason = F.lit(None).cast("string").alias("reason")
+    plain = F.struct(F.from_json(text, schemas.MESSAGE).alias("message"), no_reason)
+    fields = parse_fields(payload, MESSAGE_FIELDS)
+    outcome = F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(let(fields, _examine))
+    decoded = with_column_once(records, "_outcome", outcome)
+    return decoded.select(
+        *records.columns, *message_to_raw(F.col("_outcome.message")), "_outcome.reason"
     )
-    reason = (
-        F.when(fields.isNull() | ~well_typed, "malformed")
-        .when(reduce(or_, (fields[key].isNull() for key in MESSAGE_FIELDS)), "missing_key")
-        .when(too_long, "too_long")
-    )
-    sql_types = schemas.column_types(schemas.QUOTES)
-    values = {name: fields[key].try_cast(sql_types[name]) for key, name in MESSAGE_FIELDS.items()}
-    decoded = with_column_once(parsed.withColumns(types | values), "reason", reason)
-    return decoded.select(*records.columns, *QUOTE_VALUES, "reason")
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:
@@ -100,12 +115,8 @@ def rejected_messages(decoded: DataFrame) -> DataFrame:
 
 def message_schema_drift(records: DataFrame) -> DataFrame:
     """Per day, how many messages carry each top-level key with each JSON type."""
-    payload = F.col("payload")
-    parsed = with_column_once(records, "_parsed", parse_members(payload))
-    objects = with_column_once(parsed, "_members", single_object(F.col("_parsed"), payload))
-    members = objects.select(
-        utc_date("sent_at").alias("sent_date"), "message_id", F.inline(member_types(F.col("_members")))
-    )
+    types = let(parse_members(F.col("payload")), member_types)
+    members = records.select(utc_date("sent_at").alias("sent_date"), "message_id", F.inline(types))
     census = members.groupBy("sent_date", "field_name", "json_type").agg(
         F.count("*").alias("message_count"), F.min("message_id").alias("first_message_id")
     )

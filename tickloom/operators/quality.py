@@ -155,7 +155,7 @@ def reconcile_raw_with_provider(raw: DataFrame, bars: DataFrame) -> DataFrame:
     finished = priced_bars(bars).select(
         "symbol", period_start("bar_time", MINUTE).alias("minute"), F.struct("bar_time", "close_price").alias("finished")
     )
-    minutes = polled.unionByName(finished, allowMissingColumns=True).groupBy("symbol", "minute").agg(
+    minutes = polled.unionByName(finished, allowMissingColumns=True).groupBy("minute", "symbol").agg(
         *(F.max(side)["close_price"].alias(side) for side in ("polled", "finished"))
     )
     ours, theirs = F.col("polled"), F.col("finished")

@@ -1,6 +1,6 @@
 """Raw quotes: typing, validation, versions of a bar, and the series that indicators run on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.prices import cast_close, cast_volume, is_price
@@ -61,9 +61,10 @@ def close_series(raw: DataFrame) -> Series:
     return Series.of(priced_quotes(raw), ["symbol"], ["event_time"], sizes=sizes, dedupe=final_closes)
 
 
-def winning_versions(quotes: DataFrame, *aggregates) -> DataFrame:
+def winning_versions(quotes: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per bar, with all values from its winning version, and any further aggregates."""
-    bars = quotes.groupBy(*BAR_KEY).agg(F.max(F.struct(*VERSION_ORDER)).alias("_winner"), *aggregates)
+    # This aggregation sorts, and times tell rows apart much sooner than symbols do.
+    bars = quotes.groupBy("event_time", "symbol").agg(F.max(F.struct(*VERSION_ORDER)).alias("_winner"), *aggregates)
     winner = (F.col("_winner")[name].alias(name) for name in (*BAR_VALUES, "ingest_at"))
     return bars.select(*BAR_KEY, *winner, *bars.columns[len(BAR_KEY) + 1 :])
 

@@ -23,7 +23,7 @@ from tickloom.sources.scratch import materialize
 ROW_NO = "_row_no"
 SEGMENT = "_segment"
 # Segments are smaller than a task's limit because several may be hashed to the same task.
-SEGMENTS_PER_GROUP = 4
+SEGMENTS_PER_GROUP = 16
 
 FrameColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -146,7 +146,7 @@ class Series:
 
         return self._map(
             lambda whole: apply(whole, series_order(self.keys, self.order)),
-            lambda cut: apply(self._padded(cut, before, after), self._segment_order()).where(
+            lambda cut: apply(self._dealt(self._padded(cut, before, after)), self._segment_order()).where(
                 self._is_at_home()
             ),
         )
@@ -172,7 +172,7 @@ class Series:
                 both = F.when(carry.isNotNull() & own.isNotNull(), aggregates[name].combine(carry, own))
                 return F.coalesce(both, own, carry)
 
-            return self._carry(within(cut, self._segment_order()), totals, carries, stitch)
+            return self._carry(within(self._dealt(cut), self._segment_order()), totals, carries, stitch)
 
         return self._map(lambda whole: within(whole, series_order(self.keys, self.order)), across_segments)
 
@@ -186,7 +186,7 @@ class Series:
                 f"_weight_{name}": Recurrence(decay, F.when(opens, decay).otherwise(0.0))
                 for name, (decay, _) in recurrences.items()
             }
-            local = materialize(solve(cut, [*self.keys, SEGMENT], [ROW_NO], recurrences | weights))
+            local = materialize(solve(self._dealt(cut), [*self.keys, SEGMENT], [ROW_NO], recurrences | weights))
             ends = local.groupBy(*self.keys, SEGMENT).agg(
                 *(F.max_by(name, ROW_NO).alias(f"_end_{name}") for name in (*recurrences, *weights))
             )
@@ -224,6 +224,11 @@ class Series:
     def _segment_order(self) -> WindowSpec:
         return series_order([*self.keys, SEGMENT], [ROW_NO])
 
+    def _dealt(self, cut: DataFrame) -> DataFrame:
+        """Segments over all shuffle partitions; merging them by size would leave a few slow tasks."""
+        partitions = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cut.repartition(partitions, *self.keys, SEGMENT)
+
     def _is_at_home(self) -> Column:
         return F.col(SEGMENT) == floor_div(F.col(ROW_NO), self.segment_rows)
 

@@ -13,6 +13,7 @@ from tickloom.operators.bars import bar_series, distinct_bars
 from tickloom.operators.quotes import rows_per_symbol
 from tickloom.operators.series import Series, running_last, running_sum
 from tickloom.operators.skew import attach
+from tickloom.schemas import BAR_VALUES
 
 TRADE_ORDER = ("trade_time", "trade_id")
 DAY_KEY = ("symbol", "session_date")
@@ -37,7 +38,8 @@ def with_bar_time(trades: DataFrame, bar_seconds: int = MINUTE) -> DataFrame:
 def ohlcv_bars(trades: DataFrame, bar_seconds: int = MINUTE) -> DataFrame:
     """Open, high, low, close, volume and number of trades per symbol and clock period."""
     order = F.struct(*TRADE_ORDER)
-    return with_bar_time(usable_trades(trades).distinct(), bar_seconds).groupBy("symbol", "bar_time").agg(
+    distinct = with_bar_time(usable_trades(trades).distinct(), bar_seconds)
+    bars = distinct.groupBy("bar_time", "symbol").agg(
         F.min_by("price", order).alias("open_price"),
         F.max("price").alias("high_price"),
         F.min("price").alias("low_price"),
@@ -45,6 +47,7 @@ def ohlcv_bars(trades: DataFrame, bar_seconds: int = MINUTE) -> DataFrame:
         F.sum("trade_size").alias("volume"),
         F.count("*").alias("trade_count"),
     )
+    return bars.select("symbol", "bar_time", *BAR_VALUES, "trade_count")
 
 
 def session_vwap(trades: DataFrame) -> DataFrame:
@@ -89,7 +92,6 @@ def ranged_bars(bars: DataFrame) -> DataFrame:
 
 def trades_with_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Each trade with the bar of its minute, and a verdict on whether its price fits that bar."""
-    key = ["symbol", "bar_time"]
     minutes = with_bar_time(usable_trades(trades).distinct())
     price, low, high = F.col("price"), F.col("low_price"), F.col("high_price")
     verdict = (
@@ -98,7 +100,8 @@ def trades_with_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
         .when(price > ABOVE_RANGE * high, "above")
         .otherwise("inside")
     )
-    return attach(minutes, distinct_bars(ranged_bars(bars)), key, "left").select(
+    # Nothing after this join needs its partitioning, so Spark is free to split a crowded minute.
+    return minutes.join(distinct_bars(ranged_bars(bars)), ["bar_time", "symbol"], "left").select(
         "trade_id",
         "symbol",
         "trade_time",

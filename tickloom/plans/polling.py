@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import current_time
-from tickloom.operators.bars import BAR_COLUMNS, distinct_bars, latest_bar
+from tickloom.operators.bars import distinct_bars, latest_bar
 from tickloom.operators.skew import attach
 from tickloom.plans.checks import counts_by
 from tickloom.sources.provider import Provider, drop_failed_fetches, failed_fetches, fetch_bars
@@ -28,12 +28,6 @@ class SnapshotReport:
     failed: int
 
 
-@dataclass(frozen=True)
-class HistoryReport:
-    messages_sent: int
-    without_volume: int
-
-
 def store_answers(symbols: DataFrame, provider: Provider, output: str, max_requests: int = 8) -> DataFrame:
     """Ask the provider for each symbol and return its answers as stored in ``output/answers``.
 
@@ -86,12 +80,12 @@ def _newest_bars(symbols: DataFrame, source: DataFrame | Provider, max_requests:
     return latest_bar(drop_failed_fetches(answers)).unionByName(failures, allowMissingColumns=True)
 
 
-def publish_bar_history(bars: DataFrame, topic: Topic, label: str = "history") -> HistoryReport:
-    """Publish every bar once, so that the past can be loaded by the same route as live quotes."""
-    with scratch_scope():
-        history = materialize(distinct_bars(bars.select(*BAR_COLUMNS)))
-        publish_quotes(history, topic, label)
-        total, sent = history.agg(F.count("*"), F.count("volume")).first()
-    report = HistoryReport(sent, total - sent)
-    log.info("%s", report)
-    return report
+def publish_bar_history(bars: DataFrame, topic: Topic, label: str = "history") -> int:
+    """Publish every bar once, so that the past can be loaded by the same route as live quotes.
+
+    Returns the number of bars that were skipped because they have no volume.
+    """
+    publish_quotes(distinct_bars(bars), topic, label)
+    skipped = distinct_bars(bars.where(F.col("volume").isNull())).count()
+    log.info("published the history; skipped %d bars without a volume", skipped)
+    return skipped

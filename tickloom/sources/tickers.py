@@ -30,13 +30,14 @@ class TickerLists:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._files = VersionedTable(spark, f"{path}/files", "value string", _list_key(F.col("url")), "text")
+        self._files = VersionedTable(spark, f"{path}/files", "value string", _list_key(F.col("url")), "text", rebalance=False)
         self._origins = VersionedTable(spark, f"{path}/origins", _ORIGINS)
 
     def write_symbols(self, lists: DataFrame) -> None:
         """Replace the files of the given urls with their ``tickers``. Other urls keep theirs."""
         lists = lists.where(F.size("tickers") > 0)
-        self._files.replace(lists.select("url", F.array_join("tickers", "\n").alias("value")))
+        texts = lists.select("url", F.array_join("tickers", "\n").alias("value"))
+        self._files.replace(texts.repartition(self._spark.sparkContext.defaultParallelism, "url"))
         origins = lists.select("url", "page_id")
         self._origins.overwrite(self._origins.read().join(origins, "url", "left_anti").unionByName(origins))
 

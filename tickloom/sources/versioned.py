@@ -35,7 +35,11 @@ def _partition_name(value: Column) -> Column:
 
 
 class VersionedTable:
-    """A table at ``path``. Writers give its schema and the expression that names partitions."""
+    """A table at ``path``. Writers give its schema and the expression that names partitions.
+
+    Rebalancing gathers small partitions into few files and splits oversized ones. It costs a
+    shuffle, which rows that come more or less in partition order can do without.
+    """
 
     def __init__(
         self,
@@ -44,10 +48,11 @@ class VersionedTable:
         schema: StructType | str | None = None,
         partition_by: Column | None = None,
         file_format: str = "parquet",
+        rebalance: bool = True,
     ):
         self._spark = spark
         self._root = Location(spark, path)
-        self._format = file_format
+        self._format, self._rebalance = file_format, rebalance
         self._partition = _partition_name(F.lit(None) if partition_by is None else partition_by)
         self._is_partitioned = partition_by is not None
         self._written: dict[str, OwnFolder] = {}
@@ -74,7 +79,7 @@ class VersionedTable:
         """The stored partitions that a single column of values names."""
         if not self.partitions:
             return []
-        names = values.select(_partition_name(values[0]).alias(_PART))
+        names = values.toDF(_PART).select(_partition_name(F.col(_PART)).alias(_PART))
         return [name for (name,) in names.where(F.col(_PART).isin(self.partitions)).distinct().collect()]
 
     def partitions_from(self, first_day: str | None) -> list[str]:
@@ -164,9 +169,9 @@ class VersionedTable:
             rows.select(*self.schema.names).write.format(self._format).save(folder.path)
             return {NO_VALUE: name}
         labelled = rows.select(*self.schema.names, self._partition.alias(_PART))
-        # Rebalancing gathers small partitions into few files and splits oversized ones.
-        writer = labelled.hint("rebalance", _PART).write.partitionBy(_PART)
-        writer.format(self._format).save(folder.path)
+        if self._rebalance:
+            labelled = labelled.hint("rebalance", _PART)
+        labelled.write.partitionBy(_PART).format(self._format).save(folder.path)
         return {part.partition("=")[2]: f"{name}/{part}" for part in folder.names(f"{_PART}=")}
 
     def _commit(self, emptied: Iterable[str], added: dict[str, str], marks: Marks | None) -> None:

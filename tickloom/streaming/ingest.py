@@ -77,7 +77,7 @@ def stream_upsert_bars(records: DataFrame, path: str, every_seconds: int | None
 
     def last_sent(versions: DataFrame) -> DataFrame:
         newest = F.max(F.struct("sent_at", "message_id", *BAR_VALUES))
-        return versions.groupBy(*BAR_KEY).agg(newest.alias("newest")).select(*BAR_KEY, "newest.*")
+        return versions.groupBy("event_time", "symbol").agg(newest.alias("newest")).select(*BAR_KEY, "newest.*")
 
     def merge(batch: Batch) -> None:
         if batch.is_in(bars):

@@ -10,6 +10,7 @@ from tickloom.operators.bars import latest_bar
 from tickloom.operators.skew import join_on
 from tickloom.plans.incremental import IndicatorStore
 from tickloom.schemas import QUOTE_VALUES
+from tickloom.sources.scratch import materialize
 from tickloom.sources.topic import Topic, publish_quotes
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.batches import Batch, start_batches
@@ -26,7 +27,8 @@ def stream_latest_quotes(
     ticking = bars.unionByName(clock.load().where(F.col("value") < 0).select(), allowMissingColumns=True)
 
     def publish(batch: Batch) -> None:
-        publish_quotes(batch.rows, topic, batch.label)
+        # Computing the rows is what saves the state, also for a cycle that was published before.
+        publish_quotes(materialize(batch.rows), topic, batch.label)
 
     return start_batches(latest_bar(ticking), publish, checkpoint, every_seconds, output_mode="complete")
 

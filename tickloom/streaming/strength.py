@@ -48,7 +48,7 @@ def current_rsi(spark: SparkSession, path: str) -> DataFrame:
 def stream_rsi(bars: DataFrame, path: str, every_seconds: int | None = None) -> StreamingQuery:
     """Keep ``current_rsi`` up to date, and append each batch's changed symbols to ``path/updates``."""
     spark = bars.sparkSession
-    history = VersionedTable(spark, f"{path}/closes", _CLOSES, session_date("bar_time"))
+    history = VersionedTable(spark, f"{path}/closes", _CLOSES, session_date("bar_time"), rebalance=False)
     day_ends, updates = _day_ends(spark, path), ParquetTable(spark, f"{path}/updates", _CURRENT)
 
     def update(batch: Batch) -> None:

@@ -42,7 +42,7 @@ class _Touched:
 
 def _trade_log(spark: SparkSession, path: str, bar_seconds: int) -> VersionedTable:
     day = session_date(period_start("trade_time", bar_seconds))
-    return VersionedTable(spark, f"{path}/trades", schemas.TRADES, day)
+    return VersionedTable(spark, f"{path}/trades", schemas.TRADES, day, rebalance=False)
 
 
 def live_bars(spark: SparkSession, path: str) -> VersionedTable:
@@ -85,7 +85,7 @@ def stream_trades_with_bars(
     """
     spark = trades.sparkSession
     matches, seen_trades = trade_matches(spark, path), _trade_log(spark, path, MINUTE)
-    seen_bars = VersionedTable(spark, f"{path}/bars", _RANGES, session_date("bar_time"))
+    seen_bars = VersionedTable(spark, f"{path}/bars", _RANGES, session_date("bar_time"), rebalance=False)
 
     def update(batch: Batch) -> None:
         is_trade = F.col("trade_id").isNotNull()
