@@ -86,14 +86,19 @@ def daily_returns(bars: list[tuple]) -> dict[str, dict]:
 def wilder(values: list[float]) -> list[float | None]:
     averages = []
     for count, value in enumerate(values, start=1):
-        averages.append(None if count < 14 else sum(values[:14]) / 14 if count == 14 else (13 * averages[-1] + value) / 14)
+        averages.append(
+            None if count < 14 else sum(values[:14]) / 14 if count == 14 else (13 * averages[-1] + value) / 14
+        )
     return averages
 
 
 def rsi(closes: list[float]) -> list[float | None]:
     changes = [close - earlier for earlier, close in zip(closes, closes[1:], strict=False)]
     gains, losses = (wilder([max(sign * change, 0.0) for change in changes]) for sign in (1, -1))
-    rated = [None if g is None else 100 * g / (g + l) if g + l else 50.0 for g, l in zip(gains, losses, strict=True)]
+    rated = [
+        None if gain is None else 100 * gain / (gain + loss) if gain + loss else 50.0
+        for gain, loss in zip(gains, losses, strict=True)
+    ]
     return [None, *rated][: len(closes)]
 
 

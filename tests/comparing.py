@@ -33,7 +33,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '**/*.parquet' if path.is_dir() else path}')")
+            connection.sql(
+                f"CREATE VIEW {name} AS FROM read_parquet('{path / '**/*.parquet' if path.is_dir() else path}')"
+            )
         return connection.sql(statement).to_arrow_table()
 
 

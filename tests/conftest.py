@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 from tests import invented
 from tickloom import settings
 
+# The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -17,7 +20,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={folder} {QUICK_START}")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config("spark.sql.shuffle.partitions", "4")
@@ -50,7 +54,7 @@ def odd_dir(tmp_path_factory) -> str:
 def tight_limits(spark) -> Iterator[None]:
     """Limits so low that the busy symbol is cut into short segments and joins cannot broadcast."""
     spark.conf.set(settings.MAX_GROUP_ROWS, 240)
-    spark.conf.set(settings.MAX_BROADCAST_ROWS, 2)
+    spark.conf.set(settings.MAX_BROADCAST_BYTES, 50)
     yield
     spark.conf.unset(settings.MAX_GROUP_ROWS)
-    spark.conf.unset(settings.MAX_BROADCAST_ROWS)
+    spark.conf.unset(settings.MAX_BROADCAST_BYTES)

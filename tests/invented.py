@@ -116,7 +116,9 @@ def _raw(chance: random.Random, bars: list[tuple]) -> list[tuple]:
             continue
         if symbol == "BUSY":
             time += timedelta(seconds=chance.choice([0, 0, 0.25, 17, 59.999999]))
-        texts = (str(time.astimezone(NEW_YORK)), time.isoformat().replace("+00:00", "Z"), str(time)[:-6], str(time)[:10])
+        texts = (
+            str(time.astimezone(NEW_YORK)), time.isoformat().replace("+00:00", "Z"), str(time)[:-6], str(time)[:10]
+        )
         text = _spoil(chance, chance.choices(texts, (20, 2, 2, 0.5))[0], ODD_TIMES)
         name = _spoil(chance, symbol, (None, "", f" {symbol}", symbol.lower(), "CC.B"))
         for _ in range(chance.choice([1, 1, 1, 1, 2, 6 if symbol == "NA" else 1])):

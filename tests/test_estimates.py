@@ -45,7 +45,9 @@ def test_heavy_symbols_are_found_and_light_ones_are_not(spark, large_sample_dir,
         total = counts.total()
         assert {symbol for symbol, count in counts.items() if count >= 0.02 * total} <= {row[1] for row in found[day]}
         for _, symbol, day_rows, estimate in found[day]:
-            assert day_rows == total and counts[symbol] >= 0.01 * total and abs(estimate - counts[symbol]) <= 0.01 * total
+            assert day_rows == total and counts[symbol] >= 0.01 * total and abs(
+                estimate - counts[symbol]
+            ) <= 0.01 * total
 
 
 def test_return_quantiles_are_within_half_a_percent_in_rank(spark, large_sample_dir):

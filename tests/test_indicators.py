@@ -59,7 +59,9 @@ def test_times_are_read_strictly_and_written_with_their_offset(spark):
         "2024-11-03 06:30:00": ("2024-11-03 06:30:00", "2024-11-03 01:30:00-05:00"),
         "1970-01-01": ("1970-01-01 00:00:00", "1969-12-31 19:00:00-05:00"),
     }
-    unreadable = [None, "", "oops", "2024", "2024-3-8", "09:30:00", "2024-02-30", " 2024-03-08", "2024-03-08\n", "epoch"]
+    unreadable = [
+        None, "", "oops", "2024", "2024-3-8", "09:30:00", "2024-02-30", " 2024-03-08", "2024-03-08\n", "epoch"
+    ]
     texts = frame(spark, [(text,) for text in (*readable, *unreadable)], "text string")
     time = parse_event_time(F.col("text"))
     assert_same_rows(
@@ -97,7 +99,9 @@ def test_rsi_of_every_raw_row(spark, odd_dir, tight_limits):
         keyed = [(brute_force.event_time(row[1]), row[7], row[5], row[6]) for row in rows]
         ordered = sorted(keyed, key=lambda row: brute_force.nulls_first(*row))
         rated = iter(brute_force.rsi([close for _, _, close, _ in ordered if brute_force.is_finite(close)]))
-        expected += [(symbol, row[0], row[2], next(rated) if brute_force.is_finite(row[2]) else None) for row in ordered]
+        expected += [
+            (symbol, row[0], row[2], next(rated) if brute_force.is_finite(row[2]) else None) for row in ordered
+        ]
     assert_same_rows(queries.rsi(spark, odd_dir), expected)
 
 
@@ -128,7 +132,9 @@ def test_average_true_range(spark, odd_dir, tight_limits):
             max([high - low, *(abs(price - usable[index - 1][5]) for price in (high, low) if index)])
             for index, (_, _, _, high, low, *_) in enumerate(usable)
         ]
-        expected += [(symbol, bar[1], *row) for bar, *row in zip(usable, ranges, brute_force.wilder(ranges), strict=True)]
+        expected += [
+            (symbol, bar[1], *row) for bar, *row in zip(usable, ranges, brute_force.wilder(ranges), strict=True)
+        ]
     assert_same_rows(queries.average_true_range(spark, odd_dir), expected)
 
 

@@ -118,9 +118,13 @@ def test_cleaning_reports_account_for_every_row(spark, tmp_path):
     report = upkeep.clean_quotes(raw, f"{folder}/clean", f"{folder}/quarantine")
     assert report == upkeep.ValidationReport(2, {"no_symbol": 2, "bad_time": 1, "bad_price": 1})
     assert_same_rows(read_table(spark, f"{folder}/quarantine").drop("reason"), bad)
-    assert_same_rows(read_table(spark, f"{folder}/clean").select("symbol", "event_time"), [("A-B", at("2024-03-04 14:30"))] * 2)
+    assert_same_rows(
+        read_table(spark, f"{folder}/clean").select("symbol", "event_time"), [("A-B", at("2024-03-04 14:30"))] * 2
+    )
     assert upkeep.write_latest_versions(raw, f"{folder}/bars") == upkeep.VersionsReport(bars=3, rows_left_out=2)
-    assert indicators.write_clean_indicators(raw, f"{folder}/analysis") == indicators.CleaningReport(2, unusable=3, repeats=1)
+    assert indicators.write_clean_indicators(
+        raw, f"{folder}/analysis"
+    ) == indicators.CleaningReport(2, unusable=3, repeats=1)
 
 
 def test_stored_sketches_answer_for_any_range_of_days(spark, raw, tmp_path):
@@ -137,7 +141,10 @@ def test_the_bar_length_is_a_setting(spark):
     made = [(n, "A", at(f"2024-03-11 14:0{n}"), 10.0 + n, 1) for n in range(7)]
     assert_same_rows(
         ohlcv_bars(frame(spark, made, schemas.TRADES), bar_seconds=300),
-        [("A", at("2024-03-11 14:00"), 10.0, 14.0, 10.0, 14.0, 5, 5), ("A", at("2024-03-11 14:05"), 15.0, 16.0, 15.0, 16.0, 2, 2)],
+        [
+            ("A", at("2024-03-11 14:00"), 10.0, 14.0, 10.0, 14.0, 5, 5),
+            ("A", at("2024-03-11 14:05"), 15.0, 16.0, 15.0, 16.0, 2, 2),
+        ],
     )
 
 

@@ -40,7 +40,17 @@ OUTCOMES = {
         with_value(b"{", b'{"close": "first", "volume": 0.5, '),
     ],
     "malformed": [
-        *(None, b"", b"null", b"7", b"[" + VALID + b"]", VALID[:-1], VALID + b" x", VALID + VALID, VALID + b"," + VALID),
+        *(
+            None,
+            b"",
+            b"null",
+            b"7",
+            b"[" + VALID + b"]",
+            VALID[:-1],
+            VALID + b" x",
+            VALID + VALID,
+            VALID + b"," + VALID,
+        ),
         VALID + b',{"seal":"1"}]',
         b"\xef\xbb\xbf" + VALID,
         VALID.replace(b'"', b"'"),
@@ -100,7 +110,10 @@ def test_randomly_damaged_messages_are_judged_like_python_judges_them(spark):
     )
 )
 def test_decoding_undoes_encoding(spark, values):
-    bars = [(symbol, at("2024-03-11 13:30:00.5"), price, math.inf, math.nan, None, volume) for symbol, price, volume in values]
+    bars = [
+        (symbol, at("2024-03-11 13:30:00.5"), price, math.inf, math.nan, None, volume)
+        for symbol, price, volume in values
+    ]
     encoded = messages.encode_message(messages.bar_to_message(frame(spark, bars, schemas.BARS)))
     assert all(list(json.loads(text)) == list(MESSAGE_FIELDS) for (text,) in encoded.collect())
     decoded = messages.decode_message(encoded.select(F.col("value").cast("binary").alias("payload")))
@@ -120,11 +133,15 @@ def census(topic: list[tuple]) -> list[tuple]:
 
 
 def test_schema_drift_of_the_sample_topic(spark, sample_dir):
-    assert_same_rows(queries.message_schema_drift(spark, sample_dir), census(brute_force.table(sample_dir, "quote_messages")))
+    assert_same_rows(
+        queries.message_schema_drift(spark, sample_dir), census(brute_force.table(sample_dir, "quote_messages"))
+    )
 
 
 def test_every_message_of_the_sample_topic_is_landed_or_rejected(spark, sample_dir):
-    outcomes = [(number, brute_force.decode(payload)) for number, _, payload in brute_force.table(sample_dir, "quote_messages")]
+    outcomes = [
+        (number, brute_force.decode(payload)) for number, _, payload in brute_force.table(sample_dir, "quote_messages")
+    ]
     landed = queries.ingest_quotes(spark, sample_dir)
     assert landed.where(F.col("ingest_at").isNull()).isEmpty()
     assert_same_rows(landed.drop("ingest_at"), [it for _, it in outcomes if isinstance(it, tuple)], tolerance=0)

@@ -102,7 +102,9 @@ def test_similar_symbols_when_a_third_are_copies_and_cells_are_split(spark):
 
 def test_correlations_do_not_depend_on_the_tiling(spark, odd_dir):
     members, bars = list_members(load(spark, odd_dir, "symbol_lines")), load(spark, odd_dir, "provider_bars")
-    assert_matches_sql(correlation.return_correlations(members, bars, block_symbols=2), market.RETURN_CORRELATIONS_SQL, odd_dir)
+    assert_matches_sql(
+        correlation.return_correlations(members, bars, block_symbols=2), market.RETURN_CORRELATIONS_SQL, odd_dir
+    )
 
 
 def test_a_chain_of_correlations_across_lists_is_one_group(spark, tmp_path):
@@ -112,7 +114,9 @@ def test_a_chain_of_correlations_across_lists_is_one_group(spark, tmp_path):
     bars = bars_from({name: np.exp(line.cumsum() / 100)[:, None] for name, line in zip(names, wave, strict=True)})
     lines = [(2 * number + side, f"list{number}", names[number + side]) for number in range(11) for side in (0, 1)]
     data_dir = invented.write({"provider_bars": bars, "symbol_lines": [*lines, (99, "list0", "ALONE")]}, tmp_path)
-    assert_same_rows(market.comovement_groups(spark, data_dir), [*((name, "S00", 12) for name in names), ("ALONE", "ALONE", 1)])
+    assert_same_rows(
+        market.comovement_groups(spark, data_dir), [*((name, "S00", 12) for name in names), ("ALONE", "ALONE", 1)]
+    )
 
 
 def test_garch_finds_the_best_of_the_grid_also_when_a_series_is_cut(spark, tight_limits):
@@ -121,7 +125,12 @@ def test_garch_finds_the_best_of_the_grid_also_when_a_series_is_cut(spark, tight
         returns.append(chance.normal(0, math.sqrt(variance)))
         variance = 5e-8 + 0.15 * returns[-1] ** 2 + 0.8 * variance
     prices = np.exp(np.cumsum(returns))
-    closes = {"LONG": prices.reshape(8, 200), "SHORT": prices[None, :150], "FEW": prices[None, :100], "FLAT": np.ones((1, 150))}
+    closes = {
+        "LONG": prices.reshape(8, 200),
+        "SHORT": prices[None, :150],
+        "FEW": prices[None, :100],
+        "FLAT": np.ones((1, 150)),
+    }
     bars = bars_from(closes)
 
     def fit(squares: list[float], alpha: float, beta: float) -> tuple:
@@ -151,7 +160,9 @@ def test_next_moves_are_ranked_at_least_as_well_as_by_plain_reversal(spark, samp
         for index, (time, close) in enumerate(points):
             following = points[min(index + 1, len(points) - 1)][1]
             if index >= 19 and time >= models.HELD_OUT_FROM:
-                held_out[symbol, time] = (None if following == close else following > close, points[index - 1][1] / close)
+                held_out[symbol, time] = (
+                    None if following == close else following > close, points[index - 1][1] / close
+                )
     scored = models.next_move_classifier(spark, sample_dir)
     found = rows_of(scored)
     assert_same_rows([row[:3] for row in found], [(*key, went_up) for key, (went_up, _) in held_out.items()])
@@ -164,7 +175,15 @@ def test_next_moves_are_ranked_at_least_as_well_as_by_plain_reversal(spark, samp
 
 
 def test_volatility_forecasts_beat_repeating_the_previous_day(spark, sample_dir):
+    expected = []
+    for symbol, bars in brute_force.distinct_bars(brute_force.table(sample_dir, "provider_bars")).items():
+        days = brute_force.grouped(bars, key=lambda bar: bar[1].astimezone(invented.NEW_YORK).date())
+        steps = {day: brute_force.bar_steps(rows).get(symbol) for day, rows in days.items()}
+        measured = [(day, math.hypot(*map(math.log, ratios))) for day, ratios in steps.items() if ratios]
+        pairs = zip(measured[5:], measured[4:], strict=False)
+        expected += [(symbol, *day, before[1]) for day, before in pairs if day[0] >= models.HELD_OUT_FROM.date()]
     forecasts = models.volatility_forecast(spark, sample_dir)
+    assert_same_rows(forecasts.drop("forecast_volatility"), expected)
     assert all(0 <= row.forecast_volatility < math.inf for row in forecasts.collect())
     quality = forecast.forecast_quality(forecasts)
     assert quality.rows_judged >= 200 and quality.mean_absolute_error < quality.error_of_repeating
@@ -175,7 +194,9 @@ def test_signals_do_not_look_ahead(spark, odd_dir):
     bars, raw = load(spark, odd_dir, "provider_bars"), load(spark, odd_dir, "raw_stock_data")
 
     def altered(time):
-        return F.when(time >= cut, F.col("close_price") * (1 + F.abs(F.hash("volume") % 3))).otherwise(F.col("close_price"))
+        return F.when(
+            time >= cut, F.col("close_price") * (1 + F.abs(F.hash("volume") % 3))
+        ).otherwise(F.col("close_price"))
 
     def known_days(prices):
         examples = forecast.volatility_examples(prices).where(F.col("session_date") <= cut.date())
@@ -196,7 +217,9 @@ def test_planted_anomalies_head_the_review_queue(spark, tight_limits):
         for minute in range(200):
             close = 50 * math.exp(chance.gauss(0, size))
             row = raw_row(symbol, minute, close)
-            rows.append((*row[:3], close * (1 + size), close * (1 - size), close, int(shares * chance.uniform(0.5, 2)), row[7]))
+            rows.append(
+                (*row[:3], close * (1 + size), close * (1 - size), close, int(shares * chance.uniform(0.5, 2)), row[7])
+            )
     planted = {
         "move": (*rows[50][:2], 55.0, 55.1, 54.9, 55.0, *rows[50][6:]),
         "range": (*rows[90][:3], 54.0, *rows[90][4:]),

@@ -42,7 +42,10 @@ def test_a_failing_symbol_is_reported_and_nobody_is_asked_twice(spark, provider,
     answers = polling.store_answers(symbols, provider, str(tmp_path / "out"))
     assert_same_rows(
         answers.where("status = 'ok'").drop("status", "error"),
-        [("AAA", at("2024-03-11 13:30"), 1.0, 3.0, math.nan, 2.0, 5), ("AAA", at("2024-03-11 13:31"), 1.0, 3.0, math.nan, 2.5, 7)],
+        [
+            ("AAA", at("2024-03-11 13:30"), 1.0, 3.0, math.nan, 2.0, 5),
+            ("AAA", at("2024-03-11 13:31"), 1.0, 3.0, math.nan, 2.5, 7),
+        ],
     )
     failures = {row.symbol: row[1:] for row in read_table(spark, str(tmp_path / "out/failures")).collect()}
     assert failures.pop("GARBLED")[0] == "error"
@@ -56,8 +59,14 @@ def test_one_cycle_publishes_each_lines_newest_bar_as_gzip_json(spark, provider,
     report = polling.snapshot_quotes([str(tmp_path / "list.txt")], provider, topic, skipped)
 
     assert report == polling.SnapshotReport(symbols_loaded=5, messages_sent=2, without_data=1, failed=2)
-    lines = [line for file in (tmp_path / "topic").glob("*/part-*.gz") for line in gzip.decompress(file.read_bytes()).splitlines()]
-    message = {"symbol": "AAA", "timestamp": "2024-03-11 09:31:00-04:00", "open": 1, "high": 3, "low": "NaN", "close": 2.5}
+    lines = [
+        line
+        for file in (tmp_path / "topic").glob("*/part-*.gz")
+        for line in gzip.decompress(file.read_bytes()).splitlines()
+    ]
+    message = {
+        "symbol": "AAA", "timestamp": "2024-03-11 09:31:00-04:00", "open": 1, "high": 3, "low": "NaN", "close": 2.5
+    }
     assert list(map(json.loads, lines)) == [message | {"volume": 7}] * 2
     outcomes = read_table(spark, skipped).select("symbol", "outcome")
     assert_same_rows(outcomes, [("DOWN", "failed"), ("EMPTY", "no_data"), ("UNFINISHED", "failed")])

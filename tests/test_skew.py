@@ -68,13 +68,18 @@ def test_no_group_exceeds_the_limit_even_if_it_is_all_copies(spark, rows, tight_
 def test_percentiles_of_large_and_small_groups_are_exact(spark, rows, tight_limits):
     shares = {"least": 0.0, "low": 0.013, "middle": 0.5, "most": 1.0}
     groups = brute_force.grouped(row for row in rows if row[2] is not None)
-    expected = [(key, *map(float, np.quantile([row[2] for row in group], list(shares.values())))) for key, group in groups.items()]
+    expected = [
+        (key, *map(float, np.quantile([row[2] for row in group], list(shares.values()))))
+        for key, group in groups.items()
+    ]
     assert_same_rows(exact_percentiles(frame(spark, rows, SCHEMA), ["key"], "value", shares), expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_attach_without_a_broadcast_equals_a_plain_join(spark, rows, tight_limits, how):
-    data, facts = frame(spark, rows, SCHEMA), frame(spark, [(None, 1), ("short", 2), ("other", 3)], "key string, fact int")
+    data, facts = frame(spark, rows, SCHEMA), frame(
+        spark, [(None, 1), ("short", 2), ("other", 3)], "key string, fact int"
+    )
     expected = skew.join_on(data, facts, ["key"], how).collect()
     assert_same_rows(skew.attach(data, facts, ["key"], how), map(tuple, expected))
 

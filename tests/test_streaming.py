@@ -45,7 +45,10 @@ class Feed:
         shuffled = {name: chance.sample(rows, len(rows)) for name, rows in MARKET.items()}
         # The last delivery is small, so that most of what is stored must be left as it is.
         for part, (first, last) in enumerate([(0.0, 0.6), (0.6, 0.98), (0.98, 1.0)]):
-            self.deliver({name: rows[int(first * len(rows)) : int(last * len(rows))] for name, rows in shuffled.items()}, str(part))
+            self.deliver(
+                {name: rows[int(first * len(rows)) : int(last * len(rows))] for name, rows in shuffled.items()},
+                str(part),
+            )
             if part == 1:
                 self._run_with_stops(start)
             else:
@@ -112,7 +115,9 @@ def test_upserted_bars(spark, feed):
     valid = sorted(brute_force.valid_messages(MARKET["quote_messages"]), key=lambda row: (row[1], row[0]))
     usable = [(row[2], brute_force.event_time(row[3]), row[0], *row[4:]) for row in valid]
     usable = [row for row in usable if None not in row[:2]]
-    assert_same_rows(ingest.message_bars(spark, feed.path).read().drop("sent_at"), {row[:2]: row for row in usable}.values())
+    assert_same_rows(
+        ingest.message_bars(spark, feed.path).read().drop("sent_at"), {row[:2]: row for row in usable}.values()
+    )
     set_aside = ParquetTable(spark, f"{feed.path}/rejects", schemas.REJECTS).read()
     assert set_aside.count() == len(MARKET["quote_messages"]) - len(usable)
 
@@ -191,7 +196,9 @@ def test_live_bars(spark, feed):
 
 def test_price_alerts(spark, feed):
     feed.run(lambda: trades.stream_price_alerts(feed.stream("trade_ticks"), feed.path))
-    assert_matches_sql(trades.standing_alerts(spark, feed.path).read(), trade_queries.STREAM_PRICE_ALERTS_SQL, feed.data)
+    assert_matches_sql(
+        trades.standing_alerts(spark, feed.path).read(), trade_queries.STREAM_PRICE_ALERTS_SQL, feed.data
+    )
 
 
 def test_a_late_first_trade_withdraws_the_days_only_alert(spark, feed):
@@ -205,6 +212,8 @@ def test_a_late_first_trade_withdraws_the_days_only_alert(spark, feed):
 
 
 def test_trades_with_bars(spark, feed):
-    feed.run(lambda: trades.stream_trades_with_bars(feed.stream("trade_ticks"), feed.stream("provider_bars"), feed.path))
+    feed.run(
+        lambda: trades.stream_trades_with_bars(feed.stream("trade_ticks"), feed.stream("provider_bars"), feed.path)
+    )
     matches = trades.trade_matches(spark, feed.path).read().drop("trade_time")
     assert_matches_sql(matches, trade_queries.STREAM_TRADES_WITH_BARS_SQL, feed.data)

@@ -50,7 +50,9 @@ def cells_of(stored: list[tuple]) -> list[tuple]:
 
 
 def test_cells_of_an_awkward_page(spark):
-    found = universe.html_first_table(pages(spark, (1, "u", 500, AWKWARD_PAGE), (2, "u", 200, None), (3, "u", 200, "<p>")))
+    found = universe.html_first_table(
+        pages(spark, (1, "u", 500, AWKWARD_PAGE), (2, "u", 200, None), (3, "u", 200, "<p>"))
+    )
     expected = [
         *((1, 1, "Name", "B &amp; Co <i>"), (1, 2, "Symbol", "BRK.B"), (1, 3, "Symbol", "SECOND")),
         *((2, 1, "Name", "N Corp \u00e9'A'"), (2, 2, "Symbol", "NA"), (4, 1, "Name", "1 < 2")),
@@ -105,7 +107,9 @@ def test_membership_history_with_urls_cut_into_segments(spark, large_sample_dir,
         for start, (fetched_at, page_id, tickers) in enumerate(history):
             for symbol in set(tickers) - set(history[start - 1][2] if start else ()):
                 end = next((i for i in range(start, len(history)) if symbol not in history[i][2]), len(history))
-                expected.append((url, symbol, page_id, fetched_at, history[end][0] if history[end:] else None, end - start))
+                expected.append(
+                    (url, symbol, page_id, fetched_at, history[end][0] if history[end:] else None, end - start)
+                )
     assert_same_rows(queries.universe_history(spark, large_sample_dir), expected)
 
 
@@ -122,7 +126,9 @@ def test_sector_returns(spark, sample_dir):
         if symbol in sectors
     ]
     groups = {key: [row[2] for row in rows] for key, rows in brute_force.grouped(returns, lambda row: row[:2]).items()}
-    expected = [(*key, len(values), statistics.fmean(values), statistics.median(values)) for key, values in groups.items()]
+    expected = [
+        (*key, len(values), statistics.fmean(values), statistics.median(values)) for key, values in groups.items()
+    ]
     assert_same_rows(market.sector_returns(spark, sample_dir), expected)
 
 

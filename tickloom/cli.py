@@ -23,11 +23,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 _TOPIC = "a folder of messages, or kafka://<servers>/<topic>"
 _RAW = "the raw table: a Parquet folder, or sql:<table>"
 _BARS = "a Parquet folder of the provider's bars"
+_PROGRESS = "where the position is saved"
 
 
 def find_queries() -> dict[str, Query]:
     """The public functions of the modules in ``tickloom.queries`` that take a data folder, by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{it.name}") for it in pkgutil.iter_modules(queries.__path__))
+    modules = (
+        importlib.import_module(f"{queries.__name__}.{it.name}") for it in pkgutil.iter_modules(queries.__path__)
+    )
     return {
         name: function
         for module in modules
@@ -143,11 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--max-requests", type=int, default=8, help="requests to the provider at once")
     snapshot.add_argument("--skipped", help="a table for the lines that sent nothing")
 
-    latest = job(_stream_latest_quotes, bars=_BARS, topic=_TOPIC, progress="where the position is saved")
+    latest = job(_stream_latest_quotes, bars=_BARS, topic=_TOPIC, progress=_PROGRESS)
     latest.add_argument("--cycle-seconds", type=int, default=quotes.CYCLE_SECONDS)
-    loader = job(
-        _ingest_quotes, topic=_TOPIC, raw=_RAW, rejects="a folder for bad messages", progress="where the position is saved"
-    )
+    loader = job(_ingest_quotes, topic=_TOPIC, raw=_RAW, rejects="a folder for bad messages", progress=_PROGRESS)
     loader.add_argument("--flush-messages", type=int, default=Flush.messages)
     loader.add_argument("--flush-seconds", type=int, default=Flush.seconds)
     for command in (latest, loader):

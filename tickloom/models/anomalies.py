@@ -30,7 +30,9 @@ _QUOTE = (*QUOTE_VALUES, "event_time", "copies")
 def quote_anomaly_scores(raw: DataFrame) -> DataFrame:
     """One row per distinct quote with its z-scores, ``score``, ``main_cause`` and ``review_rank``."""
     measured = materialize(_measures(raw))
-    quartiles = (F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75], 1000).alias(f"{name}_normal") for name in MIN_SPREADS)
+    quartiles = (
+        F.percentile_approx(f"{name}_measure", [0.25, 0.5, 0.75], 1000).alias(f"{name}_normal") for name in MIN_SPREADS
+    )
     profiles = measured.groupBy("symbol").agg(*quartiles)
 
     def z_score(name: str) -> Column:
@@ -41,7 +43,9 @@ def quote_anomaly_scores(raw: DataFrame) -> DataFrame:
     z_scores = {f"{name}_z": z_score(name) for name in MIN_SPREADS}
     sizes = {name: F.coalesce(F.abs(f"{name}_z"), F.lit(INVALID_Z)) for name in MIN_SPREADS}
     causes = (
-        F.struct(size.alias("size"), F.when(F.col(f"{name}_z").isNull(), f"invalid_{name}").otherwise(name).alias("cause"))
+        F.struct(
+            size.alias("size"), F.when(F.col(f"{name}_z").isNull(), f"invalid_{name}").otherwise(name).alias("cause")
+        )
         for name, size in sizes.items()
     )
     scored = attach(measured, profiles, ["symbol"]).withColumns(z_scores).select(
@@ -51,7 +55,9 @@ def quote_anomaly_scores(raw: DataFrame) -> DataFrame:
         F.greatest(*causes)["cause"].alias("main_cause"),
     )
     queue = scored.withColumns({"queue": F.lit(0), "calm": -F.col("score")})
-    ranked = Series.of(queue, ["queue"], ["calm", *QUOTE_VALUES], sizes=measured.groupBy(F.lit(0).alias("queue")).count())
+    ranked = Series.of(
+        queue, ["queue"], ["calm", *QUOTE_VALUES], sizes=measured.groupBy(F.lit(0).alias("queue")).count()
+    )
     return ranked.with_running(review_rank=running_count()).rows().drop("queue", "calm")
 
 

@@ -36,7 +36,9 @@ def market_factors(bars: DataFrame, factors_table: str, factors: int = 3) -> Dat
     leading = axes.T[::-1][:factors]
     leading = leading * np.sign(leading[np.arange(len(leading)), np.abs(leading).argmax(axis=1)])[:, None]
     shares = np.maximum(strengths[::-1][:factors], 0.0) / (np.trace(gram) or 1.0)
-    replace_table(spark.createDataFrame(calendar.by_day(leading, "factor_no", "value", first_no=1), _VALUES), factors_table)
+    replace_table(
+        spark.createDataFrame(calendar.by_day(leading, "factor_no", "value", first_no=1), _VALUES), factors_table
+    )
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

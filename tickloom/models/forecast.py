@@ -65,7 +65,9 @@ def train_volatility_forecast(examples: DataFrame, known_before: date, model_pat
 
 def forecast_volatility(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's ``forecast_volatility``."""
-    predicted = LinearRegressionModel.load(model_path).transform(examples.withColumn("features", array_to_vector("signals")))
+    predicted = LinearRegressionModel.load(model_path).transform(
+        examples.withColumn("features", array_to_vector("signals"))
+    )
     forecast = F.greatest((F.col("usual") + FLOOR) * F.exp("prediction") - FLOOR, F.lit(0.0))
     return predicted.select(
         "symbol", "session_date", "actual_volatility", "previous_volatility", forecast.alias("forecast_volatility")
@@ -74,7 +76,10 @@ def forecast_volatility(examples: DataFrame, model_path: str) -> DataFrame:
 
 def forecast_quality(forecasts: DataFrame) -> ForecastQuality:
     """The forecasts' mean absolute error, beside that of repeating the previous day's value."""
-    errors = (F.avg(F.abs(F.col(guess) - F.col("actual_volatility"))) for guess in ("forecast_volatility", "previous_volatility"))
+    errors = (
+        F.avg(F.abs(F.col(guess) - F.col("actual_volatility")))
+        for guess in ("forecast_volatility", "previous_volatility")
+    )
     quality = ForecastQuality(*forecasts.agg(F.count("*"), *errors).first())
     log.info("%s", quality)
     return quality

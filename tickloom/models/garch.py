@@ -28,7 +28,9 @@ _FITS = "symbol string, alpha double, beta double, log_likelihood double, segmen
 
 def garch_volatility(bars: DataFrame, steps: int = 20) -> DataFrame:
     """The likeliest ``alpha`` and ``beta`` among the multiples of ``1 / steps``, and the next volatility."""
-    returns = materialize(intraday_returns(bars).select("symbol", "bar_time", (F.col("log_return") ** 2).alias("square")))
+    returns = materialize(
+        intraday_returns(bars).select("symbol", "bar_time", (F.col("log_return") ** 2).alias("square"))
+    )
     totals = returns.groupBy("symbol").agg(F.count("*").alias("count"), F.avg("square").alias("variance"))
     totals = materialize(totals.where((F.col("count") >= MIN_RETURNS) & (F.col("variance") > 0)))
     scaled = attach(returns, totals.drop("count"), ["symbol"], stored=True)

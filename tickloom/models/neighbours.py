@@ -7,6 +7,7 @@ that number is measured on a sample of symbols whose neighbours are found exactl
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,35 @@ TILE_SYMBOLS = 3000
 _MATCHES = "symbol string, peer string, similarity double, cell int"
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The cells' centres and member counts, and how many of the nearest a symbol visits."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    probes: int
+    peers: int
+
+    def visits(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point and a cell to search: its ``probes`` nearest, or more if those hold too few."""
+        order = squared_distances(points, self.centres).argsort(axis=1, kind="stable")
+        sizes = self.sizes[order]
+        is_needed = (np.arange(len(self.centres)) < self.probes) | (sizes.cumsum(axis=1) - sizes <= self.peers)
+        point, place = np.nonzero(is_needed & (sizes > 0))
+        return point, order[point, place]
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copy each filed symbol to the cells it visits."""
+        for batch in batches:
+            point, cell = self.visits(as_matrix(batch, "vector"))
+            yield batch.drop_columns("cell").take(point).append_column("cell", pa.array(cell, pa.int32()))
+
+    def search(self, tile: pa.Table) -> pa.Table:
+        """The closest members of a tile for each of its visitors."""
+        visitors, members = tile.filter(pc.field("is_visitor")), tile.filter(~pc.field("is_visitor"))
+        return _closest(visitors["symbol"].combine_chunks(), as_matrix(visitors, "vector"), members, self.peers)
+
+
 def approx_similar_symbols(
     bars: DataFrame, peers: int = 5, recall: float = 0.93, tile_symbols: int = TILE_SYMBOLS
 ) -> DataFrame:
@@ -37,40 +67,27 @@ def approx_similar_symbols(
     if not (count := histories.count()):
         return _best(no_rows(bars.sparkSession, _MATCHES), peers).drop("cell")
 
-    cells = min(math.ceil(math.sqrt(count) / 2), MAX_CELLS)
-    names, sample = sample_directions(histories, calendar, max(cells * SAMPLE_PER_CELL, TRIAL_SYMBOLS))
-    centres = starting_centres(sample, cells, tries=1, steps=10)
+    cell_count = min(math.ceil(math.sqrt(count) / 2), MAX_CELLS)
+    names, sample = sample_directions(histories, calendar, max(cell_count * SAMPLE_PER_CELL, TRIAL_SYMBOLS))
+    centres = starting_centres(sample, cell_count, tries=1, steps=10)
     filed = materialize(_file(histories, calendar, centres))
-    # Of symbols with the same vector, only the first few by name can be anyone's peers.
-    rank = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
-    members = materialize(filed.withColumn("rank", rank).where(F.col("rank") <= peers + 1).drop("rank"))
-    sizes = np.zeros(cells, dtype=int)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
+    members = materialize(_possible_peers(filed, peers))
 
+    sizes = dict(members.groupBy("cell").count().collect())
     probes = _probes_for(members, names[:TRIAL_SYMBOLS], sample[:TRIAL_SYMBOLS], centres, peers, recall)
+    cells = _Cells(centres, np.array([sizes.get(cell, 0) for cell in range(cell_count)]), probes, peers)
+    expected_visitors = np.bincount(cells.visits(sample)[1], minlength=cell_count) * count / len(sample)
 
-    def visits(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's nearest cells: ``probes`` of them, or more until they hold enough members."""
-        order = squared_distances(points, centres).argsort(axis=1, kind="stable")
-        met_before = sizes[order].cumsum(axis=1) - sizes[order]
-        point, place = np.nonzero(((np.arange(cells) < probes) | (met_before <= peers)) & (sizes[order] > 0))
-        return point, order[point, place]
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            point, cell = visits(as_matrix(batch, "vector"))
-            yield batch.drop_columns("cell").take(point).append_column("cell", pa.array(cell, pa.int32()))
-
-    expected_visitors = np.bincount(visits(sample)[1], minlength=cells) * count / len(sample)
-    tiles = _tiles(filed.mapInArrow(route, filed.schema), members, expected_visitors / tile_symbols, sizes / tile_symbols)
+    visitors = filed.mapInArrow(cells.route, filed.schema)
+    tiles = _tiles(visitors, members, expected_visitors / tile_symbols, cells.sizes / tile_symbols)
+    matches = tiles.groupBy("cell", "visitor_part", "member_part").applyInArrow(lambda it: cells.search(it), _MATCHES)
+    return _best(matches, peers).drop("cell")
 
-    def compare(tile: pa.Table) -> pa.Table:
-        visitors, inside = tile.filter(pc.field("is_visitor")), tile.filter(~pc.field("is_visitor"))
-        return _closest(visitors["symbol"].combine_chunks(), as_matrix(visitors, "vector"), inside, peers)
 
-    matches = tiles.groupBy("cell", "visitor_part", "member_part").applyInArrow(compare, _MATCHES)
-    return _best(matches, peers).drop("cell")
+def _possible_peers(filed: DataFrame, peers: int) -> DataFrame:
+    """Of symbols with the very same vector, ties leave a chance only to the first few by name."""
+    rank = F.row_number().over(Window.partitionBy("vector").orderBy("symbol"))
+    return filed.withColumn("rank", rank).where(F.col("rank") <= peers + 1).drop("rank")
 
 
 def _file(histories: DataFrame, calendar: Calendar, centres: np.ndarray) -> DataFrame:
@@ -141,5 +158,7 @@ def _closest(names: pa.Array, points: np.ndarray, members: pa.Table, peers: int)
 
 def _best(matches: DataFrame, peers: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "peer"))
-    ranked = matches.where(F.col("symbol") != F.col("peer")).select("symbol", place.alias("place"), "peer", "similarity", "cell")
+    ranked = matches.where(F.col("symbol") != F.col("peer")).select(
+        "symbol", place.alias("place"), "peer", "similarity", "cell"
+    )
     return ranked.where(F.col("place") <= peers)

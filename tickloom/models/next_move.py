@@ -80,7 +80,9 @@ def train_next_move(examples: DataFrame, known_before: datetime, model_path: str
 
 def score_next_move(examples: DataFrame, model_path: str) -> DataFrame:
     """Add the saved model's probability ``p_up``."""
-    scored = LogisticRegressionModel.load(model_path).transform(examples.withColumn("features", array_to_vector("signals")))
+    scored = LogisticRegressionModel.load(model_path).transform(
+        examples.withColumn("features", array_to_vector("signals"))
+    )
     return scored.select("symbol", "event_time", "went_up", vector_to_array("probability")[1].alias("p_up"))
 
 

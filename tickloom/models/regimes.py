@@ -99,7 +99,9 @@ def _sequences(bars: DataFrame) -> DataFrame:
     days = intraday_steps(bars).groupBy("symbol", "session_date").agg(
         F.sqrt(F.sum(F.when(F.abs(move) < BAD_TICK, move * move))).alias("volatility")
     )
-    symbols = days.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("session_date", "volatility"))).alias("days"))
+    symbols = days.groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("session_date", "volatility"))).alias("days")
+    )
     arrays = symbols.select("symbol", "days.session_date", "days.volatility").withColumn(
         "usual", F.explode(F.array(array_median(F.filter("volatility", lambda value: value > 0))))
     )

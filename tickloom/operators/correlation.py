@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.components import connected_components
 from tickloom.operators.matrices import by_calendar, flat_values
 from tickloom.operators.returns import MIN_RETURN_DAYS, return_histories
-from tickloom.operators.skew import attach, fan_out
+from tickloom.operators.skew import attach
 from tickloom.sources.scratch import materialize
 
 BLOCK_SYMBOLS = 256
@@ -78,9 +78,8 @@ def _map_tiles(
     members = materialize(members)
     counts = members.groupBy("list_name").agg(F.ceil(F.count("*") / block_symbols).cast("int").alias("blocks"))
     listings = attach(members, counts, ["list_name"])
-    placed = fan_out(return_histories(bars), listings, "symbol", salt_by="symbol").withColumns(
-        {"block": F.pmod(F.hash("symbol"), "blocks")}
-    )
+    placed = attach(listings, return_histories(bars), ["symbol"])
+    placed = placed.withColumn("block", F.pmod(F.hash("symbol"), "blocks"))
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "list_name",
         F.least("block", "other").alias("low_block"),

@@ -14,8 +14,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores. Larger scans and streams pass as they are."""
+    """Deal a scan of a few small files out to all cores. Larger scans pass as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores)
+    is_narrow = len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores / 2
+    return rows.repartition(cores) if is_narrow else rows

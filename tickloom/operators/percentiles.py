@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.series import ROW_NO, Series
@@ -37,7 +37,7 @@ def exact_percentiles(
     }
     needed = attach(series.cut, spans, keys).where(F.greatest(F.lit(0), *weights.values()) > 0)
 
-    def interpolate(weight):
+    def interpolate(weight: Column) -> Column:
         weighed = F.when(weight > 0, F.col(value))
         return F.when(F.min(weighed) == F.max(weighed), F.min(weighed)).otherwise(F.sum(weighed * weight))
 

@@ -95,7 +95,9 @@ def relative_volume(bars: DataFrame, slot_minutes: int = 30, days: int = 10) ->
     minute = session_minute("bar_time")
     slots = (
         distinct_bars(bars.where(F.col("volume") >= 0))
-        .groupBy("symbol", session_date("bar_time").alias("session_date"), (minute - minute % slot_minutes).alias("slot"))
+        .groupBy(
+            "symbol", session_date("bar_time").alias("session_date"), (minute - minute % slot_minutes).alias("slot")
+        )
         .agg(F.sum("volume").alias("volume"))
     )
     # One row per day at most, so the calendar bounds this window.

@@ -6,6 +6,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tickloom import settings
 from tickloom.sources.scratch import materialize
@@ -36,17 +37,33 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows, of numbers, texts and arrays of numbers, are small enough to broadcast."""
+    (size,) = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema).cast("bigint"))).first()
+    return (size or 0) <= settings.max_broadcast_bytes(rows.sparkSession)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+    if isinstance(kind, StringType):
+        return 8 + F.greatest(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        return 8 + 8 * F.greatest(F.size(value), F.lit(0))
+    return F.lit(8)
+
+
 def attach(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", stored: bool = False
 ) -> DataFrame:
     """Join rows to ``facts``, which has one row per key, without gathering any hot key's rows.
 
-    The facts are counted, and broadcast if they are few. Otherwise only those of the hot keys
+    The facts are measured, and broadcast if they are small. Otherwise only those of the hot keys
     are broadcast and the remaining keys are joined by shuffle. Pass ``stored`` if the facts are
     read straight from files and so need no copy.
     """
     facts = facts if stored else materialize(facts)
-    if facts.count() <= settings.max_broadcast_rows(rows.sparkSession):
+    if fits_broadcast(facts):
         return join_on(rows, F.broadcast(facts), keys, how)
     is_hot = has_key(keys, hot_keys(rows.groupBy(*keys).count(), keys))
     hot = join_on(rows.where(is_hot), F.broadcast(facts.where(is_hot)), keys, how)
@@ -56,10 +73,10 @@ def attach(
 def fan_out(rows: DataFrame, listings: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Pair each row with every listing of its key, where a key may be hot on both sides.
 
-    Few listings are broadcast. Many are copied to ``FAN_OUT_SALTS`` salts, over which the rows
+    Small listings are broadcast. Large ones are copied to ``FAN_OUT_SALTS`` salts, over which the rows
     of each key are dealt by ``salt_by``.
     """
-    if listings.count() <= settings.max_broadcast_rows(rows.sparkSession):
+    if fits_broadcast(listings):
         return rows.join(F.broadcast(listings), key)
     salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(FAN_OUT_SALTS)))
     salts = F.sequence(F.lit(0), F.lit(FAN_OUT_SALTS - 1))

@@ -38,7 +38,9 @@ class VersionsReport:
 def clean_quotes(raw: DataFrame, clean_table: str, quarantine_table: str) -> ValidationReport:
     """Split raw rows into typed clean ones and a quarantine of the rest, as they were, with reasons."""
     checked, is_clean = validate_quotes(raw), F.col("reason").isNull()
-    typed = checked.where(is_clean).select(F.col("clean_symbol").alias("symbol"), "event_time", *BAR_VALUES, "ingest_at")
+    typed = checked.where(is_clean).select(
+        F.col("clean_symbol").alias("symbol"), "event_time", *BAR_VALUES, "ingest_at"
+    )
     clean = replace_table(typed, clean_table).count()
     quarantine = replace_table(checked.where(~is_clean).select(*RAW_COLUMNS, "reason"), quarantine_table)
     report = ValidationReport(clean, counts_by(quarantine, "reason"))

@@ -117,7 +117,9 @@ FROM polled FULL JOIN finished USING (symbol, minute_start) GROUP BY ALL"""
 
 def reconcile_raw_with_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polled closes against the provider's finished bars: what was missed or caught unfinished."""
-    return quality.reconcile_raw_with_provider(load(spark, data_dir, "raw_stock_data"), load(spark, data_dir, "provider_bars"))
+    return quality.reconcile_raw_with_provider(
+        load(spark, data_dir, "raw_stock_data"), load(spark, data_dir, "provider_bars")
+    )
 
 
 STREAM_FEED_SESSIONS_SQL = """

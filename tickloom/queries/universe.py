@@ -42,7 +42,9 @@ SELECT line_id, bar_time, list_name, symbol, {sql.OHLCV} FROM lines JOIN bars US
 def bars_for_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bars of the symbol on each line of each ticker file."""
     symbols = universe.listed_symbols(load(spark, data_dir, "symbol_lines"))
-    selected = jobs.select_listed_bars(symbols, load(spark, data_dir, "provider_bars"), scratch_folder(spark, "unquoted"))
+    selected = jobs.select_listed_bars(
+        symbols, load(spark, data_dir, "provider_bars"), scratch_folder(spark, "unquoted")
+    )
     return selected.select("line_id", "bar_time", "list_name", "symbol", *BAR_VALUES)
 
 

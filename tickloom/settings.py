@@ -3,7 +3,8 @@
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tickloom.maxGroupRows"
-MAX_BROADCAST_ROWS = "spark.tickloom.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.tickloom.maxBatchBytes"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -11,6 +12,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
-def max_broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a join side may have and still be broadcast."""
-    return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes, uncompressed, that a join side may have and still be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """The most bytes of files that a stream takes in one batch, so that a backlog is saved in steps."""
+    return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 2**30)))

@@ -3,7 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tickloom import settings
 from tickloom.sources.files import Location
 
 _PREFIX = "batch="
@@ -33,7 +35,12 @@ def piece_path(folder: str, label: str | None) -> str:
     return folder if label is None else f"{folder}/{_PREFIX}{label}"
 
 
-def no_rows(spark: SparkSession, schema) -> DataFrame:
+def stream_options(spark: SparkSession) -> dict[str, object]:
+    """How a file stream reads a folder of pieces."""
+    return {"recursiveFileLookup": True, "maxBytesPerTrigger": settings.max_batch_bytes(spark)}
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that it drops joins with it."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -60,11 +67,9 @@ class ParquetTable:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(piece_path(self.path, label))
 
-    def stream(self, max_files: int | None = None) -> DataFrame:
-        """The table as a stream from its start, taking up to ``max_files`` files a batch."""
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+    def stream(self) -> DataFrame:
+        """The table as a stream from its start."""
+        reader = self.spark.readStream.schema(self.schema).options(**stream_options(self.spark))
         location = Location(self.spark, self.path)
         if location.exists() and not location.is_folder():
             # A file stream takes a single file only in the form of a pattern.

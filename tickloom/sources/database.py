@@ -21,6 +21,7 @@ LEDGER = "tickloom_appends"
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10000
 
+_LEDGER_COLUMNS = "table_name VARCHAR(200) NOT NULL, label VARCHAR(200) NOT NULL, PRIMARY KEY (table_name, label)"
 _SQL_TYPES = {"double": "DOUBLE PRECISION", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
 _SQL_COLUMNS = {
     "symbol": f"VARCHAR({schemas.MAX_SYMBOL_LENGTH})",
@@ -71,18 +72,19 @@ class SqlTable:
     def create_if_absent(self) -> None:
         """Create the table unless it exists. Existing rows are kept."""
         self._create_if_absent(self.name, self._definition)
-        self._create_if_absent(
-            LEDGER, "table_name VARCHAR(200) NOT NULL, label VARCHAR(200) NOT NULL, PRIMARY KEY (table_name, label)"
-        )
+        self._create_if_absent(LEDGER, _LEDGER_COLUMNS)
 
     def labels(self) -> list[str]:
         """The sorted labels of the complete appends."""
+        self._create_if_absent(LEDGER, _LEDGER_COLUMNS)
         return sorted(self._values(f"SELECT label FROM {LEDGER} WHERE table_name = ?", self.name))
 
     def read(self) -> DataFrame:
         """A snapshot of all rows, fetched once so that later steps neither burden nor race the database."""
         options = {"fetchsize": FETCH_ROWS}
-        lowest, highest = (self._values(f"SELECT {end}({self._split_by}) FROM {self.name}")[0] for end in ("MIN", "MAX"))
+        lowest, highest = (
+            self._values(f"SELECT {end}({self._split_by}) FROM {self.name}")[0] for end in ("MIN", "MAX")
+        )
         if lowest is not None:
             # The outer ranges are open and the first takes the nulls, so each row is in exactly one.
             options |= {"partitionColumn": self._split_by, "lowerBound": lowest, "upperBound": highest}

@@ -16,7 +16,9 @@ def read_symbols(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     if not paths:
         raise ValueError("no ticker file was given")
     lines = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(list(paths))
-    return listed_symbols(lines.select(F.col("_metadata.file_path").alias("list_name"), F.col("value").alias("line_text")))
+    return listed_symbols(
+        lines.select(F.col("_metadata.file_path").alias("list_name"), F.col("value").alias("line_text"))
+    )
 
 
 def _list_key(url: Column) -> Column:
@@ -30,7 +32,9 @@ class TickerLists:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._files = VersionedTable(spark, f"{path}/files", "value string", _list_key(F.col("url")), "text", rebalance=False)
+        self._files = VersionedTable(
+            spark, f"{path}/files", "value string", _list_key(F.col("url")), "text", rebalance=False
+        )
         self._origins = VersionedTable(spark, f"{path}/origins", _ORIGINS)
 
     def write_symbols(self, lists: DataFrame) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.operators.messages import bar_to_message, encode_message, message_to_raw
-from tickloom.sources.appends import append_once, appended_labels, piece_path
+from tickloom.sources.appends import append_once, appended_labels, piece_path, stream_options
 from tickloom.sources.files import Location
 
 # Kafka producer settings: leader acknowledgement, small gzip batches and a few retries.
@@ -97,7 +97,7 @@ class MessageFolder:
 
     def stream(self, flush: Flush | None = None) -> DataFrame:
         Location(self.spark, self.path).make_folder()
-        lines = self.spark.readStream.option("recursiveFileLookup", "true").text(self.path)
+        lines = self.spark.readStream.options(**stream_options(self.spark)).text(self.path)
         return lines.select(
             F.lit(None).cast("bigint").alias("message_id"),
             F.col("_metadata.file_modification_time").alias("sent_at"),

@@ -5,7 +5,7 @@ for the end of each trading day. A batch resumes each of its symbols from the da
 earliest bar, so a late bar costs a replay of its own symbol from that day on.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +31,7 @@ def _day_ends(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, f"{path}/day_ends", schema, session_date("bar_time"))
 
 
-def _last_states(states: DataFrame, *keys) -> DataFrame:
+def _last_states(states: DataFrame, *keys: Column) -> DataFrame:
     return states.groupBy("symbol", *keys).agg(*(F.max_by(name, "bar_time").alias(name) for name in _STATE))
 
 
@@ -54,28 +54,40 @@ def stream_rsi(bars: DataFrame, path: str, every_seconds: int | None = None) ->
     def update(batch: Batch) -> None:
         if batch.is_in(history):
             return
-        closes, seeds, kept = batch.rows, day_ends.read([]), day_ends.read([])
-        if day_ends.partitions:
-            starts = materialize(closes.groupBy("symbol").agg(session_date(F.min("bar_time")).alias("first_day")))
-            (first_day,) = starts.agg(F.min("first_day").cast("string")).first()
-            is_replayed = (session_date("bar_time") >= F.col("first_day")).eqNullSafe(True)
-
-            def with_start(rows: DataFrame, how: str = "inner") -> DataFrame:
-                return attach(rows, starts, ["symbol"], how, stored=True)
-
-            replayed = with_start(history.read(history.partitions_from(first_day))).where(is_replayed)
-            closes = closes.unionByName(replayed.drop("first_day"))
-            seeds = _last_states(with_start(day_ends.read()).where(~is_replayed))
-            kept = with_start(day_ends.read(day_ends.partitions_from(first_day)), "left").where(~is_replayed)
-        fresh = materialize(_resume(seeds, closes))
+        seeds, replayed, kept = _rewind(batch.rows, history, day_ends)
+        fresh = materialize(_resume(seeds, batch.rows.unionByName(replayed)))
         updates.append_once(_rated(fresh), batch.label)
-        day_ends.replace(fresh.unionByName(kept.drop("first_day")))
+        day_ends.replace(fresh.unionByName(kept))
         history.append(batch.rows, batch.marks)
 
     closes = bars.where(is_finite("close_price")).select("symbol", "bar_time", "close_price")
     return start_batches(closes, update, f"{path}/progress", every_seconds)
 
 
+def _rewind(
+    closes: DataFrame, history: VersionedTable, day_ends: VersionedTable
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Go back, for each symbol of a batch, to the start of the first day it has a close for.
+
+    Returns the states to resume from, the stored closes to replay, and the stored states of the
+    same days that stay as they are.
+    """
+    if not day_ends.partitions:
+        return day_ends.read(), history.read(), day_ends.read()
+    starts = materialize(closes.groupBy("symbol").agg(session_date(F.min("bar_time")).alias("first_day")))
+    (earliest,) = starts.agg(F.min("first_day").cast("string")).first()
+    is_replayed = (session_date("bar_time") >= F.col("first_day")).eqNullSafe(True)
+
+    def select(rows: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+        return attach(rows, starts, ["symbol"], how, stored=True).where(condition).drop("first_day")
+
+    return (
+        _last_states(select(day_ends.read(), ~is_replayed)),
+        select(history.read(history.partitions_from(earliest)), is_replayed),
+        select(day_ends.read(day_ends.partitions_from(earliest)), ~is_replayed, "left"),
+    )
+
+
 def _resume(seeds: DataFrame, closes: DataFrame) -> DataFrame:
     """The state at the end of each day of ``closes``, going on from the symbol's seed if it has one."""
     renamed = seeds.withColumnsRenamed({name: f"seed_{name}" for name in ("bar_count", "gain", "loss")})
