@@ -37,7 +37,8 @@ def provider(tmp_path):
 def test_a_failing_symbol_is_reported_and_nobody_is_asked_twice(spark, provider, tmp_path):
     names = ["AAA", "AAA", "DOWN", "NONE", "EMPTY", "GARBLED"]
     symbols = frame(spark, [(name,) for name in names], "symbol string")
-    assert fetch_bars(symbols, provider, max_requests=2).rdd.getNumPartitions() == 2
+    for max_requests in (2, 4):
+        assert fetch_bars(symbols, provider, max_requests).rdd.getNumPartitions() == max_requests
 
     answers = polling.store_answers(symbols, provider, str(tmp_path / "out"))
     assert_same_rows(

@@ -16,9 +16,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def member_sums(points: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` centres, the sum of its points followed by their number."""
-    sums = np.zeros((count, points.shape[1] + 1))
-    np.add.at(sums, labels, np.column_stack([points, np.ones(len(points))]))
-    return sums
+    return np.column_stack([np.bincount(labels, weights, minlength=count) for weights in (*points.T, None)])
 
 
 def member_means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -68,13 +68,15 @@ def approx_similar_symbols(
         return _best(no_rows(bars.sparkSession, _MATCHES), peers).drop("cell")
 
     cell_count = min(math.ceil(math.sqrt(count) / 2), MAX_CELLS)
-    names, sample = sample_directions(histories, calendar, max(cell_count * SAMPLE_PER_CELL, TRIAL_SYMBOLS))
-    centres = starting_centres(sample, cell_count, tries=1, steps=10)
+    # The trial symbols come after those that the centres are fitted to, which would flatter the trial.
+    fitted = cell_count * SAMPLE_PER_CELL
+    names, sample = sample_directions(histories, calendar, fitted + TRIAL_SYMBOLS)
+    centres = starting_centres(sample[:fitted], cell_count, tries=1, steps=10)
     filed = materialize(_file(histories, calendar, centres))
     members = materialize(_possible_peers(filed, peers))
 
     sizes = dict(members.groupBy("cell").count().collect())
-    probes = _probes_for(members, names[:TRIAL_SYMBOLS], sample[:TRIAL_SYMBOLS], centres, peers, recall)
+    probes = _probes_for(members, names[-TRIAL_SYMBOLS:], sample[-TRIAL_SYMBOLS:], centres, peers, recall)
     cells = _Cells(centres, np.array([sizes.get(cell, 0) for cell in range(cell_count)]), probes, peers)
     expected_visitors = np.bincount(cells.visits(sample)[1], minlength=cell_count) * count / len(sample)
 

@@ -38,7 +38,7 @@ def fetch_bars(symbols: DataFrame, provider: Provider, max_requests: int = 8) ->
         for batch in batches:
             yield from (_ask(provider, symbol) for symbol in batch["symbol"].to_pylist())
 
-    requests = symbols.select("symbol").distinct().repartition(max_requests, "symbol")
+    requests = symbols.select("symbol").distinct().repartition(max_requests)
     return requests.mapInArrow(ask_all, from_arrow_schema(_ANSWER)).withColumns(coerce_ohlcv())
 
 

@@ -41,7 +41,7 @@ class TickerLists:
         """Replace the files of the given urls with their ``tickers``. Other urls keep theirs."""
         lists = lists.where(F.size("tickers") > 0)
         texts = lists.select("url", F.array_join("tickers", "\n").alias("value"))
-        self._files.replace(texts.repartition(self._spark.sparkContext.defaultParallelism, "url"))
+        self._files.replace(texts.repartition(self._spark.sparkContext.defaultParallelism))
         origins = lists.select("url", "page_id")
         self._origins.overwrite(self._origins.read().join(origins, "url", "left_anti").unionByName(origins))
 
