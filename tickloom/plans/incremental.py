@@ -10,13 +10,7 @@ from tickloom import schemas
 from tickloom.functions.frames import LONG_ROWS
 from tickloom.functions.times import session_date
 from tickloom.operators.indicators import INDICATOR_COLUMNS, with_indicators
-from tickloom.operators.quotes import (
-    QUOTE_ORDER,
-    ordered_quotes,
-    rows_per_symbol,
-    timed_quotes,
-    winning_versions,
-)
+from tickloom.operators.quotes import QUOTE_ORDER, ordered_quotes, rows_per_symbol, timed_quotes, winning_versions
 from tickloom.operators.series import Series
 from tickloom.operators.skew import attach
 from tickloom.sources.scratch import materialize, scratch_scope
@@ -73,17 +67,15 @@ class IndicatorStore:
         self._counts.derive(self.table, lambda rows: rows.groupBy("symbol", _event_day().alias("day")).count())
         stored = self._counts.read().select(*_CELL, "count", F.col("count").alias("stored"))
         added = new.groupBy(*_CELL).count().withColumn("stored", F.lit(0))
-        cells = stored.unionByName(added).groupBy(*_CELL).agg(
-            F.sum("count").alias("count"), F.sum("stored").alias("stored")
-        )
+        totals = (F.sum(name).alias(name) for name in ("count", "stored"))
+        cells = stored.unionByName(added).groupBy(*_CELL).agg(*totals)
 
         # One row per day and symbol, so the calendar bounds these windows.
         forwards = Window.partitionBy("symbol").orderBy("day")
         backwards = Window.partitionBy("symbol").orderBy(F.desc("day"))
         has_new = F.col("count") > F.col("stored")
-        placed = cells.withColumn("end", F.sum("stored").over(forwards)).withColumn(
-            "start", F.col("end") - F.col("stored")
-        )
+        end = F.sum("stored").over(forwards)
+        placed = cells.withColumns({"start": end - F.col("stored"), "end": end})
         rows_since_new = F.col("start") - F.max(F.when(has_new, F.col("end"))).over(forwards)
         rows_until_new = F.min(F.when(has_new, F.col("start"))).over(backwards) - F.col("end")
         flagged = placed.select(

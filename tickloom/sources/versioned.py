@@ -115,9 +115,7 @@ class VersionedTable:
             check(self._read_folders([f"{self._root.path}/{name}" for name in folders.values()]))
         self._commit(self.partitions, folders, marks)
 
-    def replace(
-        self, rows: DataFrame, partitions: Iterable[str] = (), marks: Marks | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, partitions: Iterable[str] = (), marks: Marks | None = None) -> None:
         """Replace the partitions that ``rows`` fall into, and empty any other listed ones."""
         folders = self._write(rows)
         self._commit({*partitions, *folders}, folders, marks)
@@ -129,9 +127,7 @@ class VersionedTable:
             self.replace(self.read(crowded), crowded)
         self._commit((), self._write(rows), marks)
 
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None
-    ) -> None:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> None:
         """Combine new rows with the stored ones of their partitions.
 
         ``combine`` is an aggregation that keeps rows in their partitions and can be applied to
@@ -203,9 +199,9 @@ class VersionedTable:
                 del self._unused_since[name]
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Column | None = None) -> DataFrame:
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return that table."""
-    table = VersionedTable(rows.sparkSession, path, rows.schema, partition_by)
+    table = VersionedTable(rows.sparkSession, path, rows.schema)
     table.overwrite(rows)
     return table.read()
 
