@@ -1,4 +1,5 @@
 import os
+import signal
 from collections.abc import Iterator
 
 import pytest
@@ -50,6 +51,15 @@ def odd_dir(tmp_path_factory) -> str:
     return invented.write(invented.market(days=26), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def own_signals() -> Iterator[None]:
+    """Put back the signal handlers that the command line installs."""
+    handlers = {number: signal.getsignal(number) for number in (signal.SIGINT, signal.SIGTERM)}
+    yield
+    for number, handler in handlers.items():
+        signal.signal(number, handler)
+
+
 @pytest.fixture
 def tight_limits(spark) -> Iterator[None]:
     """Limits so low that the busy symbol is cut into short segments and joins cannot broadcast."""

@@ -161,17 +161,23 @@ def test_the_chain_goes_on_after_a_stop_and_with_further_days(spark, data_dir, t
     assert_matches_sql(read_latest_run(processed).drop("processed_at"), POLL_TO_INDICATORS_SQL, data_dir)
 
 
-def test_the_command_line_leads_from_pages_to_indicators(spark, sample_dir, tmp_path):
+def test_the_command_line_leads_from_pages_to_indicators(spark, sample_dir, tmp_path, own_signals):
     def run(job: str, *flags: str, **locations: object) -> None:
         main([job, *flags, *(f"--{name}={tmp_path / str(path)}" for name, path in locations.items())])
 
     run("build-universe", pages=Path(sample_dir, "listing_pages.parquet"), lists="lists")
     run("snapshot-quotes", lists="lists", bars=Path(sample_dir, "provider_bars.parquet"), topic="topic")
     run("ingest-quotes", "--once", topic="topic", raw="raw", rejects="rejects", progress="progress")
+    run("recover-lost-messages", topic="topic", raw="raw")
     run("compute-indicators", raw="raw", processed="processed")
+    run("refresh-indicators", raw="raw", output="refreshed")
+    run("stream-indicators", raw="raw", output="streamed")
     run("query", "latest_bar", data=sample_dir, output="latest")
 
     newest = spark.read.parquet(str(tmp_path / "latest")).select("symbol", "bar_time", "volume")
     processed = spark.read.parquet(str(tmp_path / "processed")).select("symbol", "event_time", "volume")
     assert processed.count() == spark.read.text(str(tmp_path / "topic")).count() > 0
     assert processed.subtract(newest).isEmpty()
+    for output in ("refreshed", "streamed"):
+        stored = incremental.IndicatorStore(spark, str(tmp_path / output)).read()
+        assert_same_rows(stored.select(*processed.columns), rows_of(processed))

@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import signal
 import time
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
+from threading import Thread
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tests import brute_force, invented
 from tests.comparing import assert_matches_sql, assert_same_rows, at, rows_of
 from tickloom import schemas
+from tickloom.cli import main
 from tickloom.plans.incremental import IndicatorStore
 from tickloom.queries import indicators, messages, quality, upkeep
 from tickloom.queries import trades as trade_queries
@@ -21,7 +24,7 @@ from tickloom.sources.appends import ParquetTable
 from tickloom.sources.datasets import load_stream
 from tickloom.sources.files import Location
 from tickloom.sources.tables import raw_table
-from tickloom.sources.topic import Flush, MessageFolder
+from tickloom.sources.topic import MessageFolder
 from tickloom.streaming import ingest, monitoring, quotes, strength, trades
 
 MARKET = invented.market(days=4)
@@ -91,23 +94,24 @@ def test_each_message_is_landed_or_rejected_exactly_once(spark, feed):
     assert_same_rows(rejects.read(), [row for row in outcomes if isinstance(row[3], str)])
 
 
-def test_an_interrupted_loader_lands_what_is_waiting(spark, tmp_path, monkeypatch):
-    topic, raw = MessageFolder(spark, str(tmp_path / "topic")), raw_table(spark, str(tmp_path / "raw"))
-    rejects = ParquetTable(spark, str(tmp_path / "rejects"), schemas.REJECTS)
+def test_a_loader_that_is_sent_a_signal_lands_what_is_waiting(spark, tmp_path, own_signals):
     valid = next(row[2] for row in MARKET["quote_messages"] if isinstance(brute_force.decode(row[2]), tuple))
-    await_termination = StreamingQuery.awaitTermination
+    (tmp_path / "topic").mkdir()
+    (tmp_path / "topic/first.json").write_bytes(valid)
 
-    def interrupt(query, timeout):
-        monkeypatch.setattr(StreamingQuery, "awaitTermination", await_termination)
-        while query.status["message"] != "Waiting for next trigger":
+    def send_more_and_interrupt() -> None:
+        while not (tmp_path / "progress/commits/0").exists():
             time.sleep(0.1)
-        (tmp_path / "topic/lines.json").write_bytes(valid + b"\n\xff" + valid + b"\n")
-        raise KeyboardInterrupt
+        (tmp_path / "topic/second.json").write_bytes(valid + b"\n\xff" + valid + b"\n")
+        signal.raise_signal(signal.SIGINT)
 
-    monkeypatch.setattr(StreamingQuery, "awaitTermination", interrupt)
-    ingest.run_loader(topic, raw, rejects, str(tmp_path / "progress"), Flush(seconds=3600))
-    assert raw.read().count() == 1
-    assert rows_of(rejects.read().select("payload", "reason")) == [(b"\xff" + valid, "malformed")]
+    locations = (f"--{name}={tmp_path / name}" for name in ("topic", "raw", "rejects", "progress"))
+    Thread(target=send_more_and_interrupt, daemon=True).start()
+    main(["ingest-quotes", "--flush-seconds=3600", *locations])
+
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == 2
+    rejected = spark.read.parquet(str(tmp_path / "rejects")).select("payload", "reason")
+    assert rows_of(rejected) == [(b"\xff" + valid, "malformed")]
 
 
 def test_upserted_bars(spark, feed):

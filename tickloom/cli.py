@@ -5,7 +5,10 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import signal
 from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +19,8 @@ from tickloom.sources.provider import Provider
 from tickloom.sources.tables import processed_table, raw_table
 from tickloom.sources.tickers import TickerLists, read_symbols
 from tickloom.sources.topic import Flush, open_topic
-from tickloom.streaming import ingest, quotes
+from tickloom.streaming import ingest, monitoring, quotes, strength, trades
+from tickloom.streaming.batches import run_until
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -24,6 +28,31 @@ _TOPIC = "a folder of messages, or kafka://<servers>/<topic>"
 _RAW = "the raw table: a Parquet folder, or sql:<table>"
 _BARS = "a Parquet folder of the provider's bars"
 _PROGRESS = "where the position is saved"
+_OUTPUT = "where the job keeps its tables"
+
+# Jobs that read the raw table and keep one table of their own at a location.
+_RAW_TABLE_JOBS = {
+    "refresh-indicators": incremental.refresh_indicators,
+    "clean-indicators": indicators.write_clean_indicators,
+    "latest-indicator-board": indicators.publish_board,
+    "latest-bar-versions": upkeep.write_latest_versions,
+    "upsert-bars": incremental.upsert_bars,
+    "bar-sketches": upkeep.store_bar_sketches,
+    "compact-raw-table": upkeep.compact_raw_table,
+}
+# Streams that keep their tables and progress at one location, and the inputs that each one takes.
+_STREAM_JOBS = {
+    "stream-indicators": (quotes.stream_indicators, ["raw"]),
+    "stream-dedup-quotes": (quotes.stream_dedup_quotes, ["raw"]),
+    "stream-feed-sessions": (monitoring.stream_feed_sessions, ["raw"]),
+    "stream-feed-health": (monitoring.stream_feed_health, ["topic"]),
+    "stream-upsert-bars": (ingest.stream_upsert_bars, ["topic"]),
+    "stream-rsi": (strength.stream_rsi, ["bars"]),
+    "stream-ohlcv-bars": (trades.stream_ohlcv_bars, ["trades"]),
+    "stream-price-alerts": (trades.stream_price_alerts, ["trades"]),
+    "stream-trades-with-bars": (trades.stream_trades_with_bars, ["trades", "bars"]),
+}
+_STREAM_SCHEMAS = {"raw": schemas.RAW, "bars": schemas.PROVIDER_BARS, "trades": schemas.TRADES}
 
 
 def find_queries() -> dict[str, Query]:
@@ -41,6 +70,14 @@ def find_queries() -> dict[str, Query]:
     }
 
 
+def _stop_on_signal() -> Event:
+    """An event that Ctrl-C or a polite kill sets. PySpark's own handler would break a call in progress."""
+    stop = Event()
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: stop.set())
+    return stop
+
+
 def _bars(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.PROVIDER_BARS)
 
@@ -67,7 +104,7 @@ def _stream_latest_quotes(spark: SparkSession, options: argparse.Namespace) -> N
     """Keep publishing every symbol's newest bar from a growing folder of bars."""
     bars, topic = _bars(spark, options.bars).stream(), open_topic(spark, options.topic)
     cycle = None if options.once else options.cycle_seconds
-    quotes.stream_latest_quotes(bars, topic, options.progress, cycle).awaitTermination()
+    run_until(quotes.stream_latest_quotes(bars, topic, options.progress, cycle), _stop_on_signal())
 
 
 def _publish_bar_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -82,7 +119,8 @@ def _ingest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.once:
         ingest.ingest_quotes(topic.stream(), raw, rejects, options.progress).awaitTermination()
     else:
-        ingest.run_loader(topic, raw, rejects, options.progress, Flush(options.flush_messages, options.flush_seconds))
+        flush = Flush(options.flush_messages, options.flush_seconds)
+        ingest.run_loader(topic, raw, rejects, options.progress, _stop_on_signal(), flush)
 
 
 def _compute_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -90,9 +128,14 @@ def _compute_indicators(spark: SparkSession, options: argparse.Namespace) -> Non
     indicators.compute_indicators(raw_table(spark, options.raw).read(), processed_table(spark, options.processed))
 
 
-def _refresh_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Bring a stored table of indicators up to date from the newly landed rows."""
-    incremental.refresh_indicators(raw_table(spark, options.raw).read(), options.store)
+def _clean_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Split the raw table into a clean table and a quarantine with reasons."""
+    upkeep.clean_quotes(raw_table(spark, options.raw).read(), options.clean, options.quarantine)
+
+
+def _recover_lost_messages(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replay the topic against the raw table and land the quotes that it lacks."""
+    upkeep.recover_lost_messages(open_topic(spark, options.topic).read(), raw_table(spark, options.raw))
 
 
 def _backfill_missing_bars(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,9 +143,17 @@ def _backfill_missing_bars(spark: SparkSession, options: argparse.Namespace) ->
     upkeep.backfill_missing_bars(_bars(spark, options.bars).read(), raw_table(spark, options.raw))
 
 
-def _compact_raw_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the raw table into large files by trading date."""
-    upkeep.compact_raw_table(raw_table(spark, options.raw).read(), options.output)
+def _run_on_raw_table(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
+    job(raw_table(spark, options.raw).read(), options.output)
+
+
+def _run_stream(job: Callable, inputs: list[str], spark: SparkSession, options: argparse.Namespace) -> None:
+    def stream(name: str) -> DataFrame:
+        if name == "topic":
+            return open_topic(spark, options.topic).stream()
+        return ParquetTable(spark, getattr(options, name), _STREAM_SCHEMAS[name]).stream()
+
+    run_until(job(*map(stream, inputs), options.output, options.every_seconds), _stop_on_signal())
 
 
 def _poll_to_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -124,13 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Stock quote jobs on Apache Spark.")
     jobs = parser.add_subparsers(required=True, metavar="job")
 
-    def job(run: Callable, **locations: str) -> argparse.ArgumentParser:
-        command = jobs.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        for name, meaning in locations.items():
-            command.add_argument(f"--{name}", required=True, help=meaning)
+    def command_for(name: str, about: str, run: Callable, **locations: str) -> argparse.ArgumentParser:
+        command = jobs.add_parser(name, help=about.splitlines()[0], description=about.replace("``", ""))
+        for location, meaning in locations.items():
+            command.add_argument(f"--{location}", required=True, help=meaning)
         command.set_defaults(run=run)
         return command
 
+    def job(run: Callable, **locations: str) -> argparse.ArgumentParser:
+        return command_for(run.__name__.strip("_").replace("_", "-"), run.__doc__, run, **locations)
+
     def takes_tickers(command: argparse.ArgumentParser) -> None:
         choice = command.add_mutually_exclusive_group(required=True)
         choice.add_argument("--tickers", nargs="+", help="text files with one ticker per line")
@@ -157,10 +211,16 @@ def _parser() -> argparse.ArgumentParser:
     history = job(_publish_bar_history, bars=_BARS, topic=_TOPIC)
     history.add_argument("--label", default="history", help="a folder takes each label only once")
     job(_compute_indicators, raw=_RAW, processed="the processed table: a Parquet folder, or sql:<table>")
-    job(_refresh_indicators, raw=_RAW, store="where the indicators are kept")
+    job(_clean_quotes, raw=_RAW, clean="where the clean table is kept", quarantine="where the other rows are kept")
+    job(_recover_lost_messages, topic=_TOPIC, raw=_RAW)
     job(_backfill_missing_bars, bars=_BARS, raw=_RAW)
-    job(_compact_raw_table, raw=_RAW, output="where the compacted table is kept")
     takes_tickers(job(_poll_to_indicators, bars=_BARS, folder="where all stages keep their output"))
+    for name, function in _RAW_TABLE_JOBS.items():
+        command_for(name, function.__doc__, partial(_run_on_raw_table, function), raw=_RAW, output=_OUTPUT)
+    for name, (function, inputs) in _STREAM_JOBS.items():
+        sources = {it: _TOPIC if it == "topic" else f"a growing Parquet folder of {it} rows" for it in inputs}
+        command = command_for(name, function.__doc__, partial(_run_stream, function, inputs), **sources, output=_OUTPUT)
+        command.add_argument("--every-seconds", type=int, help="keep running; by default, take what waits and stop")
 
     query = job(_query, data="a folder with the input tables")
     query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of %(choices)s")

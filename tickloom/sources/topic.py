@@ -1,6 +1,6 @@
 """The quote topic: a Kafka topic, or a folder of gzip-compressed JSON lines that serves as one.
 
-Either gives a stream of ``message_id``, ``sent_at`` and ``payload``.
+Either gives its records as ``message_id``, ``sent_at`` and ``payload``, at once or as a stream.
 """
 
 from dataclasses import dataclass
@@ -65,6 +65,10 @@ class KafkaTopic:
         """Send at least once. Records have no key, so a busy symbol cannot crowd one partition."""
         values.write.format("kafka").options(**self.writer_options()).save()
 
+    def read(self) -> DataFrame:
+        """All records that the brokers still hold."""
+        return kafka_records(self.spark.read.format("kafka").options(**self.reader_options(None)).load())
+
     def stream(self, flush: Flush | None = None) -> DataFrame:
         return kafka_records(self.spark.readStream.format("kafka").options(**self.reader_options(flush)).load())
 
@@ -97,12 +101,11 @@ class MessageFolder:
 
     def stream(self, flush: Flush | None = None) -> DataFrame:
         Location(self.spark, self.path).make_folder()
-        lines = self.spark.readStream.options(**stream_options(self.spark)).text(self.path)
-        return lines.select(
-            F.lit(None).cast("bigint").alias("message_id"),
-            F.col("_metadata.file_modification_time").alias("sent_at"),
-            F.col("value").cast("binary").alias("payload"),
-        )
+        return _line_records(self.spark.readStream.options(**stream_options(self.spark)).text(self.path))
+
+    def read(self) -> DataFrame:
+        """All records in the folder."""
+        return _line_records(self.read_lines())
 
     def read_lines(self, label: str | None = None) -> DataFrame:
         """The messages published under one label, or all, as text."""
@@ -114,6 +117,14 @@ class MessageFolder:
         return parsed.select(*message_to_raw(F.col("message")))
 
 
+def _line_records(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("sent_at"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+
+
 Topic = KafkaTopic | MessageFolder
 
 

@@ -6,6 +6,7 @@ tables partitioned by day, of which a batch touches only the days it has rows fo
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -60,12 +61,15 @@ def start_batches(
     return writer.foreachBatch(run).trigger(**trigger).start()
 
 
-def run_until_interrupted(start: Callable[[], StreamingQuery], drain: Callable[[], StreamingQuery]) -> None:
-    """Keep a query running; on an interrupt, stop it and have ``drain`` write what is still waiting."""
-    query = start()
-    try:
-        while not query.awaitTermination(1):
-            pass
-    except KeyboardInterrupt:
-        query.stop()
-        drain().awaitTermination()
+def run_until(query: StreamingQuery, stop: Event) -> None:
+    """Let a query run until ``stop`` is set and the batch then under way is done. A failure is raised."""
+
+    def last_batch() -> int | None:
+        return query.lastProgress and query.lastProgress["batchId"]
+
+    while not stop.is_set() and not query.awaitTermination(1):
+        pass
+    finished = last_batch()
+    while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(1):
+        pass
+    query.stop()

@@ -1,6 +1,7 @@
 """Loaders that consume the quote topic."""
 
 import logging
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendTable, append_raw
 from tickloom.sources.topic import Flush, Topic
 from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.batches import Batch, run_until_interrupted, start_batches
+from tickloom.streaming.batches import Batch, run_until, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +56,11 @@ def ingest_quotes(
 
 
 def run_loader(
-    topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoint: str, flush: Flush = Flush()
+    topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoint: str, stop: Event, flush: Flush = Flush()
 ) -> None:
-    """Keep landing messages until interrupted, then land those still waiting."""
-    run_until_interrupted(
-        start=lambda: ingest_quotes(topic.stream(flush), raw, rejects, checkpoint, topic.poll_seconds(flush)),
-        drain=lambda: ingest_quotes(topic.stream(), raw, rejects, checkpoint),
-    )
+    """Keep landing messages until ``stop`` is set, then land those still waiting."""
+    run_until(ingest_quotes(topic.stream(flush), raw, rejects, checkpoint, topic.poll_seconds(flush)), stop)
+    ingest_quotes(topic.stream(), raw, rejects, checkpoint).awaitTermination()
 
 
 def message_bars(spark: SparkSession, path: str) -> VersionedTable:
