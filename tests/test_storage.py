@@ -2,6 +2,7 @@ import uuid
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
+def test_landed_files_carry_time_statistics_and_the_session_is_left_as_it_was(spark, tmp_path):
+    raw_table(spark, str(tmp_path)).append_once(frame(spark, RAW_ROWS, schemas.RAW).coalesce(1), "flush")
+    (file,) = tmp_path.glob("*/part-*")
+    assert pq.read_metadata(file).row_group(0).column(7).statistics.max == max(row[7] for row in RAW_ROWS)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
 def test_rows_that_were_in_the_raw_folder_are_kept(spark, tmp_path):
     frame(spark, RAW_ROWS[:2], schemas.RAW).write.parquet(str(tmp_path / "raw"))
     raw = raw_table(spark, str(tmp_path / "raw"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import settings
-from tickloom.sources.files import Location
+from tickloom.sources.files import Location, save
 
 _PREFIX = "batch="
 
@@ -57,7 +57,7 @@ class ParquetTable:
             self.append_once(no_rows(self.spark, self.schema), "schema")
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        append_once(self.spark, self.path, label, rows.write.parquet)
+        append_once(self.spark, self.path, label, lambda draft: save(rows, draft))
 
     def labels(self) -> list[str]:
         return appended_labels(self.spark, self.path)

@@ -4,7 +4,9 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
 
 
 def unique_name(prefix: str) -> str:
@@ -12,6 +14,21 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:16]}"
 
 
+def save(rows: DataFrame, path: str, **options: Any) -> None:
+    """Write rows with the given arguments of ``DataFrameWriter.save``; as Parquet unless they say otherwise.
+
+    Timestamps are written as microseconds. Spark's default, INT96, is slower and has no statistics,
+    so that no filter on time could skip a file. Only a session setting can change that.
+    """
+    conf = rows.sparkSession.conf
+    former = conf.get(_TIMESTAMP_TYPE)
+    conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    try:
+        rows.write.save(path, **{"format": "parquet", **options})
+    finally:
+        conf.set(_TIMESTAMP_TYPE, former)
+
+
 class Location:
     """A file or folder. Only names and small notes pass through it; Spark moves the data."""
 

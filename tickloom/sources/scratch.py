@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.files import Location, OwnFolder, save
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -53,5 +53,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from the stored copy, with their lineage cut."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
+    # Dictionaries take longer to build than they save on files that are read only a few times.
+    save(rows, folder, mode="append", **{"parquet.enable.dictionary": False})
     return spark.read.schema(rows.schema).parquet(folder)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.sources.appends import no_rows
-from tickloom.sources.files import Location, OwnFolder
+from tickloom.sources.files import Location, OwnFolder, save
 from tickloom.sources.scratch import materialize
 
 NO_VALUE = "none"
@@ -162,12 +162,12 @@ class VersionedTable:
         name = folder.path.rpartition("/")[2]
         self._written[name] = folder
         if not self._is_partitioned:
-            rows.select(*self.schema.names).write.format(self._format).save(folder.path)
+            save(rows.select(*self.schema.names), folder.path, format=self._format)
             return {NO_VALUE: name}
         labelled = rows.select(*self.schema.names, self._partition.alias(_PART))
         if self._rebalance:
             labelled = labelled.hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).format(self._format).save(folder.path)
+        save(labelled, folder.path, format=self._format, partitionBy=_PART)
         return {part.partition("=")[2]: f"{name}/{part}" for part in folder.names(f"{_PART}=")}
 
     def _commit(self, emptied: Iterable[str], added: dict[str, str], marks: Marks | None) -> None:
