@@ -65,6 +65,23 @@ def test_no_group_exceeds_the_limit_even_if_it_is_all_copies(spark, rows, tight_
     assert largest <= settings.max_group_rows(spark) // 4
 
 
+@pytest.mark.parametrize(
+    ("counts", "hot"),
+    [([241] * 5, 5), ([100] * 5, 0), ([100, 50, 50, 50, 50], 1), ([48, 1], 0)],
+    ids=["over the limit", "even", "a third", "too small to matter"],
+)
+def test_a_key_is_hot_by_its_size_or_its_share(spark, tight_limits, counts, hot):
+    assert len(skew.hot_keys(frame(spark, list(enumerate(counts)), "key int, count bigint"), ["key"])) == hot
+
+
+def test_a_series_that_is_long_only_by_its_copies_is_not_cut(spark, tight_limits):
+    copies = frame(spark, [("hot", 1, 0.5), ("hot", 2, 0.5)] * 200 + [("short", 1, 0.5)], SCHEMA)
+    series = Series.of(copies, ["key"], ["time"], dedupe=lambda rows: rows.distinct())
+    assert series.cut is None
+    placed = series.with_place().rows().select("key", "time", "place", "last_place")
+    assert_same_rows(placed, [("hot", 1, 0, 1), ("hot", 2, 1, 1), ("short", 1, 0, 0)])
+
+
 def test_percentiles_of_large_and_small_groups_are_exact(spark, rows, tight_limits):
     shares = {"least": 0.0, "low": 0.013, "middle": 0.5, "most": 1.0}
     groups = brute_force.grouped(row for row in rows if row[2] is not None)

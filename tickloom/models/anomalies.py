@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.frames import array_median, surrounding
 from tickloom.functions.prices import is_price, log_return
 from tickloom.operators.quotes import rows_per_symbol, with_event_time
-from tickloom.operators.series import Series, running_count
+from tickloom.operators.series import Series
 from tickloom.operators.skew import attach
 from tickloom.schemas import BAR_VALUES, PRICES, QUOTE_VALUES
 from tickloom.sources.scratch import materialize
@@ -58,7 +58,9 @@ def quote_anomaly_scores(raw: DataFrame) -> DataFrame:
     ranked = Series.of(
         queue, ["queue"], ["calm", *QUOTE_VALUES], sizes=measured.groupBy(F.lit(0).alias("queue")).count()
     )
-    return ranked.with_running(review_rank=running_count()).rows().drop("queue", "calm")
+    return ranked.with_place().with_columns(
+        review_rank=F.col("place") + 1
+    ).rows().select(*scored.columns, "review_rank")
 
 
 def _measures(raw: DataFrame) -> DataFrame:

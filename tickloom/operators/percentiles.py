@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import ROW_NO, Series
-from tickloom.operators.skew import attach
+from tickloom.operators.series import Series
 
 
 def exact_percentiles(
@@ -18,28 +17,17 @@ def exact_percentiles(
 ) -> DataFrame:
     """One row per key with a column per share, interpolated at position ``share * (n - 1)``.
 
-    The built-in ``percentile`` keeps a group's values in one task's memory, so it serves small
-    groups only. Large ones are sorted across the cluster and read at the positions needed.
+    The built-in ``percentile`` keeps a group's values in one task's memory. Here they are sorted,
+    across the cluster if they are many, and read at the places needed.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    series = Series.of(values, keys, [value], sizes=sizes)
-    small = series.whole.groupBy(*keys).agg(F.percentile(value, list(shares.values())).alias("all"))
-    small = small.select(*keys, *(F.col("all")[i].alias(name) for i, name in enumerate(shares)))
-    if series.cut is None:
-        return small
-
-    spans = series.cut.groupBy(*keys).agg(F.min(ROW_NO).alias("first"), F.max(ROW_NO).alias("last"))
-    position = F.col(ROW_NO) - F.col("first")
+    placed = Series.of(values, keys, [value], sizes=sizes).with_place().rows()
     # A row weighs in if it is less than one place away from the wanted position.
-    weights = {
-        name: 1 - F.abs(position - share * (F.col("last") - F.col("first")))
-        for name, share in shares.items()
-    }
-    needed = attach(series.cut, spans, keys).where(F.greatest(F.lit(0), *weights.values()) > 0)
+    weights = {name: 1 - F.abs(F.col("place") - share * F.col("last_place")) for name, share in shares.items()}
 
     def interpolate(weight: Column) -> Column:
         weighed = F.when(weight > 0, F.col(value))
         return F.when(F.min(weighed) == F.max(weighed), F.min(weighed)).otherwise(F.sum(weighed * weight))
 
-    large = needed.groupBy(*keys).agg(*(interpolate(w).alias(name) for name, w in weights.items()))
-    return small.unionByName(large)
+    needed = placed.where(F.greatest(F.lit(0), *weights.values()) > 0)
+    return needed.groupBy(*keys).agg(*(interpolate(weight).alias(name) for name, weight in weights.items()))

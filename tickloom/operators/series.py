@@ -9,6 +9,7 @@ start from a summary of all earlier segments.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -73,11 +74,11 @@ def series_order(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Series:
-    """The rows of many series: ``whole`` has the short ones, ``cut`` the numbered long ones."""
+    """The rows of many series: ``wholes`` have the short ones, ``cut`` the numbered long ones."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    whole: DataFrame
+    wholes: Sequence[DataFrame]
     cut: DataFrame | None
     segment_rows: int
 
@@ -95,7 +96,7 @@ class Series:
 
         ``sizes`` may give a cheaper upper bound of the rows per key, as a ``count`` column.
         ``dedupe`` is an aggregation within keys to apply first. For short series it shares the
-        window's shuffle; for long ones it runs ahead of it, so that copies collapse early.
+        window's shuffle. For long ones it runs ahead, after which some may be short as well.
         """
         limit = settings.max_group_rows(rows.sparkSession)
         segment_rows = max(limit // SEGMENTS_PER_GROUP, 1)
@@ -105,15 +106,18 @@ class Series:
 
         whole, long = rows.where(~is_long), rows.where(is_long)
         if dedupe:
-            whole, long = dedupe(whole.repartition(*keys)), dedupe(long)
-        cut = _numbered(long, [*keys, *order], segment_rows) if long_keys else None
-        return cls(keys, order, whole, cut, segment_rows)
+            whole = dedupe(whole.repartition(*keys))
+        if not long_keys:
+            return cls(keys, order, [whole], None, segment_rows)
+        if dedupe:
+            deduped = cls.of(materialize(dedupe(long)), keys, order)
+            return replace(deduped, wholes=[whole, *deduped.wholes])
+        return cls(keys, order, [whole], _numbered(long, [*keys, *order], segment_rows), segment_rows)
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far."""
-        if self.cut is None:
-            return self.whole
-        return self.whole.unionByName(self.cut.drop(ROW_NO, SEGMENT))
+        cut = [] if self.cut is None else [self.cut.drop(ROW_NO, SEGMENT)]
+        return reduce(DataFrame.unionByName, [*self.wholes, *cut])
 
     def with_columns(self, **columns: Column) -> "Series":
         """Add columns that depend on their own row only."""
@@ -176,6 +180,23 @@ class Series:
 
         return self._map(lambda whole: within(whole, series_order(self.keys, self.order)), across_segments)
 
+    def with_place(self) -> "Series":
+        """Add each row's ``place`` in its series, from 0, and the ``last_place`` of that series."""
+
+        def in_whole(whole: DataFrame) -> DataFrame:
+            window = series_order(self.keys, self.order)
+            everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            place = (F.row_number().over(window) - 1).cast("bigint")
+            return whole.withColumns({"place": place, "last_place": F.count("*").over(everything) - 1})
+
+        def in_cut(cut: DataFrame) -> DataFrame:
+            first = F.min(ROW_NO)
+            spans = cut.groupBy(*self.keys).agg(first.alias("_first"), (F.max(ROW_NO) - first).alias("last_place"))
+            spanned = skew.attach(cut, spans, self.keys)
+            return spanned.withColumn("place", F.col(ROW_NO) - F.col("_first")).drop("_first")
+
+        return self._map(in_whole, in_cut)
+
     def with_recurrences(self, **recurrences: Recurrence) -> "Series":
         """Add values that each depend on their own previous value, such as exponential averages."""
 
@@ -210,24 +231,26 @@ class Series:
         ``segment`` is null for a series that is whole. A segment comes with up to ``before``
         earlier rows, which are marked ``is_borrowed``.
         """
-        whole = self.whole.withColumns({"segment": F.lit(None).cast("bigint"), "is_borrowed": F.lit(False)})
-        if self.cut is None:
-            return whole
-        padded = self._padded(self.cut, before, 0).withColumn("is_borrowed", ~self._is_at_home())
-        return whole.unionByName(padded.withColumnRenamed(SEGMENT, "segment").drop(ROW_NO))
+        marked = self._map(
+            lambda whole: whole.withColumns({"segment": F.lit(None).cast("bigint"), "is_borrowed": F.lit(False)}),
+            lambda cut: self._padded(cut, before, 0).withColumns(
+                {"segment": F.col(SEGMENT), "is_borrowed": ~self._is_at_home()}
+            ),
+        )
+        return marked.rows()
 
     def _map(
         self, on_whole: Callable[[DataFrame], DataFrame], on_cut: Callable[[DataFrame], DataFrame]
     ) -> "Series":
-        return replace(self, whole=on_whole(self.whole), cut=None if self.cut is None else on_cut(self.cut))
+        cut = None if self.cut is None else on_cut(self.cut)
+        return replace(self, wholes=[on_whole(whole) for whole in self.wholes], cut=cut)
 
     def _segment_order(self) -> WindowSpec:
         return series_order([*self.keys, SEGMENT], [ROW_NO])
 
     def _dealt(self, cut: DataFrame) -> DataFrame:
         """Segments over all shuffle partitions; merging them by size would leave a few slow tasks."""
-        partitions = int(cut.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cut.repartition(partitions, *self.keys, SEGMENT)
+        return cut.repartition(settings.shuffle_partitions(cut.sparkSession), *self.keys, SEGMENT)
 
     def _is_at_home(self) -> Column:
         return F.col(SEGMENT) == floor_div(F.col(ROW_NO), self.segment_rows)

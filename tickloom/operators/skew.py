@@ -12,17 +12,25 @@ from tickloom import settings
 from tickloom.sources.scratch import materialize
 
 MAX_HOT_KEYS = 1000
+# A key below this share of the limit is done sooner in one task than it could be spread over many.
+SIZEABLE_SHARE = 0.2
 FAN_OUT_SALTS = 64
 
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the up to ``MAX_HOT_KEYS`` largest keys that are too large for one task.
 
-    ``sizes`` has the key columns and a ``count``.
+    That is a key over the limit for any group, or a sizeable one with more than a task's even
+    share of all rows. ``sizes`` has the key columns and a ``count``.
     """
-    oversized = sizes.where(F.col("count") > settings.max_group_rows(sizes.sparkSession))
-    largest = oversized.orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return [key for (key,) in largest.select(F.xxhash64(*keys)).collect()]
+    spark = sizes.sparkSession
+    limit = settings.max_group_rows(spark)
+    sizeable = sizes.where(F.col("count") > limit * SIZEABLE_SHARE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    counts = sizeable.select(F.xxhash64(*keys), "count").collect()
+    if any(count <= limit for _, count in counts):
+        (total,) = sizes.agg(F.sum("count")).first()
+        limit = min(limit, total / settings.shuffle_partitions(spark))
+    return [key for key, count in counts if count > limit]
 
 
 def has_key(keys: Sequence[str], hashes: list[int]) -> Column:

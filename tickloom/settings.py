@@ -12,6 +12,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks Spark divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The most bytes, uncompressed, that a join side may have and still be broadcast."""
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
