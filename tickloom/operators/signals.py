@@ -1,5 +1,6 @@
 """Trading signals and how they would have fared."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -40,17 +41,25 @@ def sma_crossovers(raw: DataFrame) -> DataFrame:
 def crossover_backtest(bars: DataFrame, pairs: Sequence[tuple[int, int]] = WINDOW_PAIRS) -> DataFrame:
     """Per symbol and pair of lengths, the log return of holding while the short mean is above the long."""
     lengths = sorted({rows for pair in pairs for rows in pair})
-    close = F.col("close_price")
+    block, close = math.gcd(*lengths), F.col("close_price")
 
-    def averages(window: WindowSpec) -> dict[str, Column]:
-        means = {f"mean_{rows}": moving_average(window, rows) for rows in lengths}
-        return means | {"position": F.row_number().over(window), "next_close": F.lead(close).over(window)}
+    # Spark adds up a frame anew for every row, so long means are made of the means of short blocks.
+    def full_blocks(window: WindowSpec) -> dict[str, Column]:
+        is_full = F.row_number().over(window) >= block
+        return {"block_mean": F.when(is_full, moving_average(window, block))}
+
+    def earlier_blocks(window: WindowSpec) -> dict[str, Column]:
+        earlier = {f"block_{back}": F.lag("block_mean", back).over(window) for back in range(0, lengths[-1], block)}
+        return earlier | {"next_close": F.lead(close).over(window)}
+
+    def mean(rows: int) -> Column:
+        """Null until there are that many rows."""
+        return sum(F.col(f"block_{back}") for back in range(0, rows, block)) * block / rows
 
     def positions(window: WindowSpec) -> dict[str, Column]:
         columns = {}
         for short, long in pairs:
-            is_above = F.col(f"mean_{short}") > CLEARLY_ABOVE * F.col(f"mean_{long}")
-            held = is_above & (F.col("position") >= long)
+            held = (mean(short) > CLEARLY_ABOVE * mean(long)).eqNullSafe(True)
             columns[f"held_{short}_{long}"] = held
             columns[f"entry_{short}_{long}"] = held & ~F.lag(held, 1, False).over(window)
         return columns
@@ -66,7 +75,7 @@ def crossover_backtest(bars: DataFrame, pairs: Sequence[tuple[int, int]] = WINDO
             F.coalesce(earned, F.lit(0.0)).alias("rule_return"),
         )
 
-    traded = bar_series(bars).with_frames(averages, positions, before=lengths[-1], after=1).rows()
+    traded = bar_series(bars).with_frames(full_blocks, earlier_blocks, positions, before=lengths[-1], after=1).rows()
     totals = traded.groupBy("symbol").agg(
         F.array(*(outcome(*pair) for pair in pairs)).alias("outcomes"),
         log_return(F.max_by(close, "bar_time"), F.min_by(close, "bar_time")).alias("hold_return"),
