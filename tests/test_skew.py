@@ -1,6 +1,8 @@
 """Cutting up a hot key changes no result and leaves no large group."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -26,7 +28,7 @@ def rows() -> list[tuple]:
     """Two long series, one under the null key and one mostly of copies, and a few short ones."""
     chance = random.Random(1)
     sizes = {None: 400, "hot": 300, "short": 30, "single": 1}
-    rows = [(key, time, chance.choice([None, chance.random()])) for key, size in sizes.items() for time in range(size)]
+    rows = [(key, step, chance.choice([None, chance.random()])) for key, size in sizes.items() for step in range(size)]
     return rows + [("hot", 150, 0.5)] * 500
 
 
@@ -58,6 +60,25 @@ def test_cut_series_give_the_results_of_whole_ones(spark, rows, request, monkeyp
     assert_same_rows(all_kinds_of_columns(Series.of(data, ["key"], ["time", "value"])).rows(), map(tuple, expected))
 
 
+def test_cut_series_survive_the_loss_of_shuffle_output(spark, rows, request):
+    data = frame(spark, rows, SCHEMA).repartition(3)
+    expected = all_kinds_of_columns(Series.of(data, ["key"], ["time", "value"])).rows().collect()
+    request.getfixturevalue("tight_limits")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_outputs() -> None:
+        """What the scheduler does when an executor dies; a fourth loss could fail a stage for good."""
+        for _ in range(3):
+            time.sleep(0.8)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor() as pool:
+        losses = pool.submit(lose_outputs)
+        found = all_kinds_of_columns(Series.of(data, ["key"], ["time", "value"])).rows().collect()
+        losses.result()
+    assert_same_rows(map(tuple, found), map(tuple, expected))
+
+
 def test_no_group_exceeds_the_limit_even_if_it_is_all_copies(spark, rows, tight_limits):
     segments = Series.of(frame(spark, rows, SCHEMA), ["key"], ["time", "value"]).segments(before=19)
     assert segments.where(~F.col("is_borrowed")).count() == len(rows)
