@@ -1,6 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for floating-point columns."""
 
 import math
+from collections import deque
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
@@ -40,15 +41,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, str(value)) for value in row if not isinstance(value, float) and value is not None]
-    return exact, [_coarse(value) for value in row if isinstance(value, float) or value is None]
-
-
-def _coarse(value: float | None) -> tuple:
-    if value is None or math.isnan(value):
-        return (0 if value is None else 2, 0.0)
-    # An odd offset keeps values with few digits away from the edges at which rounding flips.
-    return (1, float(f"{value + 1.23456789e-5:.8g}"))
+    """The exact values first, so that rows which should be paired end up in the same place or close by."""
+    exact = [str(value) for value in row if not isinstance(value, float)]
+    return exact, [(math.isnan(it), 0.0 if math.isnan(it) else it) for it in row if isinstance(it, float)]
 
 
 def _agree(found: object, expected: object, tolerance: float) -> bool:
@@ -59,12 +54,15 @@ def _agree(found: object, expected: object, tolerance: float) -> bool:
 
 
 def assert_same_rows(found: DataFrame | Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+    """Every row found agrees with an expected row of its own, and none is left over."""
     found = sorted(rows_of(found) if isinstance(found, DataFrame) else found, key=_sort_key)
-    expected = sorted(expected, key=_sort_key)
-    assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
-    for one, other in zip(found, expected, strict=True):
-        same = all(_agree(*pair, tolerance) for pair in zip(one, other, strict=True))
-        assert same, f"found {one}, expected {other}"
+    unmatched = deque(sorted(expected, key=_sort_key))
+    assert len(found) == len(unmatched), f"{len(found)} rows instead of {len(unmatched)}"
+    for row in found:
+        fits = (all(_agree(*pair, tolerance) for pair in zip(row, other, strict=True)) for other in unmatched)
+        match = next((index for index, fit in enumerate(fits) if fit), None)
+        assert match is not None, f"found {row}, expected {unmatched[0]}"
+        del unmatched[match]
 
 
 def assert_matches_sql(found: DataFrame, statement: str, data_dir: str) -> None:
