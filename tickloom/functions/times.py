@@ -39,9 +39,7 @@ def parse_event_time(text: Column) -> Column:
 def format_bar_time(time: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
     """Write an instant to the second in local time with its offset: 2024-03-11 09:30:00-04:00."""
     local = F.unix_micros(F.from_utc_timestamp(time, zone))
-    clock = F.timestamp_add(
-        "SECOND", floor_div(local, MICROS), F.lit("1970-01-01").cast("timestamp_ntz")
-    )
+    clock = F.timestamp_add("SECOND", floor_div(local, MICROS), F.lit("1970-01-01").cast("timestamp_ntz"))
     offset = floor_div(local - F.unix_micros(time), MINUTE * MICROS)
     sign = F.when(offset < 0, "-").otherwise("+")
     return F.concat(clock.cast("string"), sign, format_clock(F.abs(offset)))

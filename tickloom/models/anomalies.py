@@ -58,9 +58,7 @@ def quote_anomaly_scores(raw: DataFrame) -> DataFrame:
     ranked = Series.of(
         queue, ["queue"], ["calm", *QUOTE_VALUES], sizes=measured.groupBy(F.lit(0).alias("queue")).count()
     )
-    return ranked.with_place().with_columns(
-        review_rank=F.col("place") + 1
-    ).rows().select(*scored.columns, "review_rank")
+    return ranked.with_place().rows().select(*scored.columns, (F.col("place") + 1).alias("review_rank"))
 
 
 def _measures(raw: DataFrame) -> DataFrame:

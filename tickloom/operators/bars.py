@@ -41,9 +41,7 @@ def priced_bars(bars: DataFrame) -> DataFrame:
     return bars.where(is_price("close_price")).select("symbol", "bar_time", "close_price")
 
 
-def bar_series(
-    bars: DataFrame, condition: Column | None = None, values: Sequence[str] = ("close_price",)
-) -> Series:
+def bar_series(bars: DataFrame, condition: Column | None = None, values: Sequence[str] = ("close_price",)) -> Series:
     """Each symbol's distinct bars in time order: by default those with a finite positive close."""
     kept = bars.where(is_price("close_price") if condition is None else condition)
     rows, sizes = kept.select("symbol", "bar_time", *values), rows_per_symbol(bars)
@@ -92,9 +90,7 @@ def closing_polls(bars: DataFrame, dates: Sequence[date]) -> DataFrame:
     replaced_on = F.lead("first_date").over(Window.partitionBy("symbol").orderBy("first_date"))
     spans = due.withColumn("last_date", F.coalesce(F.date_sub(replaced_on, 1), F.lit(max(dates))))
     day_numbers = F.sequence(F.unix_date("first_date"), F.unix_date("last_date"))
-    polls = spans.withColumn("poll_date", F.explode(day_numbers)).withColumn(
-        "poll_date", F.date_from_unix_date("poll_date")
-    )
+    polls = spans.withColumn("day", F.explode(day_numbers)).withColumn("poll_date", F.date_from_unix_date("day"))
     return polls.where(F.col("poll_date").isin(list(dates))).select("poll_date", *BAR_COLUMNS)
 
 
@@ -167,9 +163,8 @@ def split_adjusted_closes(bars: DataFrame) -> DataFrame:
         sizes=rows_per_symbol(bars),
         dedupe=lambda copies: copies.dropDuplicates(["symbol", "age"]),
     )
-    factors = newest_first.with_frames(
-        lambda window: {"next_split": F.lag("split", 1, 1.0).over(window)}, before=1
-    ).with_running(split_factor=running_product(F.col("next_split")))
+    shifted = newest_first.with_frames(lambda window: {"next_split": F.lag("split", 1, 1.0).over(window)}, before=1)
+    factors = shifted.with_running(split_factor=running_product(F.col("next_split")))
     return factors.rows().select(
         "symbol",
         F.timestamp_micros(-F.col("age")).alias("bar_time"),
@@ -194,6 +189,4 @@ def chart_downsample(bars: DataFrame, buckets: int = 50) -> DataFrame:
     kept = attach(closes, spans, ["symbol"]).groupBy("symbol", bucket.cast("int").alias("bucket")).agg(
         F.array_distinct(F.array(*roles)).alias("points")
     )
-    return kept.select("symbol", "bucket", F.inline("points")).select(
-        "symbol", "bar_time", "bucket", "close_price"
-    )
+    return kept.select("symbol", "bucket", F.inline("points")).select("symbol", "bar_time", "bucket", "close_price")

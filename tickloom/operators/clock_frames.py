@@ -19,9 +19,7 @@ LONG_MINUTES = 20
 
 def time_window_indicators(raw: DataFrame) -> DataFrame:
     """Row counts, mean closes and volatility over the last 5 and 20 minutes up to each close."""
-    echoes = final_closes(priced_quotes(raw)).withColumn(
-        "delay", F.explode(F.lit([0, SHORT_MINUTES, LONG_MINUTES]))
-    )
+    echoes = final_closes(priced_quotes(raw)).withColumn("delay", F.explode(F.lit([0, SHORT_MINUTES, LONG_MINUTES])))
     at = F.unix_micros("event_time") + F.col("delay").cast("bigint") * (MINUTE * MICROS)
     blocks = echoes.withColumns(
         {

@@ -14,9 +14,8 @@ TRAFFIC_COUNTS = ("message_count", "invalid_count", "payload_bytes")
 def window_traffic(decoded: DataFrame) -> DataFrame:
     """Counts per sliding window and symbol; invalid messages are counted under the null symbol."""
     is_valid = F.col("reason").isNull()
-    slides = decoded.groupBy(
-        period_start("sent_at", SLIDE_SECONDS).alias("slide"), F.when(is_valid, F.col("symbol")).alias("symbol")
-    ).agg(
+    slide, symbol = period_start("sent_at", SLIDE_SECONDS), F.when(is_valid, F.col("symbol"))
+    slides = decoded.groupBy(slide.alias("slide"), symbol.alias("symbol")).agg(
         F.count("*").alias("message_count"),
         F.count_if(~is_valid).alias("invalid_count"),
         F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),

@@ -140,15 +140,11 @@ def ema_macd(raw: DataFrame) -> DataFrame:
         share = outer * (1 - inner) / (outer - inner)
         return share * (F.col(f"ema_{period}") - F.col(f"ema_{MACD_SIGNAL}"))
 
-    series = close_series(raw).with_frames(
-        lambda window: {"is_first": F.row_number().over(window) == 1}, before=1
-    )
+    series = close_series(raw).with_frames(lambda window: {"is_first": F.row_number().over(window) == 1}, before=1)
     fast, slow = F.col(f"ema_{MACD_FAST}"), F.col(f"ema_{MACD_SLOW}")
     signal = averaged_again(MACD_FAST) - averaged_again(MACD_SLOW)
     smoothed = series.with_recurrences(**averages).rows()
-    return smoothed.select(
-        "symbol", "event_time", fast, slow, (fast - slow).alias("macd"), signal.alias("macd_signal")
-    )
+    return smoothed.select("symbol", "event_time", fast, slow, (fast - slow).alias("macd"), signal.alias("macd_signal"))
 
 
 def average_true_range(bars: DataFrame, period: int = WILDER_PERIOD) -> DataFrame:

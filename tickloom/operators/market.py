@@ -15,9 +15,7 @@ INDEX_BASE = 100
 def top_movers(bars: DataFrame, places: int = 10) -> DataFrame:
     """Each day's biggest gainers and losers. Every task passes on only its own best candidates."""
     change = F.col("daily_return")
-    moves = daily_returns(bars).where(change != 0).withColumn(
-        "side", F.when(change > 0, "gainer").otherwise("loser")
-    )
+    moves = daily_returns(bars).where(change != 0).withColumn("side", F.when(change > 0, "gainer").otherwise("loser"))
     ranking = Window.partitionBy("session_date", "side").orderBy(F.abs(change).desc(), "symbol")
     ranked = moves.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
     return ranked.select("session_date", "side", "place", "symbol", "close_price", "daily_return")

@@ -70,9 +70,7 @@ def _examine(fields: Column) -> Column:
     """The typed ``message`` and the ``reason`` against it, from an object's fields as variants."""
     types = schemas.column_types(schemas.MESSAGE)
     values = {key: fields[key].try_cast(types[key]) for key in MESSAGE_FIELDS}
-    wrong_types = (
-        fields[key].isNotNull() & ~_has_right_type(key, fields[key]) for key in MESSAGE_FIELDS
-    )
+    wrong_types = (fields[key].isNotNull() & ~_has_right_type(key, fields[key]) for key in MESSAGE_FIELDS)
     too_long = (F.length(values["symbol"]) > schemas.MAX_SYMBOL_LENGTH) | (
         F.length(values["timestamp"]) > schemas.MAX_TIME_LENGTH
     )
@@ -98,9 +96,7 @@ def decode_message(records: DataFrame) -> DataFrame:
     fields = parse_fields(payload, MESSAGE_FIELDS)
     outcome = F.when(text.rlike(_PLAIN_MESSAGE), plain).otherwise(let(fields, _examine))
     decoded = with_column_once(records, "_outcome", outcome)
-    return decoded.select(
-        *records.columns, *message_to_raw(F.col("_outcome.message")), "_outcome.reason"
-    )
+    return decoded.select(*records.columns, *message_to_raw(F.col("_outcome.message")), "_outcome.reason")
 
 
 def valid_messages(decoded: DataFrame) -> DataFrame:

@@ -153,9 +153,9 @@ def reconcile_raw_with_provider(raw: DataFrame, bars: DataFrame) -> DataFrame:
         F.struct("event_time", "ingest_at", "close_price").alias("polled"),
     )
     finished = priced_bars(bars).select(
-        "symbol", period_start("bar_time", MINUTE).alias("minute"), F.struct(
-            "bar_time", "close_price"
-        ).alias("finished")
+        "symbol",
+        period_start("bar_time", MINUTE).alias("minute"),
+        F.struct("bar_time", "close_price").alias("finished"),
     )
     minutes = polled.unionByName(finished, allowMissingColumns=True).groupBy("minute", "symbol").agg(
         *(F.max(side)["close_price"].alias(side) for side in ("polled", "finished"))

@@ -148,21 +148,18 @@ class Series:
                 rows = rows.withColumns(dict(step(window)))
             return rows
 
-        return self._map(
-            lambda whole: apply(whole, series_order(self.keys, self.order)),
-            lambda cut: apply(self._dealt(self._padded(cut, before, after)), self._segment_order()).where(
-                self._is_at_home()
-            ),
-        )
+        def in_segments(cut: DataFrame) -> DataFrame:
+            padded = self._dealt(self._padded(cut, before, after))
+            return apply(padded, self._segment_order()).where(self._is_at_home())
+
+        return self._map(lambda whole: apply(whole, series_order(self.keys, self.order)), in_segments)
 
     def with_running(self, **aggregates: Running) -> "Series":
         """Add aggregates over each row and all rows of its series before it."""
 
         def within(rows: DataFrame, window: WindowSpec) -> DataFrame:
             frame = window.rowsBetween(Window.unboundedPreceding, 0)
-            return rows.withColumns(
-                {name: it.over_frame(it.value).over(frame) for name, it in aggregates.items()}
-            )
+            return rows.withColumns({name: it.over_frame(it.value).over(frame) for name, it in aggregates.items()})
 
         def across_segments(cut: DataFrame) -> DataFrame:
             totals = cut.groupBy(*self.keys, SEGMENT).agg(
@@ -239,9 +236,7 @@ class Series:
         )
         return marked.rows()
 
-    def _map(
-        self, on_whole: Callable[[DataFrame], DataFrame], on_cut: Callable[[DataFrame], DataFrame]
-    ) -> "Series":
+    def _map(self, on_whole: Callable[[DataFrame], DataFrame], on_cut: Callable[[DataFrame], DataFrame]) -> "Series":
         cut = None if self.cut is None else on_cut(self.cut)
         return replace(self, wholes=[on_whole(whole) for whole in self.wholes], cut=cut)
 
