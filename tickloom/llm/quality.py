@@ -10,17 +10,23 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import add, gt, le
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+import pandas as pd
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import statistics
 from tickloom.sources.scratch import materialize, scratch_scope
 
+# The lasso is solved once no weight moves by more than this in a step.
+TOLERANCE = 1e-5
+
+_COMPARISONS = {"<=": le, ">": gt}
 _BRANCH = re.compile(r"^( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 
 
@@ -45,7 +51,7 @@ class RuleEnsemble:
 
         Null and empty texts are scored by the same rules, on statistics of 0.
         """
-        terms = (F.when(_holds(rule, f"`{name}`."), weight).otherwise(0.0) for rule, weight in self.weights.items())
+        terms = (F.when(F.expr(_sql(rule, f"`{name}`.")), it).otherwise(0.0) for rule, it in self.weights.items())
         odds = reduce(add, terms, F.lit(self.intercept))
         return documents.withColumn(name, statistics.text_statistics()).withColumn(name, 1 / (1 + F.exp(-odds)))
 
@@ -62,7 +68,7 @@ def fit(
     sample_rows: int = 10_000,
     trees: int = 24,
     depth: int = 3,
-    penalty: float = 0.002,
+    penalty: float = 0.0005,
     seed: int = 0,
 ) -> RuleEnsemble:
     """Learn ``labels.quality`` (0 or 1) from the ``text`` of at most ``sample_rows`` labelled documents.
@@ -73,16 +79,38 @@ def fit(
     """
     with scratch_scope():
         sample = _sample(documents, labels, sample_rows, seed)
-        count, good = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        rules = _rules(sample, trees, depth, seed) if 0 < good < count else []
-        if not rules:
-            return RuleEnsemble(math.log((good + 1) / (count - good + 1)), {})
-        outcomes = F.array(*(_holds(rule).cast("double") for rule in rules))
-        patterns = sample.groupBy(outcomes.alias("outcomes"), "label").count().orderBy("outcomes", "label")
-        lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, weightCol="count", tol=1e-4)
-        model = lasso.fit(patterns.withColumn("features", array_to_vector("outcomes")).coalesce(1))
-    weights = zip(rules, model.coefficients.toArray().tolist(), strict=True)
-    return RuleEnsemble(model.intercept, {rule: weight for rule, weight in weights if weight})
+        examples = sample.toPandas()
+        good, bad = examples["label"].sum(), (1 - examples["label"]).sum()
+        rules = _rules(sample, trees, depth, seed) if good and bad else []
+    if not rules:
+        return RuleEnsemble(math.log((good + 1) / (bad + 1)), {})
+    # Of rules that divide the sample alike, the shortest stands for all.
+    outcomes = np.array([_outcomes(rule, examples) for rule in rules])
+    kept = np.sort(np.unique(np.packbits(outcomes ^ outcomes[:, :1], axis=1), axis=0, return_index=True)[1])
+    intercept, weights = lasso_logistic(outcomes[kept].T, examples["label"].to_numpy(), penalty)
+    return RuleEnsemble(intercept, {rules[place]: float(it) for place, it in zip(kept, weights, strict=True) if it})
+
+
+def lasso_logistic(features: np.ndarray, labels: np.ndarray, penalty: float) -> tuple[float, np.ndarray]:
+    """The intercept and weights that minimise the mean log loss plus ``penalty`` times the weights' L1 norm.
+
+    This is accelerated proximal descent (Beck and Teboulle, 2009). Its thousands of steps over a few
+    distinct rows would each be a job on the cluster, so they are taken here.
+    """
+    rows, counts = np.unique(np.column_stack([labels, features]).astype(np.uint8), axis=0, return_counts=True)
+    labels, shares, means = rows[:, 0], counts / counts.sum(), features.mean(axis=0)
+    design = np.column_stack([np.ones(len(rows)), rows[:, 1:] - means])
+    step = 4 / np.linalg.eigvalsh(design.T * shares @ design)[-1]
+    shrinkage = np.r_[0.0, np.full(len(means), penalty * step)]
+    weights, ahead, age = np.zeros(len(shrinkage)), np.zeros(len(shrinkage)), 0
+    while True:
+        moved = ahead - step * (shares * (0.5 + np.tanh(design @ ahead / 2) / 2 - labels)) @ design
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - shrinkage, 0)
+        if np.abs(moved - ahead).max() < TOLERANCE:
+            return float(moved[0] - moved[1:] @ means), moved[1:]
+        # Momentum starts afresh whenever it has carried the weights uphill.
+        age = 0 if (ahead - moved) @ (moved - weights) > 0 else age + 1
+        weights, ahead = moved, moved + age / (age + 3) * (moved - weights)
 
 
 def _sample(documents: DataFrame, labels: DataFrame, sample_rows: int, seed: int) -> DataFrame:
@@ -99,7 +127,7 @@ def _sample(documents: DataFrame, labels: DataFrame, sample_rows: int, seed: int
 def _rules(sample: DataFrame, trees: int, depth: int, seed: int) -> list[Rule]:
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=seed)
     grown = forest.fit(sample.select("label", array_to_vector(F.array(*statistics.NAMES)).alias("features")))
-    return sorted(set(tree_paths(grown.toDebugString)))
+    return sorted(set(tree_paths(grown.toDebugString)), key=lambda rule: (len(rule), rule))
 
 
 def tree_paths(description: str) -> Iterator[Rule]:
@@ -116,5 +144,5 @@ def _sql(rule: Rule, prefix: str = "") -> str:
     return " AND ".join(f"{prefix}{name} {comparison} {threshold!r}D" for name, comparison, threshold in rule)
 
 
-def _holds(rule: Rule, prefix: str = "") -> Column:
-    return F.expr(_sql(rule, prefix))
+def _outcomes(rule: Rule, examples: pd.DataFrame) -> np.ndarray:
+    return np.all([_COMPARISONS[comparison](examples[name], threshold) for name, comparison, threshold in rule], axis=0)
