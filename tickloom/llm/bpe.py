@@ -9,6 +9,7 @@ A null text is encoded like an empty one, to no ids. Each row gives one row, rep
 
 import heapq
 import json
+import re
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickloom.llm import arrays
 
@@ -28,6 +30,7 @@ SHORT_WORD_BYTES = 48
 NO_MERGE = np.iinfo(np.int32).max
 # How a byte-level pre-tokenizer splits text if the file gives no pattern of its own.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_BEYOND_LATIN = re.compile(r"[^\x00-\u021f]")
 
 
 class Vocabulary:
@@ -43,6 +46,8 @@ class Vocabulary:
             _require(not model.get(option), option)
         self._normalizers = [_normalizer(step) for step in _steps(description.get("normalizer"), "normalizers")]
         self._words = regex.compile(_word_pattern(_steps(description.get("pre_tokenizer"), "pretokenizers")))
+        without_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
+        self._preparer = Tokenizer.from_str(json.dumps(description | without_model))
 
         for token in added:
             is_plain = not any(token.get(flag) for flag in ("single_word", "lstrip", "rstrip"))
@@ -81,10 +86,8 @@ class Vocabulary:
                 if place % 2:
                     words.append(None)
                     special_ids.append(self._special_ids[part])
-                    continue
-                for normalize in self._normalizers:
-                    part = normalize(part)
-                words += self._words.findall(part)
+                else:
+                    words += self._split(part)
             word_offsets.append(len(words))
 
         coded = pa.array(words, pa.string()).dictionary_encode()
@@ -110,6 +113,15 @@ class Vocabulary:
         joined = pc.binary_join(arrays.lists(spelt.drop_null(), offsets), pa.scalar(self._separator))
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
+    def _split(self, text: str) -> list[str]:
+        """The words of a text. Unicode versions disagree on recent characters, so there the library's tables decide."""
+        if any(map(_is_recent, set(_BEYOND_LATIN.findall(text)))):
+            text = self._preparer.normalizer.normalize_str(text) if self._normalizers else text
+            return [text[start:end] for _, (start, end) in self._preparer.pre_tokenizer.pre_tokenize_str(text)]
+        for normalize in self._normalizers:
+            text = normalize(text)
+        return self._words.findall(text)
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << 32 | right
         return self._pair_ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
@@ -213,6 +225,11 @@ def _encoded(documents: DataFrame, vocabulary: Vocabulary, columns: Callable, sc
     return rows.mapInArrow(encode_batches, f"doc_id bigint, {schema}")
 
 
+def _is_recent(character: str) -> bool:
+    """Whether this may be a letter, mark or number that Unicode 3.2 did not have yet."""
+    return unicodedata.ucd_3_2_0.category(character) == "Cn" and unicodedata.category(character)[0] in "LMNC"
+
+
 def _require(is_supported: bool, what: str) -> None:
     if not is_supported:
         raise ValueError(f"the tokenizer uses {what}, which is not supported")
