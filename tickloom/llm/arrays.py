@@ -128,6 +128,15 @@ class Terms(NamedTuple):
     rows: np.ndarray
     counts: np.ndarray
 
+    def totals(self, counted_rows: np.ndarray | None = None) -> np.ndarray:
+        """How often each term occurs in all rows, or in those that a mask selects."""
+        counts = self.counts if counted_rows is None else self.counts * counted_rows[self.rows]
+        return np.bincount(self.index, counts, len(self.distinct)).astype(np.int64)
+
+    def row_sums(self, row_count: int, values: np.ndarray | None = None) -> np.ndarray:
+        """For each row, the sum of its terms' values, or the number of its terms."""
+        return np.bincount(self.rows, self.counts if values is None else self.counts * values[self.index], row_count)
+
 
 def tally(keys: np.ndarray, rows: np.ndarray) -> Terms:
     """Count keys of up to 48 bits per row of a piece. The terms come in ascending order."""

@@ -24,6 +24,8 @@ from tickloom.llm import arrays
 from tickloom.operators.series import Series, running_count, running_last
 
 SYSTEM, ASSISTANT = "system", "assistant"
+# Control strings of widely used chat models, which their tokenizers would obey.
+CONTROL_STRINGS = ("<|startoftext|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 SECTION_TURNS = 1024
 WINDOWS_PER_BATCH = 256
 WINDOWS = pa.schema(
@@ -49,8 +51,7 @@ class Template:
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"
-    # Control strings of widely used chat models, which their tokenizers would obey.
-    reserved: tuple[str, ...] = ("<|startoftext|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
+    reserved: tuple[str, ...] = CONTROL_STRINGS
 
     @cached_property
     def _escapable(self) -> re.Pattern:
@@ -112,9 +113,10 @@ def format_conversations(
     numbered = series.with_running(number=running_count(), system=in_force).rows()
     place = F.col("number") - 1
     # A section borrows its history from the one before, and its first turn brings the system text along.
+    served = F.sequence(F.floor(place / section_turns), F.floor((place + history_turns) / section_turns))
     sections = numbered.select(
         "conv_id",
-        F.explode(F.sequence(F.floor(place / section_turns), F.floor((place + history_turns) / section_turns))).alias("section"),
+        F.explode(served).alias("section"),
         place.alias("place"),
         "role",
         "text",

@@ -68,12 +68,11 @@ class LanguageIdentifier:
 
     def _predict(self, texts: pa.Array, symbols: np.ndarray) -> pa.StructArray:
         terms = _grams(texts, symbols)
-        lengths = np.bincount(terms.rows, terms.counts, len(texts))
+        lengths = terms.row_sums(len(texts))
         known = (lengths > 0) & bool(self.models)
         bits = np.zeros((max(len(self.models), 1), len(texts)))
         for row, model in zip(bits, self.models, strict=False):
-            costs = -np.log2(_probabilities(model, terms.distinct))
-            row += np.bincount(terms.rows, costs[terms.index] * terms.counts, len(texts))
+            row += terms.row_sums(len(texts), -np.log2(_probabilities(model, terms.distinct)))
         best, least, lengths = bits.argmin(axis=0), bits.min(axis=0), np.maximum(lengths, 1)
         posterior = 1 / np.exp2(least - bits).sum(axis=0)
         usual = self.usual[best] if self.models else np.nan
@@ -138,9 +137,8 @@ def _gram_counts(sample: DataFrame, grams_each: int) -> pa.Table:
             for lang in batch["lang"].unique():
                 own = batch.filter(pc.equal(batch["lang"], lang))
                 terms = _grams(own["text"], symbols)
-                is_fitting = ~own["held_back"].to_numpy(zero_copy_only=False)[terms.rows]
-                counts = [np.bincount(terms.index, it).astype(np.int64) for it in (terms.counts, terms.counts * is_fitting)]
-                columns = [pa.repeat(lang, len(terms.distinct)), terms.distinct, *counts]
+                fitting = terms.totals(~own["held_back"].to_numpy(zero_copy_only=False))
+                columns = [pa.repeat(lang, len(fitting)), terms.distinct, terms.totals(), fitting]
                 yield pa.record_batch(columns, names=["lang", "gram", "count", "fitting"])
 
     partial = sample.mapInArrow(count_batches, "lang string, gram bigint, count bigint, fitting bigint")

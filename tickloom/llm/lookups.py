@@ -41,9 +41,8 @@ def count_terms(documents: DataFrame, splitter: Splitter, is_training: Column) -
         held: list[pa.Table] = []
         for batch in arrays.small_batches(batches):
             terms = splitter.terms_of(batch["text"])
-            trains = batch["is_training"].to_numpy(zero_copy_only=False)[terms.rows]
-            seen, count = (np.bincount(terms.index, it).astype(np.int64) for it in (terms.counts, terms.counts * trains))
-            held.append(pa.table({"term": terms.distinct, "seen": seen, "count": count}))
+            count = terms.totals(batch["trains"].to_numpy(zero_copy_only=False))
+            held.append(pa.table({"term": terms.distinct, "seen": terms.totals(), "count": count}))
             if sum(map(len, held)) > HELD_TERMS:
                 held = [summed(held)]
                 if len(held[0]) > HELD_TERMS * 2 // 3:
@@ -51,7 +50,7 @@ def count_terms(documents: DataFrame, splitter: Splitter, is_training: Column) -
         if held:
             yield from summed(held).to_batches()
 
-    rows = documents.select(arrays.whole_text().alias("text"), F.coalesce(is_training, F.lit(False)).alias("is_training"))
+    rows = documents.select(arrays.whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains"))
     partial = rows.mapInArrow(count_batches, f"term {splitter.term_type}, seen bigint, count bigint")
     return materialize(partial.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("count").alias("count")))
 
@@ -76,17 +75,17 @@ def sum_values(
         for batch in arrays.small_batches(batches):
             terms = splitter.terms_of(batch["text"])
             distinct = pa.array(terms.distinct)
-            places = pc.index_in(distinct, known["term"]).fill_null(-1).to_numpy()[terms.index]
-            sums = {name: np.bincount(terms.rows, it[places] * terms.counts, len(batch)) for name, it in columns.items()}
-            rare = np.flatnonzero(places < 0)
-            rare = rare[np.argsort(terms.rows[rare], kind="stable")]
-            listed = pa.StructArray.from_arrays([distinct.take(terms.index[rare]), terms.counts[rare]], ["term", "times"])
+            places = pc.index_in(distinct, known["term"]).fill_null(-1).to_numpy()
+            rare = np.flatnonzero((places < 0)[terms.index])
+            rare = rare[np.argsort(terms.rows[rare].astype(np.uint16), kind="stable")]
+            listed = [distinct.take(terms.index[rare]), terms.counts[rare]]
+            offsets = np.searchsorted(terms.rows[rare], np.arange(len(batch) + 1))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_terms": np.bincount(terms.rows, terms.counts, len(batch)).astype(np.int64),
-                    **sums,
-                    "rare": arrays.lists(listed, np.searchsorted(terms.rows[rare], np.arange(len(batch) + 1))),
+                    "n_terms": terms.row_sums(len(batch)).astype(np.int64),
+                    **{name: terms.row_sums(len(batch), column[places]) for name, column in columns.items()},
+                    "rare": arrays.lists(pa.StructArray.from_arrays(listed, ["term", "times"]), offsets),
                 }
             )
 

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays, shingles
@@ -132,38 +132,53 @@ def _vectors(block: shingles.WeightedShingles, threshold: float, sampler: Sample
 
 def _classes(vectors: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
     """Each linked document but the first of its class, with that first one."""
+    heads = _heads(vectors)
+    members = _bucket_members(heads.where(F.col("doc_id") == F.col("first")))
+    settled = connected_components(verify(_leader_seats(members), vectors))
+    further = verify(_remaining_seats(members, settled), vectors)
+    return connected_components(heads.select("doc_id", "first").union(settled).union(further))
+
+
+def _heads(vectors: DataFrame) -> DataFrame:
+    """Without the vectors themselves: ``bands``, ``size``, the private share ``oddness``, and the ``first`` equal."""
     # A private weight belongs to one document, so only vectors without any can be equal.
-    identity = F.concat("features", "weights", F.when(F.col("private") > 0, F.col("doc_id")).otherwise(0).cast("string").cast("binary"))
-    oddness = F.col("private") / (F.col("shared") + F.col("private"))
-    size = (F.length("features") / 4 + F.size("bands")).cast("bigint")
-    heads = materialize(vectors.select("doc_id", "bands", F.sha2(identity, 256).alias("vector"), oddness.alias("oddness"), size.alias("size")))
+    owner = F.when(F.col("private") > 0, F.col("doc_id").cast("string")).otherwise("")
+    heads = vectors.select(
+        "doc_id",
+        "bands",
+        (F.length("features") / 4 + F.size("bands")).cast("bigint").alias("size"),
+        (F.col("private") / (F.col("shared") + F.col("private"))).alias("oddness"),
+        F.sha2(F.concat("features", "weights", owner.cast("binary")), 256).alias("vector"),
+    )
     firsts = heads.groupBy("vector").agg(F.min("doc_id").alias("first"))
-    heads = materialize(skew.attach(heads, firsts, ["vector"]).drop("vector"))
-    copies = heads.select("doc_id", "first")
+    return materialize(skew.attach(heads, firsts, ["vector"]).drop("vector"))
 
-    # A bucket's leader is its least odd member, which is likely the text that the others were made from.
-    entries = heads.where(F.col("doc_id") == F.col("first")).withColumn("bucket", F.explode("bands")).drop("bands", "first")
+
+def _bucket_members(heads: DataFrame) -> DataFrame:
+    """The members of shared buckets. The least odd one is the ``leader``: likely the text that the others copy."""
+    entries = heads.select("doc_id", "size", "oddness", F.explode("bands").alias("bucket"))
     leader = F.min(F.struct("oddness", "doc_id", "size")).alias("leader")
     leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("count")).where("count > 1").drop("count")
-    members = materialize(skew.attach(entries, leaders, ["bucket"]).drop("oddness"))
+    return materialize(skew.attach(entries, leaders, ["bucket"]).drop("oddness"))
 
-    followers = members.groupBy("doc_id", "size").agg(F.min("leader").alias("leader")).where("doc_id != leader.doc_id")
-    seat = F.inline(F.array(_seat(F.col("doc_id"), F.col("size"), False), _seat(F.col("leader.doc_id"), F.col("leader.size"), True)))
-    seats = followers.select(F.col("leader.doc_id").alias("group"), seat).distinct().withColumn("label", F.col("doc_id"))
-    settled = connected_components(verify(seats, vectors))
 
-    labelled = members.join(settled.toDF("doc_id", "label"), "doc_id", "left")
-    labelled = materialize(labelled.select("bucket", "doc_id", "size", F.col("leader.doc_id").alias("group"), F.coalesce("label", "doc_id").alias("label")))
-    labels = labelled.groupBy("bucket").agg(
-        F.count_distinct("label").alias("classes"), F.min(F.when(F.col("doc_id") == F.col("group"), F.col("label"))).alias("leading")
-    )
-    mixed = skew.attach(labelled, labels.where("classes > 1").drop("classes"), ["bucket"])
-    seats = mixed.select("group", "doc_id", "size", "label", (F.col("label") != F.col("leading")).alias("is_probe")).distinct()
-    return connected_components(copies.union(settled).union(verify(seats, vectors)))
+def _leader_seats(members: DataFrame) -> DataFrame:
+    """Every document in the group of the best of its leaders, who is that group's only probe."""
+    followers = members.groupBy("doc_id", "size").agg(F.min("leader").alias("leader")).where("doc_id != leader.doc_id")
+    both = "stack(2, doc_id, size, false, leader.doc_id, leader.size, true) AS (doc_id, size, is_probe)"
+    return followers.selectExpr("leader.doc_id AS group", both).distinct().withColumn("label", F.col("doc_id"))
 
 
-def _seat(doc_id: Column, size: Column, is_probe: bool) -> Column:
-    return F.struct(doc_id.alias("doc_id"), size.alias("size"), F.lit(is_probe).alias("is_probe"))
+def _remaining_seats(members: DataFrame, settled: DataFrame) -> DataFrame:
+    """The members of buckets that still hold several classes, by leader. Those of other classes are probes."""
+    labelled = members.join(settled.toDF("doc_id", "label"), "doc_id", "left")
+    labelled = labelled.withColumns({"group": F.col("leader.doc_id"), "label": F.coalesce("label", "doc_id")})
+    labelled = materialize(labelled.drop("leader"))
+    leading = F.min(F.when(F.col("doc_id") == F.col("group"), F.col("label"))).alias("leading")
+    buckets = labelled.groupBy("bucket").agg(leading, (F.min("label") != F.max("label")).alias("is_mixed"))
+    mixed = skew.attach(labelled, buckets.where("is_mixed").drop("is_mixed"), ["bucket"])
+    is_probe = (F.col("label") != F.col("leading")).alias("is_probe")
+    return mixed.select("group", "doc_id", "size", "label", is_probe).distinct()
 
 
 def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float, tile_shingles: int) -> DataFrame:
@@ -180,7 +195,10 @@ def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float, tile
     across = F.when(F.col("is_probe"), F.sequence(row * columns, row * columns + columns - 1)).otherwise(down)
     tiled = skew.attach(seats, sizes, ["group"]).withColumn("tile", F.explode(F.array_union(down, across)))
     tiled = tiled.select(
-        "group", "tile", "doc_id", "label",
+        "group",
+        "tile",
+        "doc_id",
+        "label",
         (F.col("is_probe") & (F.floor(F.col("tile") / columns) == row)).alias("is_probe"),
         (F.col("tile") % columns == column).alias("is_member"),
     )
@@ -196,7 +214,8 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     ids, labels, shared = tile["doc_id"].to_numpy(), tile["label"].to_numpy().copy(), tile["shared"].to_numpy()
     totals, is_member = shared + tile["private"].to_numpy(), tile["is_member"].to_numpy()
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    (features, offsets), (weights, _) = arrays.unpack(tile["features"], np.uint32), arrays.unpack(tile["weights"], np.float32)
+    features, offsets = arrays.unpack(tile["features"], np.uint32)
+    weights, _ = arrays.unpack(tile["weights"], np.float32)
     distinct, features = np.unique(features, return_inverse=True)
     sizes, dense, links = np.diff(offsets), np.zeros(len(distinct), np.float32), []
 

@@ -76,7 +76,8 @@ def plan_mix(
     middle = F.col("epoch") * F.col("source_size") + F.col("start") + F.col("end") - F.col("size") / 2
     due = copies.where(middle < F.col("target")).withColumn("demand", middle / F.col("target") * F.array_max("areas"))
     stream = due.select("doc_id", "source", "size", "epoch", _moment_of(F.col("demand")).alias("position"))
-    return Mix(targets.select("source", "source_size", "weight", "target"), materialize(stream.orderBy(*TRAINING_ORDER)))
+    stream = materialize(stream.orderBy(*TRAINING_ORDER))
+    return Mix(targets.select("source", "source_size", "weight", "target"), stream)
 
 
 def arrange(documents: DataFrame, stream: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def ppm_scores(
     leaves = byte_probabilities(lookups.count_terms(documents, splitter, is_training), order)
     costs = materialize(leaves.select("term", "seen", (-F.log2("probability")).alias("bits")))
     sums = lookups.sum_values(documents, splitter, costs, ["bits"], broadcast_terms)
-    return sums.select("doc_id", F.col("n_terms").alias("n_bytes"), "bits", (F.col("bits") * -math.log10(2)).alias("score"))
+    return sums.withColumnRenamed("n_terms", "n_bytes").withColumn("score", F.col("bits") * -math.log10(2))
 
 
 def byte_probabilities(nodes: DataFrame, order: int) -> DataFrame:

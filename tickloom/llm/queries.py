@@ -52,8 +52,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
     FROM vectors q JOIN vectors v ON v.vec_id <> q.vec_id WHERE q.vec_id % 50 = 0
@@ -74,9 +74,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, its source's size and target, the words ``taken`` of it, and when it is first due."""
     sizes = mixing.document_sizes(load(spark, data_dir, "documents"))
     targets, stream = plan_curriculum(sizes)
-    uses = stream.groupBy("doc_id", "source").agg(F.sum("size").alias("taken"), F.min("position").alias("first_position"))
+    uses = stream.groupBy("doc_id", "source").agg(F.sum("size").alias("taken"), F.min("position").alias("first_due"))
     rows = skew.attach(skew.join_on(sizes, uses, ["doc_id", "source"], "left"), targets, ["source"])
-    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "first_position").fillna({"taken": 0})
+    return rows.select("doc_id", "size", "source_size", "target", "taken", "source", "first_due").fillna({"taken": 0})
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

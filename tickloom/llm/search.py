@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom import settings
 from tickloom.llm import arrays
 from tickloom.sources.scratch import materialize
 
@@ -71,8 +72,8 @@ class ImpactIndex:
         def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
             return _search_block(shard, block, k)
 
-        tasks = min(self.shard_count * block_count, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        shards, asked = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (shards, asked))
+        tasks, tile = settings.shuffle_partitions(queries.sparkSession), ("shard", "block")
+        shards, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (shards, asked))
         found = shards.cogroup(asked).applyInArrow(search_block, "query_id bigint, vec_id bigint, score bigint")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -112,7 +113,8 @@ def _index_shard(rows: pa.Table) -> pa.Table:
         "sizes": counts,
         "postings": postings[order],
     }
-    return pa.table({"shard": rows["shard"][:1], **{name: arrays.lists(it, [0, len(it)]) for name, it in columns.items()}})
+    listed = {name: arrays.lists(column, [0, len(column)]) for name, column in columns.items()}
+    return pa.table({"shard": rows["shard"][:1], **listed})
 
 
 class Shard:

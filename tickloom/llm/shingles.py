@@ -78,8 +78,8 @@ def map_weighted_shingles(
         # Shards are ranges of hashes, so their answers line up with the sorted shingles.
         frequencies = arrays.unpack(answers.sort_by("shard")["frequencies"], np.uint32)[0][terms.index]
         offsets = np.searchsorted(terms.rows, np.arange(len(block) + 1))
-        weights = weight(terms.counts, frequencies, count)
-        return function(WeightedShingles(block["doc_id"].to_numpy(), offsets, terms.distinct[terms.index], weights, frequencies > 1))
+        hashes, weights = terms.distinct[terms.index], weight(terms.counts, frequencies, count)
+        return function(WeightedShingles(block["doc_id"].to_numpy(), offsets, hashes, weights, frequencies > 1))
 
     # Both passes read the same shuffle of the texts.
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(block_count))).groupBy("block")
@@ -93,7 +93,7 @@ def _answer(requests: pa.Table) -> pa.Table:
     checks[:, :CHECK_BYTES] = arrays.unpack(requests["checks"])[0].reshape(-1, CHECK_BYTES)
     _, index = np.unique(checks.view(np.uint64).ravel(), return_inverse=True)
     totals = np.minimum(np.bincount(index, counts), np.iinfo(np.uint32).max).astype(np.uint32)
-    return pa.table({"block": requests["block"], "shard": requests["shard"], "frequencies": arrays.pack(totals[index], offsets)})
+    return requests.select(["block", "shard"]).append_column("frequencies", arrays.pack(totals[index], offsets))
 
 
 def shingle_terms(texts: pa.Array, words: int) -> arrays.Terms:

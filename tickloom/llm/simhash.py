@@ -69,10 +69,11 @@ def neighbours(prints: DataFrame, radius: int = 3, chunk_size: int = 512) -> Dat
     shared = entries.groupBy("table", "key").count().where(F.col("count") > 1)
     crowded = entries.join(shared, ["table", "key"]).withColumn("chunks", F.ceil(F.col("count") / chunk_size))
     dealt = crowded.withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), F.col("chunks")))
-    chunks = materialize(dealt.groupBy("table", "key", "chunks", "chunk").agg(F.collect_list("fingerprint").alias("members")))
+    place = ["table", "key", "chunk"]
+    chunks = materialize(dealt.groupBy(*place, "chunks").agg(F.collect_list("fingerprint").alias("members")))
 
-    visits = chunks.select("table", "key", "members", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    tiles = visits.join(chunks.select("table", "key", "chunk", F.col("members").alias("hosts")), ["table", "key", "chunk"])
+    visits = chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    tiles = visits.join(chunks.select(*place, F.col("members").alias("hosts")), place)
     own = F.col("fingerprint")
 
     def is_found_here(other: Column) -> Column:
@@ -99,5 +100,5 @@ def neighbour_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Each ``fingerprint`` with neighbours, how many different ones it has, and the ``nearest_distance``."""
     own = F.col("fingerprint")
     nearest = F.array_min(F.transform("near", lambda other: distance(own, other)))
-    found = neighbours(prints, radius).select("fingerprint", F.size("near").alias("size"), nearest.alias("nearest"))
-    return found.groupBy("fingerprint").agg(F.sum("size").alias("neighbours"), F.min("nearest").alias("nearest_distance"))
+    found = neighbours(prints, radius).groupBy("fingerprint")
+    return found.agg(F.sum(F.size("near")).alias("neighbours"), F.min(nearest).alias("nearest_distance"))

@@ -65,7 +65,8 @@ def _measure(texts: pa.Array, classes: np.ndarray) -> pa.StructArray:
 
     def spans(separators: bytes) -> tuple[np.ndarray, ...]:
         starts, ends = arrays.spans_between(data, separators)
-        return arrays.rows_of(np.searchsorted(starts, offsets)), ends - starts, data[ends - 1], arrays.span_hashes(data, starts, ends)
+        rows = arrays.rows_of(np.searchsorted(starts, offsets))
+        return rows, ends - starts, data[ends - 1], arrays.span_hashes(data, starts, ends)
 
     def total(rows: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, values, count)

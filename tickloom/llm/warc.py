@@ -82,7 +82,8 @@ def write_warc(
     suffix = ".warc" if gzip_level is None else ".warc.gz"
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for piece in arrays.pieces(batch["payload"]) for row in batch[piece].to_pylist())
+        pieces = (batch[piece] for batch in batches for piece in arrays.pieces(batch["payload"]))
+        rows = (row for piece in pieces for row in piece.to_pylist())
         records = (warc_records.serialize(*_record(date, **row), gzip_level) for row in rows)
         for number, first in enumerate(records):
             name = f"part-{TaskContext.get().partitionId():05d}-{number:04d}{suffix}"
@@ -164,9 +165,10 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 * 2**20) -> D
         for row in (row for batch in batches for row in batch.to_pylist()):
             yield from _follow(row["path"], row["offset"], (row["offset"] // split_bytes + 1) * split_bytes)
 
-    starts = files.select("path", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))).alias("start"))
+    zero = F.lit(0).cast("bigint")
+    starts = files.select("path", F.explode(F.sequence(zero, F.col("length") - 1, F.lit(split_bytes))).alias("start"))
     candidates = starts.repartition(tasks, "path", "start").mapInArrow(scan_ranges, from_arrow_schema(CANDIDATES))
-    entries = _reachable(files.select("path", F.lit(0).cast("bigint").alias("offset")), materialize(candidates), most or 1)
+    entries = _reachable(files.select("path", zero.alias("offset")), materialize(candidates), most or 1)
     return entries.repartition(tasks, "path", "offset").mapInArrow(read_ranges, from_arrow_schema(RECORDS))
 
 
