@@ -48,15 +48,15 @@ def all_kinds_of_columns(series: Series) -> Series:
     )
 
 
-@pytest.mark.parametrize("max_hot_keys", [1000, 1])
-def test_cut_series_give_the_results_of_whole_ones(spark, rows, request, monkeypatch, max_hot_keys):
+@pytest.mark.parametrize("slots", [skew.SLOTS, 1])
+def test_cut_series_give_the_results_of_whole_ones(spark, rows, request, monkeypatch, slots):
     data = frame(spark, rows, SCHEMA).repartition(3)
     whole = Series.of(data, ["key"], ["time", "value"])
     assert whole.cut is None
     expected = all_kinds_of_columns(whole).rows().collect()
 
     request.getfixturevalue("tight_limits")
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+    monkeypatch.setattr(skew, "SLOTS", slots)
     assert_same_rows(all_kinds_of_columns(Series.of(data, ["key"], ["time", "value"])).rows(), map(tuple, expected))
 
 
@@ -92,7 +92,20 @@ def test_no_group_exceeds_the_limit_even_if_it_is_all_copies(spark, rows, tight_
     ids=["over the limit", "even", "a third", "too small to matter"],
 )
 def test_a_key_is_hot_by_its_size_or_its_share(spark, tight_limits, counts, hot):
-    assert len(skew.hot_keys(frame(spark, list(enumerate(counts)), "key int, count bigint"), ["key"])) == hot
+    found = skew.hot_keys(frame(spark, list(enumerate(counts)), "key int, count bigint"), ["key"])
+    assert (found.count() if found else 0) == hot
+
+
+def test_any_number_of_hot_keys_is_split_while_short_ones_stay_whole(spark, tight_limits):
+    key = F.when(F.col("id") < 1500 * 250, F.col("id") % 1500).otherwise(F.col("id"))
+    data = spark.range(0, 1500 * 250 + 20, numPartitions=4).select(key.alias("key"), "id")
+    series = Series.of(data, ["key"], ["id"])
+    assert (series.wholes[0].count(), series.cut.select("key").distinct().count()) == (20, 1500)
+
+    joined = skew.attach(data, spark.range(1500).toDF("key"), ["key"])
+    assert joined.count() == 1500 * 250
+    parts = skew.with_parts(data, ["key"], skew.hot_keys(data.groupBy("key").count(), ["key"]))
+    assert parts.where("_parts > 1").count() == 1500 * 250
 
 
 def test_a_series_that_is_long_only_by_its_copies_is_not_cut(spark, tight_limits):

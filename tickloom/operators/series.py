@@ -101,13 +101,13 @@ class Series:
         limit = settings.max_group_rows(rows.sparkSession)
         segment_rows = max(limit // SEGMENTS_PER_GROUP, 1)
         long_keys = skew.hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
-        all_long = len(long_keys) == skew.MAX_HOT_KEYS
-        is_long = F.lit(True) if all_long else skew.has_key(keys, long_keys)
-
-        whole, long = rows.where(~is_long), rows.where(is_long)
+        whole = long = rows
+        if long_keys is not None:
+            marked = skew.with_parts(rows, keys, long_keys)
+            whole, long = (marked.where(condition).drop("_parts") for condition in ("_parts = 1", "_parts > 1"))
         if dedupe:
             whole = dedupe(whole.repartition(*keys))
-        if not long_keys:
+        if long_keys is None:
             return cls(keys, order, [whole], None, segment_rows)
         if dedupe:
             deduped = cls.of(materialize(dedupe(long)), keys, order)

@@ -6,36 +6,40 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tickloom import settings
 from tickloom.sources.scratch import materialize
 
-MAX_HOT_KEYS = 1000
+# Hot keys are known by their slot, which bounds their table. A small key in such a slot is merely split too.
+SLOTS = 2**22
 # A key below this share of the limit is done sooner in one task than it could be spread over many.
 SIZEABLE_SHARE = 0.2
 FAN_OUT_SALTS = 64
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the up to ``MAX_HOT_KEYS`` largest keys that are too large for one task.
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The ``_slot`` of every key that is too large for one task and the ``_parts`` it needs; None if no key is.
 
     That is a key over the limit for any group, or a sizeable one with more than a task's even
     share of all rows. ``sizes`` has the key columns and a ``count``.
     """
-    spark = sizes.sparkSession
-    limit = settings.max_group_rows(spark)
-    sizeable = sizes.where(F.col("count") > limit * SIZEABLE_SHARE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    counts = sizeable.select(F.xxhash64(*keys), "count").collect()
-    if any(count <= limit for _, count in counts):
-        (total,) = sizes.agg(F.sum("count")).first()
-        limit = min(limit, total / settings.shuffle_partitions(spark))
-    return [key for key, count in counts if count > limit]
+    limit, count = settings.max_group_rows(sizes.sparkSession), F.col("count")
+    total, largest = sizes.agg(F.sum(count), F.max(count)).first()
+    limit = min(limit, max(limit * SIZEABLE_SHARE, (total or 0) / settings.shuffle_partitions(sizes.sparkSession)))
+    if (largest or 0) <= limit:
+        return None
+    slots = sizes.where(count > limit).groupBy(_slot(keys).alias("_slot"))
+    return materialize(slots.agg(F.ceil(F.max(count) / limit).cast("int").alias("_parts")))
 
 
-def has_key(keys: Sequence[str], hashes: list[int]) -> Column:
-    """Whether a row's key is among those that ``hot_keys`` found; never null."""
-    return F.xxhash64(*keys).isin(hashes)
+def with_parts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_parts``, which is over 1 just for the rows of ``hot_keys``."""
+    return rows.join(F.broadcast(hot), _slot(keys) == F.col("_slot"), "left").drop("_slot").fillna({"_parts": 1})
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(SLOTS)).cast("int")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -54,7 +58,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def _bytes(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return 8 + F.greatest(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
         return 8 + 8 * F.greatest(F.size(value), F.lit(0))
@@ -66,16 +70,19 @@ def attach(
 ) -> DataFrame:
     """Join rows to ``facts``, which has one row per key, without gathering any hot key's rows.
 
-    The facts are measured, and broadcast if they are small. Otherwise only those of the hot keys
-    are broadcast and the remaining keys are joined by shuffle. Pass ``stored`` if the facts are
-    read straight from files and so need no copy.
+    The facts are measured, and broadcast if they are small. Otherwise the rows of each hot key are
+    dealt into parts, which all get a copy of its fact. Pass ``stored`` if the facts are read
+    straight from files and so need no copy.
     """
     facts = facts if stored else materialize(facts)
     if fits_broadcast(facts):
         return join_on(rows, F.broadcast(facts), keys, how)
-    is_hot = has_key(keys, hot_keys(rows.groupBy(*keys).count(), keys))
-    hot = join_on(rows.where(is_hot), F.broadcast(facts.where(is_hot)), keys, how)
-    return hot.unionByName(join_on(rows.where(~is_hot), facts.where(~is_hot), keys, how))
+    if (hot := hot_keys(rows.groupBy(*keys).count(), keys)) is None:
+        return join_on(rows, facts, keys, how)
+    # A row's partition, unlike a random number, is the same when a lost task is run again.
+    salted = with_parts(rows, keys, hot).withColumn("_parts", F.pmod(F.spark_partition_id(), "_parts"))
+    copies = with_parts(facts, keys, hot).withColumn("_parts", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    return join_on(salted, copies, [*keys, "_parts"], how).drop("_parts")
 
 
 def fan_out(rows: DataFrame, listings: DataFrame, key: str, salt_by: str) -> DataFrame:
