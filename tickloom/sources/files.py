@@ -18,15 +18,12 @@ def save(rows: DataFrame, path: str, **options: Any) -> None:
     """Write rows with the given arguments of ``DataFrameWriter.save``; as Parquet unless they say otherwise.
 
     Timestamps are written as microseconds. Spark's default, INT96, is slower and has no statistics,
-    so that no filter on time could skip a file. Only a session setting can change that.
+    so that no filter on time could skip a file. Only a session setting can change that. It is made
+    once, unless the user has made it, and never taken back, so concurrent writers cannot race.
     """
-    conf = rows.sparkSession.conf
-    former = conf.get(_TIMESTAMP_TYPE)
-    conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
-    try:
-        rows.write.save(path, **{"format": "parquet", **options})
-    finally:
-        conf.set(_TIMESTAMP_TYPE, former)
+    if rows.sparkSession.conf.get(_TIMESTAMP_TYPE, None) is None:
+        rows.sparkSession.conf.set(_TIMESTAMP_TYPE, "TIMESTAMP_MICROS")
+    rows.write.save(path, **{"format": "parquet", **options})
 
 
 class Location:
@@ -35,6 +32,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
