@@ -1 +1,5 @@
 """Models fitted to prices, returns and volatility."""
+
+
+class NotConverged(RuntimeError):
+    """A fit used up its steps while it was still improving."""

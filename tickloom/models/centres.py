@@ -1,54 +1,44 @@
-"""The steps of k-means on one batch of points, and starting centres from a bounded sample."""
-
-import numpy as np
+"""k-means over all symbols on the cluster, and distances from a batch of points to its centres."""
 
+from concurrent.futures import ThreadPoolExecutor
 
-def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """From every point to every centre."""
-    distances = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
-    return np.maximum(distances, 0.0)
-
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 
-def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The number of each point's nearest centre."""
-    return squared_distances(points, centres).argmin(axis=1)
+from tickloom.models import NotConverged
 
+CONCURRENT_FITS = 4
 
-def member_sums(points: np.ndarray, labels: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` centres, the sum of its points followed by their number."""
-    return np.column_stack([np.bincount(labels, weights, minlength=count) for weights in (*points.T, None)])
 
+def fit_centres(points: DataFrame, count: int, starts: int, tolerance: float, max_steps: int) -> np.ndarray:
+    """The best centres that any of ``starts`` fits finds for the arrays in ``vector``; fewer if there are few points.
 
-def member_means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The mean of each centre's points; a centre without any stays where it is."""
-    sizes = sums[:, -1:]
-    return np.where(sizes > 0, sums[:, :-1] / np.maximum(sizes, 1), centres)
+    A fit has converged when no centre moves by more than ``tolerance``. If one has not after
+    ``max_steps``, ``NotConverged`` is raised.
+    """
+    features = points.select(array_to_vector("vector").alias("features")).persist()
 
+    def fit(seed: int) -> tuple[float, list]:
+        model = KMeans(k=max(count, 2), seed=seed, tol=tolerance, maxIter=max_steps + 1).fit(features)
+        if model.summary.numIter > max_steps:
+            raise NotConverged(f"k-means still moves after {max_steps} steps")
+        return model.summary.trainingCost, model.clusterCenters()
 
-def starting_centres(sample: np.ndarray, count: int, tries: int, steps: int, seed: int = 0) -> np.ndarray:
-    """The best of several k-means runs on a sample, each of at most ``steps`` steps."""
-    random = np.random.default_rng(seed)
-    runs = [_settle(sample, _spread_out(sample, count, random), steps) for _ in range(tries)]
-    return min(runs, key=lambda centres: squared_distances(sample, centres).min(axis=1).sum())
+    try:
+        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+            return np.array(min(pool.map(fit, range(starts)), key=lambda outcome: outcome[0])[1])[:count]
+    finally:
+        features.unpersist()
 
 
-def _spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++: of a few points drawn by squared distance, add the one that helps most."""
-    chosen = [random.integers(len(points))]
-    gaps = squared_distances(points, points[chosen])[:, 0]
-    while len(chosen) < count:
-        drawn = random.choice(len(points), size=4, p=gaps / gaps.sum() if gaps.sum() > 0 else None)
-        outcomes = np.minimum(gaps[:, None], squared_distances(points, points[drawn]))
-        best = outcomes.sum(axis=0).argmin()
-        chosen.append(drawn[best])
-        gaps = outcomes[:, best]
-    return points[chosen]
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From every point to every centre."""
+    distances = (points**2).sum(axis=1)[:, None] - 2 * points @ centres.T + (centres**2).sum(axis=1)
+    return np.maximum(distances, 0.0)
 
 
-def _settle(points: np.ndarray, centres: np.ndarray, steps: int) -> np.ndarray:
-    for _ in range(steps):
-        means = member_means(member_sums(points, nearest(points, centres), len(centres)), centres)
-        if np.array_equal(means, centres):
-            break
-        centres = means
-    return centres
+def nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre."""
+    return squared_distances(points, centres).argmin(axis=1)

@@ -6,72 +6,55 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.models.centres import member_means, member_sums, nearest, starting_centres
-from tickloom.models.vectors import Calendar, sample_directions, stored_histories
-from tickloom.operators.matrices import sum_over_batches
+from tickloom.models.centres import fit_centres, nearest
+from tickloom.models.vectors import stored_directions
+from tickloom.operators.matrices import as_matrix, sum_over_batches
 from tickloom.sources.appends import no_rows
 from tickloom.sources.versioned import replace_table
 
-SEED_SAMPLE = 4096
-SEED_TRIES = 20
-MAX_STEPS = 100
-# The fit is done when a step sends no more than this share of the symbols to another cluster.
-SETTLED_SHARE = 0.005
+# Directions have length 1, so centres that move less than this have settled.
+TOLERANCE = 1e-3
 
 _RESULT = "symbol string, cluster_no int, squared_distance double"
 _MEANS = "cluster_no int, session_date date, mean double"
 
 
-def symbol_clusters(bars: DataFrame, means_table: str, clusters: int = 8) -> DataFrame:
+def symbol_clusters(
+    bars: DataFrame, means_table: str, clusters: int = 8, starts: int = 12, max_steps: int = 1000
+) -> DataFrame:
     """Each moving symbol's cluster and squared distance to its mean; the means go to ``means_table``.
 
-    Several starts are tried on a sample, since a single one often ends in a poor optimum. The
-    best is then fitted to all symbols, with one distributed pass per step.
+    A single start often ends in a poor optimum, so several are fitted and scored, each on all symbols.
     """
     spark = bars.sparkSession
-    histories, calendar = stored_histories(bars, moving_only=True)
+    directions, calendar = stored_directions(bars)
     if not len(calendar.days):
         replace_table(no_rows(spark, _MEANS), means_table)
         return no_rows(spark, _RESULT)
 
-    _, sample = sample_directions(histories, calendar, SEED_SAMPLE)
-    centres, means = _fit(histories, calendar, starting_centres(sample, clusters, SEED_TRIES, MAX_STEPS))
+    centres = fit_centres(directions, clusters, starts, TOLERANCE, max_steps)
+    means = _member_means(directions, centres)
     replace_table(spark.createDataFrame(calendar.by_day(means, "cluster_no", "mean", first_no=0), _MEANS), means_table)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = calendar.directions(batch)
+            points = as_matrix(batch, "vector")
             labels = nearest(points, centres)
             distances = ((points - means[labels]) ** 2).sum(axis=1)
             yield pa.record_batch(
                 {"symbol": batch["symbol"], "cluster_no": labels.astype(np.int32), "squared_distance": distances}
             )
 
-    return histories.mapInArrow(assign, _RESULT)
+    return directions.mapInArrow(assign, _RESULT)
 
 
-def _fit(histories: DataFrame, calendar: Calendar, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres that assign the symbols, and the means of the clusters which that gives."""
-    means, _ = _step(histories, calendar, centres, centres)
-    for _ in range(MAX_STEPS):
-        next_means, moved_share = _step(histories, calendar, means, centres)
-        centres, means = means, next_means
-        if moved_share <= SETTLED_SHARE:
-            break
-    return centres, means
-
-
-def _step(
-    histories: DataFrame, calendar: Calendar, centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The means around ``centres``, and the share of symbols that ``previous`` assigned otherwise."""
-    count = len(centres)
+def _member_means(directions: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """The exact mean of each centre's points; a centre without any stays where it is."""
 
     def summarize(batch: pa.RecordBatch) -> np.ndarray:
-        points = calendar.directions(batch)
+        points = as_matrix(batch, "vector")
         labels = nearest(points, centres)
-        moved = np.bincount(labels[labels != nearest(points, previous)], minlength=count)
-        return np.column_stack([member_sums(points, labels, count), moved])
+        return np.column_stack([np.bincount(labels, weights, len(centres)) for weights in (*points.T, None)])
 
-    totals = sum_over_batches(histories, summarize, (count, len(calendar.days) + 2))
-    return member_means(totals[:, :-1], centres), totals[:, -1].sum() / totals[:, -2].sum()
+    sums = sum_over_batches(directions, summarize, (len(centres), centres.shape[1] + 1))
+    return np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), centres)

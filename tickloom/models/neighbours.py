@@ -15,15 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.models.centres import nearest, squared_distances, starting_centres
-from tickloom.models.vectors import Calendar, sample_directions, stored_histories
-from tickloom.operators.matrices import as_array_column, as_matrix
+from tickloom.models.centres import fit_centres, nearest, squared_distances
+from tickloom.models.vectors import stored_directions
+from tickloom.operators.matrices import as_matrix, sum_over_batches
 from tickloom.sources.appends import no_rows
 from tickloom.sources.scratch import materialize
 
-MAX_CELLS = 2048
-SAMPLE_PER_CELL = 20
-TRIAL_SYMBOLS = 256
+# Cells need not be optimal, since the number to visit is measured afterwards.
+CELL_TOLERANCE = 0.05
+TRIAL_SYMBOLS = 1000
 # A task compares about this many symbols with about as many members, however crowded their cell.
 TILE_SYMBOLS = 3000
 
@@ -47,6 +47,9 @@ class _Cells:
         point, place = np.nonzero(is_needed & (sizes > 0))
         return point, order[point, place]
 
+    def count_visits(self, batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(self.visits(as_matrix(batch, "vector"))[1], minlength=len(self.centres))
+
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Copy each filed symbol to the cells it visits."""
         for batch in batches:
@@ -60,28 +63,34 @@ class _Cells:
 
 
 def approx_similar_symbols(
-    bars: DataFrame, peers: int = 5, recall: float = 0.93, tile_symbols: int = TILE_SYMBOLS
+    bars: DataFrame,
+    peers: int = 5,
+    recall: float = 0.93,
+    tile_symbols: int = TILE_SYMBOLS,
+    trial_symbols: int = TRIAL_SYMBOLS,
+    max_steps: int = 1000,
 ) -> DataFrame:
-    """Each moving symbol's ``peers`` most similar others by cosine, about ``recall`` of them the true ones."""
-    histories, calendar = stored_histories(bars, moving_only=True)
-    if not (count := histories.count()):
+    """Each moving symbol's ``peers`` most similar others by cosine, about ``recall`` of them the true ones.
+
+    Cells are fitted to all symbols. Recall is measured on ``trial_symbols`` random ones, each against
+    the whole market; a thousand give it to within about one point, whatever the market's size.
+    """
+    directions, _ = stored_directions(bars)
+    if not (count := directions.count()):
         return _best(no_rows(bars.sparkSession, _MATCHES), peers).drop("cell")
 
-    cell_count = min(math.ceil(math.sqrt(count) / 2), MAX_CELLS)
-    # The trial symbols come after those that the centres are fitted to, which would flatter the trial.
-    fitted = cell_count * SAMPLE_PER_CELL
-    names, sample = sample_directions(histories, calendar, fitted + TRIAL_SYMBOLS)
-    centres = starting_centres(sample[:fitted], cell_count, tries=1, steps=10)
-    filed = materialize(_file(histories, calendar, centres))
+    centres = fit_centres(directions, math.ceil(math.sqrt(count) / 2), 1, CELL_TOLERANCE, max_steps)
+    filed = materialize(_file(directions, centres))
     members = materialize(_possible_peers(filed, peers))
 
     sizes = dict(members.groupBy("cell").count().collect())
-    probes = _probes_for(members, names[-TRIAL_SYMBOLS:], sample[-TRIAL_SYMBOLS:], centres, peers, recall)
-    cells = _Cells(centres, np.array([sizes.get(cell, 0) for cell in range(cell_count)]), probes, peers)
-    expected_visitors = np.bincount(cells.visits(sample)[1], minlength=cell_count) * count / len(sample)
+    trial = directions.orderBy(F.xxhash64("symbol"), "symbol").limit(trial_symbols).toArrow()
+    probes = _probes_for(members, trial["symbol"].to_pylist(), as_matrix(trial, "vector"), centres, peers, recall)
+    cells = _Cells(centres, np.array([sizes.get(cell, 0) for cell in range(len(centres))]), probes, peers)
+    visitor_counts = sum_over_batches(filed, cells.count_visits, (len(centres),))
 
     visitors = filed.mapInArrow(cells.route, filed.schema)
-    tiles = _tiles(visitors, members, expected_visitors / tile_symbols, cells.sizes / tile_symbols)
+    tiles = _tiles(visitors, members, visitor_counts / tile_symbols, cells.sizes / tile_symbols)
     matches = tiles.groupBy("cell", "visitor_part", "member_part").applyInArrow(lambda it: cells.search(it), _MATCHES)
     return _best(matches, peers).drop("cell")
 
@@ -92,16 +101,14 @@ def _possible_peers(filed: DataFrame, peers: int) -> DataFrame:
     return filed.withColumn("rank", rank).where(F.col("rank") <= peers + 1).drop("rank")
 
 
-def _file(histories: DataFrame, calendar: Calendar, centres: np.ndarray) -> DataFrame:
+def _file(directions: DataFrame, centres: np.ndarray) -> DataFrame:
     """Each symbol's direction and the cell it belongs to."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = calendar.directions(batch)
-            cell = nearest(points, centres).astype(np.int32)
-            yield pa.record_batch({"symbol": batch["symbol"], "vector": as_array_column(points), "cell": cell})
+            yield batch.append_column("cell", pa.array(nearest(as_matrix(batch, "vector"), centres), pa.int32()))
 
-    return histories.mapInArrow(place, "symbol string, vector array<double>, cell int")
+    return directions.mapInArrow(place, "symbol string, vector array<double>, cell int")
 
 
 def _probes_for(

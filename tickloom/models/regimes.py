@@ -18,20 +18,18 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.frames import array_median
 from tickloom.functions.prices import clip, log_return
+from tickloom.models import NotConverged
 from tickloom.operators.matrices import flat_values, sum_over_batches
 from tickloom.operators.returns import intraday_steps
 from tickloom.sources.scratch import materialize
 from tickloom.sources.versioned import replace_table
 
 STATES = ("calm", "turbulent")
-# A bar-to-bar move beyond this is taken for a data error, not for turbulence.
-BAD_TICK = math.log(1.5)
 LEVEL_LIMIT = 1.0
-MAX_STEPS = 50
 # The fit is done when a step gains less log-likelihood per day than this.
 TOLERANCE = 1e-3
 
-_RESULT = "symbol string, session_date date, volatility double, p_turbulent double"
+_RESULT = "symbol string, session_date date, volatility double, outsized_moves bigint, p_turbulent double"
 
 
 @dataclass(frozen=True)
@@ -66,10 +64,17 @@ class RegimeModel:
 _FIRST_GUESS = RegimeModel(np.array([0.7, 0.3]), np.array([[0.9, 0.1], [0.2, 0.8]]), np.array([-0.1, 0.4]), 0.1)
 
 
-def volatility_regimes(bars: DataFrame, model_table: str) -> DataFrame:
-    """Each symbol's trading days with their ``regime``; the fitted model goes to ``model_table``."""
-    sequences = materialize(_sequences(bars))
-    model = _fit(sequences)
+def volatility_regimes(
+    bars: DataFrame, model_table: str, max_move: float = math.inf, max_steps: int = 1000
+) -> DataFrame:
+    """Each symbol's trading days with their ``regime``; the fitted model goes to ``model_table``.
+
+    Every move counts by default, so a crash is turbulent and so is a slipped decimal point. Moves by
+    a factor beyond ``max_move`` are taken for data errors instead, and counted in ``outsized_moves``.
+    A fit that has not converged after ``max_steps`` raises ``NotConverged``.
+    """
+    sequences = materialize(_sequences(bars, max_move))
+    model = _fit(sequences, max_steps)
     summary = [
         (name, float(math.exp(model.means[state])), float(model.transitions[state, state]))
         for state, name in enumerate(STATES)
@@ -85,6 +90,7 @@ def volatility_regimes(bars: DataFrame, model_table: str) -> DataFrame:
                     "symbol": batch["symbol"].take(np.nonzero(is_day)[0]),
                     "session_date": pc.list_flatten(batch["session_date"]),
                     "volatility": pc.list_flatten(batch["volatility"]),
+                    "outsized_moves": pc.list_flatten(batch["outsized_moves"]),
                     "p_turbulent": np.clip(model.smooth(levels, is_day)[0][is_day][:, 1], 0.0, 1.0),
                 }
             )
@@ -93,16 +99,18 @@ def volatility_regimes(bars: DataFrame, model_table: str) -> DataFrame:
     return sequences.mapInArrow(label, _RESULT).withColumn("regime", regime)
 
 
-def _sequences(bars: DataFrame) -> DataFrame:
+def _sequences(bars: DataFrame, max_move: float) -> DataFrame:
     """One row per symbol with arrays of its trading days, their volatilities and their levels."""
     move = log_return(F.col("close_price"), F.col("previous_close"))
+    is_outsized = F.abs(move) > math.log(max_move)
     days = intraday_steps(bars).groupBy("symbol", "session_date").agg(
-        F.sqrt(F.sum(F.when(F.abs(move) < BAD_TICK, move * move))).alias("volatility")
+        F.sqrt(F.sum(F.when(~is_outsized, move * move))).alias("volatility"),
+        F.count_if(is_outsized).alias("outsized_moves"),
     )
     symbols = days.groupBy("symbol").agg(
-        F.sort_array(F.collect_list(F.struct("session_date", "volatility"))).alias("days")
+        F.sort_array(F.collect_list(F.struct("session_date", "volatility", "outsized_moves"))).alias("days")
     )
-    arrays = symbols.select("symbol", "days.session_date", "days.volatility").withColumn(
+    arrays = symbols.select("symbol", "days.session_date", "days.volatility", "days.outsized_moves").withColumn(
         "usual", F.explode(F.array(array_median(F.filter("volatility", lambda value: value > 0))))
     )
     # The floor puts a day without any price change at the calm end.
@@ -119,14 +127,14 @@ def _padded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return levels, is_day
 
 
-def _fit(sequences: DataFrame) -> RegimeModel:
+def _fit(sequences: DataFrame, max_steps: int) -> RegimeModel:
     model, previous_fit = _FIRST_GUESS, -math.inf
-    for _ in range(MAX_STEPS):
+    for _ in range(max_steps):
         model, fit = _improve(sequences, model)
         if fit - previous_fit < TOLERANCE:
-            break
+            return model
         previous_fit = fit
-    return model
+    raise NotConverged(f"the regimes still improve after {max_steps} steps")
 
 
 def _improve(sequences: DataFrame, model: RegimeModel) -> tuple[RegimeModel, float]:

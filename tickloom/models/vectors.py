@@ -1,5 +1,6 @@
 """Each symbol's daily returns as a vector over the days of a common calendar."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.matrices import Rows, by_calendar
+from tickloom.operators.matrices import Rows, as_array_column, by_calendar
 from tickloom.operators.returns import return_histories
 from tickloom.sources.scratch import materialize
 
@@ -47,7 +48,12 @@ def stored_histories(bars: DataFrame, moving_only: bool = False) -> tuple[DataFr
     return histories, Calendar(np.array(sorted(day for (day,) in days), dtype=np.int32))
 
 
-def sample_directions(histories: DataFrame, calendar: Calendar, size: int) -> tuple[list[str], np.ndarray]:
-    """Up to ``size`` symbols, chosen by hash so that runs agree, and their directions."""
-    sample = histories.orderBy(F.xxhash64("symbol"), "symbol").limit(size).toArrow()
-    return sample["symbol"].to_pylist(), calendar.directions(sample)
+def stored_directions(bars: DataFrame) -> tuple[DataFrame, Calendar]:
+    """Each moving ``symbol`` with its ``vector`` of length 1, ready for many passes, and the calendar."""
+    histories, calendar = stored_histories(bars, moving_only=True)
+
+    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"symbol": batch["symbol"], "vector": as_array_column(calendar.directions(batch))})
+
+    return materialize(histories.mapInArrow(scale, "symbol string, vector array<double>")), calendar
