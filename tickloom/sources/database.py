@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.operators.series import Series, running_sum
 from tickloom.sources.files import unique_name
 from tickloom.sources.scratch import materialize
 
@@ -21,6 +22,8 @@ LEDGER = "tickloom_appends"
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10000
 
+# A prime, so that volumes in round lots leave all remainders.
+_REMAINDERS = 97
 _LEDGER_COLUMNS = "table_name VARCHAR(200) NOT NULL, label VARCHAR(200) NOT NULL, PRIMARY KEY (table_name, label)"
 _SQL_TYPES = {"double": "DOUBLE PRECISION", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
 _SQL_COLUMNS = {
@@ -81,15 +84,40 @@ class SqlTable:
 
     def read(self) -> DataFrame:
         """A snapshot of all rows, fetched once so that later steps neither burden nor race the database."""
-        options = {"fetchsize": FETCH_ROWS}
-        lowest, highest = (
-            self._values(f"SELECT {end}({self._split_by}) FROM {self.name}")[0] for end in ("MIN", "MAX")
-        )
-        if lowest is not None:
-            # The outer ranges are open and the first takes the nulls, so each row is in exactly one.
-            options |= {"partitionColumn": self._split_by, "lowerBound": lowest, "upperBound": highest}
-        rows = self.spark.read.format("jdbc").options(**self._options(self.name), **options).load()
-        return materialize(rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in self._types.items())))
+        return materialize(self.scan())
+
+    def scan(self) -> DataFrame:
+        """The rows as they are when an action runs, in one about equal share per connection."""
+        starts = ["1 = 1", *self._share_starts(), "1 = 0"]
+        shares = [f"({start}) AND NOT ({end})" for start, end in itertools.pairwise(starts)]
+        login = {**self.database.login, "fetchsize": str(FETCH_ROWS)}
+        rows = self.spark.read.jdbc(self.database.url, self.name, predicates=shares, properties=login)
+        return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in self._types.items()))
+
+    def _share_starts(self) -> list[str]:
+        """Conditions, never null, for the rows from each quantile of the time on, with null as the earliest.
+
+        The database counts the rows per time. Rows of one time, such as a huge flush, are told apart
+        by a remainder of their volume.
+        """
+        time, shares = self._split_by, self.database.connections
+        counted = f"(SELECT CAST({time} AS VARCHAR(40)) AS moment, COUNT(*) AS n FROM {self.name} GROUP BY {time}) t"
+        counts = self.spark.read.jdbc(self.database.url, counted, properties=self.database.login)
+        counts = materialize(counts.select("moment", F.col("n").cast("bigint"), F.lit(0).alias("all")))
+        (total,) = counts.agg(F.sum("n")).first()
+        ends = Series.of(counts, ["all"], ["moment"]).with_running(end=running_sum(F.col("n"))).rows()
+        wanted = ends.withColumn("at", F.explode(F.lit([(total or 0) * it // shares for it in range(shares)])))
+        inside = (F.col("at") - F.col("end") + F.col("n")) / F.col("n")
+        found = wanted.where((inside >= 0) & (inside < 1)).orderBy("at").select("moment", inside).collect()
+
+        def from_here(moment: str | None, part: float) -> str:
+            later_volume = f"ABS(MOD(COALESCE(volume, 0), {_REMAINDERS})) >= {round(part * _REMAINDERS)}"
+            if moment is None:
+                return f"{time} IS NOT NULL OR {later_volume}"
+            literal = f"CAST('{moment}' AS TIMESTAMP)"
+            return f"{time} IS NOT NULL AND ({time} > {literal} OR {time} = {literal} AND {later_volume})"
+
+        return [from_here(*row) for row in found[1:]]
 
     def append_once(self, rows: DataFrame, label: str) -> None:
         """Append rows in one transaction, unless this label has been appended before.
