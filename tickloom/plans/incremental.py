@@ -1,25 +1,26 @@
 """Tables that are brought up to date from newly landed rows, without going over all history."""
 
 import logging
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.functions.frames import LONG_ROWS
-from tickloom.functions.times import session_date
+from tickloom.functions.times import session_date, utc_date
 from tickloom.operators.indicators import INDICATOR_COLUMNS, with_indicators
 from tickloom.operators.quotes import QUOTE_ORDER, ordered_quotes, rows_per_symbol, timed_quotes, winning_versions
 from tickloom.operators.series import Series
 from tickloom.operators.skew import attach
+from tickloom.sources.buckets import SymbolBuckets, partitions_of
 from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.versioned import Marks, VersionedTable
 
 log = logging.getLogger(__name__)
 
 _CELL = ["symbol", "day"]
-_LANDED_UP_TO = "landed_up_to"
+_LANDED_UP_TO, _LANDED_BY_DAY = "landed_up_to", "landed_by_day"
 
 
 def _event_day() -> Column:
@@ -27,33 +28,40 @@ def _event_day() -> Column:
 
 
 class IndicatorStore:
-    """The indicators of all raw rows so far, one row each, partitioned by trading day.
+    """The indicators of all raw rows so far, one row each, partitioned by trading day and bucket of symbols.
 
     A new row changes only the 19 rows after it, which in turn need the 19 before. A side table of
     row counts per symbol and day says in which days those rows lie, however thinly a symbol
-    trades, and only those days are read.
+    trades, and only those days of its bucket are read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         stored = f"{schemas.INDICATORS}, ingest_at timestamp"
-        self.table = VersionedTable(spark, f"{path}/rows", stored, _event_day())
-        self._counts = VersionedTable(spark, f"{path}/counts", "symbol string, day date, count bigint", F.col("day"))
+        self._buckets = SymbolBuckets(spark, path)
+        self._cell_partition = self._buckets.partition(F.col("day"))
+        self.table = VersionedTable(spark, f"{path}/rows", stored, self._buckets.partition(_event_day()))
+        counted = "symbol string, day date, count bigint"
+        self._counts = VersionedTable(spark, f"{path}/counts", counted, self._cell_partition)
 
     def read(self) -> DataFrame:
         return self.table.read().select(*INDICATOR_COLUMNS)
 
     def add(self, raw: DataFrame, marks: Marks) -> None:
         """Take in new raw rows and restate what they change. Rows and marks are stored together."""
-        if not self.table.partitions:
+        if self.table.partitions:
+            self.add_quotes(ordered_quotes(raw), marks)
+        else:
             self.table.replace(_indicators(ordered_quotes(raw), rows_per_symbol(raw)), marks=marks)
-            return
-        new = materialize(ordered_quotes(raw).withColumn("day", _event_day()))
+
+    def add_quotes(self, quotes: DataFrame, marks: Marks) -> None:
+        """Like ``add``, for rows that are ``ordered_quotes`` already."""
+        new = materialize(quotes.withColumn("day", _event_day()))
         cells = materialize(self._cells_around(new))
         changed = cells.where("is_changed").select(*_CELL)
 
         def stored_in(wanted: DataFrame) -> DataFrame:
-            days = self.table.partitions_named(wanted.select("day"))
-            return self.table.read(days).withColumn("day", _event_day())
+            names = self.table.partitions_named(wanted.select(self._cell_partition))
+            return self.table.read(names).withColumn("day", _event_day())
 
         context = attach(stored_in(cells), cells.select(*_CELL), _CELL, "left_semi", stored=True)
         sizes = cells.groupBy("symbol").agg(F.sum("count").alias("count"))
@@ -65,7 +73,10 @@ class IndicatorStore:
     def _cells_around(self, new: DataFrame) -> DataFrame:
         """The symbol-days whose rows can change (``is_changed``) or are needed to recompute those."""
         self._counts.derive(self.table, lambda rows: rows.groupBy("symbol", _event_day().alias("day")).count())
-        stored = self._counts.read().select(*_CELL, "count", F.col("count").alias("stored"))
+        buckets = self._buckets.first_days(new, F.col("day"))
+        stored = self._counts.read(partitions_of(self._counts, buckets, whole_history=True))
+        stored = attach(stored, new.select("symbol").distinct(), ["symbol"], "left_semi")
+        stored = stored.withColumn("stored", F.col("count"))
         added = new.groupBy(*_CELL).count().withColumn("stored", F.lit(0))
         totals = (F.sum(name).alias(name) for name in ("count", "stored"))
         cells = stored.unionByName(added).groupBy(*_CELL).agg(*totals)
@@ -91,21 +102,34 @@ def _indicators(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
     return with_indicators(Series.of(quotes, ["symbol"], QUOTE_ORDER, sizes=sizes)).rows()
 
 
-def refresh_indicators(raw: DataFrame, path: str, landed_before: datetime | None = None) -> int:
-    """Add the raw rows that landed since the last refresh to an ``IndicatorStore``; returns how many.
+def refresh_indicators(raw: DataFrame, path: str) -> int:
+    """Add the raw rows that are new since the last refresh to an ``IndicatorStore``; returns how many.
 
-    Progress is the newest ``ingest_at`` seen. If flushes can become visible out of order, pass a
-    ``landed_before`` by which all earlier ones are sure to be there.
+    A flush can become visible after others with a later ``ingest_at``, so that time alone cannot be the
+    progress. The rows per landing day are recorded too, from a scan of that one column. Only a day whose
+    count has changed below the newest time seen is compared with the stored rows.
     """
     store = IndicatorStore(raw.sparkSession, path)
-    if (seen := store.table.marks.get(_LANDED_UP_TO)) is not None:
-        raw = raw.where(F.col("ingest_at") > F.timestamp_micros(F.lit(seen)))
-    if landed_before:
-        raw = raw.where(F.col("ingest_at") < landed_before)
-    count, newest = raw.agg(F.count("*"), F.unix_micros(F.max("ingest_at"))).first()
-    if count:
+    taken, seen = store.table.marks.get(_LANDED_BY_DAY, {}), store.table.marks.get(_LANDED_UP_TO)
+    landed, day = F.col("ingest_at"), utc_date("ingest_at").cast("string")
+    is_later = F.lit(True) if seen is None else landed > F.timestamp_micros(F.lit(seen))
+    days = raw.groupBy(day).agg(F.count("*"), F.count_if(is_later), F.unix_micros(F.max(landed))).collect()
+    count = sum(later for _, _, later, _ in days)
+    disturbed = [name for name, rows, later, _ in days if rows - later != taken.get(name, 0)]
+    if count or disturbed:
+        newest = max(time for *_, time in days)
+        marks = {_LANDED_UP_TO: newest, _LANDED_BY_DAY: {name: rows for name, rows, *_ in days}}
+        later = raw.where(is_later)
         with scratch_scope():
-            store.add(raw, {_LANDED_UP_TO: newest})
+            if disturbed:
+                since = datetime.fromisoformat(min(disturbed)).replace(tzinfo=UTC)
+                in_doubt = (landed >= since) & ~is_later & day.isin(disturbed)
+                stored = store.table.read().where(in_doubt).select("symbol", *QUOTE_ORDER)
+                overtaken = materialize(ordered_quotes(raw.where(in_doubt)).exceptAll(stored))
+                count += overtaken.count()
+                store.add_quotes(ordered_quotes(later).unionByName(overtaken), marks)
+            else:
+                store.add(later, marks)
     log.info("refreshed %s with %d new rows", path, count)
     return count
 

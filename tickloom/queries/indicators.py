@@ -56,7 +56,7 @@ REFRESH_INDICATORS_SQL = QUOTE_INDICATORS_SQL
 def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the indicators of a first load, then refresh them with the rest; equals one full run."""
     raw, path = load(spark, data_dir, "raw_stock_data"), scratch_folder(spark, "indicators")
-    incremental.refresh_indicators(raw, path, landed_before=SECOND_LOAD_FROM)
+    incremental.refresh_indicators(raw.where(F.col("ingest_at") < SECOND_LOAD_FROM), path)
     incremental.refresh_indicators(raw, path)
     return incremental.IndicatorStore(spark, path).read()
 

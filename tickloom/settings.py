@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tickloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.tickloom.maxBatchBytes"
+SYMBOL_BUCKETS = "spark.tickloom.symbolBuckets"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -22,6 +23,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def symbol_buckets(spark: SparkSession) -> int:
+    """Into how many files by symbol a new incremental table divides each day; more on a larger cluster."""
+    return int(spark.conf.get(SYMBOL_BUCKETS, str(min(max(shuffle_partitions(spark) // 4, 2), 256))))
+
+
 def max_batch_bytes(spark: SparkSession) -> int:
     """The most bytes of files that a stream takes in one batch, so that a backlog is saved in steps."""
     return int(spark.conf.get(MAX_BATCH_BYTES, str(256 * 2**30)))

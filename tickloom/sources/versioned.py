@@ -159,7 +159,7 @@ class VersionedTable:
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the subfolder of each partition."""
         folder = self._root.new_folder("data")
-        name = folder.path.rpartition("/")[2]
+        name = folder.name
         self._written[name] = folder
         if not self._is_partitioned:
             save(rows.select(*self.schema.names), folder.path, format=self._format)

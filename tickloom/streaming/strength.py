@@ -1,8 +1,8 @@
 """The current relative strength index of every symbol, from a stream of bars.
 
-The index depends on a symbol's whole past, but that past fits in a few numbers. They are stored
-for the end of each trading day. A batch resumes each of its symbols from the day before its
-earliest bar, so a late bar costs a replay of its own symbol from that day on.
+The index depends on a symbol's whole past, but that past fits in a few numbers. A batch resumes
+each symbol from its latest state. States are also stored for the end of each trading day, so a
+late bar costs a replay of its own symbol from that day on, within its own bucket of symbols.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,77 +17,76 @@ from tickloom.operators.recurrence import Recurrence
 from tickloom.operators.series import Series, running_sum
 from tickloom.operators.skew import attach
 from tickloom.sources.appends import ParquetTable
+from tickloom.sources.buckets import SymbolBuckets, partitions_of
 from tickloom.sources.scratch import materialize
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.batches import Batch, start_batches
 
 _CLOSES = "symbol string, bar_time timestamp, close_price double"
+_STATES = f"{_CLOSES}, bar_count bigint, gain double, loss double"
 _STATE = ("bar_time", "close_price", "bar_count", "gain", "loss")
 _CURRENT = "symbol string, bar_count bigint, bar_time timestamp, close_price double, rsi double"
 
 
-def _day_ends(spark: SparkSession, path: str) -> VersionedTable:
-    schema = f"{_CLOSES}, bar_count bigint, gain double, loss double"
-    return VersionedTable(spark, f"{path}/day_ends", schema, session_date("bar_time"))
-
-
 def _last_states(states: DataFrame, *keys: Column) -> DataFrame:
     return states.groupBy("symbol", *keys).agg(*(F.max_by(name, "bar_time").alias(name) for name in _STATE))
 
 
 def _rated(states: DataFrame) -> DataFrame:
     rsi = strength_index(F.col("bar_count")).alias("rsi")
-    return _last_states(states).select("symbol", "bar_count", "bar_time", "close_price", rsi)
+    return states.select("symbol", "bar_count", "bar_time", "close_price", rsi)
 
 
 def current_rsi(spark: SparkSession, path: str) -> DataFrame:
     """Each symbol's bar count, last bar and index, as far as ``stream_rsi`` has come."""
-    return _rated(_day_ends(spark, path).read())
+    return _rated(VersionedTable(spark, f"{path}/latest", _STATES).read())
 
 
 def stream_rsi(bars: DataFrame, path: str, every_seconds: int | None = None) -> StreamingQuery:
     """Keep ``current_rsi`` up to date, and append each batch's changed symbols to ``path/updates``."""
-    spark = bars.sparkSession
-    history = VersionedTable(spark, f"{path}/closes", _CLOSES, session_date("bar_time"), rebalance=False)
-    day_ends, updates = _day_ends(spark, path), ParquetTable(spark, f"{path}/updates", _CURRENT)
-
+    spark, day = bars.sparkSession, session_date("bar_time")
+    buckets = SymbolBuckets(spark, path)
+    history = VersionedTable(spark, f"{path}/closes", _CLOSES, buckets.partition(day), rebalance=False)
+    day_ends = VersionedTable(spark, f"{path}/day_ends", _STATES, buckets.partition(day))
+    latest = VersionedTable(spark, f"{path}/latest", _STATES, buckets.bucket)
+    updates = ParquetTable(spark, f"{path}/updates", _CURRENT)
+
+    def rewind(closes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The states from which a batch's symbols resume, and the stored closes that late ones replay."""
+        if not latest.partitions:
+            return latest.read(), history.read([])
+        firsts = closes.groupBy("symbol").agg(F.min("bar_time").alias("first_time"))
+        known = materialize(latest.read_around(closes).join(firsts, "symbol"))
+        is_late = F.col("first_time") <= F.col("bar_time")
+        late = known.where(is_late).select("symbol", session_date("first_time").alias("first_day"))
+        first_days, is_replayed = buckets.first_days(late, F.col("first_day")), day >= F.col("first_day")
+
+        def of_late_symbols(table: VersionedTable, whole_history: bool) -> DataFrame:
+            return attach(table.read(partitions_of(table, first_days, whole_history)), late, ["symbol"], stored=True)
+
+        earlier = _last_states(of_late_symbols(day_ends, whole_history=True).where(~is_replayed))
+        replayed = of_late_symbols(history, whole_history=False).where(is_replayed).drop("first_day")
+        return known.where(~is_late).drop("first_time").unionByName(earlier), replayed
+
+    def replace_states(table: VersionedTable, fresh: DataFrame, key: Column) -> None:
+        stored, replaced = (rows.withColumn("key", key) for rows in (table.read_around(fresh), fresh))
+        table.replace(fresh.unionByName(stored.join(replaced, ["symbol", "key"], "anti").drop("key")))
+
+    # After a stop between these writes, the symbols look late and are replayed to the same states.
     def update(batch: Batch) -> None:
         if batch.is_in(history):
             return
-        seeds, replayed, kept = _rewind(batch.rows, history, day_ends)
+        seeds, replayed = rewind(batch.rows)
         fresh = materialize(_resume(seeds, batch.rows.unionByName(replayed)))
-        updates.append_once(_rated(fresh), batch.label)
-        day_ends.replace(fresh.unionByName(kept))
+        updates.append_once(_rated(_last_states(fresh)), batch.label)
+        replace_states(day_ends, fresh, day)
+        replace_states(latest, _last_states(fresh), buckets.bucket)
         history.append(batch.rows, batch.marks)
 
     closes = bars.where(is_finite("close_price")).select("symbol", "bar_time", "close_price")
     return start_batches(closes, update, f"{path}/progress", every_seconds)
 
 
-def _rewind(
-    closes: DataFrame, history: VersionedTable, day_ends: VersionedTable
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Go back, for each symbol of a batch, to the start of the first day it has a close for.
-
-    Returns the states to resume from, the stored closes to replay, and the stored states of the
-    same days that stay as they are.
-    """
-    if not day_ends.partitions:
-        return day_ends.read(), history.read(), day_ends.read()
-    starts = materialize(closes.groupBy("symbol").agg(session_date(F.min("bar_time")).alias("first_day")))
-    (earliest,) = starts.agg(F.min("first_day").cast("string")).first()
-    is_replayed = (session_date("bar_time") >= F.col("first_day")).eqNullSafe(True)
-
-    def select(rows: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
-        return attach(rows, starts, ["symbol"], how, stored=True).where(condition).drop("first_day")
-
-    return (
-        _last_states(select(day_ends.read(), ~is_replayed)),
-        select(history.read(history.partitions_from(earliest)), is_replayed),
-        select(day_ends.read(day_ends.partitions_from(earliest)), ~is_replayed, "left"),
-    )
-
-
 def _resume(seeds: DataFrame, closes: DataFrame) -> DataFrame:
     """The state at the end of each day of ``closes``, going on from the symbol's seed if it has one."""
     renamed = seeds.withColumnsRenamed({name: f"seed_{name}" for name in ("bar_count", "gain", "loss")})
