@@ -43,12 +43,13 @@ def poll_to_indicators(symbols: DataFrame, bars: DataFrame, folder: str) -> Chai
         publish_quotes(polls, topic, label=dates[-1].isoformat())
 
     ingest_quotes(topic.stream(), raw, rejects, f"{folder}/progress").awaitTermination()
-    sent, landed, rejected = topic.read_lines().count(), raw.read().count(), rejects.read().count()
+    sent, landed, rejected = sum(map(topic.count, topic.labels())), raw.read().count(), rejects.read().count()
     require_equal("landed plus rejected messages", sent, landed + rejected)
 
-    if not run_times(processed) or read_latest_run(processed).count() != landed:
+    if not run_times(processed) or (stored := read_latest_run(processed).count()) != landed:
         compute_indicators(raw.read(), processed)
-    report = ChainReport(sent, landed, rejected, read_latest_run(processed).count())
+        stored = read_latest_run(processed).count()
+    report = ChainReport(sent, landed, rejected, stored)
     require_equal("processed rows", landed, report.processed)
     log.info("%s", report)
     return report

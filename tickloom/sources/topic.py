@@ -5,12 +5,13 @@ Either gives its records as ``message_id``, ``sent_at`` and ``payload``, at once
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.operators.messages import bar_to_message, encode_message, message_to_raw
 from tickloom.sources.appends import append_once, appended_labels, piece_path, stream_options
+from tickloom.sources.clients import ClientSettings
 from tickloom.sources.files import Location
 
 # Kafka producer settings: leader acknowledgement, small gzip batches and a few retries.
@@ -23,7 +24,9 @@ PRODUCER_OPTIONS = {
     "kafka.request.timeout.ms": "30000",
 }
 _KAFKA_PREFIX = "kafka://"
+_SERVERS = "kafka.bootstrap.servers"
 _OFFSET_BITS = 48
+_COUNT_NOTE = "_count.json"
 
 
 @dataclass(frozen=True)
@@ -42,25 +45,23 @@ class KafkaTopic:
     servers: str
     name: str
     max_batch_messages: int = 50_000_000
+    clients: ClientSettings = ClientSettings()
 
     def writer_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS}
+        return {_SERVERS: self.servers, "topic": self.name, **PRODUCER_OPTIONS, **self.clients.producer}
 
     def reader_options(self, flush: Flush | None) -> dict[str, str]:
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            _SERVERS: self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(self.max_batch_messages),
+            **self.clients.consumer,
         }
         if flush:
             options |= {"minOffsetsPerTrigger": str(flush.messages), "maxTriggerDelay": f"{flush.seconds}s"}
         return options
 
-    def poll_seconds(self, flush: Flush) -> int:
-        """The connector holds a batch back until it is due, so it can be asked often."""
-        return 1
-
     def publish(self, values: DataFrame, label: str) -> None:
         """Send at least once. Records have no key, so a busy symbol cannot crowd one partition."""
         values.write.format("kafka").options(**self.writer_options()).save()
@@ -88,18 +89,25 @@ class MessageFolder:
     spark: SparkSession
     path: str
 
-    def poll_seconds(self, flush: Flush) -> int:
-        """Messages in files cannot be counted without reading them, so only the clock decides."""
-        return flush.seconds
-
     def publish(self, values: DataFrame, label: str) -> None:
-        """Write exactly once under the label."""
-        append_once(self.spark, self.path, label, values.write.option("compression", "gzip").text)
+        """Write exactly once under the label, with a note of the number of messages."""
+
+        def write(draft: str) -> None:
+            written = Observation()
+            values.observe(written, F.count("*").alias("count")).write.option("compression", "gzip").text(draft)
+            Location(self.spark, draft).add_json(_COUNT_NOTE, written.get["count"])
+
+        append_once(self.spark, self.path, label, write)
+
+    def count(self, label: str) -> int:
+        """The messages published under a label, without reading them; 0 if their writer left no note."""
+        note = Location(self.spark, piece_path(self.path, label)) / _COUNT_NOTE
+        return note.read_json() if note.exists() else 0
 
     def labels(self) -> list[str]:
         return appended_labels(self.spark, self.path)
 
-    def stream(self, flush: Flush | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         Location(self.spark, self.path).make_folder()
         return _line_records(self.spark.readStream.options(**stream_options(self.spark)).text(self.path))
 
@@ -128,14 +136,15 @@ def _line_records(lines: DataFrame) -> DataFrame:
 Topic = KafkaTopic | MessageFolder
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """``kafka://<host:port,...>/<topic>``, or else a folder."""
+def open_topic(spark: SparkSession, address: str, settings_file: str | None = None) -> Topic:
+    """``kafka://<host:port,...>/<topic>``, or else a folder. ``ClientSettings`` may name or override the servers."""
     if not address.startswith(_KAFKA_PREFIX):
         return MessageFolder(spark, address)
     servers, _, name = address.removeprefix(_KAFKA_PREFIX).partition("/")
-    if not (servers and name):
+    clients = ClientSettings.load(settings_file)
+    if not (name and (servers or _SERVERS in clients.producer | clients.consumer)):
         raise ValueError(f"{address} must name both the servers and the topic")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, clients=clients)
 
 
 def publish_quotes(bars: DataFrame, topic: Topic, label: str) -> None:

@@ -1,9 +1,10 @@
 """Loaders that consume the quote topic."""
 
 import logging
+import time
 from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,17 +13,18 @@ from tickloom.functions.times import parse_event_time, session_date
 from tickloom.operators.evaluation import spread
 from tickloom.operators.messages import decode_message, rejected_messages, valid_messages
 from tickloom.operators.quotes import BAR_KEY
-from tickloom.plans.checks import counts_by
 from tickloom.schemas import BAR_VALUES
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendTable, append_raw
-from tickloom.sources.topic import Flush, Topic
+from tickloom.sources.topic import Flush, KafkaTopic, MessageFolder, Topic
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.batches import Batch, run_until, start_batches
 
 log = logging.getLogger(__name__)
 
+FOLDER_POLL_SECONDS = 0.5
+
 
 def _stored(decoded: DataFrame) -> DataFrame:
     """Parse a batch once for both of its sinks; only rejected messages need their bytes."""
@@ -44,13 +46,14 @@ def ingest_quotes(
     rejects.create_if_absent()
 
     def flush(batch: Batch) -> None:
-        decoded = _stored(decode_message(spread(batch.rows)))
-        counts = counts_by(decoded, "reason")
-        if landed := counts.pop(None, 0):
+        seen, tallies = Observation(), (F.count("*").alias("all"), F.count("reason").alias("rejected"))
+        decoded = _stored(decode_message(spread(batch.rows)).observe(seen, *tallies))
+        rejected, landed = seen.get["rejected"], seen.get["all"] - seen.get["rejected"]
+        if landed:
             append_raw(raw, valid_messages(decoded), batch.label)
-        if counts:
+        if rejected:
             rejects.append_once(rejected_messages(decoded), batch.label)
-        log.info("flush %d landed %d rows and rejected %s", batch.number, landed, counts or "none")
+        log.info("flush %d landed %d rows and rejected %d", batch.number, landed, rejected)
 
     return start_batches(records, flush, checkpoint, every_seconds)
 
@@ -58,9 +61,31 @@ def ingest_quotes(
 def run_loader(
     topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoint: str, stop: Event, flush: Flush = Flush()
 ) -> None:
-    """Keep landing messages until ``stop`` is set, then land those still waiting."""
-    run_until(ingest_quotes(topic.stream(flush), raw, rejects, checkpoint, topic.poll_seconds(flush)), stop)
-    ingest_quotes(topic.stream(), raw, rejects, checkpoint).awaitTermination()
+    """Keep landing messages until ``stop`` is set, then land those still waiting.
+
+    A flush takes all that waits, so a backlog is not cut into small ones.
+    """
+
+    def land_waiting() -> None:
+        ingest_quotes(topic.stream(), raw, rejects, checkpoint).awaitTermination()
+
+    if isinstance(topic, KafkaTopic):
+        # The connector holds a batch back until it is due, so it can be asked often.
+        run_until(ingest_quotes(topic.stream(flush), raw, rejects, checkpoint, every_seconds=1), stop)
+    else:
+        while not stop.is_set():
+            taken = set(topic.labels())
+            land_waiting()
+            _wait_until_due(topic, taken, flush, stop)
+    land_waiting()
+
+
+def _wait_until_due(folder: MessageFolder, taken: set[str], flush: Flush, stop: Event) -> None:
+    """Spark's file source cannot count messages, so the notes of the pieces that arrive are added up here."""
+    deadline, waiting = time.monotonic() + flush.seconds, 0
+    while waiting < flush.messages and time.monotonic() < deadline and not stop.wait(FOLDER_POLL_SECONDS):
+        arrived = set(folder.labels()) - taken
+        waiting, taken = waiting + sum(map(folder.count, arrived)), taken | arrived
 
 
 def message_bars(spark: SparkSession, path: str) -> VersionedTable:
