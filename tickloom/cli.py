@@ -7,19 +7,23 @@ import logging
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom import queries, schemas
-from tickloom.plans import chain, incremental, indicators, polling, universe, upkeep
+from tickloom.plans import archiving, chain, incremental, indicators, pacing, polling, universe, upkeep
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.provider import Provider
+from tickloom.sources.published import replaced_folders
 from tickloom.sources.tables import processed_table, raw_table
-from tickloom.sources.tickers import TickerLists, read_symbols
-from tickloom.sources.topic import Flush, open_topic
-from tickloom.streaming import ingest, monitoring, quotes, strength, trades
+from tickloom.sources.tickers import TickerLists, read_symbols, read_ticker_lines
+from tickloom.sources.topic import Flush, Topic, open_topic
+from tickloom.sources.versioned import VersionedTable, replace_table
+from tickloom.streaming import ingest, monitoring, quotes, repairs, strength, trades
 from tickloom.streaming.batches import run_until
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -82,8 +86,22 @@ def _bars(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, schemas.PROVIDER_BARS)
 
 
+def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
+    return open_topic(spark, options.topic, options.settings)
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Provider:
+    return pkgutil.resolve_name(options.provider) if options.provider else _bars(spark, options.bars).read()
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it has an offset."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def _ticker_files(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    return options.tickers or TickerLists(spark, options.lists).folders()
+    return options.tickers or [TickerLists(spark, options.lists).files]
 
 
 def _build_universe(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -93,28 +111,35 @@ def _build_universe(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _snapshot_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the newest bar of every listed symbol once."""
-    source: DataFrame | Provider = (
-        pkgutil.resolve_name(options.provider) if options.provider else _bars(spark, options.bars).read()
-    )
-    topic = open_topic(spark, options.topic)
+    source, topic = _source(spark, options), _topic(spark, options)
     polling.snapshot_quotes(_ticker_files(spark, options), source, topic, options.skipped, options.max_requests)
 
 
+def _paced_polling(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Poll each ticker file cycle after cycle at a limited pace, and publish the answers."""
+    lines = read_ticker_lines(spark, _ticker_files(spark, options))
+    clock = pacing.ReplayClock(options.replay) if options.replay else pacing.WallClock()
+    pace = pacing.Pace(options.interval_seconds, options.cycle_seconds, options.run_seconds)
+    requests = pacing.paced_polling(lines, _source(spark, options), _topic(spark, options), clock, pace)
+    if options.skipped:
+        replace_table(requests.where("status != 'sent'"), options.skipped)
+
+
 def _stream_latest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep publishing every symbol's newest bar from a growing folder of bars."""
-    bars, topic = _bars(spark, options.bars).stream(), open_topic(spark, options.topic)
+    bars, topic = _bars(spark, options.bars).stream(), _topic(spark, options)
     cycle = None if options.once else options.cycle_seconds
     run_until(quotes.stream_latest_quotes(bars, topic, options.progress, cycle), _stop_on_signal())
 
 
 def _publish_bar_history(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish all stored bars as quote messages."""
-    polling.publish_bar_history(_bars(spark, options.bars).read(), open_topic(spark, options.topic), options.label)
+    polling.publish_bar_history(_bars(spark, options.bars).read(), _topic(spark, options), options.label)
 
 
 def _ingest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the topic's messages in the raw table until interrupted."""
-    topic, raw = open_topic(spark, options.topic), raw_table(spark, options.raw)
+    topic, raw = _topic(spark, options), raw_table(spark, options.raw)
     rejects = ParquetTable(spark, options.rejects, schemas.REJECTS)
     if options.once:
         ingest.ingest_quotes(topic.stream(), raw, rejects, options.progress).awaitTermination()
@@ -135,7 +160,7 @@ def _clean_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _recover_lost_messages(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replay the topic against the raw table and land the quotes that it lacks."""
-    upkeep.recover_lost_messages(open_topic(spark, options.topic).read(), raw_table(spark, options.raw))
+    upkeep.recover_lost_messages(_topic(spark, options).read(), raw_table(spark, options.raw))
 
 
 def _backfill_missing_bars(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,6 +168,31 @@ def _backfill_missing_bars(spark: SparkSession, options: argparse.Namespace) ->
     upkeep.backfill_missing_bars(_bars(spark, options.bars).read(), raw_table(spark, options.raw))
 
 
+def _repair_rejected_messages(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Land the quarantined messages that can be mended without guessing."""
+    quarantine, raw = ParquetTable(spark, options.rejects, schemas.REJECTS), raw_table(spark, options.raw)
+    repairs.repair_rejected_messages(quarantine, raw, options.output).awaitTermination()
+
+
+def _archive_raw_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move old raw rows to an archive, keeping those that later indicators need."""
+    live, archive = (ParquetTable(spark, path, schemas.RAW) for path in (options.raw, options.archive))
+    archiving.archive_raw_history(live, archive, options.cutoff)
+
+
+def _daily_member_panel(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each index's members as known on each trading morning, with their closes and returns."""
+    pages = ParquetTable(spark, options.pages, schemas.LISTING_PAGES).read()
+    universe.write_member_panel(pages, _bars(spark, options.bars).read(), options.output)
+
+
+def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders that earlier runs left under a table and that nothing uses, for a storage policy to expire."""
+    versioned = VersionedTable(spark, options.table, schema=StructType()).unused_folders()
+    for folder in [*versioned, *replaced_folders(spark, options.table)]:
+        print(folder)
+
+
 def _run_on_raw_table(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     job(raw_table(spark, options.raw).read(), options.output)
 
@@ -150,7 +200,7 @@ def _run_on_raw_table(job: Callable, spark: SparkSession, options: argparse.Name
 def _run_stream(job: Callable, inputs: list[str], spark: SparkSession, options: argparse.Namespace) -> None:
     def stream(name: str) -> DataFrame:
         if name == "topic":
-            return open_topic(spark, options.topic).stream()
+            return _topic(spark, options).stream()
         return ParquetTable(spark, getattr(options, name), _STREAM_SCHEMAS[name]).stream()
 
     run_until(job(*map(stream, inputs), options.output, options.every_seconds), _stop_on_signal())
@@ -179,6 +229,8 @@ def _parser() -> argparse.ArgumentParser:
         command = jobs.add_parser(name, help=about.splitlines()[0], description=about.replace("``", ""))
         for location, meaning in locations.items():
             command.add_argument(f"--{location}", required=True, help=meaning)
+        if "topic" in locations:
+            command.add_argument("--settings", help="an INI file of Kafka client settings")
         command.set_defaults(run=run)
         return command
 
@@ -192,13 +244,18 @@ def _parser() -> argparse.ArgumentParser:
 
     job(_build_universe, pages="a Parquet folder of stored pages", lists="where the lists are kept")
 
-    snapshot = job(_snapshot_quotes, topic=_TOPIC)
-    takes_tickers(snapshot)
-    source = snapshot.add_mutually_exclusive_group(required=True)
-    source.add_argument("--bars", help=_BARS)
-    source.add_argument("--provider", help="<module>:<function> that returns a symbol's bars")
+    snapshot, paced = job(_snapshot_quotes, topic=_TOPIC), job(_paced_polling, topic=_TOPIC)
+    for command in (snapshot, paced):
+        takes_tickers(command)
+        source = command.add_mutually_exclusive_group(required=True)
+        source.add_argument("--bars", help=_BARS)
+        source.add_argument("--provider", help="<module>:<function> that returns a symbol's bars")
+        command.add_argument("--skipped", help="a table for the lines that sent nothing")
     snapshot.add_argument("--max-requests", type=int, default=8, help="requests to the provider at once")
-    snapshot.add_argument("--skipped", help="a table for the lines that sent nothing")
+    paced.add_argument("--interval-seconds", type=float, default=pacing.Pace.interval, help="between two requests")
+    paced.add_argument("--cycle-seconds", type=float, default=pacing.Pace.cycle, help="the shortest cycle")
+    paced.add_argument("--run-seconds", type=float, default=pacing.Pace.run_limit, help="no cycle starts later")
+    paced.add_argument("--replay", type=_instant, nargs="+", help="start at these times, on a stand-in clock")
 
     latest = job(_stream_latest_quotes, bars=_BARS, topic=_TOPIC, progress=_PROGRESS)
     latest.add_argument("--cycle-seconds", type=int, default=quotes.CYCLE_SECONDS)
@@ -214,6 +271,11 @@ def _parser() -> argparse.ArgumentParser:
     job(_clean_quotes, raw=_RAW, clean="where the clean table is kept", quarantine="where the other rows are kept")
     job(_recover_lost_messages, topic=_TOPIC, raw=_RAW)
     job(_backfill_missing_bars, bars=_BARS, raw=_RAW)
+    job(_repair_rejected_messages, rejects="the loader's folder of bad messages", raw=_RAW, output=_OUTPUT)
+    archive = job(_archive_raw_history, raw="the raw table, a Parquet folder", archive="a Parquet folder for old rows")
+    archive.add_argument("--cutoff", type=_instant, required=True, help="rows from before this time are old")
+    job(_daily_member_panel, pages="a Parquet folder of stored pages", bars=_BARS, output=_OUTPUT)
+    job(_unused_folders, table="where a job keeps one table")
     takes_tickers(job(_poll_to_indicators, bars=_BARS, folder="where all stages keep their output"))
     for name, function in _RAW_TABLE_JOBS.items():
         command_for(name, function.__doc__, partial(_run_on_raw_table, function), raw=_RAW, output=_OUTPUT)

@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.frames import LONG_ROWS, moving_average, sma_5, sma_20
+from tickloom.functions.frames import LONG_ROWS, moving_average, standard_indicators
 from tickloom.functions.prices import log_return
 from tickloom.functions.times import format_clock, session_date, session_minute
 from tickloom.operators.bars import bar_series, distinct_bars, priced_bars
 from tickloom.operators.quotes import close_series
-from tickloom.operators.series import running_last, running_max
+from tickloom.operators.series import Series, running_last, running_max
 from tickloom.operators.skew import attach
 from tickloom.sources.scratch import materialize
 
@@ -22,20 +22,25 @@ WINDOW_PAIRS = ((5, 20), (10, 50), (20, 100))
 
 def sma_crossovers(raw: DataFrame) -> DataFrame:
     """The closes at which the 5-row average changes to the other side of the 20-row average."""
-    short, long = F.col("sma_5"), F.col("sma_20")
+    crossings = with_crossovers(close_series(raw)).where(F.col("crossover").isNotNull())
+    return crossings.select("symbol", "event_time", "direction", "close_price", "sma_5", "sma_20")
+
+
+def with_crossovers(closes: Series) -> DataFrame:
+    """The rows with the standard indicators, their ``direction``, and that again as ``crossover`` where it turns."""
+    short, long, direction = F.col("sma_5"), F.col("sma_20"), F.col("direction")
 
     def sides(window: WindowSpec) -> dict[str, Column]:
         side = F.when(short > CLEARLY_ABOVE * long, "up").when(short < CLEARLY_BELOW * long, "down")
-        direction = F.when(F.col("position") >= LONG_ROWS, side)
-        return {"direction": direction, "previous": F.lag(direction).over(window)}
+        settled = F.when(F.col("position") >= LONG_ROWS, side)
+        return {"direction": settled, "previous": F.lag(settled).over(window)}
 
     def averages(window: WindowSpec) -> dict[str, Column]:
-        return {"sma_5": sma_5(window), "sma_20": sma_20(window), "position": F.row_number().over(window)}
+        return standard_indicators(window) | {"position": F.row_number().over(window)}
 
-    sided = close_series(raw).with_frames(averages, sides, before=LONG_ROWS)
+    sided = closes.with_frames(averages, sides, before=LONG_ROWS)
     rows = sided.with_running(last_side=running_last(F.col("previous"))).rows()
-    crossings = rows.where(F.col("direction") != F.col("last_side"))
-    return crossings.select("symbol", "event_time", "direction", "close_price", "sma_5", "sma_20")
+    return rows.withColumn("crossover", F.when(direction != F.col("last_side"), direction))
 
 
 def crossover_backtest(bars: DataFrame, pairs: Sequence[tuple[int, int]] = WINDOW_PAIRS) -> DataFrame:

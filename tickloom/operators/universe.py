@@ -1,12 +1,16 @@
 """Ticker lists: from hand-kept files and from the stored pages that list an index's members."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.markup import column_by_header, data_rows, first_table
 from tickloom.functions.symbols import normalize_symbol, strip_symbol
+from tickloom.functions.times import SESSION_OPEN, session_date, session_minute
+from tickloom.operators.bars import trading_dates
 from tickloom.operators.evaluation import spread, with_column_once
+from tickloom.operators.returns import daily_closes
 from tickloom.operators.series import Series, running_count
+from tickloom.operators.skew import attach
 from tickloom.sources.scratch import materialize
 
 SYMBOL_HEADER = "Symbol"
@@ -119,6 +123,24 @@ def universe_history(pages: DataFrame) -> DataFrame:
     )
 
 
+def daily_member_panel(pages: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each url's members as its pages showed them before each day's opening, with that day's close and return.
+
+    Symbols that left later, or have no price, stay in, so the panel has no survivorship bias.
+    """
+    usable = page_tickers(pages).where(F.col("problem").isNull())
+    is_too_late = (session_minute("fetched_at") >= SESSION_OPEN).cast("int")
+    newest = F.max_by(F.struct("page_id", "tickers"), F.struct("fetched_at", "page_id")).alias("newest")
+    known = usable.groupBy("url", F.date_add(session_date("fetched_at"), is_too_late).alias("since")).agg(newest)
+    # One row per url and day at most, so the calendar bounds this window.
+    spans = known.withColumn("until", F.lead("since").over(Window.partitionBy("url").orderBy("since")))
+    calendar = F.lit(trading_dates(bars)).cast("array<date>")
+    dates = F.filter(calendar, lambda day: (day >= F.col("since")) & ~(day >= F.col("until")).eqNullSafe(True))
+    days = materialize(spans.select("url", F.explode(dates).alias("session_date"), "newest.*"))
+    members = days.select("url", "session_date", F.explode(F.array_distinct("tickers")).alias("symbol"), "page_id")
+    return attach(members, daily_closes(bars).drop("previous_close"), ["symbol", "session_date"], "left")
+
+
 def ticker_sectors(pages: DataFrame) -> DataFrame:
     """Each ticker's sector according to the newest table row that names both."""
     table = F.col("table")

@@ -3,11 +3,11 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import bars_for_universe, symbols_without_bars
-from tickloom.operators.universe import newest_lists, page_tickers, universe_history
+from tickloom.operators.universe import daily_member_panel, newest_lists, page_tickers, universe_history
 from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tickers import TickerLists
 from tickloom.sources.versioned import replace_table
@@ -28,14 +28,14 @@ def build_universe(pages: DataFrame, output: str) -> UniverseReport:
     A url without a usable page keeps the list it has. The pages that give no list go to the table
     ``output/unusable_pages``, each with its problem.
     """
+    spark, parsed = pages.sparkSession, Observation()
     with scratch_scope():
-        tickers = materialize(page_tickers(pages))
-        lists = newest_lists(tickers)
-        TickerLists(pages.sparkSession, output).write_symbols(lists)
-        unusable = tickers.where(F.col("problem").isNotNull()).drop("tickers")
-        unusable = replace_table(unusable, f"{output}/unusable_pages")
+        tickers = materialize(page_tickers(pages).observe(parsed, F.count("problem").alias("unusable")))
+        lists = materialize(newest_lists(tickers))
+        TickerLists(spark, output).write_symbols(lists)
+        replace_table(tickers.where(F.col("problem").isNotNull()).drop("tickers"), f"{output}/unusable_pages")
         lists_saved, tickers_saved = lists.agg(F.count("*"), F.sum(F.size("tickers"))).first()
-    report = UniverseReport(lists_saved, tickers_saved or 0, unusable.count())
+    report = UniverseReport(lists_saved, tickers_saved or 0, parsed.get["unusable"])
     log.info("%s", report)
     return report
 
@@ -46,6 +46,12 @@ def record_universe_history(pages: DataFrame, output: str) -> DataFrame:
         return replace_table(universe_history(pages), output)
 
 
+def write_member_panel(pages: DataFrame, bars: DataFrame, output: str) -> DataFrame:
+    """Replace the table of each index's members as known on each trading morning, and return it."""
+    with scratch_scope():
+        return replace_table(daily_member_panel(pages, bars), output)
+
+
 def select_listed_bars(symbols: DataFrame, bars: DataFrame, report_table: str) -> DataFrame:
     """The bars of each listing. The listed symbols that have none are written to ``report_table``."""
     replace_table(symbols_without_bars(symbols, bars), report_table)

@@ -15,10 +15,12 @@ from tickloom.operators.quotes import latest_bar_versions, validate_quotes, with
 from tickloom.operators.sketches import daily_bar_sketches
 from tickloom.plans.checks import counts_by, fingerprint, require_equal
 from tickloom.schemas import BAR_VALUES, RAW_COLUMNS
-from tickloom.sources.files import unique_name
+from tickloom.sources.appends import ParquetTable
+from tickloom.sources.files import save, unique_name
+from tickloom.sources.published import PublishedFolder
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendTable, append_raw
-from tickloom.sources.versioned import VersionedTable, replace_table
+from tickloom.sources.versioned import NO_VALUE, VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -88,12 +90,21 @@ def store_bar_sketches(raw: DataFrame, output: str) -> DataFrame:
 def compact_raw_table(raw: DataFrame, output: str) -> DataFrame:
     """Rewrite raw rows into large files by trading date, and return the new table.
 
-    It replaces the earlier one only once its rows have been checked against the source.
+    Each date is a plain Parquet folder, ``<output>/current/date=<date>``, and ``date=none`` has the
+    unreadable times. The table replaces the earlier one only once it has been checked against the source.
     """
-    raw = raw.select(*RAW_COLUMNS)
-    table = VersionedTable(raw.sparkSession, output, schemas.RAW, session_date(parse_event_time(F.col("record_time"))))
-    table.overwrite(raw, check=lambda written: require_equal("compacted rows", fingerprint(raw), fingerprint(written)))
-    return table.read()
+    raw, folder = raw.select(*RAW_COLUMNS), PublishedFolder(raw.sparkSession, output)
+    day = F.coalesce(session_date(parse_event_time(F.col("record_time"))).cast("string"), F.lit(NO_VALUE))
+
+    def read(path: str) -> DataFrame:
+        return ParquetTable(raw.sparkSession, path, schemas.RAW).read()
+
+    def write(draft: str) -> None:
+        save(raw.withColumn("date", day).hint("rebalance", "date"), draft, partitionBy="date")
+        require_equal("compacted rows", fingerprint(raw), fingerprint(read(draft)))
+
+    folder.replace(write)
+    return read(folder.path)
 
 
 def daily_manifest(raw: DataFrame) -> DataFrame:

@@ -1,19 +1,25 @@
 """Queries that publish quote messages, land them and watch the topic."""
 
+from datetime import datetime, time
+from zoneinfo import ZoneInfo
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.times import EXCHANGE_ZONE, period_start
 from tickloom.operators import messages
+from tickloom.operators.bars import trading_dates
 from tickloom.operators.evaluation import spread
 from tickloom.operators.universe import listed_symbols
-from tickloom.plans import chain, polling
+from tickloom.plans import chain, pacing, polling
 from tickloom.queries import sql_parts as sql
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.datasets import load, load_stream
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import processed_table, raw_table, read_latest_run
+from tickloom.sources.tables import AppendTable, processed_table, raw_table, read_latest_run
 from tickloom.sources.topic import MessageFolder
-from tickloom.streaming import ingest, monitoring, quotes
+from tickloom.streaming import ingest, monitoring, quotes, repairs
 
 PUBLISH_BAR_HISTORY_SQL = f"""
 WITH {sql.BARS}
@@ -41,24 +47,33 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read_quotes(topic.labels()[-1])
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _ingest(spark: SparkSession, data_dir: str) -> tuple[AppendTable, ParquetTable]:
     folder = scratch_folder(spark, "ingest")
     raw, rejects = raw_table(spark, f"{folder}/raw"), ParquetTable(spark, f"{folder}/rejects", schemas.REJECTS)
     records = load_stream(spark, data_dir, "quote_messages")
     ingest.ingest_quotes(records, raw, rejects, f"{folder}/progress").awaitTermination()
-    return raw.read(), rejects.read()
+    return raw, rejects
 
 
 def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the quote topic into a raw table; returns that table."""
     landed, _ = _ingest(spark, data_dir)
-    return landed
+    return landed.read()
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the quote topic; returns the messages that were quarantined, with their reasons."""
     _, rejected = _ingest(spark, data_dir)
-    return rejected.select("message_id", "reason")
+    return rejected.read().select("message_id", "reason")
+
+
+def repair_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the topic, then mend and land what can be saved of the quarantine; returns each reject's outcome."""
+    raw, rejects = _ingest(spark, data_dir)
+    path = scratch_folder(spark, "repairs")
+    repairs.repair_rejected_messages(rejects, raw, path).awaitTermination()
+    outcomes = ParquetTable(spark, f"{path}/outcomes", repairs.REPAIRS).read()
+    return outcomes.select("message_id", "outcome", *schemas.QUOTE_VALUES)
 
 
 def stream_upsert_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +114,41 @@ def poll_to_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols = listed_symbols(load(spark, data_dir, "symbol_lines"))
     chain.poll_to_indicators(symbols, load(spark, data_dir, "provider_bars"), folder)
     return read_latest_run(processed_table(spark, f"{folder}/processed")).drop("processed_at")
+
+
+PACED_POLLING_SQL = f"""
+WITH {sql.LINES}, {sql.BARS},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY list_name ORDER BY line_id) - 1 AS place,
+           greatest(count(*) OVER (PARTITION BY list_name), 60) AS seconds
+    FROM lines),
+requests AS (
+    SELECT line_id, session_date, CAST(cycle + 1 AS INTEGER) AS cycle_no, symbol,
+           timezone('America/New_York', session_date + TIME '15:55') + to_seconds(cycle * seconds + place) AS asked_at
+    FROM placed, (SELECT DISTINCT {sql.local_date("bar_time")} AS session_date FROM bars), range(6) cycles(cycle)
+    WHERE cycle * seconds <= 300)
+SELECT requests.*,
+       CASE WHEN bar_time IS NULL THEN 'no_data' WHEN volume IS NULL THEN 'failed' ELSE 'sent' END AS status,
+       CASE WHEN volume IS NOT NULL THEN date_trunc('second', bar_time) END AS bar_time,
+       CASE WHEN volume IS NOT NULL THEN close_price END AS close_price, volume
+FROM requests ASOF LEFT JOIN bars ON requests.symbol = bars.symbol AND asked_at - INTERVAL 1 MINUTE >= bar_time"""
+
+
+def paced_polling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each list's poller from five minutes before every closing bell; returns all requests and answers."""
+    bars, symbols = load(spark, data_dir, "provider_bars"), listed_symbols(load(spark, data_dir, "symbol_lines"))
+    starts = [datetime.combine(day, time(15, 55), ZoneInfo(EXCHANGE_ZONE)) for day in trading_dates(bars)]
+    topic = MessageFolder(spark, scratch_folder(spark, "messages"))
+    requests = pacing.paced_polling(symbols, bars, topic, pacing.ReplayClock(starts))
+    is_sent = F.col("status") == "sent"
+    return requests.select(
+        "line_id",
+        "session_date",
+        "cycle_no",
+        "symbol",
+        "asked_at",
+        "status",
+        F.when(is_sent, period_start("bar_time", 1)).alias("bar_time"),
+        F.when(is_sent, F.col("close_price")).alias("close_price"),
+        "volume",
+    )

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.models import anomalies, clusters, factors, forecast, garch, neighbours, next_move, regimes
+from tickloom.models import anomalies, clusters, factors, forecast, garch, neighbours, next_move, regimes, risk
+from tickloom.operators.universe import list_members
 from tickloom.sources.datasets import load
 from tickloom.sources.scratch import materialize, scratch_folder
 
@@ -61,3 +62,9 @@ def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's trading days, labelled calm or turbulent by a learned model of the two states."""
     return regimes.volatility_regimes(load(spark, data_dir, "provider_bars"), scratch_folder(spark, "regimes"))
+
+
+def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much equal holdings of each ticker file's symbols could lose in ten days like those of the past."""
+    members = list_members(load(spark, data_dir, "symbol_lines"))
+    return risk.value_at_risk(members, load(spark, data_dir, "provider_bars"))

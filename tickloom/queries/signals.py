@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import clipping, returns, signals
+from tickloom.operators import actions, clipping, returns, signals
 from tickloom.queries import sql_parts as sql
 from tickloom.sources.datasets import load
 
@@ -112,3 +112,35 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's typical bar-to-bar volatility, after removing extreme returns until none is left."""
     return clipping.clipped_return_stats(load(spark, data_dir, "provider_bars"))
+
+
+SPLIT_ADJUSTED_INDICATORS_SQL = f"""
+WITH {sql.CLOSES}, {sql.BARS},
+factors AS (
+    SELECT closes.symbol, event_time, any_value(closes.close_price) AS quoted,
+           coalesce(product(stock_splits), 1) AS split_factor
+    FROM closes LEFT JOIN (FROM bars WHERE {sql.price("stock_splits")}) splits
+    ON closes.symbol = splits.symbol AND bar_time > event_time GROUP BY ALL),
+adjusted AS (SELECT *, quoted / split_factor AS close_price FROM factors),
+framed AS (
+    SELECT *, {sql.indicators("event_time")}, row_number() OVER (PARTITION BY symbol ORDER BY event_time) AS place
+    FROM adjusted),
+sided AS (
+    SELECT *, CASE WHEN place < 20 THEN NULL WHEN sma_5 > 1.000001 * sma_20 THEN 'up'
+                   WHEN sma_5 < 0.999999 * sma_20 THEN 'down' END AS side
+    FROM framed)
+SELECT symbol, event_time, split_factor, close_price AS adjusted_close, sma_5, sma_20, volatility,
+       CASE WHEN side <> lag(side IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY event_time) THEN side END
+       AS crossover
+FROM sided"""
+
+
+def split_adjusted_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Averages, volatility and crossovers over split-adjusted closes, so that a split raises no crossover."""
+    raw, bars = load(spark, data_dir, "raw_stock_data"), load(spark, data_dir, "provider_bars")
+    return actions.split_adjusted_indicators(raw, bars)
+
+
+def total_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a holder of each symbol earned day by day, with dividends reinvested and splits counted."""
+    return actions.total_returns(load(spark, data_dir, "provider_bars"))

@@ -34,6 +34,12 @@ def universe_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.record_universe_history(load(spark, data_dir, "listing_pages"), scratch_folder(spark, "history"))
 
 
+def daily_member_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each index's members as known on each trading morning, with that day's close and return."""
+    pages, provided = load(spark, data_dir, "listing_pages"), load(spark, data_dir, "provider_bars")
+    return jobs.write_member_panel(pages, provided, scratch_folder(spark, "panel"))
+
+
 BARS_FOR_UNIVERSE_SQL = f"""
 WITH {sql.LINES}, {sql.BARS}
 SELECT line_id, bar_time, list_name, symbol, {sql.OHLCV} FROM lines JOIN bars USING (symbol)"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.quotes import validate_quotes
-from tickloom.plans import incremental, upkeep
+from tickloom.operators.quotes import validate_quotes, with_event_time
+from tickloom.plans import archiving, incremental, upkeep
 from tickloom.queries import SECOND_LOAD_FROM
 from tickloom.queries import sql_parts as sql
 from tickloom.schemas import BAR_VALUES
@@ -119,3 +119,21 @@ def compact_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw table into large files by trading date; returns a manifest of the new table."""
     compacted = upkeep.compact_raw_table(load(spark, data_dir, "raw_stock_data"), scratch_folder(spark, "compacted"))
     return upkeep.daily_manifest(compacted)
+
+
+ARCHIVE_RAW_HISTORY_SQL = f"""
+WITH {sql.QUOTES},
+aged AS (SELECT *, coalesce(event_time < {sql.SECOND_LOAD}, true) AS is_old FROM quotes)
+SELECT symbol, event_time, close_price, volume, ingest_at,
+       CASE WHEN is_old AND count(*) OVER (PARTITION BY symbol, is_old) - row_number() OVER (
+                PARTITION BY symbol, is_old ORDER BY {sql.QUOTE_ORDER}) >= 19
+            THEN 'archive' ELSE 'live' END AS stored_in
+FROM aged"""
+
+
+def archive_raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move old rows from a copy of the raw table to an archive; returns the rows of both and where each is."""
+    live, archive = _working_copy(spark, data_dir), raw_table(spark, scratch_folder(spark, "archive"))
+    archiving.archive_raw_history(live, archive, SECOND_LOAD_FROM)
+    both = live.read().withColumn("stored_in", F.lit("live")).union(archive.read().select("*", F.lit("archive")))
+    return with_event_time(both).select("symbol", "event_time", "close_price", "volume", "ingest_at", "stored_in")

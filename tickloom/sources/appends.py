@@ -64,8 +64,11 @@ class ParquetTable:
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows of one piece, or all rows, including those that other writers put there."""
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(piece_path(self.path, label))
+        return self.read_paths([piece_path(self.path, label)])
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows of some files or folders with this table's schema."""
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def stream(self) -> DataFrame:
         """The table as a stream from its start."""

@@ -16,7 +16,7 @@ from tickloom.schemas import BAR_VALUES
 # have open, high, low, close and volume, in any case, and a time index or a bar_time column.
 Provider = Callable[[str], pd.DataFrame | Iterable[Mapping[str, Any]] | None]
 
-_ANSWER = pa.schema(
+ANSWER = pa.schema(
     [
         ("symbol", pa.string()),
         ("bar_time", pa.timestamp("us", "UTC")),
@@ -36,10 +36,10 @@ def fetch_bars(symbols: DataFrame, provider: Provider, max_requests: int = 8) ->
 
     def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_ask(provider, symbol) for symbol in batch["symbol"].to_pylist())
+            yield from (ask(provider, symbol) for symbol in batch["symbol"].to_pylist())
 
     requests = symbols.select("symbol").distinct().repartition(max_requests)
-    return requests.mapInArrow(ask_all, from_arrow_schema(_ANSWER)).withColumns(coerce_ohlcv())
+    return requests.mapInArrow(ask_all, from_arrow_schema(ANSWER)).withColumns(coerce_ohlcv())
 
 
 def drop_failed_fetches(answers: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def failed_fetches(answers: DataFrame) -> DataFrame:
     return answers.where(F.col("status") != "ok").select("symbol", "status", "error")
 
 
-def _ask(provider: Provider, symbol: str) -> pa.RecordBatch:
+def ask(provider: Provider, symbol: str) -> pa.RecordBatch:
+    """One request, as rows of ``ANSWER``. Whatever the provider raises is reported there."""
     try:
         bars = pd.DataFrame(provider(symbol))
         if not bars.empty:
@@ -60,7 +61,7 @@ def _ask(provider: Provider, symbol: str) -> pa.RecordBatch:
         outcome = {"status": "empty"}
     except Exception as error:
         outcome = {"status": "error", "error": f"{type(error).__name__}: {error}"}
-    return pa.RecordBatch.from_pylist([{"symbol": symbol, **outcome}], _ANSWER)
+    return pa.RecordBatch.from_pylist([{"symbol": symbol, **outcome}], ANSWER)
 
 
 def _as_answer(symbol: str, bars: pd.DataFrame) -> pa.RecordBatch:
@@ -72,4 +73,4 @@ def _as_answer(symbol: str, bars: pd.DataFrame) -> pa.RecordBatch:
         **{name: bars[name.removesuffix("_price")].to_numpy(dtype=float) for name in BAR_VALUES},
         "error": [None] * len(bars),
     }
-    return pa.RecordBatch.from_pydict(columns, _ANSWER)
+    return pa.RecordBatch.from_pydict(columns, ANSWER)

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.universe import listed_symbols
-from tickloom.sources.versioned import VersionedTable
+from tickloom.sources.appends import no_rows
+from tickloom.sources.files import save
+from tickloom.sources.published import PublishedFolder
 
-_ORIGINS = "url string, page_id bigint"
+_LISTS = "url string, page_id bigint, tickers array<string>"
 
 
 def read_symbols(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -21,6 +23,14 @@ def read_symbols(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def read_ticker_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``read_symbols``, with each line's number in its file as ``line_id``. A file is read in one piece."""
+    files = spark.read.option("recursiveFileLookup", "true").text(list(paths), wholetext=True)
+    files = files.select(F.col("_metadata.file_path").alias("list_name"), "value")
+    lines = files.select("list_name", F.posexplode(F.split("value", "\n")).alias("line_id", "line_text"))
+    return listed_symbols(lines.withColumn("line_id", F.col("line_id").cast("bigint") + 1))
+
+
 def _list_key(url: Column) -> Column:
     """A readable folder name for a url; the hash keeps similar urls apart."""
     readable = F.right(F.regexp_replace(url, "[^A-Za-z0-9]+", "_"), F.lit(60))
@@ -28,34 +38,35 @@ def _list_key(url: Column) -> Column:
 
 
 class TickerLists:
-    """One ticker file per url, and a table that says which page each was taken from."""
+    """One ticker file per url, at ``current/files/list=<name>``, and the table ``current/lists`` of the same lists."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._files = VersionedTable(
-            spark, f"{path}/files", "value string", _list_key(F.col("url")), "text", rebalance=False
-        )
-        self._origins = VersionedTable(spark, f"{path}/origins", _ORIGINS)
+        self._spark, self._folder = spark, PublishedFolder(spark, path)
+        self.files = f"{self._folder.path}/files"
 
     def write_symbols(self, lists: DataFrame) -> None:
         """Replace the files of the given urls with their ``tickers``. Other urls keep theirs."""
-        lists = lists.where(F.size("tickers") > 0)
-        texts = lists.select("url", F.array_join("tickers", "\n").alias("value"))
-        self._files.replace(texts.repartition(self._spark.sparkContext.defaultParallelism))
-        origins = lists.select("url", "page_id")
-        self._origins.overwrite(self._origins.read().join(origins, "url", "left_anti").unionByName(origins))
+        self._folder.complete()
+        fresh = lists.where(F.size("tickers") > 0).select("url", "page_id", "tickers")
+        kept = self._lists().join(fresh, "url", "left_anti")
 
-    def folders(self) -> list[str]:
-        """The folders that hold the current files, as ``read_symbols`` takes them."""
-        return self._files.folders()
+        def write(draft: str) -> None:
+            save(fresh.unionByName(kept), f"{draft}/lists")
+            texts = self._spark.read.schema(_LISTS).parquet(f"{draft}/lists")
+            texts = texts.select(_list_key(F.col("url")).alias("list"), F.array_join("tickers", "\n"))
+            save(texts, f"{draft}/files", format="text", partitionBy="list")
+
+        self._folder.replace(write)
 
     def read(self) -> DataFrame:
         """``url``, ``line_no``, ``symbol`` and ``page_id`` for each line of the current files."""
-        folders = self.folders()
-        texts = self._spark.read.text(folders, wholetext=True) if folders else self._files.read()
-        key = F.regexp_extract(F.input_file_name(), "=([^/]+)/[^/]+$", 1).alias("key")
-        lines = texts.select(key, "value").select("key", F.posexplode(F.split("value", "\n")).alias("index", "symbol"))
-        origins = self._origins.read().withColumn("key", _list_key(F.col("url")))
-        return lines.where(F.col("symbol") != "").join(origins, "key").select(
-            "url", (F.col("index") + 1).alias("line_no"), "symbol", "page_id"
-        )
+        lines = read_ticker_lines(self._spark, [self.files])
+        keyed = lines.withColumn("key", F.regexp_extract("list_name", "=([^/]+)/[^/]+$", 1))
+        origins = self._lists().select("url", "page_id", _list_key(F.col("url")).alias("key"))
+        line_no = F.col("line_id").cast("int").alias("line_no")
+        return keyed.join(origins, "key").select("url", line_no, "symbol", "page_id")
+
+    def _lists(self) -> DataFrame:
+        if not self._folder.exists():
+            return no_rows(self._spark, _LISTS)
+        return self._spark.read.schema(_LISTS).parquet(f"{self._folder.path}/lists")
