@@ -1,12 +1,15 @@
+import itertools
 import os
 import signal
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tests import invented
 from tickloom import settings
+from tickloom.sources.files import Location
 
 # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -68,3 +71,29 @@ def tight_limits(spark) -> Iterator[None]:
     yield
     spark.conf.unset(settings.MAX_GROUP_ROWS)
     spark.conf.unset(settings.MAX_BROADCAST_BYTES)
+
+
+@pytest.fixture
+def stop_at_each_rename(monkeypatch) -> Callable[[Callable[[], object]], None]:
+    """Runs a job until it ends by itself. Every write is a rename, and the n-th attempt is stopped after its n-th."""
+
+    def run(job: Callable[[], object]) -> None:
+        move_to = Location.move_to
+        for allowed in itertools.count(1):
+            moves = itertools.count(1)
+
+            def move_then_stop(source, target, moves=moves, allowed=allowed):
+                move_to(source, target)
+                if next(moves) == allowed:
+                    raise RuntimeError("stopped by the test")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(Location, "move_to", move_then_stop)
+                try:
+                    job()
+                    assert allowed > 1
+                    return
+                except (RuntimeError, StreamingQueryException) as error:
+                    assert "stopped by the test" in str(error)
+
+    return run

@@ -2,9 +2,11 @@
 
 import math
 import time
+from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,12 +19,13 @@ from tickloom.operators.indicators import quote_indicators
 from tickloom.operators.sketches import distinct_bars_between
 from tickloom.operators.trades import ohlcv_bars
 from tickloom.operators.universe import listed_symbols
-from tickloom.plans import chain, incremental, indicators, upkeep
+from tickloom.plans import archiving, chain, incremental, indicators, upkeep
 from tickloom.plans.checks import CheckFailed, fingerprint
 from tickloom.queries.messages import POLL_TO_INDICATORS_SQL
 from tickloom.sources.datasets import load
+from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import processed_table, raw_table, read_latest_run, run_times
-from tickloom.sources.versioned import VersionedTable, read_table
+from tickloom.sources.versioned import read_table
 
 MARKET = invented.market(days=4)
 
@@ -44,24 +47,52 @@ def raw_copy(spark, raw, tmp_path):
     return copy
 
 
-def test_a_refresh_rewrites_only_the_days_that_a_late_row_can_change(spark, tmp_path):
+def test_a_refresh_rewrites_only_the_days_and_the_bucket_that_a_late_row_can_change(spark, tmp_path, monkeypatch):
     path = str(tmp_path)
-    stored = [raw_row("A", minute, day + minute / 7, day=day) for day in range(1, 10) for minute in range(10)]
+    places = [(day, minute) for day in range(1, 10) for minute in range(10)]
+    stored = [raw_row(symbol, minute, day + minute / 7, day=day) for symbol in "ABCDEFGH" for day, minute in places]
     late = raw_row("A", 9, 99.0, landed=1, day=4)
-    assert incremental.refresh_indicators(frame(spark, stored, schemas.RAW), path) == 90
+    assert incremental.refresh_indicators(frame(spark, stored, schemas.RAW), path) == 720
     before = incremental.IndicatorStore(spark, path).table
 
     everything = frame(spark, [*stored, late], schemas.RAW)
+    windowed = []
+    monkeypatch.setattr(incremental, "materialize", lambda rows: windowed.append(materialize(rows)) or windowed[-1])
+    monkeypatch.setattr(incremental, "scratch_scope", nullcontext)
     assert incremental.refresh_indicators(everything, path) == 1
+    assert {row.symbol for rows in windowed for row in rows.collect()} == {"A"}
     store = incremental.IndicatorStore(spark, path)
     rewritten = [day for day in before.partitions if before.folders([day]) != store.table.folders([day])]
-    assert rewritten == ["2024-03-04", "2024-03-05", "2024-03-06"]
+    assert [name[:10] for name in rewritten] == ["2024-03-04", "2024-03-05", "2024-03-06"]
+    assert len(before.partitions) == 2 * 9
     assert_same_rows(store.read(), rows_of(quote_indicators(everything)), tolerance=0)
 
     assert incremental.refresh_indicators(everything, path) == 0
     assert incremental.IndicatorStore(spark, path).table.version == store.table.version
 
 
+def test_a_refresh_takes_flushes_that_became_visible_after_later_ones(spark, tmp_path):
+    raw, path = raw_table(spark, str(tmp_path / "raw")), str(tmp_path / "indicators")
+    first = [raw_row("A", 0, 1.0, landed=50), raw_row("A", 5, math.nan, landed=100)]
+    overtaken = [raw_row("A", 3, 3.0, landed=100), raw_row("A", 1, 4.0, landed=-90_000), first[1]]
+    mixed = [raw_row(None, 2, 5.0, landed=7), raw_row("A", 9, 6.0, landed=200)]
+    for label, rows in enumerate([first, overtaken, mixed]):
+        raw.append_once(frame(spark, rows, schemas.RAW), str(label))
+        assert incremental.refresh_indicators(raw.read(), path) == len(rows)
+        assert_same_rows(incremental.IndicatorStore(spark, path).read(), rows_of(quote_indicators(raw.read())))
+    assert incremental.refresh_indicators(raw.read(), path) == 0
+
+
+def test_archiving_survives_stops_and_keeps_later_indicators(spark, raw, raw_copy, tmp_path, stop_at_each_rename):
+    archive, cutoff = raw_table(spark, str(tmp_path / "archive")), at("2024-03-12")
+    stop_at_each_rename(lambda: archiving.archive_raw_history(raw_copy, archive, cutoff))
+    assert not archive.read().isEmpty() and archiving.archive_raw_history(raw_copy, archive, cutoff) == 0
+    assert_same_rows(raw_copy.read().union(archive.read()), MARKET["raw_stock_data"])
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("raw/**/part-*")) == raw_copy.read().count()
+    live, whole = (quote_indicators(rows).where(F.col("event_time") >= cutoff) for rows in (raw_copy.read(), raw))
+    assert_same_rows(live, rows_of(whole))
+
+
 def test_merging_the_same_rows_again_changes_nothing(spark, raw, tmp_path):
     incremental.upsert_bars(raw, str(tmp_path))
     merged = rows_of(read_table(spark, str(tmp_path)))
@@ -88,21 +119,22 @@ def test_a_backfill_keeps_existing_rows_and_a_second_adds_nothing(spark, data_di
     assert raw.exceptAll(raw_copy.read()).isEmpty()
 
 
-def test_compaction_gives_one_file_a_day_and_replaces_its_earlier_output(spark, raw, tmp_path):
+def test_compaction_gives_one_file_a_day_and_replaces_its_earlier_output(spark, raw, tmp_path, capsys):
     for _ in range(2):
         compacted = upkeep.compact_raw_table(raw, str(tmp_path))
     assert_same_rows(compacted, MARKET["raw_stock_data"])
-    table = VersionedTable(spark, str(tmp_path))
-    assert {"2024-03-12", "none"} <= set(table.partitions)
-    assert len(compacted.inputFiles()) == len(table.partitions)
+    dates = [folder.name for folder in (tmp_path / "current").glob("date=*")]
+    assert {"date=2024-03-12", "date=none"} <= set(dates) and len(compacted.inputFiles()) == len(dates)
+    assert pq.read_table(tmp_path).num_rows == len(MARKET["raw_stock_data"])
+    main(["unused-folders", f"--table={tmp_path}"])
+    assert capsys.readouterr().out.split() == [str(folder) for folder in tmp_path.glob("_replaced/*")] != []
 
 
 def test_compaction_publishes_nothing_if_the_rows_changed(spark, raw, tmp_path):
     wavering = F.udf(lambda: time.time(), "double").asNondeterministic()
     with pytest.raises(CheckFailed):
         upkeep.compact_raw_table(raw.withColumn("low_price", wavering()), str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        read_table(spark, str(tmp_path))
+    assert not any(tmp_path.iterdir())
 
 
 def test_a_fingerprint_notices_a_value_that_moved_to_a_null_column(spark):

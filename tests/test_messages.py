@@ -15,6 +15,9 @@ from tickloom import schemas
 from tickloom.operators import messages
 from tickloom.queries import messages as queries
 from tickloom.schemas import MESSAGE_FIELDS, QUOTE_VALUES
+from tickloom.sources.appends import ParquetTable
+from tickloom.sources.tables import raw_table
+from tickloom.streaming import repairs
 
 VALID = (
     b'{"symbol": "AAA", "timestamp": "2024-01-02 09:30:00-05:00", '
@@ -146,3 +149,36 @@ def test_every_message_of_the_sample_topic_is_landed_or_rejected(spark, sample_d
     assert landed.where(F.col("ingest_at").isNull()).isEmpty()
     assert_same_rows(landed.drop("ingest_at"), [it for _, it in outcomes if isinstance(it, tuple)], tolerance=0)
     assert_same_rows(queries.ingest_rejects(spark, sample_dir), [row for row in outcomes if isinstance(row[1], str)])
+
+
+def test_only_the_agreed_repairs_are_made_and_each_lands_once(spark, tmp_path, stop_at_each_rename):
+    good = ("AAA", "2024-01-02 09:30:00-05:00", 10.0, 10.5, 9.5, 10.25, 1200)
+    cases = {
+        with_value(b'"symbol"', b'"SYMBOL"'): good,
+        with_value(b'"close": 10.25', b'"close": "x", "Close": "010.25"'): good,
+        with_value(b"10.25", b'"-7"'): (*good[:5], -7.0, 1200),
+        with_value(b"1200", b"1200.9"): good,
+        with_value(b"1200", b"-1.2009e3"): (*good[:6], -1200),
+        with_value(b"1200", b"9007199254740993.5"): (*good[:6], 9007199254740993),
+        with_value(b"1200", b"0.5").replace(b"10.25", b"NaN"): (*good[:5], math.nan, 0),
+    }
+    hopeless = [None, b"", b"[]", VALID[:40], b"\xff" + VALID, with_value(b"AAA", b"A" * 21)]
+    hopeless += [with_value(b"10.25", price) for price in (b'"1e3"', b'" 1"', b'"1."', b"[1.5]", b"{}")]
+    hopeless += [with_value(b"1200", it) for it in (b'"12"', b"NaN", b"9223372036854775808", b"1e999999999")]
+    rejects = [(number, SENT_AT, payload, "malformed") for number, payload in enumerate([*cases, *hopeless])]
+    quarantine, raw = ParquetTable(spark, f"{tmp_path}/rejects", schemas.REJECTS), raw_table(spark, f"{tmp_path}/raw")
+    quarantine.append_once(frame(spark, rejects, schemas.REJECTS), "flush")
+
+    stop_at_each_rename(lambda: repairs.repair_rejected_messages(quarantine, raw, f"{tmp_path}/job").awaitTermination())
+    assert_same_rows(raw.read().drop("ingest_at"), cases.values())
+    outcomes = [("repaired", *cases[row[2]]) if row[2] in cases else ("rejected", *[None] * 7) for row in rejects]
+    recorded = ParquetTable(spark, f"{tmp_path}/job/outcomes", repairs.REPAIRS).read()
+    assert_same_rows(recorded, [row + outcome for row, outcome in zip(rejects, outcomes, strict=True)])
+
+
+def test_every_reject_of_the_sample_topic_gets_an_outcome(spark, sample_dir):
+    sent = brute_force.table(sample_dir, "quote_messages")
+    found = rows_of(queries.repair_rejected_messages(spark, sample_dir))
+    rejected = [row[0] for row in sent if isinstance(brute_force.decode(row[2]), str)]
+    assert sorted(row[0] for row in found) == sorted(rejected)
+    assert {row[1] for row in found} == {"repaired", "rejected"}

@@ -12,7 +12,18 @@ from tests.comparing import assert_matches_sql, assert_same_rows, at, rows_of
 from tests.invented import bars_from, frame, raw_row
 from tickloom import schemas
 from tickloom.functions.times import parse_event_time
-from tickloom.models import anomalies, factors, forecast, garch, neighbours, next_move, regimes
+from tickloom.models import (
+    NotConverged,
+    anomalies,
+    clusters,
+    factors,
+    forecast,
+    garch,
+    neighbours,
+    next_move,
+    regimes,
+    risk,
+)
 from tickloom.operators import correlation
 from tickloom.operators.universe import list_members
 from tickloom.queries import market, models
@@ -54,9 +65,29 @@ def test_factors_equal_the_singular_vectors(spark, odd_dir, tmp_path):
     assert [row.value for row in stored] == pytest.approx(np.ravel(axes))
 
 
-def test_clusters_are_settled_and_as_tight_as_the_best_of_ten_runs(spark, large_sample_dir, sample_directions):
-    symbols, points = sample_directions
-    found = {row[0]: row[1:] for row in rows_of(models.symbol_clusters(spark, large_sample_dir))}
+@pytest.fixture(scope="module")
+def wide_market() -> list[tuple]:
+    """6,000 symbols, each of which follows one of twelve sectors a little."""
+    chance = np.random.default_rng(4)
+    steps = chance.normal(0, 0.01, (12, 22, 1))[chance.integers(12, size=6000)] + chance.normal(0, 0.015, (6000, 22, 1))
+    return bars_from({f"S{number:04d}": np.exp(line.cumsum(axis=0)) for number, line in enumerate(steps)})
+
+
+def test_clusters_of_the_sample(spark, large_sample_dir, sample_directions):
+    assert_good_clusters(rows_of(models.symbol_clusters(spark, large_sample_dir)), *sample_directions)
+
+
+def test_clusters_and_peers_of_a_wide_market(spark, wide_market, tmp_path):
+    bars, expected = frame(spark, wide_market, schemas.PROVIDER_BARS), directions(wide_market)
+    assert_good_clusters(rows_of(clusters.symbol_clusters(bars, str(tmp_path))), *expected)
+    assert_good_peers(rows_of(neighbours.approx_similar_symbols(bars)), *expected)
+    with pytest.raises(NotConverged):
+        clusters.symbol_clusters(bars, str(tmp_path), starts=1, max_steps=2)
+
+
+def assert_good_clusters(rows: list[tuple], symbols: list[str], points: np.ndarray) -> None:
+    """They are settled, and as tight as the best of ten converged runs."""
+    found = {row[0]: row[1:] for row in rows}
     assert sorted(found) == symbols
 
     def distances(labels: np.ndarray) -> np.ndarray:
@@ -69,14 +100,15 @@ def test_clusters_are_settled_and_as_tight_as_the_best_of_ten_runs(spark, large_
     assert (distances(labels).argmin(axis=1) == labels).mean() >= 0.95
     for seed in range(10):
         rival = (points @ np.random.default_rng(seed).choice(points, 8, replace=False).T).argmax(axis=1)
-        for _ in range(50):
-            rival = distances(rival).argmin(axis=1)
+        while not np.array_equal(rival, moved := distances(rival).argmin(axis=1)):
+            rival = moved
         assert own.sum() <= 1.05 * distances(rival).min(axis=1).sum()
 
 
 def assert_good_peers(found: list[tuple], symbols: list[str], points: np.ndarray) -> None:
     index = {symbol: number for number, symbol in enumerate(symbols)}
-    similarity = points @ points.T - 9 * np.eye(len(points))
+    similarity = points @ points.T
+    np.fill_diagonal(similarity, -9)
     peers, hits = brute_force.grouped(sorted(found)), 0
     assert list(peers) == symbols
     for symbol, rows in peers.items():
@@ -248,3 +280,32 @@ def test_planted_turbulence_is_labelled_for_quiet_and_wild_symbols_alike(spark,
     model = {row.regime: row for row in read_table(spark, str(tmp_path)).collect()}
     assert model["turbulent"].relative_volatility > 2 * model["calm"].relative_volatility
     assert model["calm"].persistence > 0.8
+
+
+def test_a_crash_is_turbulent_unless_it_is_declared_an_error_and_then_it_is_counted(spark, tmp_path):
+    closes = np.exp(np.random.default_rng(3).normal(0, 0.001, (30, 20)).cumsum(axis=1))
+    closes[12, 10:] /= 2
+    bars = frame(spark, bars_from({"A": closes}), schemas.PROVIDER_BARS)
+    every, sane = (
+        regimes.volatility_regimes(bars, str(tmp_path), **options).orderBy("session_date").collect()
+        for options in ({}, {"max_move": 1.5})
+    )
+    assert every[12].regime == "turbulent" and every[12].volatility > 0.69 > 0.01 > sane[12].volatility
+    assert [row.outsized_moves for row in sane] == [day == 12 for day in range(30)]
+    with pytest.raises(NotConverged):
+        regimes.volatility_regimes(bars, str(tmp_path), max_steps=1)
+
+
+def test_value_at_risk_is_exceeded_as_often_as_it_says_however_a_list_is_split(spark, odd_dir):
+    members, bars = list_members(load(spark, odd_dir, "symbol_lines")), load(spark, odd_dir, "provider_bars")
+    found = rows_of(risk.value_at_risk(members, bars))
+    assert_same_rows(risk.value_at_risk(members, bars, block_holdings=2), found)
+    returns = brute_force.daily_returns(brute_force.table(odd_dir, "provider_bars"))
+    assert len(found) == 2
+    for name, holdings, *estimates in found:
+        held = [returns[it] for own, it in rows_of(members) if own == name and len(returns.get(it, ())) >= 20]
+        growth = 1 + np.clip([[days.get(day, 0.0) for days in held] for day in set().union(*held)], -0.2, 0.2)
+        drawn = np.random.default_rng(5).integers(len(growth), size=(10, 300_000))
+        losses = 1 - growth[drawn].prod(axis=0).mean(axis=1)
+        assert holdings == len(held)
+        assert [(losses > it).mean() for it in estimates] == pytest.approx([0.05, 0.01], rel=0.12)

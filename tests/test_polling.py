@@ -3,6 +3,8 @@
 import gzip
 import json
 import math
+from itertools import pairwise
+from unittest.mock import patch
 
 import pandas as pd
 import pytest
@@ -10,7 +12,8 @@ import pytest
 from tests.comparing import assert_same_rows, at
 from tests.invented import frame
 from tickloom import schemas
-from tickloom.plans import polling
+from tickloom.cli import main
+from tickloom.plans import pacing, polling
 from tickloom.sources.provider import fetch_bars
 from tickloom.sources.topic import Flush, KafkaTopic, MessageFolder, kafka_records, open_topic
 from tickloom.sources.versioned import read_table
@@ -96,3 +99,41 @@ def test_kafka_records_get_ids_that_differ_between_partitions(spark):
     rows = [(partition, 5, at("2024-03-11"), b"{}") for partition in (0, 1)]
     records = kafka_records(frame(spark, rows, "partition int, offset bigint, timestamp timestamp, value binary"))
     assert_same_rows(records, [(5, at("2024-03-11"), b"{}"), (2**48 + 5, at("2024-03-11"), b"{}")])
+
+
+def test_client_settings_come_from_the_file_and_the_environment(spark, tmp_path, monkeypatch):
+    (file := tmp_path / "clients.ini").write_text(
+        "[common]\nbootstrap_servers=one:9092 ; made up\napi_version=1.0\nsecurity.protocol=SSL\n"
+        "[producer]\nacks=all\n[consumer]\ngroup_id=loaders\nauto_offset_reset=latest\nenable_auto_commit=true\n"
+    )
+    monkeypatch.setenv("TICKLOOM_KAFKA_SECURITY_PROTOCOL", "SASL_SSL")
+    topic = open_topic(spark, "kafka:///quotes", str(file))
+    common = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SASL_SSL"}
+    assert topic.clients.consumer == common | {"kafka.group.id": "loaders", "startingOffsets": "latest"}
+    assert topic.clients.consumer.items() <= topic.reader_options(None).items()
+    assert (common | {"kafka.acks": "all", "kafka.retries": "3"}).items() <= topic.writer_options().items()
+    assert "SASL" not in repr(topic)
+
+
+def test_a_poller_asks_on_schedule_and_reports_what_fails(spark, provider, tmp_path):
+    (tmp_path / "tickers.txt").write_text("A\n\nDOWN\nNONE\n UNFINISHED\n")
+    options = f"--tickers={tmp_path}/tickers.txt", f"--topic={tmp_path}/topic", f"--skipped={tmp_path}/skipped"
+    with patch("pkgutil.resolve_name", return_value=provider):
+        main(["paced-polling", *options, "--provider=any:one", "--replay=2024-03-11T14:00", "--run-seconds=120"])
+    expected = [
+        (line, cycle + 1, at(f"2024-03-11 14:0{cycle}:0{second}"), status)
+        for cycle in range(3)
+        for line, second, status in [(3, 1, "failed"), (4, 2, "no_data"), (5, 3, "failed")]
+    ]
+    skipped = read_table(spark, f"{tmp_path}/skipped")
+    assert_same_rows(skipped.select("line_id", "cycle_no", "asked_at", "status"), expected)
+    sent = MessageFolder(spark, f"{tmp_path}/topic").read_quotes().select("symbol", "record_time", "volume")
+    assert_same_rows(sent, [("A", "2024-03-11 09:31:00-04:00", 7)] * 3)
+
+
+def test_requests_keep_their_distance_in_real_time_even_when_they_are_overdue(spark, tmp_path):
+    lines = spark.range(4).selectExpr("id AS line_id", "'list' AS list_name", "'A' AS symbol")
+    topic, pace = MessageFolder(spark, str(tmp_path)), pacing.Pace(interval=0.05, run_limit=0)
+    requests = pacing.paced_polling(lines.repartition(4), lambda symbol: None, topic, pace=pace)
+    times = sorted(row.asked_at.timestamp() for row in requests.collect())
+    assert len(times) == 4 and all(later - earlier > 0.0499 for earlier, later in pairwise(times))

@@ -1,4 +1,6 @@
 import uuid
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, at, rows_of
 from tests.invented import frame, raw_row
 from tickloom import schemas
 from tickloom.operators.indicators import quote_indicators
@@ -14,6 +16,7 @@ from tickloom.plans.checks import CheckFailed, require_equal
 from tickloom.plans.indicators import compute_indicators
 from tickloom.sources import versioned
 from tickloom.sources.database import Database, SqlTable
+from tickloom.sources.published import PublishedFolder, replaced_folders
 from tickloom.sources.scratch import materialize, scratch_scope, shared_folder
 from tickloom.sources.tables import processed_table, raw_table, read_latest_run, run_times
 from tickloom.sources.versioned import VersionedTable, read_table
@@ -92,11 +95,17 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(cluster)
 
 
-def test_landed_files_carry_time_statistics_and_the_session_is_left_as_it_was(spark, tmp_path):
+def test_landed_files_carry_time_statistics(spark, tmp_path):
     raw_table(spark, str(tmp_path)).append_once(frame(spark, RAW_ROWS, schemas.RAW).coalesce(1), "flush")
     (file,) = tmp_path.glob("*/part-*")
     assert pq.read_metadata(file).row_group(0).column(7).statistics.max == max(row[7] for row in RAW_ROWS)
-    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
+
+
+def test_a_timestamp_type_that_the_user_chose_is_kept(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    raw_table(session, str(tmp_path)).append_once(frame(session, RAW_ROWS, schemas.RAW), "flush")
+    assert session.conf.get("spark.sql.parquet.outputTimestampType") == "INT96"
 
 
 def test_rows_that_were_in_the_raw_folder_are_kept(spark, tmp_path):
@@ -124,6 +133,27 @@ def test_each_run_appends_all_history_and_the_newest_can_be_read_alone(spark, tm
     assert_same_rows(read_latest_run(processed), [(*row, times[1]) for row in expected], tolerance=0)
 
 
+def test_connections_read_even_shares_despite_far_times_nulls_and_a_huge_flush(spark, database):
+    times = [datetime(1970, 1, 1, tzinfo=UTC), *[None] * 40, *[at("2024-03-11 14:00:00.25")] * 500]
+    times += [at("2024-03-11 13:00") + timedelta(seconds=30 * step) for step in range(360)]
+    rows = [("A", time, 1.0, 100 * number, None, None, None, at("2024-04-01")) for number, time in enumerate(times)]
+    processed = processed_table(spark, "sql:processed", replace(database, connections=8))
+    processed.create_if_absent()
+    assert processed.read().isEmpty()
+    processed.append_once(frame(spark, rows, schemas.PROCESSED), "run")
+    assert_same_rows(processed.read(), rows)
+    shares = [count for _, count in processed.scan().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == 8 and max(shares) <= 1.25 * len(rows) / 8
+
+
+def test_a_published_folder_is_completed_after_a_stop_at_any_rename(spark, tmp_path, stop_at_each_rename):
+    folder = PublishedFolder(spark, str(tmp_path))
+    folder.replace(lambda draft: spark.range(3).write.parquet(draft))
+    stop_at_each_rename(lambda: folder.replace(lambda draft: spark.range(3, 5).write.parquet(draft)))
+    assert_same_rows(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)), [(3,), (4,)])
+    assert any(spark.read.parquet(f"{it}/*.parquet").count() == 3 for it in replaced_folders(spark, str(tmp_path)))
+
+
 def test_sql_rows_land_once_even_if_tasks_and_the_whole_append_are_repeated(spark, database, monkeypatch):
     insert = SqlTable._insert
     monkeypatch.setattr(SqlTable, "_insert", lambda *arguments: [insert(*arguments) for _ in range(2)])

@@ -1,16 +1,15 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
-import itertools
 import random
 import signal
 import time
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
-from threading import Thread
+from threading import Event, Thread
 
+import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tests import brute_force, invented
@@ -22,9 +21,9 @@ from tickloom.queries import indicators, messages, quality, upkeep
 from tickloom.queries import trades as trade_queries
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.datasets import load_stream
-from tickloom.sources.files import Location
 from tickloom.sources.tables import raw_table
-from tickloom.sources.topic import MessageFolder
+from tickloom.sources.topic import Flush, MessageFolder, publish_quotes
+from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming import ingest, monitoring, quotes, strength, trades
 
 MARKET = invented.market(days=4)
@@ -33,9 +32,9 @@ MARKET = invented.market(days=4)
 class Feed:
     """Delivers the made-up market in a random order, and stops a job after each of its writes."""
 
-    def __init__(self, spark, folder: Path, monkeypatch):
+    def __init__(self, spark, folder: Path, run_with_stops: Callable):
         self.spark, self.data, self.path = spark, str(folder / "data"), str(folder / "job")
-        self._monkeypatch = monkeypatch
+        self._run_with_stops = run_with_stops
 
     def stream(self, name: str):
         return load_stream(self.spark, self.data, name)
@@ -53,34 +52,14 @@ class Feed:
                 str(part),
             )
             if part == 1:
-                self._run_with_stops(start)
+                self._run_with_stops(lambda: start().awaitTermination())
             else:
                 start().awaitTermination()
 
-    def _run_with_stops(self, start: Callable[[], StreamingQuery]) -> None:
-        """Every write takes effect by a rename. The n-th attempt is stopped right after its n-th."""
-        move_to = Location.move_to
-        for allowed in itertools.count(1):
-            moves = itertools.count(1)
-
-            def move_then_stop(source, target, moves=moves, allowed=allowed):
-                move_to(source, target)
-                if next(moves) == allowed:
-                    raise RuntimeError("stopped by the test")
-
-            with self._monkeypatch.context() as patch:
-                patch.setattr(Location, "move_to", move_then_stop)
-                try:
-                    start().awaitTermination()
-                    assert allowed > 1
-                    return
-                except StreamingQueryException as error:
-                    assert "stopped by the test" in str(error)
-
 
 @pytest.fixture
-def feed(spark, tmp_path, monkeypatch) -> Feed:
-    return Feed(spark, tmp_path, monkeypatch)
+def feed(spark, tmp_path, stop_at_each_rename) -> Feed:
+    return Feed(spark, tmp_path, stop_at_each_rename)
 
 
 def test_each_message_is_landed_or_rejected_exactly_once(spark, feed):
@@ -114,6 +93,38 @@ def test_a_loader_that_is_sent_a_signal_lands_what_is_waiting(spark, tmp_path, o
     assert rows_of(rejected) == [(b"\xff" + valid, "malformed")]
 
 
+def test_a_folder_is_flushed_when_a_hundred_messages_wait(spark, tmp_path):
+    topic, raw = MessageFolder(spark, str(tmp_path / "topic")), raw_table(spark, str(tmp_path / "raw"))
+    rejects, stop = ParquetTable(spark, str(tmp_path / "rejects"), schemas.REJECTS), Event()
+
+    def publish(count: int, label: str) -> None:
+        bars = [("A", at("2024-03-11 14:00"), 1.0, 1.0, 1.0, 1.0, volume, 0.0, 0.0) for volume in range(count)]
+        publish_quotes(invented.frame(spark, bars, schemas.PROVIDER_BARS), topic, label)
+
+    def wait_for_flush(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"progress/commits/{number}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    publish(1, "first")
+    arguments = topic, raw, rejects, str(tmp_path / "progress"), stop, Flush(seconds=3600)
+    (loader := Thread(target=ingest.run_loader, args=arguments, daemon=True)).start()
+    try:
+        wait_for_flush(0)
+        publish(99, "nearly")
+        time.sleep(6 * ingest.FOLDER_POLL_SECONDS)
+        assert raw.read().count() == 1
+        publish(1, "enough")
+        wait_for_flush(1)
+        publish(250, "backlog")
+        wait_for_flush(2)
+    finally:
+        stop.set()
+        loader.join()
+    assert sorted(count for _, count in raw.read().groupBy("ingest_at").count().collect()) == [1, 100, 250]
+
+
 def test_upserted_bars(spark, feed):
     feed.run(lambda: ingest.stream_upsert_bars(feed.stream("quote_messages"), feed.path))
     valid = sorted(brute_force.valid_messages(MARKET["quote_messages"]), key=lambda row: (row[1], row[0]))
@@ -178,6 +189,28 @@ def test_relative_strength(spark, feed):
     assert_same_rows({row[0]: row for row in rows_of(updates)}.values(), expected)
 
 
+def test_a_late_bar_rewrites_only_its_own_bucket_and_a_punctual_one_reads_no_history(spark, feed, monkeypatch):
+    bars = invented.bars_from({f"S{number}": np.arange(1.0, 31).reshape(6, 5) % 7 + 1 for number in range(12)})
+    late, punctual = bars.pop(12), bars.pop()
+
+    def deliver(rows: list[tuple], part: str) -> dict[str, list[str]]:
+        feed.deliver({"provider_bars": rows}, part)
+        strength.stream_rsi(feed.stream("provider_bars"), feed.path).awaitTermination()
+        table = VersionedTable(spark, f"{feed.path}/day_ends")
+        return {name: table.folders([name]) for name in table.partitions}
+
+    before, after = deliver(bars, "first"), deliver([late], "late")
+    rewritten = [name.split("_") for name in before if before[name] != after[name]]
+    assert [day for day, _ in rewritten] == [f"2024-01-0{day}" for day in range(4, 8)]
+    assert len({bucket for _, bucket in rewritten}) == 1 < len({name.split("_")[1] for name in before})
+
+    read, read_folders = [], VersionedTable._read_folders
+    monkeypatch.setattr(VersionedTable, "_read_folders", lambda table, it: read.extend(it) or read_folders(table, it))
+    deliver([punctual], "punctual")
+    assert sorted(Path(folder).parents[1].name for folder in read) == ["day_ends", "latest", "latest"]
+    assert len({(row.bar_count, round(row.rsi, 9)) for row in strength.current_rsi(spark, feed.path).collect()}) == 1
+
+
 def test_feed_sessions(spark, feed):
     feed.run(lambda: monitoring.stream_feed_sessions(feed.stream("raw_stock_data"), feed.path))
     assert_matches_sql(monitoring.feed_sessions(spark, feed.path).read(), quality.STREAM_FEED_SESSIONS_SQL, feed.data)

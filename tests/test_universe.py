@@ -1,6 +1,7 @@
 """Ticker lists from pages and files. The pages written out here are made up."""
 
 import statistics
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, at
-from tests.invented import frame
+from tests.invented import NEW_YORK, frame
 from tickloom import schemas, settings
 from tickloom.operators import universe
 from tickloom.plans.universe import UniverseReport, build_universe
@@ -93,8 +94,9 @@ def test_a_failed_download_keeps_the_earlier_list(spark, tmp_path):
     assert build_universe(later, output) == UniverseReport(lists_saved=1, tickers_saved=2, unusable_pages=4)
 
     lists = TickerLists(spark, output)
-    texts = {file.read_text() for folder in lists.folders() for file in Path(folder).glob("part-*")}
-    assert texts == {"BRK-B\nNA\n", "Z\nA-B\nZ\n"}
+    texts = sorted(file.read_text() for file in Path(lists.files).glob("*/part-*"))
+    assert texts == ["BRK-B\nNA\n", "Z\nA-B\nZ\n"]
+    assert_same_rows(read_symbols(spark, [lists.files]).select("symbol"), zip(["A-B", "BRK-B", "NA", "Z", "Z"]))
     assert_same_rows(lists.read().select("url", "page_id").distinct(), [("a/1", 3), ("a?1", 2)])
     problems = read_table(spark, f"{output}/unusable_pages").select("page_id", "problem")
     assert_same_rows(problems, [(4, "http_error"), (5, "no_tickers"), (6, "no_symbol_column"), (7, "no_table")])
@@ -113,6 +115,22 @@ def test_membership_history_with_urls_cut_into_segments(spark, large_sample_dir,
     assert_same_rows(queries.universe_history(spark, large_sample_dir), expected)
 
 
+def test_the_panel_has_the_members_known_before_each_opening(spark, sample_dir):
+    bars = brute_force.table(sample_dir, "provider_bars")
+    returns, closes = brute_force.daily_returns(bars), {}
+    for symbol, time, *_, close in sorted(bar[:6] for bar in bars if brute_force.is_price(bar[5])):
+        closes[symbol, time.astimezone(NEW_YORK).date()] = close
+    expected = []
+    for url, usable in brute_force.usable_pages(brute_force.table(sample_dir, "listing_pages")).items():
+        for day in {bar[1].astimezone(NEW_YORK).date() for bar in bars}:
+            opening = datetime(day.year, day.month, day.day, 9, 30, tzinfo=NEW_YORK)
+            for _, page_id, tickers in [page for page in usable if page[0] < opening][-1:]:
+                values = ((it, closes.get((it, day)), returns.get(it, {}).get(day)) for it in set(tickers))
+                expected += [(url, day, symbol, page_id, *prices) for symbol, *prices in values]
+    panel = queries.daily_member_panel(spark, sample_dir)
+    assert_same_rows(panel, expected)
+
+
 def test_sector_returns(spark, sample_dir):
     sectors = {}
     for *_, status, page in sorted(brute_force.table(sample_dir, "listing_pages"), key=lambda row: (row[2], row[0])):
