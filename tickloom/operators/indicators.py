@@ -102,9 +102,9 @@ def rsi(raw: DataFrame, period: int = WILDER_PERIOD) -> DataFrame:
 
 
 def clean_indicators(raw: DataFrame) -> DataFrame:
-    """Moving averages, volatility and relative strength over the final close of each bar."""
-    rated = with_rsi(close_series(raw), and_standard=True).rows()
-    return rated.select("symbol", "event_time", "close_price", "sma_5", "sma_20", "volatility", "rsi")
+    """Moving averages, volatility and relative strength over the final close of each bar, and its ``versions``."""
+    rated = with_rsi(close_series(raw, F.count("*").alias("versions")), and_standard=True).rows()
+    return rated.select("symbol", "event_time", "close_price", "sma_5", "sma_20", "volatility", "rsi", "versions")
 
 
 def bollinger_bands(raw: DataFrame, width: float = 2.0) -> DataFrame:

@@ -44,10 +44,10 @@ def priced_quotes(raw: DataFrame) -> DataFrame:
     return priced.select(*BAR_KEY, "ingest_at", "close_price")
 
 
-def final_closes(priced: DataFrame) -> DataFrame:
-    """One close per symbol and time: the one that landed last, then the highest."""
+def final_closes(priced: DataFrame, *aggregates: Column) -> DataFrame:
+    """One close per symbol and time: the one that landed last, then the highest; and any further aggregates."""
     winner = F.max(F.struct("ingest_at", "close_price"))
-    return priced.groupBy(*BAR_KEY).agg(winner["close_price"].alias("close_price"))
+    return priced.groupBy(*BAR_KEY).agg(winner["close_price"].alias("close_price"), *aggregates)
 
 
 def quote_series(raw: DataFrame) -> Series:
@@ -55,10 +55,13 @@ def quote_series(raw: DataFrame) -> Series:
     return Series.of(ordered_quotes(raw), ["symbol"], QUOTE_ORDER, sizes=rows_per_symbol(raw))
 
 
-def close_series(raw: DataFrame) -> Series:
-    """Each symbol's final closes in time order, without unusable and repeated rows."""
-    sizes = rows_per_symbol(raw)
-    return Series.of(priced_quotes(raw), ["symbol"], ["event_time"], sizes=sizes, dedupe=final_closes)
+def close_series(raw: DataFrame, *aggregates: Column) -> Series:
+    """Each symbol's ``final_closes`` in time order, without unusable and repeated rows."""
+
+    def dedupe(priced: DataFrame) -> DataFrame:
+        return final_closes(priced, *aggregates)
+
+    return Series.of(priced_quotes(raw), ["symbol"], ["event_time"], sizes=rows_per_symbol(raw), dedupe=dedupe)
 
 
 def winning_versions(quotes: DataFrame, *aggregates: Column) -> DataFrame:
