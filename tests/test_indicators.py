@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, at, rows_of
-from tests.invented import frame, raw_row
+from tests.invented import NEW_YORK, frame, raw_row
 from tickloom import schemas
 from tickloom.functions.times import format_bar_time, parse_event_time, session_date
 from tickloom.operators import clock_frames, indicators
 from tickloom.queries import indicators as queries
+from tickloom.queries import signals
 from tickloom.sources.datasets import load
 
 NAN = math.nan
@@ -143,3 +144,20 @@ def test_equal_closes_have_no_volatility_across_a_block_boundary(spark, close):
     result = clock_frames.time_window_indicators(frame(spark, series("A", [close] * 12), schemas.RAW))
     found = result.orderBy("event_time").select("rows_5m", "volatility_5m")
     assert rows_of(found) == [(1, None), (2, 0.0), (3, 0.0), (4, 0.0)] + [(5, 0.0)] * 8
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_total_returns_follow_one_share_bar_by_bar(spark, request, tight_limits, folder):
+    data_dir, expected = request.getfixturevalue(folder), []
+    for symbol, bars in brute_force.distinct_bars(brute_force.table(data_dir, "provider_bars")).items():
+        days = {bar[1].astimezone(NEW_YORK).date(): bar[1] for bar in bars if brute_force.is_price(bar[5])}
+        day_ends, shares, cash, previous, growth = {time: day for day, time in days.items()}, 1.0, 0.0, None, 1.0
+        for _, time, *_, close, _, dividend, split in bars:
+            shares *= split if brute_force.is_price(split) else 1
+            cash += shares * dividend if brute_force.is_price(dividend) else 0
+            if time in day_ends:
+                earned = previous and (shares * close + cash) / previous - 1
+                growth *= 1 + (earned or 0)
+                expected.append((symbol, day_ends[time], close, previous and cash, earned, growth))
+                shares, cash, previous = 1.0, 0.0, close
+    assert_same_rows(signals.total_returns(spark, data_dir), expected)

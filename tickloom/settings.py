@@ -25,7 +25,7 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
 
 def symbol_buckets(spark: SparkSession) -> int:
     """Into how many files by symbol a new incremental table divides each day; more on a larger cluster."""
-    return int(spark.conf.get(SYMBOL_BUCKETS, str(min(max(shuffle_partitions(spark) // 4, 2), 256))))
+    return int(spark.conf.get(SYMBOL_BUCKETS, str(min(max(spark.sparkContext.defaultParallelism // 4, 2), 256))))
 
 
 def max_batch_bytes(spark: SparkSession) -> int:
