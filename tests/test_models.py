@@ -151,6 +151,25 @@ def test_a_chain_of_correlations_across_lists_is_one_group(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("block_symbols", [700, 2048])
+def test_groups_lose_no_link_when_one_list_has_a_third_of_all_lines(spark, block_symbols):
+    chance = np.random.default_rng(6)
+    steps = chance.normal(0, 0.01, (3600, 41, 1))
+    steps[:600] += chance.normal(0, 0.03, (41, 1))
+    bars = bars_from({f"S{number:04d}": np.exp(line.cumsum(axis=0)) for number, line in enumerate(steps)})
+    lists = np.maximum(np.arange(3600) // 100, 11)
+    lines = [(str(name), f"S{number:04d}") for number, name in enumerate(lists)]
+    members = frame(spark, lines, "list_name string, symbol string")
+    found = correlation.comovement_groups(members, frame(spark, bars, schemas.PROVIDER_BARS), 0.5, block_symbols)
+
+    linked = (np.corrcoef(np.expm1(steps[:, 1:, 0])) >= 0.5) & (lists[:, None] == lists)
+    labels = np.arange(3600)
+    while not np.array_equal(labels, smaller := np.where(linked, labels, 3600).min(axis=1)):
+        labels = smaller
+    sizes = np.bincount(labels)
+    assert_same_rows(found, [(f"S{it:04d}", f"S{label:04d}", sizes[label]) for it, label in enumerate(labels)])
+
+
 def test_garch_finds_the_best_of_the_grid_also_when_a_series_is_cut(spark, tight_limits):
     chance, variance, returns = np.random.default_rng(6), 1e-6, []
     for _ in range(1600):

@@ -5,7 +5,9 @@ is a few matrix products in one task, so neither a long list nor the pairs' dail
 gathered or shuffled.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ from tickloom.operators.skew import attach
 from tickloom.sources.scratch import materialize
 
 BLOCK_SYMBOLS = 256
+# Links are few, so their blocks can be larger, and a history is copied to fewer tiles.
+LINK_BLOCK_SYMBOLS = 2048
 LINK_CORRELATION = 0.7
 # Below this share of the raw sum of squares, a variance from sums has lost too many digits.
 _CANCELLATION = 1e-4
@@ -29,8 +33,8 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 def return_correlations(members: DataFrame, bars: DataFrame, block_symbols: int = BLOCK_SYMBOLS) -> DataFrame:
     """The Pearson correlation of each two symbols of a list, over their common days if 20 or more."""
 
-    def report(tile: pa.Table, pairs: Pairs) -> pa.Table:
-        first, second, days, correlation = pairs
+    def report(tile: pa.Table) -> pa.Table:
+        first, second, days, correlation = _tile_pairs(tile)
         return pa.table(
             {
                 "list_name": tile["list_name"].take(first),
@@ -46,14 +50,17 @@ def return_correlations(members: DataFrame, bars: DataFrame, block_symbols: int
 
 
 def comovement_groups(
-    members: DataFrame, bars: DataFrame, threshold: float = LINK_CORRELATION, block_symbols: int = BLOCK_SYMBOLS
+    members: DataFrame, bars: DataFrame, threshold: float = LINK_CORRELATION, block_symbols: int = LINK_BLOCK_SYMBOLS
 ) -> DataFrame:
-    """Each listed symbol's group: all those it reaches through correlations of at least ``threshold``."""
+    """Each listed symbol's group: all those it reaches through correlations of at least ``threshold``.
 
-    def link(tile: pa.Table, pairs: Pairs) -> pa.Table:
+    Pairs that a task has already connected are not correlated, which loses no group. All others
+    must be, since two symbols can agree on any twenty days that they have in common.
+    """
+
+    def link(tile: pa.Table) -> pa.Table:
         # A tile passes on one link per symbol, to the smallest it is connected with there.
-        strong = pairs[3] >= threshold
-        labels = _smallest_connected(tile.num_rows, pairs[0][strong], pairs[1][strong])
+        labels = _tile_labels(tile, threshold)
         linked = np.flatnonzero(labels != np.arange(tile.num_rows))
         return pa.table({"one": tile["symbol"].take(linked), "other": tile["symbol"].take(labels[linked])})
 
@@ -71,10 +78,10 @@ def _map_tiles(
     members: DataFrame,
     bars: DataFrame,
     block_symbols: int,
-    emit: Callable[[pa.Table, Pairs], pa.Table],
+    emit: Callable[[pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Hand each tile, sorted by symbol, and its pairs to ``emit``."""
+    """Hand each tile, sorted by symbol, to ``emit``."""
     members = materialize(members)
     counts = members.groupBy("list_name").agg(F.ceil(F.count("*") / block_symbols).cast("int").alias("blocks"))
     listings = attach(members, counts, ["list_name"])
@@ -91,12 +98,31 @@ def _map_tiles(
     )
 
     def correlate(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        return emit(tile, _tile_pairs(tile))
+        return emit(tile.sort_by("symbol"))
 
     return tiles.groupBy("list_name", "low_block", "high_block").applyInArrow(correlate, schema)
 
 
+def _tile_labels(tile: pa.Table, threshold: float) -> np.ndarray:
+    """For each row, the smallest that strong correlations within the tile connect it with."""
+    labels = everyone = np.arange(tile.num_rows)
+    for rows in _parts(tile):
+        if (labels[rows] != labels[rows[0]]).any():
+            first, second, _, correlation = _tile_pairs(tile.take(rows))
+            strong = correlation >= threshold
+            ends = np.append(everyone, rows[first[strong]]), np.append(labels, rows[second[strong]])
+            labels = _smallest_connected(tile.num_rows, *ends)
+    return labels
+
+
+def _parts(tile: pa.Table) -> Iterator[np.ndarray]:
+    """Sets of rows, small enough for a matrix, such that each of the tile's pairs is in one."""
+    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[it][0].as_py()) for it in ("low_block", "high_block"))
+    lows, highs = (np.array_split(it, math.ceil(len(it) / BLOCK_SYMBOLS)) if len(it) else [] for it in (low, high))
+    on_diagonal = tile["low_block"][0] == tile["high_block"][0]
+    return (np.union1d(*it) for it in (combinations_with_replacement(lows, 2) if on_diagonal else product(lows, highs)))
+
+
 def _tile_pairs(tile: pa.Table) -> Pairs:
     """The lower row, higher row, common days and correlation of the pairs that a tile is for."""
     returns = by_calendar(tile, np.unique(flat_values(tile, "days")), np.nan)
