@@ -140,27 +140,30 @@ class Terms(NamedTuple):
 
 def tally(keys: np.ndarray, rows: np.ndarray) -> Terms:
     """Count keys of up to 48 bits per row of a piece. The terms come in ascending order."""
-    pairs = keys.astype(np.int64, copy=False).view(np.uint64) << ROW_BITS | rows.view(np.uint64)
+    pairs = keys.astype(np.int64, copy=False).view(np.uint64) << ROW_BITS
+    pairs |= rows.view(np.uint64)
     pairs.sort()
-    firsts = np.flatnonzero(_opens_run(pairs))
-    counts, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
-    keys = (pairs >> ROW_BITS).view(np.int64)
-    opens = _opens_run(keys)
-    return Terms(keys[opens], np.cumsum(opens) - 1, (pairs & (2**ROW_BITS - 1)).view(np.int64), counts)
+    runs = _run_offsets(pairs)
+    pairs = pairs.take(runs[:-1])
+    rows = (pairs & (2**ROW_BITS - 1)).view(np.int64)
+    pairs >>= ROW_BITS
+    key_runs = _run_offsets(pairs)
+    return Terms(pairs.take(key_runs[:-1]).view(np.int64), rows_of(key_runs), rows, np.diff(runs))
 
 
-def _opens_run(values: np.ndarray) -> np.ndarray:
-    opens = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=opens[1:])
-    return opens
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values."""
+    is_edge = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_edge[1:-1])
+    return np.flatnonzero(is_edge)
 
 
 def grams(symbols: np.ndarray, offsets: np.ndarray, length: int, bits: int) -> Terms:
     """Each symbol with those before it, packed oldest first into one number. Zeros precede a text."""
-    symbols = symbols.astype(np.int64)
-    keys = symbols.copy()
-    for back in range(1, length):
-        keys[back:] |= symbols[:-back] << (back * bits)
+    padded, keys = np.concatenate([np.zeros(length - 1, symbols.dtype), symbols]), np.zeros(len(symbols), np.int64)
+    for place in range(length):
+        keys <<= bits
+        keys |= padded[place : place + len(keys)]
     starts, sizes = offsets[:-1], np.diff(offsets)
     for place in range(length - 1):
         keys[starts[sizes > place] + place] &= 2 ** ((place + 1) * bits) - 1

@@ -66,16 +66,17 @@ def sum_values(
 
     ``table`` has one row per ``term``, with ``seen`` as ``count_terms`` gives it. Terms that it lacks add nothing.
     """
-    frequent = _most_frequent(table, broadcast_terms).select("term", *values).toArrow().combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    frequent = _most_frequent(table, broadcast_terms).select("term", *values).toArrow()
+    keys, order = np.unique(_search_keys(frequent["term"].combine_chunks()), return_index=True)
+    shared = documents.sparkSession.sparkContext.broadcast((keys, frequent.take(order).combine_chunks()))
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
+        sorted_keys, known = shared.value
         columns = {name: np.append(known[name].to_numpy(), 0.0) for name in values}
         for batch in arrays.small_batches(batches):
             terms = splitter.terms_of(batch["text"])
             distinct = pa.array(terms.distinct)
-            places = pc.index_in(distinct, known["term"]).fill_null(-1).to_numpy()
+            places = _places(distinct, known["term"], sorted_keys)
             rare = np.flatnonzero((places < 0)[terms.index])
             rare = rare[np.argsort(terms.rows[rare].astype(np.uint16), kind="stable")]
             listed = [distinct.take(terms.index[rare]), terms.counts[rare]]
@@ -101,6 +102,22 @@ def sum_values(
     return partial.drop("rare").join(rest, "row", "left").select("doc_id", "n_terms", *totals)
 
 
+def _search_keys(terms: pa.Array) -> np.ndarray:
+    """Numbers stand for themselves and words for their hash."""
+    if pa.types.is_integer(terms.type):
+        return terms.to_numpy()
+    data, offsets = arrays.unpack(terms)
+    return arrays.span_hashes(data, offsets[:-1], offsets[1:])
+
+
+def _places(terms: pa.Array, known: pa.ChunkedArray, sorted_keys: np.ndarray) -> np.ndarray:
+    """Where each term is among the known ones, or -1. A hash only suggests the place; the term must be equal."""
+    if not len(known):
+        return np.full(len(terms), -1)
+    places = np.minimum(np.searchsorted(sorted_keys, _search_keys(terms)), len(known) - 1)
+    return np.where(pc.equal(known.take(places), terms).to_numpy(), places, -1)
+
+
 def _most_frequent(table: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` short terms, found from a histogram of frequencies so that nothing has to be sorted."""
     if dict(table.dtypes)["term"] == "binary":
