@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tickloom.llm import arrays
 from tickloom.sources.scratch import materialize
 
+# A term may start at every byte, so pieces are smaller than for other work.
+PIECE_BYTES = 2**20
 # A task sends on its counts when it holds so many.
-HELD_TERMS = 1_500_000
+HELD_TERMS = 1_000_000
 BROADCAST_TERMS = 2**19
 BROADCAST_TERM_BYTES = 32
 FREQUENCY_CLASSES_PER_DOUBLING = 4
@@ -39,7 +41,7 @@ def count_terms(documents: DataFrame, splitter: Splitter, is_training: Column) -
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in arrays.small_batches(batches):
+        for batch in _pieces(batches):
             terms = splitter.terms_of(batch["text"])
             count = terms.totals(batch["trains"].to_numpy(zero_copy_only=False))
             held.append(pa.table({"term": terms.distinct, "seen": terms.totals(), "count": count}))
@@ -73,7 +75,7 @@ def sum_values(
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sorted_keys, known = shared.value
         columns = {name: np.append(known[name].to_numpy(), 0.0) for name in values}
-        for batch in arrays.small_batches(batches):
+        for batch in _pieces(batches):
             terms = splitter.terms_of(batch["text"])
             distinct = pa.array(terms.distinct)
             places = _places(distinct, known["term"], sorted_keys)
@@ -102,6 +104,13 @@ def sum_values(
     return partial.drop("rare").join(rest, "row", "left").select("doc_id", "n_terms", *totals)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches. Arrow's allocator would keep freed hash tables, which NumPy cannot reuse, so it is emptied."""
+    for batch in arrays.small_batches(batches, PIECE_BYTES):
+        pa.default_memory_pool().release_unused()
+        yield batch
+
+
 def _search_keys(terms: pa.Array) -> np.ndarray:
     """Numbers stand for themselves and words for their hash."""
     if pa.types.is_integer(terms.type):
