@@ -28,7 +28,7 @@ from tickloom.operators.components import connected_components
 from tickloom.sources.files import save
 from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
-TILE_SHINGLES = 500_000
+TILE_SHINGLES = 100_000
 SAMPLED_AT_ONCE = 512
 # Weights are kept in single precision; a similarity this close to the threshold reaches it.
 ROUNDING = 1e-6

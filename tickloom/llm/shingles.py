@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
 
-BLOCK_BYTES = 8 * 2**20
+BLOCK_BYTES = 4 * 2**20
 # What a document adds to its block besides its text.
 ROW_BYTES = 64
 # A shard holds about a million shingles at any corpus size, and this many bytes of hash tell them apart.
