@@ -2,7 +2,11 @@
 
 import random
 import time
+from collections import Counter
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 import numpy as np
 import pytest
@@ -19,6 +23,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.percentiles import exact_percentiles
 from tickloom.operators.recurrence import Recurrence, scan
 from tickloom.operators.series import Series, running_count, running_last, running_max, running_product
+from tickloom.operators.trades import trades_with_bars
 
 SCHEMA = "key string, time bigint, value double"
 
@@ -32,6 +37,17 @@ def rows() -> list[tuple]:
     return rows + [("hot", 150, 0.5)] * 500
 
 
+@contextmanager
+def spark_settings(spark, values: dict[str, object]) -> Iterator[None]:
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def all_kinds_of_columns(series: Series) -> Series:
     value = F.col("value")
     return (
@@ -135,6 +151,35 @@ def test_attach_without_a_broadcast_equals_a_plain_join(spark, rows, tight_limit
     assert_same_rows(skew.attach(data, facts, ["key"], how), map(tuple, expected))
 
 
+def test_a_salted_join_spreads_a_hot_key_whose_facts_are_aggregated(spark, tight_limits):
+    data = spark.range(0, 6000, numPartitions=2).select(F.least("id", F.lit(10)).alias("key"), "id")
+    sizes = data.groupBy("key").count()
+    hot = skew.hot_keys(sizes, ["key"])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
+        joined = skew.salted_join(data, sizes, ["key"], "inner", hot, salt=F.hash("id"))
+        found = joined.select("id", "count", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(number, 1 if number < 10 else 5990) for number in range(6000)]
+    assert max(Counter(row.task for row in found).values()) < 3000
+
+
+def test_trades_of_a_crowded_minute_each_meet_their_bar_once(spark, tight_limits):
+    minute = datetime(2024, 3, 11, 14, 30, tzinfo=UTC)
+    made = [(number, "HOT" if number < 600 else "LONE", minute, 9.0 + number % 3, 1) for number in range(601)]
+    ticks = frame(spark, made * 2, "trade_id bigint, symbol string, trade_time timestamp, price double, trade_size int")
+    bar_schema = "symbol string, bar_time timestamp, low_price double, high_price double"
+    judged = trades_with_bars(ticks, frame(spark, [("HOT", minute, 9.5, 10.5)] * 2, bar_schema))
+    expected = [(number, ("below", "inside", "above")[number % 3]) for number in range(600)]
+    assert_same_rows(judged.select("trade_id", "verdict"), [*expected, (600, "no_bar")])
+
+
+def test_components_join_up_through_hubs_that_are_split(spark, tight_limits):
+    # The first hub is the label of its neighbours, and the second has its neighbours as labels.
+    links = [(1000, leaf) for leaf in range(1001, 1600)] + [(5000, leaf) for leaf in range(600)]
+    links += [(1000, 599), (-2, -1)]
+    expected = [(node, 0) for node in (*range(1, 600), *range(1000, 1600), 5000)]
+    assert_same_rows(connected_components(frame(spark, links, "one bigint, other bigint")), [*expected, (-1, -2)])
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = [f"n{number:03d}" for number in range(120)]
     random.Random(3).shuffle(chain)

@@ -1,12 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-with the logarithm of a component's size, so long chains are no problem.
+with the logarithm of a component's size, so long chains are no problem. The links of a hub, such
+as the label of a huge component, are joined by several tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators import skew
 from tickloom.sources.scratch import materialize
 
 
@@ -19,7 +21,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("label"))
     edges = materialize(edges.where(F.col("node") != F.col("label")).distinct())
     while not _is_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        # The large-star step gives no node more labels than it has, so one count serves both steps.
+        degrees = edges.select(F.explode(F.array("node", "label")).alias("node")).groupBy("node").count()
+        hubs = skew.hot_keys(degrees, ["node"])
+        edges = materialize(_small_star(_large_star(edges, hubs), hubs))
     return edges
 
 
@@ -35,14 +40,16 @@ def _smallest_labels(edges: DataFrame) -> DataFrame:
     return edges.groupBy("node").agg(F.min("label").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Point every node at the smallest neighbour of each of its labels."""
     above = _smallest_labels(edges).withColumnRenamed("node", "label")
-    return edges.join(above, "label", "left").select("node", F.coalesce("smallest", "label").alias("label"))
+    joined = skew.salted_join(edges, above, ["label"], "left", hubs, salt=F.hash("node"))
+    return joined.select("node", F.coalesce("smallest", "label").alias("label"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
     """Point every node, and all its other labels, at its smallest label."""
     smallest = _smallest_labels(edges)
-    others = edges.join(smallest, "node").where(F.col("label") != F.col("smallest"))
+    joined = skew.salted_join(edges, smallest, ["node"], "inner", hubs, salt=F.hash("label"))
+    others = joined.where(F.col("label") != F.col("smallest"))
     return smallest.union(others.select("label", "smallest")).toDF("node", "label").distinct()

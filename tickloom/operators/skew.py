@@ -1,6 +1,6 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -77,12 +77,31 @@ def attach(
     facts = facts if stored else materialize(facts)
     if fits_broadcast(facts):
         return join_on(rows, F.broadcast(facts), keys, how)
-    if (hot := hot_keys(rows.groupBy(*keys).count(), keys)) is None:
-        return join_on(rows, facts, keys, how)
+    return salted_join(rows, facts, keys, how, hot_keys(rows.groupBy(*keys).count(), keys), join=join_on)
+
+
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: DataFrame | None,
+    *,
+    salt: Column | None = None,
+    join: Callable[[DataFrame, DataFrame, list[str], str], DataFrame] = DataFrame.join,
+) -> DataFrame:
+    """A shuffle join in which the rows of ``hot_keys`` are dealt into parts that all get the key's facts.
+
+    Spark splits a skewed join by itself only if both sides come straight from a shuffle, which
+    aggregated facts do not. Rows are dealt by the integer ``salt``, or else by their partition.
+    """
+    if hot is None:
+        return join(rows, facts, [*keys], how)
     # A row's partition, unlike a random number, is the same when a lost task is run again.
-    salted = with_parts(rows, keys, hot).withColumn("_parts", F.pmod(F.spark_partition_id(), "_parts"))
+    part = F.pmod(F.spark_partition_id() if salt is None else salt, "_parts")
+    salted = with_parts(rows, keys, hot).withColumn("_parts", part)
     copies = with_parts(facts, keys, hot).withColumn("_parts", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-    return join_on(salted, copies, [*keys, "_parts"], how).drop("_parts")
+    return join(salted, copies, [*keys, "_parts"], how).drop("_parts")
 
 
 def fan_out(rows: DataFrame, listings: DataFrame, key: str, salt_by: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tickloom.functions.times import MINUTE, add_seconds, period_start, session_
 from tickloom.operators.bars import bar_series, distinct_bars
 from tickloom.operators.quotes import rows_per_symbol
 from tickloom.operators.series import Series, running_last, running_sum
-from tickloom.operators.skew import attach
+from tickloom.operators.skew import attach, hot_keys, salted_join
 from tickloom.schemas import BAR_VALUES
 
 TRADE_ORDER = ("trade_time", "trade_id")
@@ -92,7 +92,10 @@ def ranged_bars(bars: DataFrame) -> DataFrame:
 
 def trades_with_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
     """Each trade with the bar of its minute, and a verdict on whether its price fits that bar."""
-    minutes = with_bar_time(usable_trades(trades).distinct())
+    minutes, minute_key = with_bar_time(usable_trades(trades)), ["bar_time", "symbol"]
+    crowded = hot_keys(minutes.groupBy(minute_key).count(), minute_key)
+    ranges = distinct_bars(ranged_bars(bars))
+    matched = salted_join(minutes.distinct(), ranges, minute_key, "left", crowded, salt=F.hash("trade_id"))
     price, low, high = F.col("price"), F.col("low_price"), F.col("high_price")
     verdict = (
         F.when(low.isNull(), "no_bar")
@@ -100,8 +103,7 @@ def trades_with_bars(trades: DataFrame, bars: DataFrame) -> DataFrame:
         .when(price > ABOVE_RANGE * high, "above")
         .otherwise("inside")
     )
-    # Nothing after this join needs its partitioning, so Spark is free to split a crowded minute.
-    return minutes.join(distinct_bars(ranged_bars(bars)), ["bar_time", "symbol"], "left").select(
+    return matched.select(
         "trade_id",
         "symbol",
         "trade_time",
