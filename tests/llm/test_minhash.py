@@ -74,6 +74,14 @@ def test_classes_equal_those_of_all_pairs(documents, sizes):
     assert dict(minhash.near_duplicate_classes(documents(rows), **sizes).collect()) == expected
 
 
+def test_a_family_whose_leader_sits_in_too_many_tiles_for_one_task_is_one_class(documents, tight_limits):
+    rng = random.Random(1)
+    text = " ".join(words(rng, 200))
+    rows = [(0, text), *((number, edited(rng, text, 1)) for number in range(1, 400)), (400, "unlike the others")]
+    classes = minhash.near_duplicate_classes(documents(rows), tile_shingles=300)
+    assert dict(classes.collect()) == dict.fromkeys(range(400), 0) | {400: 400}
+
+
 def test_one_document_of_each_class_stays(documents):
     table = documents([(3, "a b"), (1, "A B"), (1, "A B"), (2, "c"), (None, "c"), (5, None), (4, " ")])
     kept = minhash.drop_near_duplicates(table)

@@ -206,7 +206,10 @@ def _verified_links(seats: DataFrame, vectors: DataFrame, threshold: float, tile
     def link_tile(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, threshold - ROUNDING)
 
-    return tiled.join(vectors, "doc_id").groupBy("group", "tile").applyInArrow(link_tile, "one bigint, other bigint")
+    # The leader of a huge family sits in all its tiles, so several tasks hand out copies of its vector.
+    busy = skew.hot_keys(tiled.groupBy("doc_id").count(), ["doc_id"])
+    seated = skew.salted_join(tiled, vectors, ["doc_id"], "inner", busy, salt=F.hash("group", "tile"))
+    return seated.groupBy("group", "tile").applyInArrow(link_tile, "one bigint, other bigint")
 
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
