@@ -27,6 +27,8 @@ SYSTEM, ASSISTANT = "system", "assistant"
 # Control strings of widely used chat models, which their tokenizers would obey.
 CONTROL_STRINGS = ("<|startoftext|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 SECTION_TURNS = 1024
+# When a conversation is measured against what one task may be given, so many bytes count as a further turn.
+TURN_BYTES = 1024
 WINDOWS_PER_BATCH = 256
 WINDOWS = pa.schema(
     {
@@ -83,7 +85,7 @@ def format_conversations(
     template: Template = Template(),
     section_turns: int = SECTION_TURNS,
 ) -> DataFrame:
-    """``WINDOWS`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """``WINDOWS`` and ``is_spread`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``first_turn`` counts a conversation's turns from 0. A window's first ``repeated_turns`` are
     context. ``loss_spans`` are ranges of code points of its text, which hold escaped answers only.
@@ -93,6 +95,9 @@ def format_conversations(
     Null roles and texts are empty, and null ids form one conversation. Null turn numbers come last,
     equal ones go by role and text, and a repeated row is a further turn. A new window starts every
     ``section_turns``, so that any number of tasks can work on one conversation.
+
+    Only a conversation that is too long for one task ``is_spread`` over several. The others are
+    shuffled just once, and the windows of each follow one another, in order, within a partition.
     """
 
     def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +106,22 @@ def format_conversations(
         for some in batched(windows, WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), WINDOWS)
 
+    def formatted(sections: DataFrame, is_spread: bool) -> DataFrame:
+        ordered = sections.sortWithinPartitions("conv_id", "section", "place")
+        return ordered.mapInArrow(format_batches, from_arrow_schema(WINDOWS)).withColumn("is_spread", F.lit(is_spread))
+
+    numbered = _numbered(turns)
+    (whole,) = numbered.wholes
+    windows = formatted(_sections(whole, history_turns, section_turns), is_spread=False)
+    if numbered.cut is None:
+        return windows
+    tasks = settings.shuffle_partitions(turns.sparkSession)
+    dealt = _sections(numbered.cut, history_turns, section_turns).repartition(tasks, "conv_id", "section")
+    return windows.union(formatted(dealt, is_spread=True))
+
+
+def _numbered(turns: DataFrame) -> Series:
+    """Each turn with its ``number`` from 1 and the ``system`` text in force."""
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.col("turn").isNull().alias("is_unnumbered"),
@@ -108,13 +129,17 @@ def format_conversations(
         arrays.whole_text("role").alias("role"),
         arrays.whole_text().alias("text"),
     )
-    series = Series.of(rows, ["conv_id"], ["is_unnumbered", "turn", "role", "text"])
+    sizes = rows.groupBy("conv_id").agg(F.ceil(F.sum(1 + F.octet_length("text") / TURN_BYTES)).alias("count"))
+    series = Series.of(rows, ["conv_id"], ["is_unnumbered", "turn", "role", "text"], sizes=sizes)
     in_force = running_last(F.when(F.col("role") == SYSTEM, F.col("text")))
-    numbered = series.with_running(number=running_count(), system=in_force).rows()
+    return series.with_running(number=running_count(), system=in_force)
+
+
+def _sections(numbered: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
+    """A section borrows its history from the one before, and its first turn brings the system text along."""
     place = F.col("number") - 1
-    # A section borrows its history from the one before, and its first turn brings the system text along.
     served = F.sequence(F.floor(place / section_turns), F.floor((place + history_turns) / section_turns))
-    sections = numbered.select(
+    return numbered.select(
         "conv_id",
         F.explode(served).alias("section"),
         place.alias("place"),
@@ -122,9 +147,6 @@ def format_conversations(
         "text",
         F.when((place % section_turns == 0) & (F.col("role") != SYSTEM), F.col("system")).alias("system"),
     )
-    dealt = sections.repartition(settings.shuffle_partitions(turns.sparkSession), "conv_id", "section")
-    ordered = dealt.sortWithinPartitions("conv_id", "section", "place")
-    return ordered.mapInArrow(format_batches, from_arrow_schema(WINDOWS))
 
 
 def _rendered(batches: Iterator[pa.RecordBatch], template: Template, count_tokens: TokenCounter) -> Iterator[dict]:
