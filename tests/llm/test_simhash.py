@@ -49,6 +49,12 @@ def test_every_neighbour_is_found_exactly_once(spark, radius):
     assert Counter((row.fingerprint, other) for row in rows for other in row.near) == expected
 
 
+def test_a_bucket_too_large_for_one_task_loses_no_neighbour(spark, tight_limits):
+    # All values of the ten lowest bits: each has 10 others at one bit, 45 at two and 120 at three.
+    counts = simhash.neighbour_counts(spark.range(2**10).toDF("fingerprint"))
+    assert sorted(counts.collect()) == [(value, 175, 1) for value in range(2**10)]
+
+
 @pytest.mark.parametrize(("count", "tables"), [(1000, 4), (10**6, 10), (10**8, 20), (10**10, 56)])
 def test_larger_corpora_get_longer_keys_that_still_miss_nothing(count, tables):
     masks, rng = simhash.table_masks(3, count), random.Random(1)

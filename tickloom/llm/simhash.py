@@ -11,6 +11,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.operators import skew
 from tickloom.sources.scratch import materialize
 
 BITS = 64
@@ -66,10 +67,13 @@ def neighbours(prints: DataFrame, radius: int = 3, chunk_size: int = 512) -> Dat
     masks = F.array(*(F.lit(mask).cast("bigint") for mask in table_masks(radius, distinct.count())))
     entries = distinct.select("fingerprint", F.posexplode(masks).alias("table", "mask"))
     entries = entries.select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
-    shared = entries.groupBy("table", "key").count().where(F.col("count") > 1)
-    crowded = entries.join(shared, ["table", "key"]).withColumn("chunks", F.ceil(F.col("count") / chunk_size))
+    bucket = ["table", "key"]
+    shared = materialize(entries.groupBy(*bucket).count().where(F.col("count") > 1))
+    hot = skew.hot_keys(shared, bucket)
+    crowded = skew.salted_join(entries, shared, bucket, "inner", hot, salt=F.hash("fingerprint"))
+    crowded = crowded.withColumn("chunks", F.ceil(F.col("count") / chunk_size))
     dealt = crowded.withColumn("chunk", F.pmod(F.xxhash64("fingerprint"), F.col("chunks")))
-    place = ["table", "key", "chunk"]
+    place = [*bucket, "chunk"]
     chunks = materialize(dealt.groupBy(*place, "chunks").agg(F.collect_list("fingerprint").alias("members")))
 
     visits = chunks.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
