@@ -69,7 +69,7 @@ class Vocabulary:
         decoder = (description.get("decoder") or {}).get("type")
         _require(decoder in (None, "ByteLevel"), f"the decoder {decoder}")
         self._separator = b"" if decoder else b" "
-        self._spellings = _spellings(ids | self._special_ids, as_bytes=decoder is not None)
+        self._spellings = spellings_by_id(ids | self._special_ids, as_bytes=decoder is not None)
 
     @classmethod
     def from_file(cls, path: str) -> "Vocabulary":
@@ -278,7 +278,7 @@ def _byte_alphabet() -> list[str]:
     return [chr(byte if chr(byte).isprintable() and byte != 32 else next(stand_ins)) for byte in range(256)]
 
 
-def _spellings(ids: dict[str, int], as_bytes: bool) -> pa.Array:
+def spellings_by_id(ids: dict[str, int], as_bytes: bool) -> pa.Array:
     """What each id decodes to, with null for unused ids and as a last entry."""
     byte_of = {letter: byte for byte, letter in enumerate(_byte_alphabet())}
     spellings: list[bytes | None] = [None] * (max(ids.values()) + 2)

@@ -5,11 +5,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import bpe, language, minhash, mixing, ppm, quality, search, warc
+from tickloom.llm import alignment, bpe, filter_audit, language, lines, minhash, mixing, ppm, quality, search, warc
+from tickloom.llm.tokenizer_pair import TokenizerPair
 from tickloom.operators import skew
 from tickloom.sources.scratch import scratch_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+# The letters by which the audit's report names the text filters.
+FILTER_LETTERS = {"short": "A", "repetitive": "B", "shouting": "C", "symbols": "D", "copy": "E"}
 # Weights at the start, middle and end of training. Their means are 5, 2 and 1: the heaviest sources
 # lead early on, the middling ones peak halfway, and the lightest ones gain towards the end.
 CURRICULUM = ((7.0, 5.0, 3.0), (1.0, 3.0, 1.0), (0.5, 1.0, 1.5))
@@ -29,6 +33,12 @@ def word_vocabulary(tokenizer_dir: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
 
 
+def aligned_tokenizers(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The byte-level and the SentencePiece tokenizer, from the given folder or else from that in ``TOKENIZER_DIR``."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair.from_files(*(os.path.join(folder, name) for name in ALIGNED_VOCABULARIES))
+
+
 def fit_language(documents: DataFrame) -> language.LanguageIdentifier:
     """A language identifier that has not seen the third of four folds."""
     return language.fit(documents.where(~in_fold(2, 4)))
@@ -127,3 +137,43 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, how many of them ten or more documents share, and a digest of the text without those."""
+    cleaned = lines.drop_common_lines(load(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), placed AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM placed
+), judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five text filters removes in each of their orders, good and toxic documents included."""
+    failures = filter_audit.text_failures(load(spark, data_dir, "documents")).withColumnsRenamed(FILTER_LETTERS)
+    labels = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    labelled = filter_audit.with_labels(failures, load(spark, data_dir, "labels"), **labels)
+    report = filter_audit.audit_orders(labelled, list(FILTER_LETTERS.values()), "source", list(labels))
+    return report.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual those links are in the corpus."""
+    aligned = alignment.align(load(spark, data_dir, "documents"), aligned_tokenizers())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
