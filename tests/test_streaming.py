@@ -113,7 +113,7 @@ def test_a_folder_is_flushed_when_a_hundred_messages_wait(spark, tmp_path):
     try:
         wait_for_flush(0)
         publish(99, "nearly")
-        time.sleep(6 * ingest.FOLDER_POLL_SECONDS)
+        time.sleep(6 * ingest.POLL_SECONDS)
         assert raw.read().count() == 1
         publish(1, "enough")
         wait_for_flush(1)

@@ -142,7 +142,7 @@ def _ingest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     topic, raw = _topic(spark, options), raw_table(spark, options.raw)
     rejects = ParquetTable(spark, options.rejects, schemas.REJECTS)
     if options.once:
-        ingest.ingest_quotes(topic.stream(), raw, rejects, options.progress).awaitTermination()
+        ingest.land_waiting(topic, raw, rejects, options.progress)
     else:
         flush = Flush(options.flush_messages, options.flush_seconds)
         ingest.run_loader(topic, raw, rejects, options.progress, _stop_on_signal(), flush)
@@ -180,6 +180,11 @@ def _archive_raw_history(spark: SparkSession, options: argparse.Namespace) -> No
     archiving.archive_raw_history(live, archive, options.cutoff)
 
 
+def _fold_flushes(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the raw table's small flushes into large files, in place and while it is in use."""
+    archiving.fold_flushes(ParquetTable(spark, options.raw, schemas.RAW))
+
+
 def _daily_member_panel(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write each index's members as known on each trading morning, with their closes and returns."""
     pages = ParquetTable(spark, options.pages, schemas.LISTING_PAGES).read()
@@ -274,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_repair_rejected_messages, rejects="the loader's folder of bad messages", raw=_RAW, output=_OUTPUT)
     archive = job(_archive_raw_history, raw="the raw table, a Parquet folder", archive="a Parquet folder for old rows")
     archive.add_argument("--cutoff", type=_instant, required=True, help="rows from before this time are old")
+    job(_fold_flushes, raw="the raw table, a Parquet folder")
     job(_daily_member_panel, pages="a Parquet folder of stored pages", bars=_BARS, output=_OUTPUT)
     job(_unused_folders, table="where a job keeps one table")
     takes_tickers(job(_poll_to_indicators, bars=_BARS, folder="where all stages keep their output"))

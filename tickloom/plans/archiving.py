@@ -1,7 +1,15 @@
-"""Keeping the raw table small by moving old rows to an archive."""
+"""Keeping the live raw table small: merging its flushes, and moving old rows to an archive.
+
+The loader and the streams that follow the table may run meanwhile. What replaces some pieces is
+written aside and checked against them, and then takes their place in one step. Their labels stay
+known, so none can land again. A run that was stopped is completed by the table's next writer.
+"""
 
 import logging
+import re
+from collections.abc import Iterable
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,68 +19,79 @@ from tickloom.operators.quotes import QUOTE_ORDER, with_event_time
 from tickloom.operators.skew import attach
 from tickloom.plans.checks import fingerprint, require_equal
 from tickloom.schemas import RAW_COLUMNS
-from tickloom.sources.appends import ParquetTable, piece_path
-from tickloom.sources.files import Location, save, unique_name
-from tickloom.sources.published import REPLACED
-from tickloom.sources.scratch import scratch_scope
+from tickloom.sources.appends import ParquetTable
+from tickloom.sources.files import save, unique_name
+from tickloom.sources.pieces import PREFIX
+from tickloom.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_READY, _PLAN = "_ready", "plan.json"
+_FOLDED = "folded"
+_PLACE = ("file", "row")
+
+
+def fold_flushes(live: ParquetTable) -> int:
+    """Merge the pieces that have come since the last fold into one of large files; returns how many.
+
+    The old files go to ``<live>/_replaced``, where a storage policy can expire them.
+    """
+    before = live.pieces.snapshot()
+    if len(small := [name for name in before.names if not name.startswith(PREFIX + _FOLDED)]) < 2:
+        return 0
+    rows = _read(live, small)
+    with live.pieces.home.draft() as draft:
+        save(rows.hint("rebalance"), draft.path)
+        require_equal("folded rows", fingerprint(rows), fingerprint(live.read_paths([f"{draft.path}/part-*"])))
+    live.pieces.rewrite(before, small, unique_name(_FOLDED), draft)
+    log.info("folded %d pieces of %s", len(small), live.path)
+    return len(small)
 
 
 def archive_raw_history(live: ParquetTable, archive: ParquetTable, cutoff: datetime) -> int:
     """Move the rows from before ``cutoff``, or without a readable time, to the archive; returns how many.
 
     Each symbol's last 19 such rows stay, so later moving averages are the same without the archive.
-    Both parts are written aside and checked against the input before anything changes, and a run
-    that was stopped is completed by the next. The files that were read then leave the live table
-    for ``<archive>/_replaced``, where a storage policy can expire them.
-
-    The loader may go on meanwhile. A stream that follows the live table would take the rewritten
-    rows for new ones, so it has to start afresh.
+    Only pieces with rows to move are rewritten. Their old files leave the live table for
+    ``<archive>/_replaced``, where a storage policy can expire them. Both tables share a file system.
     """
-    home = Location(live.spark, archive.path)
-    _complete(live, home)
-    if not (pieces := [name for name in Location(live.spark, live.path).names() if not name.startswith(("_", "."))]):
+    before, home = live.pieces.snapshot(), live.pieces.home
+    if not before.names:
         return 0
-    rows = live.read_paths([f"{live.path}/{name}" for name in pieces])
-    draft = home.new_folder("_draft")
-    with scratch_scope():
-        marked = _with_is_moved(rows, cutoff)
-        if not (count := marked.where("is_moved").count()):
+    with scratch_scope(), home.draft() as draft:
+        aged = _aged(_read(live, before.names), cutoff)
+        needed = materialize(_still_needed(aged))
+        piece = F.get(F.split("file", "/+"), len(re.split("/+", home.qualified())))
+        per_piece = _marked(aged, needed).where("is_moved").groupBy(piece).count()
+        if not (moving := {unquote(name): count for name, count in per_piece.collect()}):
             return 0
-        save(marked.where("is_moved").select(*RAW_COLUMNS), f"{draft.path}/moved")
-        save(marked.where("NOT is_moved").select(*RAW_COLUMNS), f"{draft.path}/kept")
-    require_equal("live plus archived rows", fingerprint(rows), fingerprint(live.read_paths([draft.path])))
-    draft.add_json(_PLAN, {"label": unique_name("archived"), "pieces": pieces})
-    draft.move_to(home / _READY)
-    _complete(live, home)
-    log.info("moved %d rows to %s", count, archive.path)
-    return count
-
-
-def _with_is_moved(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    place = {"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")}
-    timed = with_event_time(rows.withColumns(place))
-    is_old = ~(F.col("event_time") >= cutoff).eqNullSafe(True)
+        rows = _read(live, moving)
+        save(_marked(_aged(rows, cutoff), needed).select(*RAW_COLUMNS, "is_moved"), draft.path, partitionBy="is_moved")
+        (kept := draft / "is_moved=false").make_folder()
+        written = live.read_paths([kept.path, f"{draft.path}/is_moved=true"])
+        require_equal("live plus archived rows", fingerprint(rows), fingerprint(written))
+    # If no rename leads to the archive, this fails before anything has changed.
+    (draft / "is_moved=true").move_to(moved := archive.pieces.home.new_folder("_draft"))
+    live.pieces.rewrite(before, sorted(moving), unique_name("archiving"), kept, (moved, archive.pieces.home))
+    draft.remove()
+    log.info("moved %d rows of %d pieces to %s", sum(moving.values()), len(moving), archive.path)
+    return sum(moving.values())
+
+
+def _read(table: ParquetTable, names: Iterable[str]) -> DataFrame:
+    return table.read_paths([f"{table.path}/{name}" for name in names])
+
+
+def _aged(rows: DataFrame, cutoff: datetime) -> DataFrame:
+    placed = rows.withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+    return with_event_time(placed).withColumn("is_old", ~(F.col("event_time") >= cutoff).eqNullSafe(True))
+
+
+def _still_needed(aged: DataFrame) -> DataFrame:
     # Each task passes on only its own last rows of a symbol, so a busy one gathers nowhere.
-    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, (*QUOTE_ORDER, *place))))
-    needed = timed.where(is_old).withColumn("from_end", from_end).where(F.col("from_end") < LONG_ROWS)
-    marked = attach(timed, needed.select(*place, "from_end"), list(place), "left")
-    return marked.withColumn("is_moved", is_old & F.col("from_end").isNull())
-
-
-def _complete(live: ParquetTable, home: Location) -> None:
-    """Carry out a checked plan. Every step is a rename that is passed over if it has been done."""
-    if not (ready := home / _READY).exists():
-        return
-    plan, table = (ready / _PLAN).read_json(), Location(live.spark, live.path)
-    moves = [(ready / "moved", piece_path(home.path, plan["label"]))]
-    moves += [(table / name, f"{ready.path}/{name}") for name in plan["pieces"]]
-    moves += [(ready / "kept", piece_path(live.path, plan["label"]))]
-    for source, target in moves:
-        if source.exists():
-            source.move_to(Location(live.spark, target))
-    (home / REPLACED).make_folder()
-    ready.move_to(home / REPLACED / plan["label"])
+    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, (*QUOTE_ORDER, *_PLACE))))
+    return aged.where("is_old").select(*_PLACE, from_end.alias("from_end")).where(F.col("from_end") < LONG_ROWS)
+
+
+def _marked(aged: DataFrame, needed: DataFrame) -> DataFrame:
+    marked = attach(aged, needed, _PLACE, "left", stored=True)
+    return marked.withColumn("is_moved", F.col("is_old") & F.col("from_end").isNull())

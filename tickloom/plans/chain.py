@@ -37,13 +37,13 @@ def poll_to_indicators(symbols: DataFrame, bars: DataFrame, folder: str) -> Chai
     raw, processed = raw_table(spark, f"{folder}/raw"), processed_table(spark, f"{folder}/processed")
     rejects = ParquetTable(spark, f"{folder}/rejects", schemas.REJECTS)
 
-    polled_up_to = max(topic.labels(), default="")
+    polled_up_to = topic.pieces.state()["label"] or ""
     if dates := [day for day in trading_dates(bars) if day.isoformat() > polled_up_to]:
         polls = fan_out(closing_polls(bars, dates), symbols.select("symbol"), "symbol", salt_by="poll_date")
         publish_quotes(polls, topic, label=dates[-1].isoformat())
 
     ingest_quotes(topic.stream(), raw, rejects, f"{folder}/progress").awaitTermination()
-    sent, landed, rejected = sum(map(topic.count, topic.labels())), raw.read().count(), rejects.read().count()
+    sent, landed, rejected = topic.count(), raw.read().count(), rejects.read().count()
     require_equal("landed plus rejected messages", sent, landed + rejected)
 
     if not run_times(processed) or (stored := read_latest_run(processed).count()) != landed:

@@ -14,13 +14,13 @@ from tickloom.operators.quality import lost_quotes, missing_bars
 from tickloom.operators.quotes import latest_bar_versions, validate_quotes, with_event_time
 from tickloom.operators.sketches import daily_bar_sketches
 from tickloom.plans.checks import counts_by, fingerprint, require_equal
-from tickloom.schemas import BAR_VALUES, RAW_COLUMNS
-from tickloom.sources.appends import ParquetTable
-from tickloom.sources.files import save, unique_name
+from tickloom.schemas import BAR_VALUES, QUOTE_VALUES, RAW_COLUMNS
+from tickloom.sources.appends import ParquetTable, save_by_date
+from tickloom.sources.files import unique_name
 from tickloom.sources.published import PublishedFolder
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendTable, append_raw
-from tickloom.sources.versioned import NO_VALUE, VersionedTable, replace_table
+from tickloom.sources.versioned import VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -61,13 +61,14 @@ def write_latest_versions(raw: DataFrame, output: str) -> VersionsReport:
 
 
 def recover_lost_messages(records: DataFrame, raw: AppendTable) -> DataFrame:
-    """Land the valid quotes on the topic that the raw table lacks, and return them."""
-    return _land(lost_quotes(valid_messages(decode_message(spread(records))), raw.read()), raw, "recovery")
+    """Land the valid quotes on the topic that the raw table and its archives lack, and return them."""
+    valid = valid_messages(decode_message(spread(records)))
+    return _land(lost_quotes(valid, raw.history(*QUOTE_VALUES)), raw, "recovery")
 
 
 def backfill_missing_bars(bars: DataFrame, raw: AppendTable) -> DataFrame:
-    """Land the provider's bars for the minutes that polling missed, and return them."""
-    return _land(missing_bars(raw.read(), bars), raw, "backfill")
+    """Land the provider's bars for the minutes that the raw table and its archives lack, and return them."""
+    return _land(missing_bars(raw.history("symbol", "record_time"), bars), raw, "backfill")
 
 
 def _land(quotes: DataFrame, raw: AppendTable, purpose: str) -> DataFrame:
@@ -94,13 +95,12 @@ def compact_raw_table(raw: DataFrame, output: str) -> DataFrame:
     unreadable times. The table replaces the earlier one only once it has been checked against the source.
     """
     raw, folder = raw.select(*RAW_COLUMNS), PublishedFolder(raw.sparkSession, output)
-    day = F.coalesce(session_date(parse_event_time(F.col("record_time"))).cast("string"), F.lit(NO_VALUE))
 
     def read(path: str) -> DataFrame:
         return ParquetTable(raw.sparkSession, path, schemas.RAW).read()
 
     def write(draft: str) -> None:
-        save(raw.withColumn("date", day).hint("rebalance", "date"), draft, partitionBy="date")
+        save_by_date(raw, draft, session_date(parse_event_time(F.col("record_time"))))
         require_equal("compacted rows", fingerprint(raw), fingerprint(read(draft)))
 
     folder.replace(write)

@@ -1,42 +1,19 @@
-"""Append-only folders in which each labelled piece lands exactly once."""
+"""Append-only Parquet tables."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom import settings
-from tickloom.sources.files import Location, save
-
-_PREFIX = "batch="
-
-
-def append_once(spark: SparkSession, folder: str, label: str, write: Callable[[str], None]) -> None:
-    """Have ``write`` fill the subfolder ``batch=<label>``, unless that is there already.
-
-    It writes under a hidden name that is then renamed, so readers see all of a piece or none,
-    and a job that is run again after a failure cannot add a second copy.
-    """
-    root = Location(spark, folder)
-    target = root / f"{_PREFIX}{label}"
-    if not target.exists():
-        draft = root.new_folder("_draft")
-        write(draft.path)
-        draft.move_to(target)
-
-
-def appended_labels(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted labels of a folder's complete pieces."""
-    return [name.removeprefix(_PREFIX) for name in Location(spark, folder).names(_PREFIX)]
+from tickloom.sources.files import save
+from tickloom.sources.following import follow, parquet_rows
+from tickloom.sources.pieces import Pieces
 
-
-def piece_path(folder: str, label: str | None) -> str:
-    """Where the piece with this label is; without a label, where all of them are."""
-    return folder if label is None else f"{folder}/{_PREFIX}{label}"
+NO_VALUE = "none"
 
 
 def stream_options(spark: SparkSession) -> dict[str, object]:
-    """How a file stream reads a folder of pieces."""
+    """How Spark's file source reads a folder."""
     return {"recursiveFileLookup": True, "maxBytesPerTrigger": settings.max_batch_bytes(spark)}
 
 
@@ -45,36 +22,63 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def save_by_date(rows: DataFrame, path: str, date: Column) -> None:
+    """Write large files into the folders ``date=<date>`` and ``date=none``. A crowded date gets many tasks."""
+    dated = rows.withColumn("date", F.coalesce(date.cast("string"), F.lit(NO_VALUE)))
+    save(dated.hint("rebalance", "date"), path, partitionBy="date")
+
+
 class ParquetTable:
-    """An append-only table in a folder, which any Parquet reader can read."""
+    """An append-only table in a folder, which any Parquet reader can read. With ``date``, pieces have date folders."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, str(path), schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, date: Column | None = None):
+        self.spark, self.path, self.schema, self._date = spark, str(path), schema, date
+        self.pieces = Pieces(spark, path)
 
     def create_if_absent(self) -> None:
         """Start the table with a file that holds only its schema. Existing rows are kept."""
-        if not Location(self.spark, self.path).names():
+        if not (self.pieces.journal.settle().number or self.pieces.home.visible_names()):
             self.append_once(no_rows(self.spark, self.schema), "schema")
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        append_once(self.spark, self.path, label, lambda draft: save(rows, draft))
+        """Append rows in one step, unless this label has landed before, even if its rows have since been moved."""
+        if self._date is None:
+            self.pieces.append_once(label, lambda draft: save(rows, draft))
+        else:
+            self.pieces.append_once(label, lambda draft: save_by_date(rows, draft, self._date))
 
     def labels(self) -> list[str]:
-        return appended_labels(self.spark, self.path)
+        return self.pieces.labels()
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows of one piece, or all rows, including those that other writers put there."""
-        return self.read_paths([piece_path(self.path, label)])
+        if label is not None:
+            return self.read_paths([self.pieces.path_of(label)])
+        return self.pieces.read(self.read_paths) if self.pieces.home.is_folder() else self.read_paths([self.path])
+
+    def select(self, *columns: str) -> DataFrame:
+        """Some columns of all rows."""
+        return self.read().select(*columns)
+
+    def history(self, *columns: str) -> DataFrame:
+        """Some columns of all rows that ever landed, including those that have moved to archives."""
+        archives = self.pieces.state()["archives"]
+        rows = self.select(*columns)
+        return rows.union(self.read_paths(archives).select(*columns)) if archives else rows
 
     def read_paths(self, paths: list[str]) -> DataFrame:
         """The rows of some files or folders with this table's schema."""
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
     def stream(self) -> DataFrame:
-        """The table as a stream from its start."""
-        reader = self.spark.readStream.schema(self.schema).options(**stream_options(self.spark))
-        location = Location(self.spark, self.path)
-        if location.exists() and not location.is_folder():
+        """The table as a stream, which folding and archiving leave undisturbed.
+
+        A folder that only other programs write has no journal to follow, and is listed instead.
+        """
+        home, reader = self.pieces.home, self.spark.readStream.schema(self.schema).options(**stream_options(self.spark))
+        if home.exists() and not home.is_folder():
             # A file stream takes a single file only in the form of a pattern.
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
-        return reader.parquet(self.path)
+        if not self.pieces.journal.last().number and home.exists():
+            return reader.parquet(self.path)
+        return follow(self.spark, self.pieces, self.schema, parquet_rows)

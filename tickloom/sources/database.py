@@ -86,6 +86,10 @@ class SqlTable:
         """A snapshot of all rows, fetched once so that later steps neither burden nor race the database."""
         return materialize(self.scan())
 
+    def history(self, *columns: str) -> DataFrame:
+        """Some columns of all rows that ever landed. A SQL table has no archives."""
+        return self.read().select(*columns)
+
     def scan(self) -> DataFrame:
         """The rows as they are when an action runs, in one about equal share per connection."""
         starts = ["1 = 1", *self._share_starts(), "1 = 0"]

@@ -1,12 +1,21 @@
 """Paths on any file system that Spark can reach: local, HDFS or an object store."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
 from typing import Any
+from urllib.parse import urlsplit
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 _TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
+# Spark and other Parquet readers pass over names that start so.
+_HIDDEN = ("_", ".")
 
 
 def unique_name(prefix: str) -> str:
@@ -26,6 +35,11 @@ def save(rows: DataFrame, path: str, **options: Any) -> None:
     rows.write.save(path, **{"format": "parquet", **options})
 
 
+def _resolved(folder: str, name: str) -> str:
+    """A name inside a folder, unless it is a qualified path itself."""
+    return name if re.match(r"[A-Za-z][\w+.-]*:/", name) else f"{folder}/{name}"
+
+
 class Location:
     """A file or folder. Only names and small notes pass through it; Spark moves the data."""
 
@@ -37,7 +51,7 @@ class Location:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return Location(self._spark, _resolved(self.path, name))
 
     def qualified(self) -> str:
         """The path with its scheme and from the root, as another process would need it."""
@@ -56,11 +70,16 @@ class Location:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def visible_names(self) -> list[str]:
+        """The sorted names in this folder that readers do not pass over."""
+        return [name for name in self.names() if not name.startswith(_HIDDEN)]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def move_to(self, target: "Location") -> None:
         """Give this file or folder its final name, which must still be free."""
+        target._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"{target.path} was written by someone else")
 
@@ -71,20 +90,32 @@ class Location:
         finally:
             stream.close()
 
-    def add_json(self, name: str, value: Any) -> None:
-        """Add a note to this folder. It appears complete or not at all."""
-        draft = self / unique_name("_draft")
-        stream = self._files.create(draft._path, False)
+    def write_json(self, value: Any) -> None:
+        stream = self._files.create(self._path, False)
         try:
             stream.write(json.dumps(value, indent=1).encode())
         finally:
             stream.close()
+
+    def add_json(self, name: str, value: Any) -> None:
+        """Add a note to this folder. It appears complete or not at all."""
+        (draft := self / unique_name("_draft")).write_json(value)
         draft.move_to(self / name)
 
     def new_folder(self, prefix: str) -> "OwnFolder":
         """Choose a fresh name inside this folder, for data that this run may remove again."""
         return OwnFolder(self._spark, f"{self.path}/{unique_name(prefix)}")
 
+    @contextmanager
+    def draft(self) -> Iterator["OwnFolder"]:
+        """A hidden folder to fill, which goes again if the block fails."""
+        draft = self.new_folder("_draft")
+        try:
+            yield draft
+        except Exception:
+            draft.remove()
+            raise
+
 
 class OwnFolder(Location):
     """A folder made by this run: the only kind of path that the library ever removes."""
@@ -95,3 +126,52 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+class ArrowLocation:
+    """A qualified path, read with PyArrow. Python workers have no way to Spark's own file systems."""
+
+    def __init__(self, path: str, systems: dict[str, tuple[fs.FileSystem, str]] | None = None):
+        self.path, self._systems = path, {} if systems is None else systems
+
+    def __truediv__(self, name: str) -> "ArrowLocation":
+        return ArrowLocation(_resolved(self.path, name), self._systems)
+
+    def _split(self) -> tuple[fs.FileSystem, str]:
+        scheme, authority = urlsplit(self.path)[:2]
+        inside = self.path.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+        if (root := f"{re.sub('^s3[an]$', 's3', scheme)}://{authority}/") not in self._systems:
+            self._systems[root] = fs.FileSystem.from_uri(root)
+        files, bucket = self._systems[root]
+        return files, bucket.rstrip("/") + inside
+
+    def _info(self) -> fs.FileInfo:
+        files, name = self._split()
+        return files.get_file_info(name)
+
+    def exists(self) -> bool:
+        return self._info().type != fs.FileType.NotFound
+
+    def modified_at(self) -> datetime:
+        return self._info().mtime
+
+    def file_sizes(self) -> dict[str, int]:
+        """The visible files at or below this path, by what follows it in theirs."""
+        if (info := self._info()).is_file:
+            return {"": info.size}
+        files, name = self._split()
+        below = files.get_file_info(fs.FileSelector(name, recursive=True))
+        sizes = sorted((info.path.removeprefix(name), info.size) for info in below if info.is_file)
+        return {rest: size for rest, size in sizes if not any(step.startswith(_HIDDEN) for step in rest.split("/"))}
+
+    def open(self) -> pa.NativeFile:
+        files, name = self._split()
+        return files.open_input_file(name)
+
+    def open_decompressed(self) -> pa.NativeFile:
+        files, name = self._split()
+        return files.open_input_stream(name)
+
+    def read_json(self) -> Any:
+        with self.open() as file:
+            return json.loads(file.read())

@@ -1,8 +1,6 @@
 """Folders that any reader can read by their path, and whose content is replaced as a whole.
 
-New content is written aside and checked. One rename marks it as ready, and two more put it in
-place, so a run that is stopped is completed by the next. Nothing is deleted: what was replaced
-is kept under ``_replaced``, for readers that are still at it and for a storage policy to expire.
+Nothing is deleted: what was replaced is kept under ``_replaced``, for a storage policy to expire.
 """
 
 from collections.abc import Callable
@@ -10,47 +8,34 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from tickloom.sources.files import Location, unique_name
+from tickloom.sources.journal import REPLACED, Journal, Note
 
-REPLACED = "_replaced"
-
-
-def retire(folder: Location, home: Location) -> None:
-    """Set a folder aside under ``home``, if it is there."""
-    if folder.exists():
-        (home / REPLACED).make_folder()
-        folder.move_to(home / REPLACED / unique_name(folder.name))
+_CURRENT = "current"
 
 
 def replaced_folders(spark: SparkSession, home: str) -> list[str]:
-    """What earlier runs published under ``home`` and later ones replaced."""
+    """What earlier runs put under ``home`` and later ones replaced."""
     return [f"{home}/{REPLACED}/{name}" for name in (Location(spark, home) / REPLACED).names()]
 
 
 class PublishedFolder:
-    """The folder ``<home>/current``. It has one writer at a time."""
+    """The folder ``<home>/current``."""
 
     def __init__(self, spark: SparkSession, home: str):
         self._home = Location(spark, home)
-        self._current, self._ready = self._home / "current", self._home / "_ready"
-        self.path = self._current.path
+        self._journal = Journal(self._home)
+        self.path = (self._home / _CURRENT).path
 
     def exists(self) -> bool:
-        return self._current.exists()
+        return (self._home / _CURRENT).exists()
 
     def replace(self, write: Callable[[str], None]) -> None:
         """Publish what ``write`` puts at the path that it is given. If it raises, nothing changes."""
-        self.complete()
-        draft = self._home.new_folder("_draft")
-        try:
+        with self._home.draft() as draft:
             write(draft.path)
-        except Exception:
-            draft.remove()
-            raise
-        draft.move_to(self._ready)
-        self.complete()
+        retired = [(_CURRENT, f"{REPLACED}/{unique_name(_CURRENT)}")]
+        self._journal.update(lambda _: Note(moves=[*(retired if self.exists() else []), (draft.name, _CURRENT)]))
 
     def complete(self) -> None:
         """Put content in place that was ready when its writer was stopped."""
-        if self._ready.exists():
-            retire(self._current, self._home)
-            self._ready.move_to(self._current)
+        self._journal.settle()

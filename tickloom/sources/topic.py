@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tickloom import schemas
 from tickloom.operators.messages import bar_to_message, encode_message, message_to_raw
-from tickloom.sources.appends import append_once, appended_labels, piece_path, stream_options
+from tickloom.sources.appends import stream_options
 from tickloom.sources.clients import ClientSettings
-from tickloom.sources.files import Location
+from tickloom.sources.following import Flush, follow, line_records
+from tickloom.sources.pieces import Pieces
 
 # Kafka producer settings: leader acknowledgement, small gzip batches and a few retries.
 PRODUCER_OPTIONS = {
@@ -26,15 +27,6 @@ PRODUCER_OPTIONS = {
 _KAFKA_PREFIX = "kafka://"
 _SERVERS = "kafka.bootstrap.servers"
 _OFFSET_BITS = 48
-_COUNT_NOTE = "_count.json"
-
-
-@dataclass(frozen=True)
-class Flush:
-    """A running loader flushes once ``messages`` are waiting, and after ``seconds`` at the latest."""
-
-    messages: int = 100
-    seconds: int = 10
 
 
 @dataclass(frozen=True)
@@ -70,7 +62,11 @@ class KafkaTopic:
         """All records that the brokers still hold."""
         return kafka_records(self.spark.read.format("kafka").options(**self.reader_options(None)).load())
 
-    def stream(self, flush: Flush | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
+        return self.flushes(None)
+
+    def flushes(self, flush: Flush | None) -> DataFrame:
+        """The loader's stream, which holds a batch back until ``flush`` is due."""
         return kafka_records(self.spark.readStream.format("kafka").options(**self.reader_options(flush)).load())
 
 
@@ -82,42 +78,46 @@ def kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
 class MessageFolder:
     """A folder with one message per line. Lines have no id, and count as sent when their file was."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path, self.pieces = spark, path, Pieces(spark, path)
 
     def publish(self, values: DataFrame, label: str) -> None:
-        """Write exactly once under the label, with a note of the number of messages."""
+        """Write exactly once under the label, and count the messages for readers."""
 
-        def write(draft: str) -> None:
+        def write(draft: str) -> int:
             written = Observation()
             values.observe(written, F.count("*").alias("count")).write.option("compression", "gzip").text(draft)
-            Location(self.spark, draft).add_json(_COUNT_NOTE, written.get["count"])
+            return written.get["count"]
 
-        append_once(self.spark, self.path, label, write)
+        self.pieces.append_once(label, write)
 
-    def count(self, label: str) -> int:
-        """The messages published under a label, without reading them; 0 if their writer left no note."""
-        note = Location(self.spark, piece_path(self.path, label)) / _COUNT_NOTE
-        return note.read_json() if note.exists() else 0
+    def count(self) -> int:
+        """All messages that were published, without reading them."""
+        return self.pieces.state()["count"]
 
     def labels(self) -> list[str]:
-        return appended_labels(self.spark, self.path)
+        return self.pieces.labels()
 
     def stream(self) -> DataFrame:
-        Location(self.spark, self.path).make_folder()
+        """The records by Spark's file source, which needs only read access but lists the folder for every batch."""
+        self.pieces.home.make_folder()
         return _line_records(self.spark.readStream.options(**stream_options(self.spark)).text(self.path))
 
+    def flushes(self, flush: Flush | None) -> DataFrame:
+        """The loader's stream. Its offsets count messages, so it can hold a batch back until ``flush`` is due."""
+        return follow(self.spark, self.pieces, schemas.TOPIC_RECORDS, line_records, flush)
+
     def read(self) -> DataFrame:
         """All records in the folder."""
         return _line_records(self.read_lines())
 
     def read_lines(self, label: str | None = None) -> DataFrame:
         """The messages published under one label, or all, as text."""
-        return self.spark.read.option("recursiveFileLookup", "true").text(piece_path(self.path, label))
+        path = self.path if label is None else self.pieces.path_of(label)
+        return self.spark.read.option("recursiveFileLookup", "true").text(path)
 
     def read_quotes(self, label: str | None = None) -> DataFrame:
         """Messages that this library published, decoded without any checks."""

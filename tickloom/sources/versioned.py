@@ -1,8 +1,8 @@
 """Parquet tables that can be changed in place without a moment in which rows are missing.
 
 Spark's overwrite mode deletes before it writes. Here every change is written to a new folder
-and takes effect when a small version note, which lists the folders of each partition, is
-added. A job that stops half-way leaves the previous version intact. The note also carries the
+and takes effect when a note that lists the folders of each partition is added to the table's
+journal. A job that stops half-way leaves the previous version intact. The note also carries the
 writer's progress marks, so data and progress always move together. A table has one writer at a
 time.
 """
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.sources.appends import no_rows
+from tickloom.sources.appends import NO_VALUE, no_rows
 from tickloom.sources.files import Location, OwnFolder, save
+from tickloom.sources.journal import Journal, Note
 from tickloom.sources.scratch import materialize
 
-NO_VALUE = "none"
+# Partitions whose names start so hold a writer's state. They change with the rows, but are read only by name.
+STATE = "state_"
 # How long a replaced folder stays for readers that started before it was replaced.
 RETENTION_SECONDS = 3600
 # Appending to a partition with this many folders first rewrites it as one.
@@ -58,22 +60,24 @@ class VersionedTable:
         self._written: dict[str, OwnFolder] = {}
         self._unused_since: dict[str, float] = {}
 
-        notes = (self._root / "_versions").names("v")
-        if not notes and schema is None:
+        self._journal = Journal(self._root)
+        note = self._journal.last()
+        if not note.number and (self._root / "_versions").exists():
+            raise ValueError(f"{path} was written by tickloom 0.1; build it again at a new location")
+        if not note.number and schema is None:
             raise FileNotFoundError(f"there is no table at {path}")
-        note = (self._root / f"_versions/{notes[-1]}").read_json() if notes else {}
-        self.version: int = note.get("version", 0)
-        self.marks: dict[str, Any] = note.get("marks", {})
-        self._partitions: dict[str, dict] = note.get("partitions", {})
+        self.version = note.number
+        self.marks: dict[str, Any] = note.state.get("marks", {})
+        self._partitions: dict[str, dict] = note.state.get("partitions", {})
         if schema is None:
-            self.schema = StructType.fromJson(note["schema"])
+            self.schema = StructType.fromJson(note.state["schema"])
         else:
             self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     @property
     def partitions(self) -> list[str]:
-        """The names of the partitions that have files."""
-        return sorted(name for name, entry in self._partitions.items() if entry["folders"])
+        """The names of the partitions that have files, apart from the writer's state."""
+        return sorted(name for name, it in self._partitions.items() if it["folders"] and not name.startswith(STATE))
 
     def partitions_named(self, values: DataFrame) -> list[str]:
         """The stored partitions that a single column of values names."""
@@ -120,12 +124,12 @@ class VersionedTable:
         folders = self._write(rows)
         self._commit({*partitions, *folders}, folders, marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows and leave the stored ones as they are."""
-        crowded = [name for name in self.partitions if len(self.folders([name])) >= MAX_FOLDERS]
+    def append(self, rows: DataFrame, marks: Marks | None = None, replacing: Iterable[str] = ()) -> None:
+        """Add rows and leave the stored ones as they are, except in the partitions that they are ``replacing``."""
+        crowded = [name for name in self.partitions if len(self._partitions[name]["folders"]) >= MAX_FOLDERS]
         if crowded:
             self.replace(self.read(crowded), crowded)
-        self._commit((), self._write(rows), marks)
+        self._commit(replacing, self._write(rows), marks)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> None:
         """Combine new rows with the stored ones of their partitions.
@@ -142,7 +146,8 @@ class VersionedTable:
     def derive(self, source: "VersionedTable", compute: Callable[[DataFrame], DataFrame]) -> None:
         """Recompute the partitions that changed in an equally partitioned table since last time."""
         seen = self.marks.get("source_version", 0)
-        changed = [name for name, entry in source._partitions.items() if entry["version"] > seen]
+        entries = source._partitions.items()
+        changed = [name for name, entry in entries if entry["version"] > seen and not name.startswith(STATE)]
         if changed or not self.version:
             self.replace(compute(source.read(changed)), changed, {"source_version": source.version})
 
@@ -176,14 +181,9 @@ class VersionedTable:
         for name, folder in added.items():
             kept = partitions[name]["folders"] if name in partitions else []
             partitions[name] = {"version": version, "folders": [*kept, folder]}
-        note = {
-            "version": version,
-            "marks": self.marks | dict(marks or {}),
-            "schema": self.schema.jsonValue(),
-            "partitions": partitions,
-        }
-        (self._root / "_versions").add_json(f"v{version:012d}.json", note)
-        self.version, self.marks, self._partitions = version, note["marks"], partitions
+        state = {"marks": self.marks | dict(marks or {}), "schema": self.schema.jsonValue(), "partitions": partitions}
+        self._journal.add(Note(number=self.version), Note(state=state))
+        self.version, self.marks, self._partitions = version, state["marks"], partitions
         self._remove_expired()
 
     def _use_counts(self) -> Counter:

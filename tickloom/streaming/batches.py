@@ -15,6 +15,8 @@ from tickloom.sources.files import Location
 from tickloom.sources.scratch import scratch_scope
 from tickloom.sources.versioned import Marks, VersionedTable
 
+WAIT_SECONDS = 0.2
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,7 +45,7 @@ def start_batches(
     stream: DataFrame,
     handle: Callable[[Batch], None],
     checkpoint: str,
-    every_seconds: int | None = None,
+    every_seconds: float | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start from the position saved at ``checkpoint``, or from the beginning if there is none.
@@ -61,15 +63,19 @@ def start_batches(
     return writer.foreachBatch(run).trigger(**trigger).start()
 
 
-def run_until(query: StreamingQuery, stop: Event) -> None:
+def run_until(query: StreamingQuery, stop: Event, meanwhile: Callable[[], None] = lambda: None) -> None:
     """Let a query run until ``stop`` is set and the batch then under way is done. A failure is raised."""
 
     def last_batch() -> int | None:
         return query.lastProgress and query.lastProgress["batchId"]
 
-    while not stop.is_set() and not query.awaitTermination(1):
-        pass
-    finished = last_batch()
-    while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(1):
-        pass
-    query.stop()
+    try:
+        while not stop.is_set() and not query.awaitTermination(WAIT_SECONDS):
+            meanwhile()
+        finished = last_batch()
+        while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(WAIT_SECONDS):
+            pass
+        if failure := query.exception():
+            raise failure
+    finally:
+        query.stop()

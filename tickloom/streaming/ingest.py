@@ -17,13 +17,15 @@ from tickloom.schemas import BAR_VALUES
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import AppendTable, append_raw
-from tickloom.sources.topic import Flush, KafkaTopic, MessageFolder, Topic
+from tickloom.sources.topic import Flush, MessageFolder, Topic
 from tickloom.sources.versioned import VersionedTable
 from tickloom.streaming.batches import Batch, run_until, start_batches
 
 log = logging.getLogger(__name__)
 
-FOLDER_POLL_SECONDS = 0.5
+POLL_SECONDS = 0.5
+# A loader spends at most this share of its time listing a folder for the files of other programs.
+LISTING_SHARE = 0.01
 
 
 def _stored(decoded: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def ingest_quotes(
     raw: AppendTable,
     rejects: ParquetTable,
     checkpoint: str,
-    every_seconds: int | None = None,
+    every_seconds: float | None = None,
 ) -> StreamingQuery:
     """Land each valid message in the raw table and each other one in ``rejects``, exactly once.
 
@@ -58,34 +60,30 @@ def ingest_quotes(
     return start_batches(records, flush, checkpoint, every_seconds)
 
 
+def land_waiting(topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoint: str) -> None:
+    """Land the messages that are on the topic now, from where any earlier loader with this checkpoint stopped."""
+    ingest_quotes(topic.flushes(None), raw, rejects, checkpoint).awaitTermination()
+
+
 def run_loader(
     topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoint: str, stop: Event, flush: Flush = Flush()
 ) -> None:
-    """Keep landing messages until ``stop`` is set, then land those still waiting.
+    """Keep landing messages in one long-lived query until ``stop`` is set, then land those still waiting.
 
-    A flush takes all that waits, so a backlog is not cut into small ones.
+    The source holds a batch back until it is due. A flush takes all that waits, so a backlog is not
+    cut into small ones. Files that other programs put into a folder have no count, and wait for the timer.
     """
+    next_search = 0.0
+
+    def look_for_loose_files() -> None:
+        nonlocal next_search
+        if isinstance(topic, MessageFolder) and (start := time.monotonic()) >= next_search:
+            topic.pieces.take_in()
+            next_search = start + max(flush.seconds, (time.monotonic() - start) / LISTING_SHARE)
 
-    def land_waiting() -> None:
-        ingest_quotes(topic.stream(), raw, rejects, checkpoint).awaitTermination()
-
-    if isinstance(topic, KafkaTopic):
-        # The connector holds a batch back until it is due, so it can be asked often.
-        run_until(ingest_quotes(topic.stream(flush), raw, rejects, checkpoint, every_seconds=1), stop)
-    else:
-        while not stop.is_set():
-            taken = set(topic.labels())
-            land_waiting()
-            _wait_until_due(topic, taken, flush, stop)
-    land_waiting()
-
-
-def _wait_until_due(folder: MessageFolder, taken: set[str], flush: Flush, stop: Event) -> None:
-    """Spark's file source cannot count messages, so the notes of the pieces that arrive are added up here."""
-    deadline, waiting = time.monotonic() + flush.seconds, 0
-    while waiting < flush.messages and time.monotonic() < deadline and not stop.wait(FOLDER_POLL_SECONDS):
-        arrived = set(folder.labels()) - taken
-        waiting, taken = waiting + sum(map(folder.count, arrived)), taken | arrived
+    query = ingest_quotes(topic.flushes(flush), raw, rejects, checkpoint, every_seconds=POLL_SECONDS)
+    run_until(query, stop, meanwhile=look_for_loose_files)
+    land_waiting(topic, raw, rejects, checkpoint)
 
 
 def message_bars(spark: SparkSession, path: str) -> VersionedTable:
