@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from html.parser import HTMLParser
+from itertools import count, product
 
 import pyarrow.parquet as pq
 
@@ -181,6 +182,46 @@ def first_table(page: str | None) -> list[list[str]]:
     return [[" ".join(cell.split()) for cell in row] for row in parser.rows]
 
 
+class _OuterTables(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.tables, self.depth, self.texts = [], 0, []
+
+    def handle_starttag(self, tag, attrs):
+        self.depth += tag == "table"
+        if self.depth == 1 and tag == "table":
+            self.tables.append([])
+        elif self.depth == 1 and tag == "tr":
+            self.tables[-1].append([])
+            self.texts = []
+        elif self.depth == 1 and tag in ("td", "th"):
+            self.texts = []
+            self.tables[-1][-1].append((*(int(dict(attrs).get(it, 1)) for it in ("rowspan", "colspan")), self.texts))
+
+    def handle_endtag(self, tag):
+        if self.depth == 1 and tag in ("td", "th", "tr", "table"):
+            self.texts = []
+        self.depth -= tag == "table"
+
+    def handle_data(self, data):
+        if not self.cdata_elem:
+            self.texts.append(data)
+
+
+def grids(page: str) -> list[tuple]:
+    """The table, row, column and text of every place that a cell covers."""
+    parser, places = _OuterTables(), {}
+    parser.feed(page)
+    parser.close()
+    for table_no, rows in enumerate(parser.tables, 1):
+        for top, cells in enumerate(rows, 1):
+            for height, width, texts in cells:
+                left = next(it for it in count(1) if (table_no, top, it) not in places)
+                covered = product([table_no], range(top, top + height), range(left, left + width))
+                places |= dict.fromkeys(covered, " ".join("".join(texts).split()))
+    return [(*place, text) for place, text in places.items()]
+
+
 def column(rows: list[list[str]], header: str) -> list[str]:
     index = rows[0].index(header) if rows and header in rows[0] else math.inf
     return [row[index] if index < len(row) else "" for row in rows[1:]]

@@ -29,6 +29,12 @@ AWKWARD_PAGE = """<p>intro<br><!-- <table><tr><th>Symbol<tr><td>HIDDEN</table> -
   <tr><td></td><td> </td><td>007</td><td>extra</td></tr>
 </TABLE><table><tr><th>Symbol</th></tr><tr><td>OLD</td></tr></table>"""
 
+SPANNING_PAGE = """<table><tr><th colspan=2>Company<th>Symbol<th>Sector
+  <tr><td rowspan='2' title="colspan=9 <td>">North<td>A &amp;amp; B<td>A.B<td ROWSPAN = "3">Tech&nbsp;
+  <tr><td>In<table><tr><td rowspan=5>ne</td></tr><tr><td><table><tr><td>r</table></table> Co<td>INN</td> stray</tr>
+  <tr><td colspan="02">Wide<td colspan=0 rowspan=many>WID
+</table><!-- <table><tr><td>hidden</table> --><table><caption>Old</caption><tr></tr><tr><td><td rowspan=2>x</table>"""
+
 
 def listing(*tickers: str) -> str:
     return "<table><tr><th>Symbol</th></tr>" + "".join(f"<tr><td>{it}</td></tr>" for it in tickers) + "</table>"
@@ -62,6 +68,31 @@ def test_cells_of_an_awkward_page(spark):
     assert_same_rows(found.drop("page_id"), expected)
 
 
+def test_spanning_cells_and_inner_tables_shift_no_column_and_lose_no_row(spark):
+    stored = pages(spark, (1, "u", 200, SPANNING_PAGE), (2, "v", 200, listing("FLAT")), (3, "w", 200, None))
+    first = [
+        ["Company", "Company", "Symbol", "Sector"],
+        ["North", "A &amp; B", "A.B", "Tech"],
+        ["North", "Inner Co", "INN", "Tech"],
+        ["Wide", "Wide", "WID", "Tech"],
+    ]
+    places = [(row, column, text) for row, texts in enumerate(first, 1) for column, text in enumerate(texts, 1)]
+    others = [(1, 2, 2, 1, ""), (1, 2, 2, 2, "x"), (1, 2, 3, 2, "x"), (2, 1, 1, 1, "Symbol"), (2, 1, 2, 1, "FLAT")]
+    assert_same_rows(universe.table_grids(stored), [(1, 1, *place) for place in places] + others)
+    headed = [(1, row - 1, column, first[0][column - 1], text) for row, column, text in places[4:]]
+    assert_same_rows(universe.html_first_table(stored), [*headed, (2, 1, 1, "Symbol", "FLAT")])
+    tickers = [page.tickers for page in universe.page_tickers(stored).orderBy("page_id").collect()]
+    assert tickers == [["A-B", "INN", "WID"], ["FLAT"], None]
+
+
+def test_a_flat_page_reads_the_same_through_the_grid(spark, sample_dir):
+    stored = [*brute_force.table(sample_dir, "listing_pages"), (-1, "u", at("2024-03-01"), 200, AWKWARD_PAGE)]
+    spanned = [(*page[:4], page[4] and page[4].replace("<th>", "<th colspan=1>")) for page in stored]
+    assert_same_rows(universe.html_first_table(frame(spark, spanned, schemas.LISTING_PAGES)), cells_of(stored))
+    expected = [(page[0], *place) for page in stored for place in brute_force.grids(page[4] or "")]
+    assert_same_rows(universe.table_grids(frame(spark, stored, schemas.LISTING_PAGES)), expected)
+
+
 def test_cells_of_the_sample_pages(spark, large_sample_dir):
     expected = cells_of(brute_force.table(large_sample_dir, "listing_pages"))
     assert_same_rows(queries.html_first_table(spark, large_sample_dir), expected)

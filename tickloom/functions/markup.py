@@ -1,11 +1,14 @@
-"""The first table of an HTML page, as rows of cell texts.
+"""The tables of an HTML page, as rows of cell texts or as placed cells.
 
-The page is reduced to one delimited string, so that tags, entities and white space are dealt
-with once per page and not once per cell. Closing tags are optional, as they are in HTML.
-Nested tables and spanning cells are not interpreted.
+Closing tags are optional, as they are in HTML. A flat first table is reduced to one delimited
+string, so that tags, entities and white space are dealt with once per page and not once per cell.
+Only tables with spanning cells or inner tables need their tags followed one by one.
 """
 
 import html
+import re
+from itertools import batched
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column
@@ -14,35 +17,121 @@ from pyspark.sql import functions as F
 # The ASCII record and unit separators. No entity decodes to either of them.
 _ROW_MARK = "\x1e"
 _CELL_MARK = "\x1f"
+# The largest spans that the HTML standard gives a cell.
+_MOST = {"rowspan": 65534, "colspan": 1000}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _NAME_END = r"(?=[\s/>])"
 _HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
 _FIRST_TABLE = rf"(?is)<table{_NAME_END}{_ATTRIBUTES}>(.*?)(?:</table\s*>|\z)"
+_NOT_FLAT = rf"(?i)<table{_NAME_END}|(?:row|col)span\s*="
 _ROW_START = rf"(?i)<tr{_NAME_END}{_ATTRIBUTES}>"
 _CELL_START = rf"(?i)<t[dh]{_NAME_END}{_ATTRIBUTES}>"
 _MARKS = f"{_ROW_MARK}{_CELL_MARK}"
 _AFTER_CELL = rf"(?i)</(?:t[dhr]|thead|tbody|tfoot)\s*>[^{_MARKS}]*+"
 _TAG = rf"""</?[A-Za-z](?:[^>={_MARKS}]++|=\s*+(?:"[^"{_MARKS}]*+"|'[^'{_MARKS}]*+')?+)*+>"""
 
+_TAG_PARTS = re.compile(rf"<(/?[A-Za-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)")
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NUMBER = re.compile(r"""["']?\s*\+?0*([1-9][0-9]{0,5})""")
+_CELL_TAGS = {"td", "th"}
+_ROW_ENDS = {slash + name for name in ("tr", "thead", "tbody", "tfoot", "caption") for slash in ("", "/")}
+_CELL_ENDS = {"/td", "/th", *_ROW_ENDS}
 
-def _decode_entities(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+
+class Cell(NamedTuple):
+    """Where a cell starts, each number from 1, how far it reaches, and the pieces of markup between its tags."""
+
+    table_no: int
+    row: int
+    column: int
+    rowspan: int
+    colspan: int
+    pieces: list[str]
+
+    def text(self) -> str:
+        return html.unescape("".join(self.pieces))
+
+
+def visible_markup(page: Column) -> Column:
+    """The page without its comments, scripts and styles."""
+    return F.regexp_replace(page, _HIDDEN, "")
+
+
+def collapse_spaces(text: Column) -> Column:
+    return F.regexp_replace(text, r"\p{IsWhite_Space}++", " ")
+
+
+def placed_cells(markup: str) -> list[Cell]:
+    """The cells of all outermost tables of some ``visible_markup``. An inner table only adds text to its cell.
+
+    A cell starts in the first column of its row that no cell to its left or above covers.
+    """
+    cells, covered_down_to = [], {}
+    depth = table_no = row = column = 0
+    is_in_cell = False
+    for tag, attributes, text in batched(_TAG_PARTS.split(markup)[1:], 3):
+        tag = tag.lower()
+        if tag == "table" and not depth:
+            table_no, row, column, covered_down_to = table_no + 1, 0, 0, {}
+        depth = max(depth + (tag == "table") - (tag == "/table"), 0)
+        if depth == 1 and (tag == "tr" or (tag in _CELL_TAGS and not column)):
+            row, column = row + 1, 1
+        elif depth == 1 and tag in _ROW_ENDS:
+            column = 0
+        if depth == 1 and tag in _CELL_TAGS:
+            while covered_down_to.get(column, 0) >= row:
+                column += 1
+            cells.append(cell := Cell(table_no, row, column, *_spans(attributes), []))
+            covered_down_to |= dict.fromkeys(range(column, column + cell.colspan), row + cell.rowspan - 1)
+            is_in_cell = True
+        elif not depth or (depth == 1 and tag in _CELL_ENDS):
+            is_in_cell = False
+        if is_in_cell:
+            cells[-1].pieces.append(text)
+    return cells
+
+
+def _spans(attributes: str) -> list[int]:
+    """A cell's rows and columns. A value that is no positive number counts as 1, and of two values the first."""
+    values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    numbers = {name: _NUMBER.match(values.get(name, "")) for name in _MOST}
+    return [min(int(number[1]), _MOST[name]) if number else 1 for name, number in numbers.items()]
+
+
+def _marked_grid(markup: str) -> str:
+    """The first table as a delimited string, with a cell's text in every place that it covers."""
+    rows: dict[int, dict[int, str]] = {}
+    for cell in reversed([cell for cell in placed_cells(markup) if cell.table_no == 1]):
+        texts = dict.fromkeys(range(cell.column, cell.column + cell.colspan), cell.text())
+        for row in range(cell.row, cell.row + cell.rowspan):
+            rows.setdefault(row, {}).update(texts)
+
+    def joined(mark: str, items: dict[int, str]) -> str:
+        return "".join(mark + items.get(place + 1, "") for place in range(max(items, default=0)))
+
+    return joined(_ROW_MARK, {row: joined(_CELL_MARK, texts) for row, texts in rows.items()})
+
+
+def _decoded(flat: pd.Series, other: pd.Series) -> pd.Series:
+    return other.map(_marked_grid, na_action="ignore").where(other.notna(), flat.map(html.unescape, na_action="ignore"))
 
 
 def first_table(page: Column) -> Column:
-    """An array of rows, each an array of cell texts, header row first; empty without a table."""
-    visible = F.regexp_replace(F.regexp_replace(page, f"[{_MARKS}]", " "), _HIDDEN, "")
+    """An array of rows, each an array of cell texts, header row first; empty without a table.
+
+    A spanning cell is repeated in every place that it covers, and a gap to the left of one is empty.
+    """
+    visible = visible_markup(F.regexp_replace(page, f"[{_MARKS}]", " "))
     table = F.regexp_extract(visible, _FIRST_TABLE, 1)
     marked = F.regexp_replace(F.regexp_replace(table, _ROW_START, _ROW_MARK), _CELL_START, _CELL_MARK)
     text = F.regexp_replace(F.regexp_replace(marked, _AFTER_CELL, ""), _TAG, "")
-    decoded = F.pandas_udf(_decode_entities, "string")(text)
-    spaced = F.regexp_replace(decoded, r"\p{IsWhite_Space}++", " ")
+    decoded = F.pandas_udf(_decoded, "string")(text, F.when(table.rlike(_NOT_FLAT), visible))
 
     def cells(row: Column) -> Column:
         return F.transform(_pieces(row, _CELL_MARK), lambda cell: F.trim(cell))
 
-    return F.transform(_pieces(spaced, _ROW_MARK), cells)
+    return F.transform(_pieces(collapse_spaces(decoded), _ROW_MARK), cells)
 
 
 def _pieces(text: Column, mark: str) -> Column:

@@ -1,8 +1,13 @@
 """Ticker lists: from hand-kept files and from the stored pages that list an index's members."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tickloom.functions import markup
 from tickloom.functions.markup import column_by_header, data_rows, first_table
 from tickloom.functions.symbols import normalize_symbol, strip_symbol
 from tickloom.functions.times import SESSION_OPEN, session_date, session_minute
@@ -17,6 +22,9 @@ SYMBOL_HEADER = "Symbol"
 SECTOR_HEADER = "Sector"
 FIRST_ERROR_STATUS = 400
 
+_PLACES = markup.Cell._fields[:-1]
+_CELLS = pa.schema({"page_id": pa.int64(), **dict.fromkeys(_PLACES, pa.int32()), "text": pa.string()})
+
 
 def drop_blank_symbols(rows: DataFrame) -> DataFrame:
     """Drop the rows whose symbol is null or empty."""
@@ -56,6 +64,27 @@ def html_first_table(pages: DataFrame) -> DataFrame:
     )
 
 
+def table_grids(pages: DataFrame) -> DataFrame:
+    """A row for each place that a cell covers in any outermost table of a page, header rows included.
+
+    Tasks only place the cells; Spark spreads them over their spans, which may reach below the last
+    row. Where faulty markup lets two cells overlap, the place is listed for both.
+    """
+
+    def place_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for page in (page for batch in batches for page in batch.to_pylist()):
+            if cells := [(page["page_id"], *cell[:-1], cell.text()) for cell in markup.placed_cells(page["html"])]:
+                yield pa.record_batch(list(map(list, zip(*cells, strict=True))), _CELLS)
+
+    visible = markup.visible_markup(F.col("html")).alias("html")
+    present = spread(pages.select("page_id", "html").dropna(subset="html")).select("page_id", visible)
+    cells = present.mapInArrow(place_cells, from_arrow_schema(_CELLS))
+    cells = cells.withColumn("cell_text", F.trim(markup.collapse_spaces(F.col("text"))))
+    for place, first, span in (("row_pos", "row", "rowspan"), ("col_pos", "column", "colspan")):
+        cells = cells.withColumn(place, F.explode(F.sequence(first, F.col(first) + F.col(span) - 1)))
+    return cells.select("page_id", "table_no", "row_pos", "col_pos", "cell_text")
+
+
 def page_tickers(pages: DataFrame) -> DataFrame:
     """Each page's ``tickers`` in row order, and the ``problem`` that makes it unusable, if any."""
     table = F.col("table")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.operators.bars import bars_for_universe, symbols_without_bars
-from tickloom.operators.universe import daily_member_panel, newest_lists, page_tickers, universe_history
+from tickloom.operators.universe import daily_member_panel, newest_lists, page_tickers, table_grids, universe_history
 from tickloom.sources.scratch import materialize, scratch_scope
 from tickloom.sources.tickers import TickerLists
 from tickloom.sources.versioned import replace_table
@@ -40,6 +40,11 @@ def build_universe(pages: DataFrame, output: str) -> UniverseReport:
     return report
 
 
+def write_table_grids(pages: DataFrame, output: str) -> DataFrame:
+    """Replace the table of all pages' ``table_grids``, and return it."""
+    return replace_table(table_grids(pages), output)
+
+
 def record_universe_history(pages: DataFrame, output: str) -> DataFrame:
     """Replace the table of when each ticker joined and left each list, and return it."""
     with scratch_scope():
