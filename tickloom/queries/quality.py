@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import quality, sketches
+from tickloom.operators import outages, quality, sketches
 from tickloom.plans.upkeep import store_bar_sketches
 from tickloom.queries import sql_parts as sql
 from tickloom.sources.datasets import load, load_stream
@@ -151,3 +151,28 @@ def approx_distinct_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols that flood the feed on each day: all with 2% of its rows and none under 1%."""
     return sketches.approx_heavy_symbols(load(spark, data_dir, "raw_stock_data"))
+
+
+FEED_OUTAGES_SQL = f"""
+WITH {sql.QUOTES}, {sql.BARS},
+regular AS (
+    SELECT symbol, {sql.period("bar_time", 60)} AS minute FROM bars
+    WHERE strftime({sql.local_time("bar_time")}, '%H:%M') BETWEEN '09:30' AND '15:59'),
+quoted AS (SELECT DISTINCT symbol, {sql.period("event_time", 60)} AS minute, true AS is_quoted FROM quotes),
+minutes AS (
+    SELECT minute, count(*) AS bars, count(*) - count(is_quoted) AS missing,
+           minute IN (SELECT {sql.period("ingest_at", 60)} FROM quotes) AS is_heard
+    FROM regular LEFT JOIN quoted USING (symbol, minute) GROUP BY minute),
+runs AS (SELECT *, count(*) FILTER (is_heard) OVER (ORDER BY minute) AS run FROM minutes),
+outages AS (
+    SELECT min(minute) AS first_minute, max(minute) AS last_minute, count(*) AS silent_minutes,
+           CAST(sum(bars) AS BIGINT) AS bar_count, CAST(sum(missing) AS BIGINT) AS missing_bars
+    FROM runs WHERE NOT is_heard GROUP BY run HAVING count(*) >= 5)
+SELECT first_minute, last_minute, silent_minutes,
+       (SELECT min(ingest_at) FROM quotes WHERE ingest_at > last_minute) AS resumed_at, bar_count, missing_bars
+FROM outages"""
+
+
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which the market traded but nothing landed, and how many of their bars are still missing."""
+    return outages.feed_outages(load(spark, data_dir, "raw_stock_data"), load(spark, data_dir, "provider_bars"))
