@@ -1,6 +1,7 @@
 import itertools
 import os
 import signal
+import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests import invented
 from tickloom import settings
+from tickloom.sources.database import Database
 from tickloom.sources.files import Location
 
 # The tests run thousands of tiny jobs, which never repay the JVM's optimizing compiler.
@@ -54,6 +56,12 @@ def odd_dir(tmp_path_factory) -> str:
     return invented.write(invented.market(days=26), tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def database() -> Database:
+    """A database inside the test's own process; it opens no port."""
+    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+
+
 @pytest.fixture
 def own_signals() -> Iterator[None]:
     """Put back the signal handlers that the command line installs."""

@@ -25,7 +25,7 @@ from tickloom.queries.messages import POLL_TO_INDICATORS_SQL
 from tickloom.sources.datasets import load
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import processed_table, raw_table, read_latest_run, run_times
-from tickloom.sources.versioned import read_table
+from tickloom.sources.versioned import VersionedTable, read_table
 
 MARKET = invented.market(days=4)
 
@@ -71,6 +71,32 @@ def test_a_refresh_rewrites_only_the_days_and_the_bucket_that_a_late_row_can_cha
     assert incremental.IndicatorStore(spark, path).table.version == store.table.version
 
 
+def test_punctual_rows_are_appended_from_the_tails_alone_also_beside_late_ones(spark, tmp_path, monkeypatch, tight_limits):
+    store, landed = incremental.IndicatorStore(spark, str(tmp_path)), []
+
+    def add(rows: list[tuple]) -> set[str]:
+        """Returns the partitions that were read, having checked the result against a full run."""
+        read, read_folders = [], VersionedTable._read_folders
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTable, "_read_folders", lambda table, it: read.extend(it) or read_folders(table, it))
+            store.add(frame(spark, rows, schemas.RAW), {})
+        landed.extend(rows)
+        assert_same_rows(store.read(), rows_of(quote_indicators(frame(spark, landed, schemas.RAW))), tolerance=0)
+        return {folder.rpartition("=")[2] for folder in read}
+
+    def quotes(symbols, minutes) -> list[tuple]:
+        return [raw_row(symbol, minute, 1 + minute % 11 / 7, landed=minute) for symbol in symbols for minute in minutes]
+
+    add(quotes(["A", "B", None], range(25)) + quotes(["THIN"], range(3)) + quotes(["BUSY"], range(300)))
+    files = set(store.read().inputFiles())
+    punctual = quotes(["A", None, "THIN", "NEW"], range(24, 28)) + quotes(["BUSY"], range(300, 600))
+    assert add(punctual) <= {"state_0", "state_1"} and files < set(store.read().inputFiles())
+
+    add(quotes("B", range(25, 30)) + quotes(["A", None], [20, 40]) + [raw_row("THIN", None, math.nan)])
+    files = set(store.read().inputFiles())
+    assert add(quotes(["A", "B", None, "THIN"], [41])) <= {"state_0", "state_1"} and files < set(store.read().inputFiles())
+
+
 def test_a_refresh_takes_flushes_that_became_visible_after_later_ones(spark, tmp_path):
     raw, path = raw_table(spark, str(tmp_path / "raw")), str(tmp_path / "indicators")
     first = [raw_row("A", 0, 1.0, landed=50), raw_row("A", 5, math.nan, landed=100)]

@@ -115,7 +115,7 @@ def test_client_settings_come_from_the_file_and_the_environment(spark, tmp_path,
     assert "SASL" not in repr(topic)
 
 
-def test_a_poller_asks_on_schedule_and_reports_what_fails(spark, provider, tmp_path):
+def test_a_poller_asks_on_schedule_and_reports_what_fails(spark, provider, tmp_path, own_signals):
     (tmp_path / "tickers.txt").write_text("A\n\nDOWN\nNONE\n UNFINISHED\n")
     options = f"--tickers={tmp_path}/tickers.txt", f"--topic={tmp_path}/topic", f"--skipped={tmp_path}/skipped"
     with patch("pkgutil.resolve_name", return_value=provider):
@@ -137,3 +137,31 @@ def test_requests_keep_their_distance_in_real_time_even_when_they_are_overdue(sp
     requests = pacing.paced_polling(lines.repartition(4), lambda symbol: None, topic, pace=pace)
     times = sorted(row.asked_at.timestamp() for row in requests.collect())
     assert len(times) == 4 and all(later - earlier > 0.0499 for earlier, later in pairwise(times))
+
+
+@pytest.mark.parametrize("workers", [None, 12])
+def test_many_more_lists_than_cores_all_get_every_cycle_and_each_is_published_before_the_next(spark, tmp_path, workers):
+    def count_published(symbol: str) -> list[dict]:
+        published = sum(gzip.decompress(it.read_bytes()).count(b"\n") for it in tmp_path.glob("batch=*/part-*.gz"))
+        return [{"bar_time": "2024-03-11", **dict.fromkeys(("open", "high", "low", "close")), "volume": published}]
+
+    lines = spark.range(48).selectExpr("id AS line_id", "string(id % 24) AS list_name", "'A' AS symbol")
+    topic, pace = MessageFolder(spark, str(tmp_path)), pacing.Pace(interval=0.05, cycle=0.2, run_limit=0.6)
+    requests = pacing.paced_polling(lines, count_published, topic, pace=pace, workers=workers)
+    expected = [(line, cycle + 1, 48 * cycle) for line in range(48) for cycle in range(4)]
+    assert_same_rows(requests.select("line_id", "cycle_no", "volume"), expected)
+    assert topic.count() == len(expected)
+
+
+def test_a_long_list_is_published_in_parts_and_does_not_hold_up_a_short_one(spark, provider, tmp_path):
+    lines = spark.range(6).selectExpr("id AS line_id", "if(id < 5, 'long', 'short') AS list_name", "'A' AS symbol")
+    topic, pace = MessageFolder(spark, str(tmp_path)), pacing.Pace(interval=0.1, cycle=0.2, run_limit=0.5)
+    requests = pacing.paced_polling(lines, provider, topic, pace=pace)
+    assert [topic.read_lines(label).count() for label in topic.labels()] == [2 + 1, 2 + 1, 1 + 1, 3, 2]
+    asked = requests.where("list_name = 'long'").orderBy("cycle_no", "line_id").collect()
+    assert all((later.asked_at - earlier.asked_at).total_seconds() >= 0.1 for earlier, later in pairwise(asked))
+
+
+def test_a_poller_without_symbols_asks_nothing(spark, provider, tmp_path):
+    lines = frame(spark, [], "line_id bigint, list_name string, symbol string")
+    assert pacing.paced_polling(lines, provider, MessageFolder(spark, str(tmp_path))).isEmpty()

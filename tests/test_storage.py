@@ -1,4 +1,3 @@
-import uuid
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -38,12 +37,6 @@ def table(spark, tmp_path) -> VersionedTable:
     return table
 
 
-@pytest.fixture
-def database() -> Database:
-    """A database inside the test's own process; it opens no port."""
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
-
-
 def test_replacing_a_partition_leaves_the_others_untouched(spark, table, tmp_path):
     others = table.folders(["b"])
     table.replace(frame(spark, [("a", 9)], SCHEMA), partitions=[versioned.NO_VALUE])

@@ -15,8 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom import queries, schemas
-from tickloom.plans import archiving, chain, incremental, indicators, pacing, polling, universe, upkeep
+from tickloom.operators.quotes import INDICATOR_INPUTS
+from tickloom.plans import (
+    archiving,
+    chain,
+    collecting,
+    exporting,
+    incremental,
+    indicators,
+    pacing,
+    polling,
+    universe,
+    upkeep,
+)
 from tickloom.sources.appends import ParquetTable
+from tickloom.sources.clocks import Clock, ReplayClock, WallClock
+from tickloom.sources.database import DEFAULT_SECTION, Database
 from tickloom.sources.provider import Provider
 from tickloom.sources.published import replaced_folders
 from tickloom.sources.tables import processed_table, raw_table
@@ -36,7 +50,6 @@ _OUTPUT = "where the job keeps its tables"
 
 # Jobs that read the raw table and keep one table of their own at a location.
 _RAW_TABLE_JOBS = {
-    "refresh-indicators": incremental.refresh_indicators,
     "clean-indicators": indicators.write_clean_indicators,
     "latest-indicator-board": indicators.publish_board,
     "latest-bar-versions": upkeep.write_latest_versions,
@@ -100,6 +113,10 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _clock(options: argparse.Namespace) -> Clock:
+    return ReplayClock(options.replay) if options.replay else WallClock()
+
+
 def _ticker_files(spark: SparkSession, options: argparse.Namespace) -> list[str]:
     return options.tickers or [TickerLists(spark, options.lists).files]
 
@@ -109,6 +126,11 @@ def _build_universe(spark: SparkSession, options: argparse.Namespace) -> None:
     universe.build_universe(ParquetTable(spark, options.pages, schemas.LISTING_PAGES).read(), options.lists)
 
 
+def _page_table_grids(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write every table of the stored pages as a grid, with spanning cells repeated."""
+    universe.write_table_grids(ParquetTable(spark, options.pages, schemas.LISTING_PAGES).read(), options.output)
+
+
 def _snapshot_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish the newest bar of every listed symbol once."""
     source, topic = _source(spark, options), _topic(spark, options)
@@ -118,13 +140,28 @@ def _snapshot_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 def _paced_polling(spark: SparkSession, options: argparse.Namespace) -> None:
     """Poll each ticker file cycle after cycle at a limited pace, and publish the answers."""
     lines = read_ticker_lines(spark, _ticker_files(spark, options))
-    clock = pacing.ReplayClock(options.replay) if options.replay else pacing.WallClock()
     pace = pacing.Pace(options.interval_seconds, options.cycle_seconds, options.run_seconds)
-    requests = pacing.paced_polling(lines, _source(spark, options), _topic(spark, options), clock, pace)
+    source, topic = _source(spark, options), _topic(spark, options)
+    requests = pacing.paced_polling(lines, source, topic, _clock(options), pace, options.workers, _stop_on_signal())
     if options.skipped:
         replace_table(requests.where("status != 'sent'"), options.skipped)
 
 
+def _collect_new_bars(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep asking for each listed symbol's new bars, and publish every one of them once."""
+    collecting.collect_new_bars(
+        read_symbols(spark, _ticker_files(spark, options)),
+        _source(spark, options),
+        _topic(spark, options),
+        options.progress,
+        _clock(options),
+        cycle_seconds=options.cycle_seconds,
+        cycles=options.cycles,
+        workers=options.workers,
+        stop=_stop_on_signal(),
+    )
+
+
 def _stream_latest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep publishing every symbol's newest bar from a growing folder of bars."""
     bars, topic = _bars(spark, options.bars).stream(), _topic(spark, options)
@@ -150,7 +187,19 @@ def _ingest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compute_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the moving averages and volatility of all raw quotes to the processed table."""
-    indicators.compute_indicators(raw_table(spark, options.raw).read(), processed_table(spark, options.processed))
+    raw = raw_table(spark, options.raw).select(*INDICATOR_INPUTS)
+    indicators.compute_indicators(raw, processed_table(spark, options.processed))
+
+
+def _refresh_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring stored indicators up to date from the raw rows that are new since the last refresh."""
+    incremental.refresh_indicators(raw_table(spark, options.raw), options.output)
+
+
+def _export_raw_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the new rows of a SQL raw table to a copy in Parquet."""
+    source = raw_table(spark, f"sql:{options.table}", Database.from_file(options.settings, options.section))
+    exporting.export_raw_database(source, options.output)
 
 
 def _clean_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -248,19 +297,25 @@ def _parser() -> argparse.ArgumentParser:
         choice.add_argument("--lists", help="the lists that build-universe keeps")
 
     job(_build_universe, pages="a Parquet folder of stored pages", lists="where the lists are kept")
+    job(_page_table_grids, pages="a Parquet folder of stored pages", output=_OUTPUT)
 
     snapshot, paced = job(_snapshot_quotes, topic=_TOPIC), job(_paced_polling, topic=_TOPIC)
-    for command in (snapshot, paced):
+    collector = job(_collect_new_bars, topic=_TOPIC, progress=_PROGRESS)
+    for command in (snapshot, paced, collector):
         takes_tickers(command)
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--bars", help=_BARS)
         source.add_argument("--provider", help="<module>:<function> that returns a symbol's bars")
+    for command in (snapshot, paced):
         command.add_argument("--skipped", help="a table for the lines that sent nothing")
     snapshot.add_argument("--max-requests", type=int, default=8, help="requests to the provider at once")
     paced.add_argument("--interval-seconds", type=float, default=pacing.Pace.interval, help="between two requests")
-    paced.add_argument("--cycle-seconds", type=float, default=pacing.Pace.cycle, help="the shortest cycle")
     paced.add_argument("--run-seconds", type=float, default=pacing.Pace.run_limit, help="no cycle starts later")
-    paced.add_argument("--replay", type=_instant, nargs="+", help="start at these times, on a stand-in clock")
+    collector.add_argument("--cycles", type=int, help="stop after so many; by default, run until interrupted")
+    for command in (paced, collector):
+        command.add_argument("--cycle-seconds", type=float, default=pacing.Pace.cycle, help="the shortest cycle")
+        command.add_argument("--replay", type=_instant, nargs="+", help="start at these times, on a stand-in clock")
+        command.add_argument("--workers", type=int, help="requests to the provider at once; by default, one a core")
 
     latest = job(_stream_latest_quotes, bars=_BARS, topic=_TOPIC, progress=_PROGRESS)
     latest.add_argument("--cycle-seconds", type=int, default=quotes.CYCLE_SECONDS)
@@ -273,6 +328,9 @@ def _parser() -> argparse.ArgumentParser:
     history = job(_publish_bar_history, bars=_BARS, topic=_TOPIC)
     history.add_argument("--label", default="history", help="a folder takes each label only once")
     job(_compute_indicators, raw=_RAW, processed="the processed table: a Parquet folder, or sql:<table>")
+    job(_refresh_indicators, raw=_RAW, output=_OUTPUT)
+    export = job(_export_raw_database, settings="an INI file of databases", table="the SQL table", output="the copy")
+    export.add_argument("--section", default=DEFAULT_SECTION, help="the database's section of the file")
     job(_clean_quotes, raw=_RAW, clean="where the clean table is kept", quarantine="where the other rows are kept")
     job(_recover_lost_messages, topic=_TOPIC, raw=_RAW)
     job(_backfill_missing_bars, bars=_BARS, raw=_RAW)

@@ -12,6 +12,8 @@ from tickloom.schemas import BAR_VALUES, PRICES
 
 # Rows that tie on all of these are interchangeable, so no result depends on the input's order.
 QUOTE_ORDER = ("event_time", "ingest_at", "close_price", "volume")
+# The columns of the raw table that indicators are computed from.
+INDICATOR_INPUTS = ("symbol", "record_time", "close_price", "volume", "ingest_at")
 BAR_KEY = ("symbol", "event_time")
 # Among the versions of one bar, the greatest in this order wins.
 VERSION_ORDER = ("ingest_at", "close_price", "volume", "open_price", "high_price", "low_price")

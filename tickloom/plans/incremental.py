@@ -1,26 +1,35 @@
 """Tables that are brought up to date from newly landed rows, without going over all history."""
 
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.frames import LONG_ROWS
-from tickloom.functions.times import session_date, utc_date
+from tickloom.functions.frames import LONG_ROWS, standard_indicators
+from tickloom.functions.times import session_date
 from tickloom.operators.indicators import INDICATOR_COLUMNS, with_indicators
-from tickloom.operators.quotes import QUOTE_ORDER, ordered_quotes, rows_per_symbol, timed_quotes, winning_versions
+from tickloom.operators.quotes import (
+    INDICATOR_INPUTS,
+    QUOTE_ORDER,
+    ordered_quotes,
+    rows_per_symbol,
+    timed_quotes,
+    winning_versions,
+)
 from tickloom.operators.series import Series
 from tickloom.operators.skew import attach
+from tickloom.sources.arrivals import arrivals
 from tickloom.sources.buckets import SymbolBuckets, partitions_of
 from tickloom.sources.scratch import materialize, scratch_scope
-from tickloom.sources.versioned import Marks, VersionedTable
+from tickloom.sources.tables import AppendTable
+from tickloom.sources.versioned import STATE, Marks, VersionedTable
 
 log = logging.getLogger(__name__)
 
 _CELL = ["symbol", "day"]
-_LANDED_UP_TO, _LANDED_BY_DAY = "landed_up_to", "landed_by_day"
+_TAIL_ROWS = LONG_ROWS - 1
 
 
 def _event_day() -> Column:
@@ -30,16 +39,20 @@ def _event_day() -> Column:
 class IndicatorStore:
     """The indicators of all raw rows so far, one row each, partitioned by trading day and bucket of symbols.
 
-    A new row changes only the 19 rows after it, which in turn need the 19 before. A side table of
-    row counts per symbol and day says in which days those rows lie, however thinly a symbol
-    trades, and only those days of its bucket are read.
+    Each symbol's last 19 rows, its *tail*, are kept as state. New rows that all follow the tail are
+    punctual: they need nothing else and are only appended.
+
+    A late row changes the 19 rows after it, which in turn need the 19 before. A side table of row
+    counts per symbol and day says in which days those rows lie, however thinly a symbol trades,
+    and only those days of its bucket are read and rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        stored = f"{schemas.INDICATORS}, ingest_at timestamp"
         self._buckets = SymbolBuckets(spark, path)
         self._cell_partition = self._buckets.partition(F.col("day"))
-        self.table = VersionedTable(spark, f"{path}/rows", stored, self._buckets.partition(_event_day()))
+        self._tail_partition = F.concat(F.lit(STATE), self._buckets.bucket)
+        partition = F.when(F.col("is_tail"), self._tail_partition).otherwise(self._buckets.partition(_event_day()))
+        self.table = VersionedTable(spark, f"{path}/rows", f"{schemas.INDICATORS}, ingest_at timestamp", partition)
         counted = "symbol string, day date, count bigint"
         self._counts = VersionedTable(spark, f"{path}/counts", counted, self._cell_partition)
 
@@ -47,28 +60,45 @@ class IndicatorStore:
         return self.table.read().select(*INDICATOR_COLUMNS)
 
     def add(self, raw: DataFrame, marks: Marks) -> None:
-        """Take in new raw rows and restate what they change. Rows and marks are stored together."""
+        """Take in new raw rows and restate what they change. Rows, tails and marks are stored together."""
         if self.table.partitions:
             self.add_quotes(ordered_quotes(raw), marks)
         else:
-            self.table.replace(_indicators(ordered_quotes(raw), rows_per_symbol(raw)), marks=marks)
+            quotes = ordered_quotes(raw).withColumn("is_new", F.lit(True))
+            self.table.append(_new_rows_and_tails(quotes, rows_per_symbol(raw)), marks)
 
     def add_quotes(self, quotes: DataFrame, marks: Marks) -> None:
         """Like ``add``, for rows that are ``ordered_quotes`` already."""
-        new = materialize(quotes.withColumn("day", _event_day()))
+        new = materialize(quotes)
+        replaced = [name for (name,) in new.select(self._tail_partition).distinct().collect()]
+        tails = self.table.read(replaced).select(*new.columns, F.lit(False).alias("is_new"))
+        both, place = tails.union(new.withColumn("is_new", F.lit(True))), F.struct(*QUOTE_ORDER)
+        is_late = F.min(F.when(F.col("is_new"), place)) < F.max(F.when(~F.col("is_new"), place))
+        late = materialize(both.groupBy("symbol").agg(is_late.alias("is_late")).where("is_late"))
+
+        rows = _new_rows_and_tails(both, rows_per_symbol(both))
+        if not late.isEmpty():
+            rewritten, partitions = self._restated(attach(new, late, ["symbol"], "left_semi", stored=True))
+            punctual = attach(rows, late, ["symbol"], "left", stored=True).where("is_tail OR is_late IS NULL")
+            rows, replaced = punctual.unionByName(rewritten, allowMissingColumns=True), replaced + partitions
+        self.table.append(rows, marks, replacing=replaced)
+
+    def _restated(self, late: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The new rows of late symbols together with all rows of the partitions that they change; and those."""
+        new = late.withColumn("day", _event_day())
         cells = materialize(self._cells_around(new))
         changed = cells.where("is_changed").select(*_CELL)
+        needed, partitions = (self.table.partitions_named(it.select(self._cell_partition)) for it in (cells, changed))
 
-        def stored_in(wanted: DataFrame) -> DataFrame:
-            names = self.table.partitions_named(wanted.select(self._cell_partition))
+        def stored_in(names: list[str]) -> DataFrame:
             return self.table.read(names).withColumn("day", _event_day())
 
-        context = attach(stored_in(cells), cells.select(*_CELL), _CELL, "left_semi", stored=True)
+        context = attach(stored_in(needed), cells.select(*_CELL), _CELL, "left_semi", stored=True)
         sizes = cells.groupBy("symbol").agg(F.sum("count").alias("count"))
-        recomputed = _indicators(context.select(*new.columns).unionByName(new), sizes)
-        restated = attach(recomputed, changed, _CELL, "left_semi", stored=True)
-        untouched = attach(stored_in(changed), changed, _CELL, "left_anti", stored=True)
-        self.table.replace(untouched.unionByName(restated), marks=marks)
+        series = Series.of(context.select(*new.columns).unionByName(new), ["symbol"], QUOTE_ORDER, sizes=sizes)
+        restated = attach(with_indicators(series).rows(), changed, _CELL, "left_semi", stored=True)
+        untouched = attach(stored_in(partitions), changed, _CELL, "left_anti", stored=True)
+        return untouched.unionByName(restated), partitions
 
     def _cells_around(self, new: DataFrame) -> DataFrame:
         """The symbol-days whose rows can change (``is_changed``) or are needed to recompute those."""
@@ -98,38 +128,31 @@ class IndicatorStore:
         return flagged.where(F.col("is_changed") | F.col("is_needed"))
 
 
-def _indicators(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
-    return with_indicators(Series.of(quotes, ["symbol"], QUOTE_ORDER, sizes=sizes)).rows()
+def _new_rows_and_tails(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """From one window: the rows that are ``is_new``, with indicators, and copies of the last ones as ``is_tail``."""
+
+    def near_end(window: WindowSpec) -> dict[str, Column]:
+        return {"is_near_end": F.lead("is_new", _TAIL_ROWS).over(window).isNull()}
 
+    series = Series.of(quotes, ["symbol"], [*QUOTE_ORDER, "is_new"], sizes=sizes)
+    rows = series.with_frames(standard_indicators, near_end, before=_TAIL_ROWS, after=_TAIL_ROWS).rows()
+    copies = rows.selectExpr("*", "stack(2, false, is_new, true, is_near_end) AS (is_tail, is_kept)")
+    return copies.where("is_kept").drop("is_new", "is_near_end", "is_kept")
 
-def refresh_indicators(raw: DataFrame, path: str) -> int:
+
+def refresh_indicators(raw: DataFrame | AppendTable, path: str) -> int:
     """Add the raw rows that are new since the last refresh to an ``IndicatorStore``; returns how many.
 
-    A flush can become visible after others with a later ``ingest_at``, so that time alone cannot be the
-    progress. The rows per landing day are recorded too, from a scan of that one column. Only a day whose
-    count has changed below the newest time seen is compared with the stored rows.
+    Flushes may land in any order; see ``sources.arrivals``. A database hands over only new rows, and five columns.
     """
-    store = IndicatorStore(raw.sparkSession, path)
-    taken, seen = store.table.marks.get(_LANDED_BY_DAY, {}), store.table.marks.get(_LANDED_UP_TO)
-    landed, day = F.col("ingest_at"), utc_date("ingest_at").cast("string")
-    is_later = F.lit(True) if seen is None else landed > F.timestamp_micros(F.lit(seen))
-    days = raw.groupBy(day).agg(F.count("*"), F.count_if(is_later), F.unix_micros(F.max(landed))).collect()
-    count = sum(later for _, _, later, _ in days)
-    disturbed = [name for name, rows, later, _ in days if rows - later != taken.get(name, 0)]
-    if count or disturbed:
-        newest = max(time for *_, time in days)
-        marks = {_LANDED_UP_TO: newest, _LANDED_BY_DAY: {name: rows for name, rows, *_ in days}}
-        later = raw.where(is_later)
-        with scratch_scope():
-            if disturbed:
-                since = datetime.fromisoformat(min(disturbed)).replace(tzinfo=UTC)
-                in_doubt = (landed >= since) & ~is_later & day.isin(disturbed)
-                stored = store.table.read().where(in_doubt).select("symbol", *QUOTE_ORDER)
-                overtaken = materialize(ordered_quotes(raw.where(in_doubt)).exceptAll(stored))
-                count += overtaken.count()
-                store.add_quotes(ordered_quotes(later).unionByName(overtaken), marks)
+    store, count = IndicatorStore(raw.sparkSession if isinstance(raw, DataFrame) else raw.spark, path), 0
+    with scratch_scope():
+        if arrived := arrivals(raw, INDICATOR_INPUTS, store.table.marks):
+            quotes, count = arrived.new_rows(store.table.read, ordered_quotes)
+            if arrived.in_doubt:
+                store.add_quotes(quotes, arrived.marks)
             else:
-                store.add(later, marks)
+                store.add(arrived.later, arrived.marks)
     log.info("refreshed %s with %d new rows", path, count)
     return count
 

@@ -1,27 +1,23 @@
 """The poller as it is deployed: cycle after cycle over each ticker file, at a limited pace."""
 
 import logging
-import time
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from threading import Event
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from tickloom import settings
-from tickloom.functions.prices import coerce_ohlcv
-from tickloom.functions.times import MICROS, MINUTE, add_seconds, current_time, session_date
-from tickloom.operators.bars import BAR_COLUMNS
-from tickloom.operators.series import Series, running_last
-from tickloom.plans.checks import counts_by
-from tickloom.schemas import BAR_VALUES
-from tickloom.sources.provider import ANSWER, Provider, ask
-from tickloom.sources.scratch import materialize
+
+from tickloom.functions.times import MICROS, floor_div, session_date
+from tickloom.operators.series import Series
+from tickloom.sources.clocks import Clock, WallClock
+from tickloom.sources.provider import Provider, as_bars
+from tickloom.sources.replay import store_bars
+from tickloom.sources.requests import State, Timing, answer_schema
+from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topic import Topic, publish_quotes
+from tickloom.streaming.batches import Batch
+from tickloom.streaming.turns import Turns
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +26,13 @@ _REQUESTS = pa.schema(
         "line_id": pa.int64(),
         "list_name": pa.string(),
         "symbol": pa.string(),
-        "started_at": pa.timestamp("us", "UTC"),
+        "start": pa.int64(),
         "cycle_no": pa.int32(),
-        "asked_at": pa.timestamp("us", "UTC"),
+        "poller": pa.int64(),
+        "due": pa.int64(),
     }
 )
-_ANSWERED = pa.schema([*_REQUESTS, *(ANSWER.field(name) for name in ("bar_time", *BAR_VALUES, "error"))])
+_SLOTS = pa.schema({"due": pa.int64(), "slot": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -47,95 +44,96 @@ class Pace:
     run_limit: float = 300.0
 
 
-class WallClock:
-    """Real time. Pollers start at once."""
-
-    def starts(self) -> Sequence[datetime]:
-        return [current_time()]
-
-    def wait_until(self, moment: float) -> float:
-        """Return at that many seconds after 1970 or later, and say when."""
-        time.sleep(max(moment - time.time(), 0))
-        return max(time.time(), moment)
-
-
-@dataclass(frozen=True)
-class ReplayClock:
-    """A stand-in for replaying the past. Pollers start at the given times, and waiting takes none."""
-
-    start_times: Sequence[datetime]
-
-    def starts(self) -> Sequence[datetime]:
-        return self.start_times
-
-    def wait_until(self, moment: float) -> float:
-        return moment
-
-
-Clock = WallClock | ReplayClock
-
-
 def paced_polling(
-    lines: DataFrame, source: DataFrame | Provider, topic: Topic, clock: Clock = WallClock(), pace: Pace = Pace()
+    lines: DataFrame,
+    source: DataFrame | Provider,
+    topic: Topic,
+    clock: Clock = WallClock(),
+    pace: Pace = Pace(),
+    workers: int | None = None,
+    stop: Event | None = None,
 ) -> DataFrame:
-    """Run one poller per ``list_name`` and start, publish the answers when all are done, and return the requests.
+    """Run one poller per ``list_name`` and start, publishing each cycle before its next; returns the requests.
 
     ``lines`` are ``listed_symbols`` with a ``line_id`` that orders them. ``source`` is a provider to
     ask, or stored bars, of which a request gets the newest that is at least a minute old. The
     ``status`` is ``no_data`` without a bar, ``failed`` after an error or without a volume, else ``sent``.
+
+    The pollers take turns on ``workers`` tasks, by default one per core. The run limit applies to
+    their schedule: waiting for a core, an answer or the topic postpones requests, but drops none.
     """
-    requests = _schedule(lines, clock.starts(), pace)
-    answered = _replay(requests, source) if isinstance(source, DataFrame) else _ask_all(requests, source, clock, pace)
+    spark = lines.sparkSession
+    provider = store_bars(source, clock).newest if isinstance(source, DataFrame) else source
+    turns, answered = Turns(spark, scratch_folder(spark, "polling")), []
+    requests = _dealt(_schedule(lines, clock, pace), clock, workers or spark.sparkContext.defaultParallelism)
+    schedule = turns.store(requests, "requests", partitionBy="slot")
+    # One row per batch.
+    slots = sorted(turns.load(_SLOTS, schedule).groupBy("slot").min("due").collect())
+
+    def plan(turn: int, shift: int) -> None:
+        slot, due = slots[turn - 1] if turn <= len(slots) else (None, None)
+        turns.record(turn=turn, requests=f"{schedule}/slot={slot}", answers=None, due=due, shift=shift)
+
+    def ask(request: dict) -> pa.Table:
+        bars = as_bars(provider(request["symbol"]))
+        return bars.sort_by("bar_time")[-1:] if len(bars) > 1 else bars
+
+    def finish(batch: Batch) -> None:
+        publish_quotes(batch.rows, topic, batch.label)
+        lateness = F.max(F.unix_micros("asked_at") - F.col("due"))
+        outcomes = _with_status(batch.rows).groupBy("status").agg(F.count("*"), lateness).collect()
+        log.info("turn %d: %s", turns.state["turn"], {status: count for status, count, _ in outcomes})
+        answered.append(turns.state["answers"])
+        plan(turns.state["turn"] + 1, shift=max(late for *_, late in outcomes))
+
+    plan(1, shift=0)
+    turns.run(_REQUESTS, ask, clock, _timing, finish, stop)
+    requests = _with_status(turns.load(answer_schema(_REQUESTS), *answered))
+    started = F.timestamp_micros("start")
+    dated = requests.withColumns({"started_at": started, "session_date": session_date(started)})
+    return dated.drop("start", "poller", "due", "is_last")
+
+
+def _timing(state: State) -> Timing | None:
+    return None if state["due"] is None else Timing(state["due"] + state["shift"], state["shift"])
+
+
+def _with_status(answers: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("volume").isNotNull(), "sent")
         .when(F.col("bar_time").isNotNull() | F.col("error").isNotNull(), "failed")
         .otherwise("no_data")
     )
-    answered = materialize(answered.withColumns({"status": status, "session_date": session_date("started_at")}))
-    publish_quotes(answered, topic, f"paced-{current_time():%Y%m%dT%H%M%S.%f}")
-    log.info("requests: %s", counts_by(answered, "status"))
-    return answered
+    return answers.withColumn("status", status)
+
 
+def _schedule(lines: DataFrame, clock: Clock, pace: Pace) -> DataFrame:
+    """Every request that the run limit allows, with the moment it is ``due`` and the ``slot`` of its batch.
 
-def _schedule(lines: DataFrame, starts: Sequence[datetime], pace: Pace) -> DataFrame:
-    """The earliest time of every request that the run limit allows."""
+    A slot is a cycle. In real time it lasts about as long as the shortest cycle, so that a long list,
+    which then takes several, neither holds up the others nor its own quotes.
+    """
     placed = Series.of(lines.select("line_id", "list_name", "symbol"), ["list_name"], ["line_id"]).with_place().rows()
-    interval, least = round(pace.interval * MICROS), max(round(pace.cycle * MICROS), 1)
+    interval = round(pace.interval * MICROS)
+    least = max(round(pace.cycle * MICROS), interval, 1)
     length = F.greatest((F.col("last_place") + 1) * interval, F.lit(least))
     cycles = F.sequence(F.lit(1), (F.floor(round(pace.run_limit * MICROS) / length) + 1).cast("int"))
-    started = placed.withColumn("started_at", F.explode(F.lit(list(starts)).cast("array<timestamp>")))
-    wait = (F.col("cycle_no") - 1) * length + F.col("place") * interval
-    timed = started.withColumn("cycle_no", F.explode(cycles))
-    return timed.withColumn("asked_at", F.timestamp_micros(F.unix_micros("started_at") + wait)).select(_REQUESTS.names)
-
-
-def _replay(requests: DataFrame, bars: DataFrame) -> DataFrame:
-    bar = F.struct(*BAR_COLUMNS[1:]).alias("bar")
-    finished = bars.select("symbol", add_seconds("bar_time", MINUTE).alias("asked_at"), bar)
-    # A bar has no cycle, and so comes before a request of the same time.
-    series = Series.of(requests.unionByName(finished, allowMissingColumns=True), ["symbol"], ["asked_at", "cycle_no"])
-    answered = series.with_running(newest=running_last(F.col("bar"))).rows().where(F.col("cycle_no").isNotNull())
-    return answered.select(*_REQUESTS.names, "newest.*", F.lit(None).cast("string").alias("error"))
-
-
-def _ask_all(requests: DataFrame, provider: Provider, clock: Clock, pace: Pace) -> DataFrame:
-    """A poller is serial by its nature, so one task asks for it. The pollers of a task take turns as they are due."""
-
-    def ask_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        free_at, cycle_of = {}, {}
-        for request in (row for batch in batches for row in batch.to_pylist()):
-            poller, started = (request["list_name"], request["started_at"]), request["started_at"].timestamp()
-            if cycle_of.get(poller, 1) is None:
-                continue
-            now = clock.wait_until(max(request["asked_at"].timestamp(), free_at.get(poller, started)))
-            is_over = request["cycle_no"] > cycle_of.get(poller, 1) and now - started > pace.run_limit
-            free_at[poller], cycle_of[poller] = now + pace.interval, None if is_over else request["cycle_no"]
-            if not is_over:
-                bars = ask(provider, request["symbol"])
-                (newest,) = bars.take(pc.sort_indices(bars["bar_time"])[-1:]).to_pylist()
-                answer = newest | request | {"asked_at": datetime.fromtimestamp(now, UTC)}
-                yield pa.RecordBatch.from_pylist([answer], _ANSWERED)
-
-    dealt = requests.repartition(settings.shuffle_partitions(requests.sparkSession), "list_name", "started_at")
-    ordered = dealt.sortWithinPartitions("asked_at", "cycle_no", "line_id")
-    return ordered.mapInArrow(ask_in_turn, from_arrow_schema(_ANSWERED)).withColumns(coerce_ohlcv())
+    started = placed.withColumn("start", F.explode(F.lit(clock.starts()).cast("array<bigint>")))
+    cycle_start = (F.col("cycle_no") - 1) * length
+    wait = cycle_start + F.col("place") * interval
+    timed_slot = F.greatest(floor_div(wait, least), -floor_div(-cycle_start, least))
+    return started.withColumn("cycle_no", F.explode(cycles)).withColumns(
+        {
+            "poller": F.xxhash64("list_name", "start"),
+            "due": F.col("start") + wait,
+            "slot": timed_slot if clock.is_real else F.col("cycle_no"),
+        }
+    )
+
+
+def _dealt(requests: DataFrame, clock: Clock, workers: int) -> DataFrame:
+    """In real time a poller is serial, so one task asks for it. Otherwise requests for a symbol go together."""
+    requests = requests.select("slot", *_REQUESTS.names)
+    if clock.is_real:
+        return requests.repartition(workers, "poller").sortWithinPartitions("slot", "due", "line_id")
+    return requests.repartitionByRange(workers, "symbol", "line_id").sortWithinPartitions("slot", "symbol")

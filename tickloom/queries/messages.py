@@ -15,7 +15,9 @@ from tickloom.operators.universe import listed_symbols
 from tickloom.plans import chain, pacing, polling
 from tickloom.queries import sql_parts as sql
 from tickloom.sources.appends import ParquetTable
+from tickloom.sources.clocks import ReplayClock
 from tickloom.sources.datasets import load, load_stream
+from tickloom.sources.replay import store_bars
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.tables import AppendTable, processed_table, raw_table, read_latest_run
 from tickloom.sources.topic import MessageFolder
@@ -139,7 +141,8 @@ def paced_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     bars, symbols = load(spark, data_dir, "provider_bars"), listed_symbols(load(spark, data_dir, "symbol_lines"))
     starts = [datetime.combine(day, time(15, 55), ZoneInfo(EXCHANGE_ZONE)) for day in trading_dates(bars)]
     topic = MessageFolder(spark, scratch_folder(spark, "messages"))
-    requests = pacing.paced_polling(symbols, bars, topic, pacing.ReplayClock(starts))
+    clock = ReplayClock(starts)
+    requests = pacing.paced_polling(symbols, store_bars(bars, clock).newest, topic, clock)
     is_sent = F.col("status") == "sent"
     return requests.select(
         "line_id",

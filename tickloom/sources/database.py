@@ -3,28 +3,39 @@
 import itertools
 import os
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+import secrets
+from collections.abc import Callable, Iterator, Sequence
+from configparser import ConfigParser
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.functions.times import MICROS
 from tickloom.operators.series import Series, running_sum
-from tickloom.sources.files import unique_name
-from tickloom.sources.scratch import materialize
+from tickloom.sources.files import save, unique_name
+from tickloom.sources.scratch import materialize, scratch_folder
 
 # Records the labels that have been appended, in the same transaction as their rows.
 LEDGER = "tickloom_appends"
+# Lists the parts of a SqlRunTable that readers may see.
+PARTS = "tickloom_parts"
+DEFAULT_SECTION = "postgresql"
+# A part of a run has at most so many rows for each connection.
+CONNECTION_ROWS = 500_000
 INSERT_BATCH_ROWS = 5000
 FETCH_ROWS = 10000
 
+_PART_ATTEMPTS = 4
 # A prime, so that volumes in round lots leave all remainders.
 _REMAINDERS = 97
 _LEDGER_COLUMNS = "table_name VARCHAR(200) NOT NULL, label VARCHAR(200) NOT NULL, PRIMARY KEY (table_name, label)"
+_PARTS_COLUMNS = "part_id BIGINT PRIMARY KEY, table_name VARCHAR(200) NOT NULL, label VARCHAR(200) NOT NULL"
 _SQL_TYPES = {"double": "DOUBLE PRECISION", "bigint": "BIGINT", "timestamp": "TIMESTAMP"}
 _SQL_COLUMNS = {
     "symbol": f"VARCHAR({schemas.MAX_SYMBOL_LENGTH})",
@@ -32,6 +43,19 @@ _SQL_COLUMNS = {
     "ingest_at": "TIMESTAMP DEFAULT CURRENT_TIMESTAMP",
 }
 
+# From one moment to another, both included, in microseconds after 1970. None stands for a null time.
+Span = tuple[int, int] | None
+
+
+class DayCount(NamedTuple):
+    """A day's rows, how many of them are ``later`` than a given moment, and the first and last moment of all."""
+
+    day: str
+    rows: int
+    later: int
+    first: int | None
+    last: int | None
+
 
 @dataclass(frozen=True)
 class Database:
@@ -44,14 +68,46 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
-        """From ``spark.tickloom.jdbc.<name>`` or else ``TICKLOOM_JDBC_<NAME>``; None without a url."""
+        """From ``spark.tickloom.jdbc.<name>`` or else ``TICKLOOM_JDBC_<NAME>``; None without an address.
+
+        The names are those of ``from_file``, or ``file`` and ``section`` to name such a file.
+        """
 
         def setting(name: str) -> str | None:
-            configured = spark.conf.get(f"spark.tickloom.jdbc.{name}", None)
-            return configured or os.environ.get(f"TICKLOOM_JDBC_{name.upper()}")
+            return spark.conf.get(f"spark.tickloom.jdbc.{name}", None) or _from_environment("TICKLOOM_JDBC", name)
+
+        if path := setting("file"):
+            return cls.from_file(path, setting("section") or DEFAULT_SECTION)
+        return cls._from(setting)
 
-        if not (url := setting("url")):
+    @classmethod
+    def from_file(cls, path: str, section: str = DEFAULT_SECTION) -> "Database":
+        """From a section of an INI file. A missing file, section or address raises.
+
+        The address is a JDBC ``url``, or else ``host``, ``port``, ``database`` and a ``protocol``, by default
+        postgresql. ``user``, ``password`` and ``connections`` are optional. ``<SECTION>_<NAME>`` and
+        then ``TICKLOOM_JDBC_<NAME>`` in the environment override the file, unless they are empty.
+        """
+        parser = ConfigParser(interpolation=None)
+        with open(path, encoding="utf-8") as file:
+            parser.read_file(file)
+        if not parser.has_section(section):
+            raise ValueError(f"{path} has no section [{section}]")
+
+        def setting(name: str) -> str | None:
+            overrides = (_from_environment(prefix, name) for prefix in (section, "TICKLOOM_JDBC"))
+            return next(filter(None, overrides), parser[section].get(name))
+
+        if not (database := cls._from(setting)):
+            raise ValueError(f"[{section}] of {path} has neither a url nor a host")
+        return database
+
+    @classmethod
+    def _from(cls, setting: Callable[[str], str | None]) -> "Database | None":
+        if not (setting("url") or setting("host")):
             return None
+        server = ":".join(filter(None, map(setting, ("host", "port"))))
+        url = setting("url") or f"jdbc:{setting('protocol') or 'postgresql'}://{server}/{setting('database') or ''}"
         return cls(url, setting("user"), setting("password"), int(setting("connections") or cls.connections))
 
     @property
@@ -59,6 +115,10 @@ class Database:
         return {key: value for key, value in (("user", self.user), ("password", self.password)) if value}
 
 
+def _from_environment(prefix: str, name: str) -> str | None:
+    return os.environ.get(re.sub(r"\W", "_", f"{prefix}_{name}").upper())
+
+
 class SqlTable:
     """A table with the given Spark schema. Parallel reads divide it by the time in ``split_by``."""
 
@@ -82,31 +142,65 @@ class SqlTable:
         self._create_if_absent(LEDGER, _LEDGER_COLUMNS)
         return sorted(self._values(f"SELECT label FROM {LEDGER} WHERE table_name = ?", self.name))
 
-    def read(self) -> DataFrame:
-        """A snapshot of all rows, fetched once so that later steps neither burden nor race the database."""
-        return materialize(self.scan())
+    def read(self, columns: Sequence[str] = (), where: str = "1 = 1") -> DataFrame:
+        """A snapshot of a ``scan``, fetched once so that later steps neither burden nor race the database."""
+        return materialize(self.scan(columns, where))
+
+    def select(self, *columns: str) -> DataFrame:
+        """A snapshot of some columns of all rows. No other column leaves the database."""
+        return self.read(columns)
+
+    # A SQL table has no archives.
+    history = select
 
-    def history(self, *columns: str) -> DataFrame:
-        """Some columns of all rows that ever landed. A SQL table has no archives."""
-        return self.read().select(*columns)
+    def scan(self, columns: Sequence[str] = (), where: str = "1 = 1") -> DataFrame:
+        """The rows that meet a SQL condition when an action runs, in one about equal share per connection.
 
-    def scan(self) -> DataFrame:
-        """The rows as they are when an action runs, in one about equal share per connection."""
-        starts = ["1 = 1", *self._share_starts(), "1 = 0"]
-        shares = [f"({start}) AND NOT ({end})" for start, end in itertools.pairwise(starts)]
+        Spark hands further filters and projections of the result to the database as well.
+        """
+        starts = ["1 = 1", *self._share_starts(where), "1 = 0"]
+        shares = [f"({where}) AND ({start}) AND NOT ({end})" for start, end in itertools.pairwise(starts)]
         login = {**self.database.login, "fetchsize": str(FETCH_ROWS)}
         rows = self.spark.read.jdbc(self.database.url, self.name, predicates=shares, properties=login)
-        return rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in self._types.items()))
+        return rows.select(*(F.col(name).cast(self._types[name]).alias(name) for name in columns or self._types))
+
+    def during(self, spans: Sequence[Span], column: str | None = None) -> str:
+        """The SQL condition that a time, by default the one that reads are divided by, is in any of the spans."""
+        time = column or self._split_by
+        tests = ("BETWEEN {} AND {}".format(*map(self._literal, span)) if span else "IS NULL" for span in spans)
+        return f"({' OR '.join(f'{time} {test}' for test in tests) or '1 = 0'})"
+
+    def count_by_day(self, moment: int | None) -> list[DayCount]:
+        """The database's own counts, by its own dates. Without a moment, every row that has a time is later."""
+        time = self._split_by
+        is_later = f"{time} IS NOT NULL" if moment is None else f"{time} > {self._literal(moment)}"
+        days = self._query(
+            f"SELECT CAST({time} AS DATE) AS on_day, COUNT(*) AS n, COUNT(CASE WHEN {is_later} THEN 1 END) AS n_later, "
+            f"MIN({time}) AS first_at, MAX({time}) AS last_at FROM {self.name} GROUP BY CAST({time} AS DATE)"
+        )
+        days = days.select("on_day", "n", "n_later", F.unix_micros("first_at"), F.unix_micros("last_at"))
+        return [DayCount(str(day), *figures) for day, *figures in days.collect()]
+
+    def _literal(self, moment: int) -> str:
+        """A moment as JDBC would store it, which is in the JVM's time zone."""
+        stamp = self.spark._jvm.java.sql.Timestamp(moment // 1000)
+        stamp.setNanos(moment % MICROS * 1000)
+        return f"CAST('{stamp.toString()}' AS TIMESTAMP)"
 
-    def _share_starts(self) -> list[str]:
+    def _query(self, sql: str) -> DataFrame:
+        return self.spark.read.jdbc(self.database.url, f"({sql}) t", properties=self.database.login)
+
+    def _share_starts(self, where: str) -> list[str]:
         """Conditions, never null, for the rows from each quantile of the time on, with null as the earliest.
 
         The database counts the rows per time. Rows of one time, such as a huge flush, are told apart
         by a remainder of their volume.
         """
         time, shares = self._split_by, self.database.connections
-        counted = f"(SELECT CAST({time} AS VARCHAR(40)) AS moment, COUNT(*) AS n FROM {self.name} GROUP BY {time}) t"
-        counts = self.spark.read.jdbc(self.database.url, counted, properties=self.database.login)
+        counts = self._query(
+            f"SELECT CAST({time} AS VARCHAR(40)) AS moment, COUNT(*) AS n "
+            f"FROM {self.name} WHERE {where} GROUP BY {time}"
+        )
         counts = materialize(counts.select("moment", F.col("n").cast("bigint"), F.lit(0).alias("all")))
         (total,) = counts.agg(F.sum("n")).first()
         ends = Series.of(counts, ["all"], ["moment"]).with_running(end=running_sum(F.col("n"))).rows()
@@ -130,7 +224,7 @@ class SqlTable:
         second time; they carry ids, so that such copies can be told from genuine repeats.
         """
         self.create_if_absent()
-        if self._values(f"SELECT label FROM {LEDGER} WHERE table_name = ? AND label = ?", self.name, label):
+        if self._has_landed(label):
             return
         numbered = materialize(rows.select(*self._types, F.monotonically_increasing_id().alias("staged_id")))
         staging = unique_name("staged").replace("-", "_")
@@ -146,6 +240,9 @@ class SqlTable:
         finally:
             self._execute((f"DROP TABLE {staging}",))
 
+    def _has_landed(self, label: str) -> bool:
+        return bool(self._values(f"SELECT label FROM {LEDGER} WHERE table_name = ? AND label = ?", self.name, label))
+
     def _options(self, table: str) -> dict[str, Any]:
         database = self.database
         return {"url": database.url, "dbtable": table, "numPartitions": database.connections, **database.login}
@@ -161,10 +258,13 @@ class SqlTable:
             writer = part.write.format("jdbc").options(**self._options(table), batchsize=INSERT_BATCH_ROWS)
             writer.mode("append").save()
 
+    def _exists(self, table: str) -> bool:
+        with suppress(Py4JJavaError):
+            return not self._values(f"SELECT 1 FROM {table} WHERE 1 = 0")
+        return False
+
     def _create_if_absent(self, table: str, definition: str) -> None:
-        try:
-            self._values(f"SELECT 1 FROM {table} WHERE 1 = 0")
-        except Py4JJavaError:
+        if not self._exists(table):
             self._execute((f"CREATE TABLE {table} ({definition})",))
 
     @contextmanager
@@ -197,6 +297,55 @@ class SqlTable:
             return values
 
 
+class SqlRunTable(SqlTable):
+    """A table for appends of any size, which no single statement or transaction has to move.
+
+    Tasks insert straight into ``<name>_rows``, a bounded part at a time, with that part's id.
+    ``name`` is a view of the parts that the ledger lists, so an append still appears all at once.
+    If ``name`` is a plain table already, it is appended to as any ``SqlTable``.
+    """
+
+    @property
+    def _rows(self) -> str:
+        return f"{self.name}_rows"
+
+    def create_if_absent(self) -> None:
+        self._create_if_absent(LEDGER, _LEDGER_COLUMNS)
+        if not self._exists(self.name):
+            self._create_if_absent(PARTS, _PARTS_COLUMNS)
+            self._create_if_absent(self._rows, f"{self._definition}, part_id BIGINT NOT NULL")
+            # Column stores have no indexes, and need none to find a part.
+            with suppress(Py4JJavaError):
+                self._execute((f"CREATE INDEX {self._rows.rpartition('.')[2]}_part ON {self._rows} (part_id)",))
+            listed = f"SELECT {self._columns} FROM {self._rows} WHERE part_id IN (SELECT part_id FROM {PARTS})"
+            self._execute((f"CREATE VIEW {self.name} AS {listed}",))
+
+    def append_once(self, rows: DataFrame, label: str) -> None:
+        """Append rows in parallel, unless this label has been appended before. A failed append stays invisible."""
+        self.create_if_absent()
+        if not self._exists(self._rows):
+            super().append_once(rows, label)
+        elif not self._has_landed(label):
+            rows, folder = rows.select(*self._types), scratch_folder(self.spark, "run")
+            save(rows, folder, mode="append", maxRecordsPerFile=CONNECTION_ROWS)
+            reader = self.spark.read.schema(rows.schema)
+            parts = itertools.batched(reader.parquet(folder).inputFiles(), self.database.connections)
+            ids = [self._insert_part(reader.parquet(*map(unquote, files))) for files in parts]
+            entries = [f"INSERT INTO {LEDGER} VALUES (?, ?)", *(f"INSERT INTO {PARTS} VALUES ({it}, ?, ?)" for it in ids)]
+            self._execute(*((entry, self.name, label) for entry in entries))
+
+    def _insert_part(self, rows: DataFrame) -> int:
+        """A task that is run again after it committed spoils the part's count. The part is then done anew."""
+        expected = rows.count()
+        for _ in range(_PART_ATTEMPTS):
+            part_id = secrets.randbits(63)
+            self._insert(rows.withColumn("part_id", F.lit(part_id)), self._rows)
+            if int(self._values(f"SELECT COUNT(*) FROM {self._rows} WHERE part_id = {part_id}")[0]) == expected:
+                return part_id
+            self._execute((f"DELETE FROM {self._rows} WHERE part_id = {part_id}",))
+        raise RuntimeError(f"{self._rows} never held just the {expected} rows that were inserted")
+
+
 def _prepare(connection: Any, sql: str, *parameters: str) -> Any:
     statement = connection.prepareStatement(sql)
     for position, value in enumerate(parameters, start=1):

@@ -1,6 +1,8 @@
 """Bars from a quote provider that the caller supplies as a function."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from datetime import datetime
+from numbers import Integral
 from typing import Any
 
 import pandas as pd
@@ -9,22 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.functions.prices import coerce_ohlcv
-from tickloom.schemas import BAR_VALUES
+from tickloom.schemas import PRICES
 
-# Given a symbol, returns its bars as a frame or as records; None or no rows if it has none. Bars
-# have open, high, low, close and volume, in any case, and a time index or a bar_time column.
-Provider = Callable[[str], pd.DataFrame | Iterable[Mapping[str, Any]] | None]
+# Bars as a pandas frame, an Arrow table or records; None or no rows if there are none. They have
+# open, high, low, close and volume, in any case, and a time index or a bar_time column.
+Answer = pd.DataFrame | pa.Table | Iterable[Mapping[str, Any]] | None
+# Given a symbol, returns its recent bars.
+Provider = Callable[[str], Answer]
+# Given a symbol and a time, returns at least its bars after that; given None, all that it has.
+HistoryProvider = Callable[[str, datetime | None], Answer]
 
-ANSWER = pa.schema(
-    [
-        ("symbol", pa.string()),
-        ("bar_time", pa.timestamp("us", "UTC")),
-        ("status", pa.string()),
-        *((name, pa.float64()) for name in BAR_VALUES),
-        ("error", pa.string()),
-    ]
-)
+BARS = pa.schema({"bar_time": pa.timestamp("us", "UTC"), **dict.fromkeys(PRICES, pa.float64()), "volume": pa.int64()})
+NO_BARS = BARS.empty_table()
+_TEXT = pa.string()
+ANSWER = BARS.insert(0, pa.field("symbol", _TEXT)).insert(2, pa.field("status", _TEXT)).append(pa.field("error", _TEXT))
 
 
 def fetch_bars(symbols: DataFrame, provider: Provider, max_requests: int = 8) -> DataFrame:
@@ -39,7 +39,7 @@ def fetch_bars(symbols: DataFrame, provider: Provider, max_requests: int = 8) ->
             yield from (ask(provider, symbol) for symbol in batch["symbol"].to_pylist())
 
     requests = symbols.select("symbol").distinct().repartition(max_requests)
-    return requests.mapInArrow(ask_all, from_arrow_schema(ANSWER)).withColumns(coerce_ohlcv())
+    return requests.mapInArrow(ask_all, from_arrow_schema(ANSWER))
 
 
 def drop_failed_fetches(answers: DataFrame) -> DataFrame:
@@ -55,22 +55,36 @@ def failed_fetches(answers: DataFrame) -> DataFrame:
 def ask(provider: Provider, symbol: str) -> pa.RecordBatch:
     """One request, as rows of ``ANSWER``. Whatever the provider raises is reported there."""
     try:
-        bars = pd.DataFrame(provider(symbol))
-        if not bars.empty:
-            return _as_answer(symbol, bars.rename(columns=str.lower))
-        outcome = {"status": "empty"}
+        rows = [bar | {"status": "ok"} for bar in as_bars(provider(symbol)).to_pylist()] or [{"status": "empty"}]
     except Exception as error:
-        outcome = {"status": "error", "error": f"{type(error).__name__}: {error}"}
-    return pa.RecordBatch.from_pylist([{"symbol": symbol, **outcome}], ANSWER)
-
-
-def _as_answer(symbol: str, bars: pd.DataFrame) -> pa.RecordBatch:
-    times = bars.index if isinstance(bars.index, pd.DatetimeIndex) else bars["bar_time"]
-    columns = {
-        "symbol": [symbol] * len(bars),
-        "bar_time": pd.DatetimeIndex(pd.to_datetime(times, utc=True)).as_unit("us"),
-        "status": ["ok"] * len(bars),
-        **{name: bars[name.removesuffix("_price")].to_numpy(dtype=float) for name in BAR_VALUES},
-        "error": [None] * len(bars),
-    }
-    return pa.RecordBatch.from_pydict(columns, ANSWER)
+        rows = [{"status": "error", "error": describe(error)}]
+    return pa.RecordBatch.from_pylist([row | {"symbol": symbol} for row in rows], ANSWER)
+
+
+def describe(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def as_bars(answer: Answer) -> pa.Table:
+    """An answer as ``BARS``. Volumes lose their fractions, and NaN or oversized ones become null."""
+    if isinstance(answer, pa.Table):
+        return answer if answer.schema == BARS else as_bars(answer.to_pylist())
+    if isinstance(answer, pd.DataFrame):
+        timed = answer.assign(bar_time=answer.index) if isinstance(answer.index, pd.DatetimeIndex) else answer
+        return as_bars(timed.to_dict("records"))
+    records = [{name.lower().removesuffix("_price"): value for name, value in bar.items()} for bar in answer or ()]
+    if not records:
+        return NO_BARS
+    if (times := pd.to_datetime([bar["bar_time"] for bar in records], utc=True)).hasnans:
+        raise ValueError("a bar has no time")
+
+    def column(name: str, convert: Callable[[Any], float | int | None]) -> list:
+        values = (bar[name.removesuffix("_price")] for bar in records)
+        return [None if value is None or value is pd.NA else convert(value) for value in values]
+
+    return pa.table([times.as_unit("us"), *(column(name, float) for name in PRICES), column("volume", _shares)], BARS)
+
+
+def _shares(volume: Any) -> int | None:
+    number = volume if isinstance(volume, Integral) else float(volume)
+    return int(number) if -(2**63) <= number < 2**63 else None

@@ -1,15 +1,17 @@
 """The raw and the processed table. Each is a Parquet folder or, as ``sql:<name>``, a SQL table."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom import schemas
-from tickloom.functions.times import current_time
+from tickloom.functions.times import EXCHANGE_ZONE, current_time, session_date
 from tickloom.operators.messages import stamp_ingest
-from tickloom.sources.appends import ParquetTable
-from tickloom.sources.database import Database, SqlTable
+from tickloom.sources.appends import ParquetTable, no_rows
+from tickloom.sources.clocks import as_moment
+from tickloom.sources.database import Database, SqlRunTable, SqlTable
+from tickloom.sources.files import Location
 
 AppendTable = ParquetTable | SqlTable
 
@@ -17,22 +19,24 @@ _SQL_PREFIX = "sql:"
 _RUN_LABEL = "run-%Y%m%dT%H%M%S.%f"
 
 
-def _open(spark: SparkSession, address: str, schema: str, split_by: str, database: Database | None) -> AppendTable:
-    if not address.startswith(_SQL_PREFIX):
-        return ParquetTable(spark, address, schema)
+def _in_database(spark: SparkSession, address: str, database: Database | None) -> tuple[Database, str]:
     if not (database := database or Database.from_settings(spark)):
         raise ValueError(f"{address} needs spark.tickloom.jdbc.url or TICKLOOM_JDBC_URL")
-    return SqlTable(spark, database, address.removeprefix(_SQL_PREFIX), schema, split_by)
+    return database, address.removeprefix(_SQL_PREFIX)
 
 
 def raw_table(spark: SparkSession, address: str, database: Database | None = None) -> AppendTable:
     """The landing table: every quote as it came, with its landing time."""
-    return _open(spark, address, schemas.RAW, "ingest_at", database)
+    if address.startswith(_SQL_PREFIX):
+        return SqlTable(spark, *_in_database(spark, address, database), schemas.RAW, "ingest_at")
+    return ParquetTable(spark, address, schemas.RAW)
 
 
 def processed_table(spark: SparkSession, address: str, database: Database | None = None) -> AppendTable:
-    """The indicators of all runs; ``processed_at`` tells the runs apart."""
-    return _open(spark, address, schemas.PROCESSED, "event_time", database)
+    """The indicators of all runs; ``processed_at`` tells the runs apart. In Parquet, each has a folder per day."""
+    if address.startswith(_SQL_PREFIX):
+        return SqlRunTable(spark, *_in_database(spark, address, database), schemas.PROCESSED, "event_time")
+    return ParquetTable(spark, address, schemas.PROCESSED, date=session_date("event_time"))
 
 
 def append_raw(table: AppendTable, quotes: DataFrame, label: str) -> None:
@@ -48,7 +52,7 @@ def run_times(table: AppendTable) -> list[datetime]:
 
 def next_run_time(table: AppendTable) -> datetime:
     """The current time, or just after the last run if this machine's clock is behind that."""
-    return max([current_time(), *(time + timedelta(microseconds=1) for time in run_times(table)[-1:])])
+    return max([current_time(), *(last + timedelta(microseconds=1) for last in run_times(table)[-1:])])
 
 
 def write_processed(table: AppendTable, processed: DataFrame, run_time: datetime) -> None:
@@ -56,9 +60,15 @@ def write_processed(table: AppendTable, processed: DataFrame, run_time: datetime
     table.append_once(processed, run_time.strftime(_RUN_LABEL))
 
 
-def read_latest_run(table: AppendTable) -> DataFrame:
-    """The rows of the newest complete run; none if there has been no run."""
-    times = run_times(table)
-    if times and isinstance(table, ParquetTable):
-        return table.read(times[-1].strftime(_RUN_LABEL))
-    return table.read().where(F.col("processed_at").isin(times[-1:]))
+def read_latest_run(table: AppendTable, day: date | None = None) -> DataFrame:
+    """The rows of the newest complete run, or of one trading day of it. No others are read or fetched."""
+    if not (times := run_times(table)):
+        return no_rows(table.spark, schemas.PROCESSED)
+    if isinstance(table, ParquetTable):
+        folder = table.pieces.path_of(times[-1].strftime(_RUN_LABEL)) + (f"/date={day}" if day else "")
+        return table.read_paths([folder] if Location(table.spark, folder).exists() else [])
+    condition = table.during([(as_moment(times[-1]),) * 2], "processed_at")
+    if day:
+        start, end = (datetime.combine(it, time(), ZoneInfo(EXCHANGE_ZONE)) for it in (day, day + timedelta(days=1)))
+        condition += f" AND {table.during([(as_moment(start), as_moment(end) - 1)])}"
+    return table.read(where=condition)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom import schemas
 from tickloom.functions.times import parse_event_time, session_date
 from tickloom.operators.bars import latest_bar
+from tickloom.operators.quotes import INDICATOR_INPUTS
 from tickloom.operators.skew import join_on
 from tickloom.plans.incremental import IndicatorStore
 from tickloom.schemas import QUOTE_VALUES
@@ -59,5 +60,4 @@ def stream_indicators(raw: DataFrame, path: str, every_seconds: int | None = Non
         if not batch.is_in(store.table):
             store.add(batch.rows, batch.marks)
 
-    needed = raw.select("symbol", "record_time", "close_price", "volume", "ingest_at")
-    return start_batches(needed, update, f"{path}/progress", every_seconds)
+    return start_batches(raw.select(*INDICATOR_INPUTS), update, f"{path}/progress", every_seconds)
