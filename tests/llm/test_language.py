@@ -1,11 +1,14 @@
 """Kneser-Ney against its definition, and identification by held-out accuracy."""
 
 import random
+import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.llm.invented_texts import ODD, SYLLABLES, prose
 from tickloom.llm import language, queries
 
@@ -75,3 +78,32 @@ def test_languages_of_held_out_documents(spark, sample_dir):
     truth = queries.load(spark, sample_dir, "documents").select("doc_id", "lang")
     rows = queries.languages(spark, sample_dir).where("held_out").join(truth, "doc_id").toPandas()
     assert (rows["lang_pred"] == rows["lang"]).mean() >= 0.97 and rows["rejected"].mean() <= 0.02
+
+
+def test_cross_entropies_equal_the_definition_over_all_grams_of_the_sample(documents):
+    def grams(text):
+        letters = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+        return [tuple(letters[place : place + 4]) for place in range(len(letters) - 3)]
+
+    rng = random.Random(3)
+    rows = [(number, prose(rng, 30, name), name) for number, name in enumerate([*SYLLABLES] * 4)]
+    counts = {name: Counter(it for row in rows if row[2] == name for it in grams(row[1])) for name in SYLLABLES}
+    texts = [prose(rng, 6, name) for name in SYLLABLES] + ["Kalo schber дане"]
+    for text, row in zip(texts, predictions(language.fit(documents(rows)), documents(enumerate(texts))), strict=True):
+        bits = {name: -np.log2([defined_probability(own, it) for it in grams(text)]) for name, own in counts.items()}
+        least, name = min((costs.mean(), name) for name, costs in bits.items())
+        assert (row.lang, row.cross_entropy) == (name, pytest.approx(least))
+    for limit in ({"max_grams": sum(map(len, counts.values())) - 1}, {"max_languages": 2}):
+        with pytest.raises(ValueError, match="raise max_"):
+            language.fit(documents(rows), **limit)
+
+
+def test_held_out_labels_change_no_prediction(spark, documents, tmp_path):
+    rng, found = random.Random(4), []
+    rows = [(number, prose(rng, 30, name), name) for number, name in enumerate([*SYLLABLES] * 20)]
+    held_out = [zlib.crc32(b"%d" % row[0]) % 4 == 2 for row in rows]
+    for name, table in (("true", rows), ("false", [(*row[:2], "zz") if held_out[row[0]] else row for row in rows])):
+        documents(table).write.parquet(str(tmp_path / name / "documents.parquet"))
+        found.append(queries.languages(spark, str(tmp_path / name)).orderBy("doc_id").collect())
+    assert_same_rows(*found)
+    assert [row.held_out for row in found[0]] == held_out

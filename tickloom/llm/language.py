@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import arrays
@@ -23,7 +23,6 @@ UNDETERMINED = "und"
 ORDER = 4
 BITS = 12
 BREAK = 0
-MAX_LANGUAGES = 1000
 # One in so many sampled texts is held back to see how surprising unseen text of a language is.
 CALIBRATION_FOLDS = 4
 # At this many characters, chance adds as much variance to a cross-entropy as subject matter does.
@@ -89,18 +88,23 @@ class LanguageIdentifier:
 
 
 def fit(
-    documents: DataFrame, *, sample_rows: int = 4000, max_grams: int = 2_000_000, false_rejections: float = 0.001
+    documents: DataFrame,
+    *,
+    sample_rows: int = 4000,
+    false_rejections: float = 0.001,
+    max_languages: int = 1000,
+    max_grams: int = 8_000_000,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` of rows with a ``lang``; ``doc_id`` only draws the sample.
 
-    About ``sample_rows`` whole texts per language are used, copies once. The languages share
-    ``max_grams`` entries for their most frequent n-grams, which bounds what is sent to the tasks.
+    About ``sample_rows`` whole texts per language are used, copies once, with all their n-grams. The
+    models go to every task, so more than ``max_languages``, or ``max_grams`` in all, raise an error.
     The tolerance is set so that a share ``false_rejections`` of held-back texts would be rejected;
     a language too rare to have any is never rejected. Texts without letters teach nothing.
     """
     with scratch_scope():
-        sample, language_count = _sample(documents.where(F.col("lang").isNotNull()), sample_rows)
-        counts = _gram_counts(sample, max_grams // max(language_count, 1))
+        sample = _sample(documents.where(F.col("lang").isNotNull()), sample_rows, max_languages)
+        counts = _gram_counts(sample, max_grams)
         trial = _identifier(counts, "fitting")
         held_back = sample.where("held_back").select("lang", trial.predict().alias("found"), F.length("text"))
         held_back = held_back.toDF("lang", "found", "length").select(
@@ -117,19 +121,18 @@ def fit(
     return replace(identifier, usual=usual, tolerance=max(float(tolerance), LEAST_TOLERANCE))
 
 
-def _sample(labelled: DataFrame, sample_rows: int) -> tuple[DataFrame, int]:
-    """The stored sample, and the number of languages."""
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+def _sample(labelled: DataFrame, sample_rows: int, max_languages: int) -> DataFrame:
+    sizes = labelled.groupBy("lang").count().limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"there are more than {max_languages} languages; raise max_languages")
     rows = labelled.select("doc_id", "lang", arrays.whole_text().alias("text"))
     sized = rows.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes, "lang string, count bigint")), "lang")
     drawn = sized.where(F.pmod(F.xxhash64("doc_id"), F.col("count")) < sample_rows).select("lang", "text").distinct()
-    return materialize(drawn.withColumn("held_back", F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0)), len(sizes)
+    return materialize(drawn.withColumn("held_back", F.pmod(F.xxhash64("text"), CALIBRATION_FOLDS) == 0))
 
 
-def _gram_counts(sample: DataFrame, grams_each: int) -> pa.Table:
-    """Each language's most frequent n-grams, with their ``count`` and the part of it from ``fitting`` texts."""
+def _gram_counts(sample: DataFrame, max_grams: int) -> pa.Table:
+    """Each language's n-grams, with their ``count`` and the part of it from ``fitting`` texts."""
     symbols = _symbol_table()
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,8 +146,9 @@ def _gram_counts(sample: DataFrame, grams_each: int) -> pa.Table:
 
     partial = sample.mapInArrow(count_batches, "lang string, gram bigint, count bigint, fitting bigint")
     counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"), F.sum("fitting").alias("fitting"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    return counts.withColumn("place", place).where(F.col("place") <= grams_each).drop("place").toArrow()
+    if (found := (counts := materialize(counts)).count()) > max_grams:
+        raise ValueError(f"the sample has {found} n-grams; lower sample_rows or raise max_grams")
+    return counts.toArrow()
 
 
 def _identifier(counts: pa.Table, column: str) -> LanguageIdentifier:
