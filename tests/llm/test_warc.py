@@ -94,3 +94,21 @@ def test_no_pages(spark, tmp_path):
 def test_archived_pages(spark, sample_dir):
     rows = queries.load(spark, sample_dir, "pages").select("page_id", "url", "html").collect()
     assert_same_rows(queries.archived_pages(spark, sample_dir), expected_summaries(rows))
+
+
+def test_a_megabyte_of_false_headers_is_parsed_once(tmp_path, monkeypatch):
+    # Made up: payloads in which every line looks like the start of a record, or goes on with a field.
+    blocks = [b"a: WARC/1.1\r\n" * 80_000, b"WARC/1.1\r\na: b\r\n" + b" WARC/1.1\r\n" * 90_000]
+    size = (tmp_path / "false.warc").write_bytes(b"".join(resource("real", block) for block in blocks))
+    parsed, header = [], warc_records._header
+    monkeypatch.setattr(warc_records, "_header", lambda source: parsed.append(source.tell()) or header(source))
+    assert len(warc._candidates(str(tmp_path / "false.warc"), 0, size)) == 2 and len(parsed) == 3
+
+
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_a_huge_header_is_read_and_a_record_over_the_limit_is_an_error_and_not_damage(spark, tmp_path, gzip_level):
+    records = [resource("x" * 2**24, b"", gzip_level), resource("large", b"-" * 50_000, gzip_level)]
+    (tmp_path / "large.warc").write_bytes(b"".join(records))
+    assert warc.read_warc(spark, str(tmp_path)).where("problem IS NULL").count() == 2
+    with pytest.raises(Exception, match="large has 50000 bytes"):
+        warc.read_warc(spark, str(tmp_path), max_block_bytes=49_999).count()

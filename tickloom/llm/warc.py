@@ -16,6 +16,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote, urlsplit
@@ -35,6 +36,8 @@ from tickloom.sources.scratch import materialize, scratch_scope
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 PAGE_FIELD = "Page-ID"
 OUTPUT_BATCH_BYTES = 4 * 2**20
+# Once every core has some ranges, a task gets about so many.
+RANGES_PER_TASK = 64
 ARCHIVES = pa.schema({"path": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
 CANDIDATES = pa.schema({"path": pa.string(), "offset": pa.int64(), "successor": pa.int64(), "exit": pa.int64()})
 RECORDS = pa.schema(
@@ -94,7 +97,7 @@ def write_warc(
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
     with scratch_scope():
-        marked = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "content"], "left")
+        marked = skew.attach(rows, _revisits(rows, min_revisit_bytes), ["page_id", "content"], "left")
         ordered = marked.sortWithinPartitions("page_id", "content", "url")
         written = ordered.mapInArrow(write_partition, from_arrow_schema(ARCHIVES)).toArrow()
     return spark.createDataFrame(written, from_arrow_schema(ARCHIVES))
@@ -145,17 +148,18 @@ def _write_file(folder: str, name: str, records: Iterator[bytes], max_bytes: int
     return {"path": f"{folder}/{name}", "records": count, "bytes": size}
 
 
-def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 * 2**20) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 * 2**20, max_block_bytes: int = 2**30) -> DataFrame:
     """All ``RECORDS`` of the archives at a path or pattern, read in ranges of ``split_bytes``.
 
     Files may be plain or compressed record by record. ``payload_digest`` is computed from the
     payload read. Where a file's chain of records breaks, one row gives the offset and the
-    ``problem``, and nothing after it is trusted. Empty files give no rows.
+    ``problem``, and nothing after it is trusted. Empty files give no rows. A record must fit in a
+    row, so a valid one whose block exceeds ``max_block_bytes`` raises an error.
     """
     files = materialize(spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0"))
     count = F.ceil(F.col("length") / split_bytes)
     total, most = files.agg(F.sum(count), F.max(count)).first()
-    tasks = total or 1
+    tasks = max(min(total or 1, 4 * spark.sparkContext.defaultParallelism), (total or 0) // RANGES_PER_TASK)
 
     def scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -163,7 +167,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 * 2**20) -> D
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            yield from _follow(row["path"], row["offset"], (row["offset"] // split_bytes + 1) * split_bytes)
+            stop = (row["offset"] // split_bytes + 1) * split_bytes
+            yield from _follow(row["path"], row["offset"], stop, max_block_bytes)
 
     zero = F.lit(0).cast("bigint")
     starts = files.select("path", F.explode(F.sequence(zero, F.col("length") - 1, F.lit(split_bytes))).alias("start"))
@@ -191,21 +196,22 @@ def _candidates(path: str, start: int, stop: int) -> pa.RecordBatch:
     file, size, is_gzip = _open(path)
     with file:
         magic = warc_records.GZIP_MAGIC if is_gzip else warc_records.MAGIC
-        file.seek(start)
-        for match in re.finditer(re.escape(magic), file.read(stop - start + len(magic) - 1)):
-            file.seek(start + match.start())
-            try:
-                warc_records.skip(file, is_gzip)
-            except warc_records.DamagedRecord:
-                continue
-            successors[start + match.start()] = file.tell()
+        first = file.seek(max(start - len(warc_records.BLANK_LINE), 0))
+        data = file.read(stop - first + len(magic) - 1)
+        for match in re.compile(re.escape(magic)).finditer(data, start - first):
+            # A plain record follows a blank line. That also ends any header, so none is parsed twice.
+            if is_gzip or first + match.start() == 0 or data.endswith(warc_records.BLANK_LINE, 0, match.start()):
+                offset = file.seek(first + match.start())
+                with suppress(warc_records.DamagedRecord):
+                    warc_records.read(file, is_gzip)
+                    successors[offset] = file.tell()
     for offset, successor in reversed(successors.items()):
         exits[offset] = successor if stop <= successor < size else exits.get(successor)
     rows = [[path] * len(successors), list(successors), list(successors.values()), [exits[it] for it in successors]]
     return pa.record_batch(rows, CANDIDATES)
 
 
-def _follow(path: str, offset: int, stop: int) -> Iterator[pa.RecordBatch]:
+def _follow(path: str, offset: int, stop: int, max_block_bytes: int) -> Iterator[pa.RecordBatch]:
     """The records from a verified offset on that start before ``stop``."""
     rows, held = [], 0
     file, size, is_gzip = _open(path)
@@ -213,7 +219,7 @@ def _follow(path: str, offset: int, stop: int) -> Iterator[pa.RecordBatch]:
         file.seek(offset)
         while (offset := file.tell()) < min(stop, size):
             try:
-                record = warc_records.read(file, is_gzip)
+                record = warc_records.read(file, is_gzip, max_block_bytes)
             except warc_records.DamagedRecord as error:
                 rows.append({"path": path, "offset": offset, "problem": str(error)})
                 break

@@ -8,8 +8,6 @@ from typing import BinaryIO, NamedTuple
 MAGIC = b"WARC/1."
 GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
-MAX_HEADER_BYTES = 2**24
-MAX_RECORD_BYTES = 2**30
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _STEP_BYTES = 2**14
 
@@ -18,6 +16,10 @@ class DamagedRecord(ValueError):
     """No whole record starts at the place that was read."""
 
 
+class RecordTooLarge(ValueError):
+    """A valid record is larger than the reader was allowed to hold."""
+
+
 class Record(NamedTuple):
     """The header fields, with their names in lower case, and the content block."""
 
@@ -36,58 +38,68 @@ def serialize(fields: Mapping[str, str], block: bytes, gzip_level: int | None) -
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP_WINDOW)
 
 
-def read(file: BinaryIO, is_gzip: bool) -> Record:
-    """Read the record at the file's position and leave the position at its successor."""
-    if not is_gzip:
-        return _read_plain(file, skip_block=False)
-    member = io.BytesIO(_inflate(file))
-    record = _read_plain(member, skip_block=False)
-    if member.read(1):
-        raise DamagedRecord("a gzip member holds more than one record")
-    return record
-
+def read(file: BinaryIO, is_gzip: bool, max_block_bytes: int | None = None) -> Record:
+    """Check the record at the file's position and leave the position at its successor.
 
-def skip(file: BinaryIO, is_gzip: bool) -> None:
-    """Like ``read``, but a plain record's block is stepped over."""
-    if is_gzip:
-        read(file, is_gzip)
-    else:
-        _read_plain(file, skip_block=True)
+    Without ``max_block_bytes`` the block is only stepped over, so it may have any size.
+    """
+    source = io.BufferedReader(_GzipMember(file), _STEP_BYTES) if is_gzip else file
+    fields = _header(source)
+    if not ((length := fields.get("content-length", "")).isdecimal() and len(length) < 20):
+        raise DamagedRecord("no usable Content-Length")
+    is_wanted = max_block_bytes is not None and int(length) <= max_block_bytes
+    block = source.read(int(length)) if is_wanted else _step_over(source, int(length))
+    if source.read(len(BLANK_LINE)) != BLANK_LINE:
+        raise DamagedRecord("the block does not end where its length says")
+    if is_gzip and source.read(1):
+        raise DamagedRecord("a gzip member holds more than one record")
+    if max_block_bytes is not None and not is_wanted:
+        raise RecordTooLarge(f"record {fields.get('warc-record-id')} has {length} bytes; raise max_block_bytes")
+    return Record(fields, block)
 
 
-def _read_plain(file: BinaryIO, skip_block: bool) -> Record:
-    if file.readline(len(MAGIC) + 3) not in (MAGIC + b"0\r\n", MAGIC + b"1\r\n"):
+def _header(source: BinaryIO) -> dict[str, str]:
+    if source.readline(len(MAGIC) + 3) not in (MAGIC + b"0\r\n", MAGIC + b"1\r\n"):
         raise DamagedRecord("no version line")
-    fields, name, room = {}, None, MAX_HEADER_BYTES
-    while (line := file.readline(room)) != b"\r\n":
-        room -= len(line)
-        text = line.decode(errors="replace")
-        if name and text.startswith((" ", "\t")):
-            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
-        elif ":" in text:
-            name, _, value = text.partition(":")
-            fields[name := name.strip().lower()] = value.strip()
+    lines, name = {}, None
+    while (line := source.readline().decode(errors="replace")) != "\r\n":
+        if name and line.startswith((" ", "\t")):
+            lines[name].append(line.strip())
+        elif ":" in line:
+            name, _, value = line.partition(":")
+            lines[name := name.strip().lower()] = [value.strip()]
         else:
             raise DamagedRecord("a broken header")
-    length = fields.get("content-length", "")
-    if not (length.isdecimal() and len(length) < 20 and int(length) <= MAX_RECORD_BYTES):
-        raise DamagedRecord("no usable Content-Length")
-    block = b"" if skip_block else file.read(int(length))
-    file.seek(int(length) if skip_block else 0, io.SEEK_CUR)
-    if file.read(len(BLANK_LINE)) != BLANK_LINE:
-        raise DamagedRecord("the block does not end where its length says")
-    return Record(fields, block)
+    return {name: " ".join(values).lstrip() for name, values in lines.items()}
 
 
-def _inflate(file: BinaryIO) -> bytes:
-    inflater, parts, size = zlib.decompressobj(_GZIP_WINDOW), [], 0
-    while not inflater.eof:
-        if not (chunk := file.read(_STEP_BYTES)) or size > MAX_RECORD_BYTES:
-            raise DamagedRecord("a gzip member does not end")
-        try:
-            parts.append(inflater.decompress(chunk))
-        except zlib.error as error:
-            raise DamagedRecord(f"a broken gzip member: {error}") from error
-        size += len(parts[-1])
-    file.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return b"".join(parts)
+def _step_over(source: BinaryIO, length: int) -> bytes:
+    if source.seekable() and length > _STEP_BYTES:
+        source.seek(min(source.tell() + length, source.seek(0, io.SEEK_END)))
+    else:
+        while length and (passed := source.read(min(length, _STEP_BYTES))):
+            length -= len(passed)
+    return b""
+
+
+class _GzipMember(io.RawIOBase):
+    """The content of the member at a file's position. At its end, the file stands at the next member."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not (data or self._inflater.eof):
+            if not (chunk := self._inflater.unconsumed_tail or self._file.read(_STEP_BYTES)):
+                raise DamagedRecord("a gzip member does not end")
+            try:
+                data = self._inflater.decompress(chunk, len(buffer))
+            except zlib.error as error:
+                raise DamagedRecord(f"a broken gzip member: {error}") from error
+            self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+        buffer[: len(data)] = data
+        return len(data)
