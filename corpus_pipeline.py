@@ -1,6 +1,7 @@
 """From raw documents to token ids in training order: filter, deduplicate, mix and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last keep the columns as they are, whatever their names. An empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,30 +12,47 @@ from tickloom.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the languages learned from ``lang``."""
+    """Drop texts without letters and those that fit none of the languages learned from ``lang``.
+
+    Null and empty texts go. A row without a ``lang`` teaches nothing but is judged, and so is each repeated row.
+    """
     return docs.where(~queries.fit_language(docs).predict()["rejected"])
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that the rules learned from the folder's ``labels`` find more likely bad than good."""
+    """Drop texts that the rules learned from the folder's ``labels`` find more likely bad than good.
+
+    A tie stays, so without labels nothing goes. A null text is judged as an empty one, and repeated rows alike.
+    """
     rules = queries.fit_quality(docs, queries.load(spark, sf_dir, "labels"))
     scored = rules.score(docs.select("text", F.struct("*").alias("document")))
     return scored.where(F.col("score") >= 0.5).select("document.*")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of near duplicates, keep the document with the smallest id."""
+    """Of each class of near duplicates, keep the document with the smallest id.
+
+    Null and wordless texts are one class. Rows that share an id stay or go together, and rows without one stay.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put documents in training order, leaving some out and repeating others as their source's weight demands."""
+    """Put documents in training order, leaving some out and repeating others as their source's weight demands.
+
+    Null is a source like any other. Null and wordless texts go, and rows with the same id and source are
+    taken together. Documents that are due at the same moment go by id.
+    """
     return mixing.arrange(docs, queries.plan_curriculum(mixing.document_sizes(docs)).stream)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` for each row of the mix."""
-    return bpe.encode(docs, queries.word_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """``doc_id``, ``position``, ``token_ids`` and ``n_tokens`` for each row. Sort by ``position`` to train.
+
+    Positions count from 0 without ties, also for repeated rows. A null or empty text has no tokens.
+    """
+    tokens = bpe.encode(mixing.with_stored_position(docs), queries.word_vocabulary(), ["doc_id", "position"])
+    return tokens.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.invented_texts import prose
+from tickloom.llm import mixing, queries
 from tickloom.sources.scratch import materialize
 
 
@@ -41,4 +42,20 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, documents, vo
 @pytest.mark.parametrize("rows", [[], [(1, None), (None, None)]])
 def test_a_corpus_without_text_gives_no_tokens(spark, documents, tmp_path, rows):
     tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, documents(rows), []))
-    assert tokens.columns == ["doc_id", "token_ids", "n_tokens"] and tokens.isEmpty()
+    assert tokens.columns == ["doc_id", "position", "token_ids", "n_tokens"] and tokens.isEmpty()
+
+
+def test_sorting_the_tokens_by_position_gives_the_planned_stream_over_several_files(spark, documents, tmp_path):
+    rng = random.Random(2)
+    docs = documents([(number, prose(rng, rng.randint(5, 200)), "aa", "abc"[number % 3]) for number in range(300)])
+    planned = queries.plan_curriculum(mixing.document_sizes(docs)).stream.orderBy(*mixing.TRAINING_ORDER).collect()
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        mixed.write.option("maxRecordsPerFile", 30).parquet(str(tmp_path / "mix"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len((stored := spark.read.parquet(str(tmp_path / "mix"))).inputFiles()) > 8
+    for rows in (stored, mixed):
+        tokens = corpus_pipeline.encode_tokens(spark, rows, "").orderBy("position").collect()
+        assert [(row.position, row.doc_id) for row in tokens] == list(enumerate(row.doc_id for row in planned))

@@ -185,13 +185,13 @@ class Vocabulary:
         return [part for part in parts if part is not None]
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id`` and ``token_ids``, an array, for each row's ``text``."""
+def encode(documents: DataFrame, vocabulary: Vocabulary, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, which are integers, and ``token_ids``, an array, for each row's ``text``."""
 
     def columns(ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
         return {"token_ids": arrays.lists(ids, offsets)}
 
-    return _encoded(documents, vocabulary, columns, "token_ids array<int>")
+    return _encoded(documents, vocabulary, columns, "token_ids array<int>", keys)
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -216,13 +216,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(decode_batches, "doc_id bigint, text string")
 
 
-def _encoded(documents: DataFrame, vocabulary: Vocabulary, columns: Callable, schema: str) -> DataFrame:
+def _encoded(
+    documents: DataFrame, vocabulary: Vocabulary, columns: Callable, schema: str, keys: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], **columns(*vocabulary.encode(batch["text"].to_pylist()))})
+            encoded = columns(*vocabulary.encode(batch["text"].to_pylist()))
+            yield pa.record_batch({key: batch[key] for key in keys} | encoded)
 
-    rows = documents.select(F.col("doc_id").cast("bigint"), arrays.whole_text().alias("text"))
-    return rows.mapInArrow(encode_batches, f"doc_id bigint, {schema}")
+    rows = documents.select(*(F.col(key).cast("bigint") for key in keys), arrays.whole_text().alias("text"))
+    return rows.mapInArrow(encode_batches, "".join(f"{key} bigint, " for key in keys) + schema)
 
 
 def _is_recent(character: str) -> bool:

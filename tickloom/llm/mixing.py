@@ -10,12 +10,13 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom import settings
 from tickloom.operators import skew
-from tickloom.operators.series import Series, running_count
+from tickloom.operators.series import Series, running_count, running_sum
 from tickloom.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -87,6 +88,26 @@ def arrange(documents: DataFrame, stream: DataFrame) -> DataFrame:
     return taken.orderBy(*TRAINING_ORDER).select("document.*")
 
 
+def with_stored_position(arranged: DataFrame) -> DataFrame:
+    """Add or replace ``position``, from 0: the place of each row of ``arrange`` after Spark has written it as Parquet.
+
+    Files are not read back in the order in which they were written, but their names and row numbers
+    still tell it. Rows that do not come straight from files are stored first, in the order they have.
+    """
+    try:
+        stored = arranged.metadataColumn("_metadata")
+    except AnalysisException:
+        return with_stored_position(materialize(arranged))
+    rows = arranged.select(F.struct("*"), stored["file_path"], stored["row_index"]).toDF("document", "file", "row")
+    numbers = {"task": r"part-(\d+)[^/]*$", "piece": r"c(\d+)\.[^/-]*$"}
+    numbers = {name: F.regexp_extract("file", pattern, 1).try_cast("bigint") for name, pattern in numbers.items()}
+    files = materialize(rows.groupBy("file").count().withColumns({"all": F.lit(0), **numbers}))
+    ends = Series.of(files, ["all"], ["task", "piece", "file"]).with_running(end=running_sum(F.col("count"))).rows()
+    placed = skew.attach(rows, ends.select("file", (F.col("end") - F.col("count")).alias("start")), ["file"])
+    document = F.col("document").withField("position", F.col("start") + F.col("row"))
+    return placed.select(document.alias("document")).select("document.*")
+
+
 def _integrated(schedules: DataFrame) -> DataFrame:
     """Per source: the weights at the ``knots``, the ``areas`` up to each, and the mean ``weight``."""
     given = schedules.where(F.size("schedule") > 0).groupBy("source").agg(F.max("schedule").alias("schedule"))
