@@ -12,14 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.llm import arrays
 from tickloom.sources.scratch import materialize
 
 # A term may start at every byte, so pieces are smaller than for other work.
 PIECE_BYTES = 2**20
-# A task sends on its counts when it holds so many.
-HELD_TERMS = 1_000_000
+# A task sends on its counts when it holds so many, in batches of so many.
+HELD_TERMS, SENT_TERMS = 1_000_000, 2**16
 BROADCAST_TERMS = 2**19
 BROADCAST_TERM_BYTES = 32
 FREQUENCY_CLASSES_PER_DOUBLING = 4
@@ -32,76 +34,105 @@ class Splitter(NamedTuple):
     term_type: str
 
 
-def count_terms(documents: DataFrame, splitter: Splitter, is_training: Column) -> DataFrame:
-    """Each ``term`` of any text, with how often it is ``seen`` in all and its ``count`` in the training rows."""
+class Lookup(NamedTuple):
+    """A ``table`` with a row per ``term`` and its ``seen``, the columns to sum, and a name for the number of terms."""
+
+    splitter: Splitter
+    table: DataFrame
+    values: Sequence[str]
+    size_name: str
+
+
+def count_terms(documents: DataFrame, splitters: Sequence[Splitter], is_training: Column) -> list[DataFrame]:
+    """In one pass, per splitter: each ``term``, how often it is ``seen`` in all, and its ``count`` in training rows."""
+    names = [f"term_{place}" for place in range(len(splitters))]
+    term_types = "".join(f"{name} {it.term_type}, " for name, it in zip(names, splitters, strict=True))
+    schema = StructType.fromDDL(f"{term_types}seen bigint, count bigint")
+    empty = to_arrow_schema(schema).empty_table()
 
     def summed(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by("term", use_threads=False)
+        totals = pa.concat_tables(tables).group_by(tables[0].column_names[0], use_threads=False)
         return totals.aggregate([("seen", "sum"), ("count", "sum")]).rename_columns(tables[0].column_names)
 
+    def widened(table: pa.Table) -> list[pa.RecordBatch]:
+        return pa.concat_tables([empty, table], promote_options="default").to_batches(SENT_TERMS)
+
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
+        all_held: list[list[pa.Table]] = [[] for _ in splitters]
         for batch in _pieces(batches):
-            terms = splitter.terms_of(batch["text"])
-            count = terms.totals(batch["trains"].to_numpy(zero_copy_only=False))
-            held.append(pa.table({"term": terms.distinct, "seen": terms.totals(), "count": count}))
-            if sum(map(len, held)) > HELD_TERMS:
-                held = [summed(held)]
-                if len(held[0]) > HELD_TERMS * 2 // 3:
-                    yield from held.pop().to_batches()
-        if held:
-            yield from summed(held).to_batches()
+            for name, splitter, held in zip(names, splitters, all_held, strict=True):
+                terms = splitter.terms_of(batch["text"])
+                count = terms.totals(batch["trains"].to_numpy(zero_copy_only=False))
+                held.append(pa.table({name: terms.distinct, "seen": terms.totals(), "count": count}))
+                if sum(map(len, held)) > HELD_TERMS:
+                    held[:] = [summed(held)]
+                    if len(held[0]) > HELD_TERMS * 2 // 3:
+                        yield from widened(held.pop())
+        for held in filter(None, all_held):
+            yield from widened(summed(held))
 
     rows = documents.select(arrays.whole_text().alias("text"), is_training.eqNullSafe(True).alias("trains"))
-    partial = rows.mapInArrow(count_batches, f"term {splitter.term_type}, seen bigint, count bigint")
-    return materialize(partial.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("count").alias("count")))
+    partial = rows.mapInArrow(count_batches, schema).groupBy(*names)
+    counts = materialize(partial.agg(F.sum("seen").alias("seen"), F.sum("count").alias("count")))
+    return [counts.select(F.col(name).alias("term"), "seen", "count").where("term IS NOT NULL") for name in names]
 
 
-def sum_values(
-    documents: DataFrame,
-    splitter: Splitter,
-    table: DataFrame,
-    values: Sequence[str],
-    broadcast_terms: int = BROADCAST_TERMS,
-) -> DataFrame:
-    """For each row: ``doc_id``, ``n_terms``, and the sums of the ``values`` of its terms, as doubles.
+def sum_values(documents: DataFrame, lookups: Sequence[Lookup], broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
+    """In one pass, for each row: ``doc_id`` and, per lookup, its number of terms and the sums of their values.
 
-    ``table`` has one row per ``term``, with ``seen`` as ``count_terms`` gives it. Terms that it lacks add nothing.
+    Terms that a table lacks add nothing.
     """
-    frequent = _most_frequent(table, broadcast_terms).select("term", *values).toArrow()
-    keys, order = np.unique(_search_keys(frequent["term"].combine_chunks()), return_index=True)
-    shared = documents.sparkSession.sparkContext.broadcast((keys, frequent.take(order).combine_chunks()))
+    plans = [(it.splitter, it.values, it.size_name) for it in lookups]
+    shared = documents.sparkSession.sparkContext.broadcast([_searchable(it, broadcast_terms) for it in lookups])
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sorted_keys, known = shared.value
-        columns = {name: np.append(known[name].to_numpy(), 0.0) for name in values}
         for batch in _pieces(batches):
-            terms = splitter.terms_of(batch["text"])
-            distinct = pa.array(terms.distinct)
-            places = _places(distinct, known["term"], sorted_keys)
-            rare = np.flatnonzero((places < 0)[terms.index])
-            rare = rare[np.argsort(terms.rows[rare].astype(np.uint16), kind="stable")]
-            listed = [distinct.take(terms.index[rare]), terms.counts[rare]]
-            offsets = np.searchsorted(terms.rows[rare], np.arange(len(batch) + 1))
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_terms": terms.row_sums(len(batch)).astype(np.int64),
-                    **{name: terms.row_sums(len(batch), column[places]) for name, column in columns.items()},
-                    "rare": arrays.lists(pa.StructArray.from_arrays(listed, ["term", "times"]), offsets),
-                }
-            )
-
-    sum_types = "".join(f"{name} double, " for name in values)
-    schema = f"doc_id bigint, n_terms bigint, {sum_types}rare array<struct<term: {splitter.term_type}, times: bigint>>"
+            columns = {"doc_id": batch["doc_id"]}
+            for plan, frequent in zip(plans, shared.value, strict=True):
+                columns |= _frequent_sums(batch["text"], *plan, *frequent)
+            yield pa.record_batch(columns)
+
+    schema = "doc_id bigint" + "".join(
+        f", {size} bigint{''.join(f', {name} double' for name in values)}, "
+        f"rare_{size} array<struct<term: {splitter.term_type}, times: bigint>>"
+        for splitter, values, size in plans
+    )
     rows = documents.select(F.col("doc_id").cast("bigint"), arrays.whole_text().alias("text"))
     partial = materialize(rows.mapInArrow(sum_batches, schema).withColumn("row", F.monotonically_increasing_id()))
     shared.unpersist()
 
-    rare = partial.select("row", F.inline("rare")).join(table.select("term", *values), "term")
-    rest = rare.groupBy("row").agg(*(F.sum(F.col(name) * F.col("times")).alias(f"rest_{name}") for name in values))
-    totals = ((F.col(name) + F.coalesce(f"rest_{name}", F.lit(0.0))).alias(name) for name in values)
-    return partial.drop("rare").join(rest, "row", "left").select("doc_id", "n_terms", *totals)
+    sums = partial
+    for _, table, values, size in lookups:
+        rare = partial.select("row", F.inline(f"rare_{size}")).join(table.select("term", *values), "term")
+        rest = rare.groupBy("row").agg(*(F.sum(F.col(name) * F.col("times")).alias(f"rest_{name}") for name in values))
+        totals = {name: F.col(name) + F.coalesce(f"rest_{name}", F.lit(0.0)) for name in values}
+        sums = sums.join(rest, "row", "left").withColumns(totals)
+    return sums.select("doc_id", *(name for it in lookups for name in (it.size_name, *it.values)))
+
+
+def _searchable(lookup: Lookup, limit: int) -> tuple[np.ndarray, pa.Table]:
+    """The most frequent terms' sorted search keys, and their rows in that order."""
+    frequent = _most_frequent(lookup.table, limit).select("term", *lookup.values).toArrow()
+    keys, order = np.unique(_search_keys(frequent["term"].combine_chunks()), return_index=True)
+    return keys, frequent.take(order).combine_chunks()
+
+
+def _frequent_sums(
+    texts: pa.Array, splitter: Splitter, values: Sequence[str], size: str, sorted_keys: np.ndarray, known: pa.Table
+) -> dict[str, np.ndarray | pa.Array]:
+    """Each text's number of terms, the sums over those that are ``known``, and a list of the others."""
+    terms = splitter.terms_of(texts)
+    distinct = pa.array(terms.distinct)
+    places = _places(distinct, known["term"], sorted_keys)
+    found = known.select(values).take(pa.array(places, mask=places < 0))
+    rare = np.flatnonzero((places < 0)[terms.index])
+    rare = rare[np.argsort(terms.rows[rare].astype(np.uint16), kind="stable")]
+    listed = pa.StructArray.from_arrays([distinct.take(terms.index[rare]), terms.counts[rare]], ["term", "times"])
+    return {
+        size: terms.row_sums(len(texts)).astype(np.int64),
+        **{name: terms.row_sums(len(texts), found[name].fill_null(0.0).to_numpy()) for name in values},
+        f"rare_{size}": arrays.lists(listed, np.searchsorted(terms.rows[rare], np.arange(len(texts) + 1))),
+    }
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

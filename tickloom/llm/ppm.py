@@ -34,13 +34,30 @@ def ppm_scores(
 
     A byte is predicted from the ``order`` bytes before it. ``broadcast_terms`` affects only speed.
     """
+    (counts,) = lookups.count_terms(documents, [_byte_splitter(order)], is_training)
+    return _with_score(lookups.sum_values(documents, [_byte_costs(counts, order)], broadcast_terms))
+
+
+def both_scores(documents: DataFrame, is_training: Column, order: int = MAX_ORDER) -> DataFrame:
+    """The columns of ``ppm_scores`` and ``unigram_scores``, from one counting and one scoring pass for the two."""
+    grams, words = lookups.count_terms(documents, [_byte_splitter(order), _word_splitter()], is_training)
+    sums = lookups.sum_values(documents, [_byte_costs(grams, order), _word_counts(words)])
+    return _with_base_score(_with_score(sums), words)
+
+
+def _byte_splitter(order: int) -> lookups.Splitter:
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
-    splitter = lookups.Splitter(lambda texts: arrays.grams(*_token_bytes(texts), order + 1, 8), "bigint")
-    leaves = byte_probabilities(lookups.count_terms(documents, splitter, is_training), order)
-    costs = materialize(leaves.select("term", "seen", (-F.log2("probability")).alias("bits")))
-    sums = lookups.sum_values(documents, splitter, costs, ["bits"], broadcast_terms)
-    return sums.withColumnRenamed("n_terms", "n_bytes").withColumn("score", F.col("bits") * -math.log10(2))
+    return lookups.Splitter(lambda texts: arrays.grams(*_token_bytes(texts), order + 1, 8), "bigint")
+
+
+def _byte_costs(counts: DataFrame, order: int) -> lookups.Lookup:
+    costs = byte_probabilities(counts, order).select("term", "seen", (-F.log2("probability")).alias("bits"))
+    return lookups.Lookup(_byte_splitter(order), materialize(costs), ["bits"], "n_bytes")
+
+
+def _with_score(sums: DataFrame) -> DataFrame:
+    return sums.withColumn("score", F.col("bits") * -math.log10(2))
 
 
 def byte_probabilities(nodes: DataFrame, order: int) -> DataFrame:
@@ -83,19 +100,27 @@ def unigram_scores(
     The score sums log10((c + 1) / (N + V + 1)) over a text's tokens, where the training rows have
     N tokens of V kinds and c of this one. A token is known if c is not 0.
     """
-    splitter = lookups.Splitter(_tokens, "binary")
-    counts = lookups.count_terms(documents, splitter, is_training)
-    is_known = F.col("count") > 0
-    tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(is_known)).first()
-    table = counts.where(is_known).withColumns({"known": F.lit(1.0), "log_count": F.log10(F.col("count") + 1)})
-    sums = lookups.sum_values(documents, splitter, table, ["known", "log_count"], broadcast_terms)
-    return sums.select(
-        "doc_id",
-        F.col("n_terms").alias("n_tokens"),
-        F.col("known").cast("bigint").alias("n_known"),
-        F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("log_count") - F.col("n_terms") * math.log10(tokens + kinds + 1)).alias("base_score"),
-    )
+    (counts,) = lookups.count_terms(documents, [_word_splitter()], is_training)
+    return _with_base_score(lookups.sum_values(documents, [_word_counts(counts)], broadcast_terms), counts)
+
+
+def _word_splitter() -> lookups.Splitter:
+    return lookups.Splitter(_tokens, "binary")
+
+
+def _word_counts(counts: DataFrame) -> lookups.Lookup:
+    table = counts.where("count > 0").withColumns({"n_known": F.lit(1.0), "log_count": F.log10(F.col("count") + 1)})
+    return lookups.Lookup(_word_splitter(), table, ["n_known", "log_count"], "n_tokens")
+
+
+def _with_base_score(sums: DataFrame, counts: DataFrame) -> DataFrame:
+    tokens, kinds = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    columns = {
+        "n_known": F.col("n_known").cast("bigint"),
+        "train_tokens": F.lit(tokens).cast("bigint"),
+        "base_score": F.col("log_count") - F.col("n_tokens") * math.log10(tokens + kinds + 1),
+    }
+    return sums.withColumns(columns).drop("log_count")
 
 
 def _token_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

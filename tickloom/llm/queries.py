@@ -133,8 +133,7 @@ def digest_tokens(documents: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by word unigrams and by PPM, both trained on six of seven folds."""
     documents, held_out = load(spark, data_dir, "documents"), in_fold(2, 7)
-    scores = ppm.unigram_scores(documents, ~held_out).join(ppm.ppm_scores(documents, ~held_out), "doc_id")
-    return scores.select(
+    return ppm.both_scores(documents, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
     )
 
