@@ -5,12 +5,13 @@ repeats the system turn in force and a little history. The loss covers only the
 turns, so every answer is learned from exactly once.
 """
 
+import hashlib
 import re
 from bisect import bisect_right
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote, unquote
 
@@ -21,12 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom import settings
 from tickloom.llm import arrays
+from tickloom.operators import skew
 from tickloom.operators.series import Series, running_count, running_last
 
 SYSTEM, ASSISTANT = "system", "assistant"
 # Control strings of widely used chat models, which their tokenizers would obey.
 CONTROL_STRINGS = ("<|startoftext|>", "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
-SECTION_TURNS = 1024
+SECTION_TURNS = 4096
 # When a conversation is measured against what one task may be given, so many bytes count as a further turn.
 TURN_BYTES = 1024
 WINDOWS_PER_BATCH = 256
@@ -40,6 +42,18 @@ WINDOWS = pa.schema(
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
 )
+DIGESTS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "n_windows": pa.int64(),
+    }
+)
+_EXITS = pa.schema({"conv_id": pa.int64(), "start": pa.int64(), "exits": pa.list_(pa.int32())})
 TokenCounter = Callable[[Sequence[str]], Sequence[int]]
 
 
@@ -93,31 +107,75 @@ def format_conversations(
     cut: one that does not fit beside the system turn gets a window with ``n_tokens`` over the budget.
 
     Null roles and texts are empty, and null ids form one conversation. Null turn numbers come last,
-    equal ones go by role and text, and a repeated row is a further turn. A new window starts every
-    ``section_turns``, so that any number of tasks can work on one conversation.
+    equal ones go by role and text, and a repeated row is a further turn. A turn has at least one token.
 
-    Only a conversation that is too long for one task ``is_spread`` over several. The others are
-    shuffled just once, and the windows of each follow one another, in order, within a partition.
+    Only a conversation that is too long for one task ``is_spread`` over several, in sections of
+    ``section_turns``, and gets the same windows as if it were not. The others are shuffled just
+    once, and the windows of each follow one another, in order, within a partition.
     """
 
+    def sections(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[dict]]]:
+        rows = _rendered(batches, template, count_tokens)
+        return ((key, _measured(own)) for key, own in groupby(rows, itemgetter("conv_id", "start", "stop")))
+
     def format_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sections = groupby(_rendered(batches, template, count_tokens), itemgetter("conv_id", "section"))
-        windows = (it for _, rows in sections for it in _windows(list(rows), budget, history_turns, section_turns))
+        windows = (it for (_, *span), own in sections(batches) for it in _windows(own, *span, budget, history_turns))
         for some in batched(windows, WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), WINDOWS)
 
-    def formatted(sections: DataFrame, is_spread: bool) -> DataFrame:
-        ordered = sections.sortWithinPartitions("conv_id", "section", "place")
-        return ordered.mapInArrow(format_batches, from_arrow_schema(WINDOWS)).withColumn("is_spread", F.lit(is_spread))
+    def find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (conv_id, start, stop), own in sections(batches):
+            yield pa.record_batch([[conv_id], [start], [_exits(own, start, stop, budget, history_turns)]], _EXITS)
+
+    def formatted(rows: DataFrame, is_spread: bool) -> DataFrame:
+        return rows.mapInArrow(format_batches, from_arrow_schema(WINDOWS)).withColumn("is_spread", F.lit(is_spread))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        tasks = settings.shuffle_partitions(turns.sparkSession)
+        return rows.repartition(tasks, "conv_id", "stop").sortWithinPartitions("conv_id", "stop", "place")
 
     numbered = _numbered(turns)
     (whole,) = numbered.wholes
-    windows = formatted(_sections(whole, history_turns, section_turns), is_spread=False)
+    whole = whole.selectExpr("conv_id", "0 AS start", f"{2**62} AS stop", "number - 1 AS place", "role", "text")
+    windows = formatted(whole.sortWithinPartitions("conv_id", "place"), is_spread=False)
     if numbered.cut is None:
         return windows
-    tasks = settings.shuffle_partitions(turns.sparkSession)
-    dealt = _sections(numbered.cut, history_turns, section_turns).repartition(tasks, "conv_id", "section")
-    return windows.union(formatted(dealt, is_spread=True))
+    cut = _sections(numbered.cut, section_turns, before=history_turns, after=budget)
+    entries = _entries(dealt(cut).mapInArrow(find_exits, from_arrow_schema(_EXITS)))
+    entered = skew.attach(cut, entries, ["conv_id", "start"]).withColumn("start", F.col("start") + F.col("entry"))
+    return windows.union(formatted(dealt(entered), is_spread=True))
+
+
+def read_back(windows: DataFrame, template: Template = Template()) -> DataFrame:
+    """``DIGESTS`` of each conversation, from nothing but the windows as ``format_conversations`` gives them.
+
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed, and
+    ``loss_sha256`` all text under the loss. Both are unescaped, so they can be compared with the source.
+    """
+
+    # SHA-256 is sequential, so a conversation's windows stream through one task, a batch at a time.
+    def digest(conv_id: int, own_windows: Iterator[dict]) -> dict:
+        turns_hash, loss_hash = hashlib.sha256(), hashlib.sha256()
+        row = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_windows"), 0)
+        for window in own_windows:
+            for role, text in template.parse(window["text"])[window["repeated_turns"] :]:
+                turns_hash.update(f"{role}\n{text}\n".encode())
+                row["n_turns"] += 1
+            for span in window["loss_spans"]:
+                answer = template.unescape(window["text"][span["start"] : span["end"]])
+                loss_hash.update(answer.encode())
+                row["loss_chars"] += len(answer)
+            row["formatted_chars"] += len(window["text"])
+            row["n_windows"] += 1
+        return row | {"conv_id": conv_id, "turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+
+    def digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in arrays.small_batches(batches) for row in batch.to_pylist())
+        for some in batched((digest(*group) for group in groupby(rows, itemgetter("conv_id"))), 1000):
+            yield pa.RecordBatch.from_pylist(list(some), DIGESTS)
+
+    gathered = windows.where("is_spread").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return windows.where("NOT is_spread").union(gathered).mapInArrow(digest_batches, from_arrow_schema(DIGESTS))
 
 
 def _numbered(turns: DataFrame) -> Series:
@@ -135,57 +193,98 @@ def _numbered(turns: DataFrame) -> Series:
     return series.with_running(number=running_count(), system=in_force)
 
 
-def _sections(numbered: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """A section borrows its history from the one before, and its first turn brings the system text along."""
+def _sections(numbered: DataFrame, section_turns: int, before: int, after: int) -> DataFrame:
+    """A section has the turns from ``start`` to ``stop`` and borrows some around. Its first brings the system text."""
     place = F.col("number") - 1
-    served = F.sequence(F.floor(place / section_turns), F.floor((place + history_turns) / section_turns))
-    return numbered.select(
+    served = F.sequence(*(F.floor(it / section_turns) for it in (F.greatest(place - after, F.lit(0)), place + before)))
+    start = F.col("section") * section_turns
+    return numbered.withColumn("section", F.explode(served)).select(
         "conv_id",
-        F.explode(served).alias("section"),
+        start.alias("start"),
+        (start + section_turns).alias("stop"),
         place.alias("place"),
         "role",
         "text",
-        F.when((place % section_turns == 0) & (F.col("role") != SYSTEM), F.col("system")).alias("system"),
+        F.when((place == start) & (F.col("role") != SYSTEM), F.col("system")).alias("system"),
     )
 
 
+def _exits(turns: Iterable[dict], start: int, stop: int, budget: int, history_turns: int) -> list[int]:
+    """For each turn at which a section's first window might start: where that of the next section then does."""
+    turns = [turn | {"text": None, "parts": None} for turn in turns]
+    borrowed, exits = start - turns[0]["place"], {}
+    for own in reversed(range(min(stop - start, len(turns) - borrowed))):
+        following = _span(turns, own + borrowed, budget, history_turns)[1] - borrowed
+        exits[own] = exits.get(following, following)
+    return [max(exits.get(entry, entry) - (stop - start), 0) for entry in range(max(budget, 1))]
+
+
+def _entries(exits: DataFrame) -> DataFrame:
+    """So many turns into each section its first window starts: the ``entry``, handed on from one row per section."""
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entry = 0
+        for batch in batches:
+            entries = []
+            for start, own in zip(batch["start"].to_pylist(), batch["exits"], strict=True):
+                entries.append(entry if start else 0)
+                entry = own[entries[-1]].as_py()
+            yield batch.drop_columns("exits").append_column("entry", pa.array(entries, pa.int32()))
+
+    ordered = exits.repartition("conv_id").sortWithinPartitions("conv_id", "start")
+    return ordered.mapInArrow(follow, "conv_id bigint, start bigint, entry int")
+
+
 def _rendered(batches: Iterator[pa.RecordBatch], template: Template, count_tokens: TokenCounter) -> Iterator[dict]:
     """The rows with their ``parts`` and ``tokens``, and any system text that they bring as such a row too."""
     for batch in arrays.small_batches(batches):
         rows = batch.to_pylist()
         brought = []
         for row in rows:
-            if row["system"] is not None:
+            if row.get("system") is not None:
                 row["system"] = {"role": SYSTEM, "text": row["system"]}
                 brought.append(row["system"])
         for turn in rows + brought:
             turn["parts"] = template.render(turn["role"], turn["text"])
         counts = count_tokens(["".join(turn["parts"]) for turn in rows + brought])
         for turn, count in zip(rows + brought, counts, strict=True):
-            turn["tokens"] = int(count)
+            turn["tokens"] = max(int(count), 1)
         yield from rows
 
 
-def _windows(turns: list[dict], budget: int, history_turns: int, section_turns: int) -> Iterator[dict]:
-    """The windows of one section, whose ``turns`` start with those it has borrowed."""
-    before = list(accumulate((turn["tokens"] for turn in turns), initial=0))
-    start = turns[0]["section"] * section_turns - turns[0]["place"]
-    system = turns[start]["system"] if start < len(turns) else None
-    # History does not reach back past a system turn, which would then seem to have applied to it.
-    floor, seen = 0, 0
-    while start < len(turns):
-        for place in range(seen, start + 1):
-            if turns[place]["role"] == SYSTEM:
-                floor, system = place + 1, turns[place]
-        seen = start + 1
-        retained = [system] if system and system is not turns[start] else []
-        room = budget - sum(turn["tokens"] for turn in retained)
-        first = min(max(start - history_turns, floor), start)
-        while first < start and before[start + 1] - before[first] > room:
-            first += 1
-        stop = max(bisect_right(before, before[first] + room) - 1, start + 1)
-        yield _window(retained + turns[first:start], turns[start:stop])
-        start = stop
+def _measured(turns: Iterable[dict]) -> Iterator[dict]:
+    """Add the prefix sums of tokens ``before`` each turn and to its ``end``, and the system turn ``in_force``."""
+    total, in_force = 0, None
+    for turn in turns:
+        in_force = turn if turn["role"] == SYSTEM else turn.get("system") or in_force
+        yield turn | {"before": total, "end": (total := total + turn["tokens"]), "in_force": in_force}
+
+
+def _span(turns: list[dict], start: int, budget: int, history_turns: int) -> tuple[list[dict], int]:
+    """The turns that a window starting at this index repeats, and the index after its last."""
+    new, first = turns[start], start
+    retained = [new["in_force"]] if new["in_force"] and new["role"] != SYSTEM else []
+    room = budget - sum(turn["tokens"] for turn in retained)
+    for earlier in reversed(turns[max(start - history_turns, 0) : start]):
+        # History does not reach back past a system turn, which would then seem to have applied to it.
+        if SYSTEM in (new["role"], earlier["role"]) or new["end"] - earlier["before"] > room:
+            break
+        first -= 1
+    stop = bisect_right(turns, turns[first]["before"] + room, lo=start + 1, key=itemgetter("end"))
+    return retained + turns[first:start], stop
+
+
+def _windows(turns: Iterable[dict], start: int, stop: int, budget: int, history_turns: int) -> Iterator[dict]:
+    """The window at the place ``start``, and those after it that start before ``stop``. About one is held at a time."""
+    held: list[dict] = []
+    for turn in chain(turns, [None]):
+        held += [turn] if turn and start < stop else []
+        while held and start < stop and (index := start - held[0]["place"]) < len(held):
+            if turn and turn["end"] - held[index]["before"] <= budget:
+                break
+            repeated, end = _span(held, index, budget, history_turns)
+            yield _window(repeated, held[index:end])
+            start, held = start + end - index, held[max(end - history_turns, 0) :]
 
 
 def _window(repeated: list[dict], new: list[dict]) -> dict:
