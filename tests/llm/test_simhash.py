@@ -8,7 +8,8 @@ import pytest
 import regex
 import xxhash
 
-from tests.llm.invented_texts import ODD, prose
+from tests.comparing import assert_same_rows
+from tests.llm.invented_texts import ODD, prose, with_clashing_columns
 from tickloom.llm import simhash
 
 
@@ -62,3 +63,20 @@ def test_larger_corpora_get_longer_keys_that_still_miss_nothing(count, tables):
     for _ in range(500):
         difference = sum(1 << bit for bit in rng.sample(range(64), 3))
         assert any(mask & difference == 0 for mask in masks)
+
+
+def test_edits_are_compared_row_by_row_with_nulls_and_repeats(spark):
+    rows = [(1, 2, "a b c", "a b d")] * 2 + [(2, None, None, "x"), (2, 9, "same id", None), (None, 1, "no id", "no id")]
+    least = {doc_id: min(voted(row[2]) for row in rows if row[0] == doc_id) for doc_id, *_ in rows}
+
+    def near(one, other):
+        return None if other is None else 1 - ((one ^ other) % 2**64).bit_count() / 64
+
+    expected = [
+        (doc_id, f"{voted(text) % 2**64:016x}", near(voted(text), voted(edited)), near(voted(text), least.get(next_id)))
+        for doc_id, next_id, text, edited in rows[1:]
+    ]
+    pairs = spark.createDataFrame(rows, "doc_id bigint, next_id bigint, text string, edited string")
+    compared = simhash.compare_edits(with_clashing_columns(pairs))
+    assert_same_rows(compared.select("doc_id", "fingerprint", "near_edited", "near_next"), expected)
+    assert simhash.compare_edits(pairs.limit(0)).isEmpty()

@@ -106,3 +106,37 @@ def neighbour_counts(prints: DataFrame, radius: int = 3) -> DataFrame:
     nearest = F.array_min(F.transform("near", lambda other: distance(own, other)))
     found = neighbours(prints, radius).groupBy("fingerprint")
     return found.agg(F.sum(F.size("near")).alias("neighbours"), F.min(nearest).alias("nearest_distance"))
+
+
+def compare_edits(pairs: DataFrame) -> DataFrame:
+    """How far an edit moves each fingerprint, beside the distance to another document; a guide to choosing a radius.
+
+    Rows have ``doc_id``, ``text``, its ``edited`` form, and ``next_id``, the other document. The result has
+    ``n_chars``, ``edited_sha256``, both fingerprints in hex, the likenesses ``near_edited`` and
+    ``near_next``, and the number of ``neighbours``. Null texts are empty and repeated rows count once.
+    A null id is like any other. An id with several texts is met by its least fingerprint, an unknown one by none.
+    """
+    text, edited = (F.coalesce(name, F.lit("")).alias(name) for name in ("text", "edited"))
+    rows = pairs.select("doc_id", "next_id", text, edited)
+    keys = ["doc_id", "next_id", "n_chars", "pair"]
+    both = "stack(2, NULL, text, sha2(edited, 256), edited) AS (edit, text)"
+    versions = rows.selectExpr(*keys[:2], "bigint(length(text)) AS n_chars", "xxhash64(text, edited) AS pair", both)
+    is_edit, own, other = F.col("edit").isNotNull(), F.col("fingerprint"), F.col("edited")
+    prints = fingerprints(versions, [*keys, "edit"]).groupBy(*keys).agg(
+        F.max("edit").alias("edited_sha256"),
+        F.max(F.when(~is_edit, own)).alias("fingerprint"),
+        F.max(F.when(is_edit, own)).alias("edited"),
+    )
+    prints = materialize(prints)
+    following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min(own).alias("following"))
+    rows = skew.attach(prints, following, ["next_id"], "left")
+    return skew.attach(rows, neighbour_counts(prints), ["fingerprint"], "left").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        F.format_string("%016x", own).alias("fingerprint"),
+        F.format_string("%016x", other).alias("edited_fingerprint"),
+        likeness(own, other).alias("near_edited"),
+        likeness(own, F.col("following")).alias("near_next"),
+        F.coalesce("neighbours", F.lit(0)).alias("neighbours"),
+    )
