@@ -93,3 +93,17 @@ def test_one_document_of_each_class_stays(documents):
 def test_near_duplicates_of_the_sample(spark, sample_dir):
     rows = queries.load(spark, sample_dir, "documents").select("doc_id", "text").collect()
     assert dict(queries.near_duplicates(spark, sample_dir).collect()) == brute_force_classes(rows)
+
+
+def test_pages_that_fill_one_template_too_differently_are_never_compared(documents, monkeypatch):
+    rng, seats, verify = random.Random(2), [], minhash._verified_links
+
+    def count_and_verify(seated, vectors, **options):
+        seats.append(seated.count())
+        return verify(seated, vectors, **options)
+
+    monkeypatch.setattr(minhash, "_verified_links", count_and_verify)
+    template = " ".join(words(rng, 400))
+    rows = [(number, f"{template} {' '.join(words(rng, 20 if number < 3 else 35))}") for number in range(300)]
+    classes = dict(minhash.near_duplicate_classes(documents(rows)).collect())
+    assert classes == brute_force_classes(rows) and len(set(classes.values())) == 298 and seats == [3, 0]

@@ -4,11 +4,13 @@ Documents whose TF-IDF shingle vectors agree on a band of samples are candidates
 linked if their weighted Jaccard similarity, the sum of the smaller weights over the sum of the
 larger ones, reaches the threshold. A class is a connected set of linked documents.
 
-Three exact shortcuts keep the work in proportion to the corpus:
+Four exact shortcuts keep the work in proportion to the corpus:
 
 - Shingles that no other document has can match nothing. They are merged into one private weight,
   which changes no similarity, and a document whose private share is too large needs no signature.
 - Documents with equal vectors go on as one.
+- A document leaves a bucket if its private weight and the least of any member are too much together.
+  So pages that fill the same template, but too differently, are never compared.
 - A bucket's pairs are never listed. Each document is first compared with one leader, which settles
   whole families. Only where a bucket then still holds several classes are the members outside its
   leader's class compared with all others, in tiles of bounded size.
@@ -60,7 +62,7 @@ def near_duplicate_classes(
     with scratch_scope():
         named = ids.where(F.col("doc_id").isNotNull())
         vectors = materialize(shingles.map_weighted_shingles(named, sketch, VECTORS, words, block_bytes))
-        classes = _classes(vectors, verify).toDF("doc_id", "class_id")
+        classes = _classes(vectors, verify, threshold).toDF("doc_id", "class_id")
         save(classes, folder, mode="append")
     classes = documents.sparkSession.read.schema(classes.schema).parquet(folder)
     return ids.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -130,10 +132,10 @@ def _vectors(block: shingles.WeightedShingles, threshold: float, sampler: Sample
     return pa.table(columns)
 
 
-def _classes(vectors: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _classes(vectors: DataFrame, verify: Callable[[DataFrame, DataFrame], DataFrame], threshold: float) -> DataFrame:
     """Each linked document but the first of its class, with that first one."""
     heads = _heads(vectors)
-    members = _bucket_members(heads.where(F.col("doc_id") == F.col("first")))
+    members = _bucket_members(heads.where(F.col("doc_id") == F.col("first")), threshold)
     settled = connected_components(verify(_leader_seats(members), vectors))
     further = verify(_remaining_seats(members, settled), vectors)
     return connected_components(heads.select("doc_id", "first").union(settled).union(further))
@@ -154,12 +156,15 @@ def _heads(vectors: DataFrame) -> DataFrame:
     return materialize(skew.attach(heads, firsts, ["vector"]).drop("vector"))
 
 
-def _bucket_members(heads: DataFrame) -> DataFrame:
+def _bucket_members(heads: DataFrame, threshold: float) -> DataFrame:
     """The members of shared buckets. The least odd one is the ``leader``: likely the text that the others copy."""
     entries = heads.select("doc_id", "size", "oddness", F.explode("bands").alias("bucket"))
     leader = F.min(F.struct("oddness", "doc_id", "size")).alias("leader")
     leaders = entries.groupBy("bucket").agg(leader, F.count("*").alias("count")).where("count > 1").drop("count")
-    return materialize(skew.attach(entries, leaders, ["bucket"]).drop("oddness"))
+    # Both private weights count against an overlap that is at most either shared weight.
+    private_to_shared = sum(F.try_divide(it, 1 - F.col(it)) for it in ("oddness", "leader.oddness"))
+    is_hopeless = (threshold - 2 * ROUNDING) * (1 + private_to_shared) > 1
+    return materialize(skew.attach(entries, leaders, ["bucket"]).where(~is_hopeless.eqNullSafe(True)).drop("oddness"))
 
 
 def _leader_seats(members: DataFrame) -> DataFrame:
