@@ -36,7 +36,10 @@ def top_k(spark, rows, k, **sizes):
     return search.ImpactIndex.build(vectors, **sizes).top_k(vectors.where("vec_id % 5 = 0"), k, block_rows=25)
 
 
-def test_results_are_exact_with_ties_copies_and_odd_vectors(spark):
+@pytest.mark.parametrize("in_tiles", [False, True])
+def test_results_are_exact_with_ties_copies_and_odd_vectors(spark, request, in_tiles):
+    if in_tiles:
+        request.getfixturevalue("tight_limits")
     random = np.random.default_rng(1)
     rows = list(enumerate(random.normal(size=(300, 12)).round(1).tolist()))
     rows += [(vec_id, rows[0][1]) for vec_id in range(300, 450)]
@@ -65,3 +68,13 @@ def test_a_search_proves_that_few_rows_need_rescoring():
 
 def test_nearest_vectors_equal_their_sql(spark, sample_dir, run_sql):
     assert_same_rows(queries.nearest_vectors(spark, sample_dir), run_sql(queries.NEAREST_VECTORS_SQL, "embeddings"))
+
+
+def test_on_dense_embeddings_the_proof_saves_postings_and_the_index_is_not_shuffled(spark, large_sample_dir):
+    vectors = search.integer_vectors(queries.load(spark, large_sample_dir, "embeddings"))
+    index, asked = search.ImpactIndex.build(vectors), vectors.where("vec_id % 50 = 0")
+    shard = search.Shard(index.shards.toArrow())
+    for vec_id, vector in asked.collect():
+        shard.possible_members(np.array(vector), vec_id, 5)
+    assert shard.postings_read <= 0.85 * asked.count() * len(shard.postings)
+    assert index.top_k(asked, 5)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

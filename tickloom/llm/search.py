@@ -17,18 +17,20 @@ from pyspark.sql import functions as F
 
 from tickloom import settings
 from tickloom.llm import arrays
+from tickloom.operators import skew
 from tickloom.sources.scratch import materialize
 
 # Quantisation levels on either side of zero.
-LEVELS = 12
-# After which shares of its segments a query tries to prove that it may stop.
-PROOF_POINTS = (0.4, 0.55, 0.7, 0.85, 1.0)
+LEVELS = 48
+# After which shares of its postings a query tries to prove that it may stop.
+PROOF_POINTS = (0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0)
 # Rescoring this share of a shard costs less than reading on.
 RESCORED_SHARE = 1 / 32
 # Accumulators are doubles. This share of the largest possible score covers all their rounding.
 ROUNDING = 1e-9
 SHARD_ARRAYS = ("vec_ids", "components", "dimensions", "lows", "highs", "sizes", "postings")
 INDEX = ", ".join(["shard bigint", *(f"{name} array<bigint>" for name in SHARD_ARRAYS)])
+FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -54,19 +56,35 @@ class ImpactIndex:
     def build(cls, vectors: DataFrame, shard_rows: int = 8192) -> "ImpactIndex":
         """Index all ``integer_vectors``. Repeated rows count once, and a shorter vector ends in zeros."""
         shard_count = max(math.ceil(vectors.count() / shard_rows), 1)
-        dealt = vectors.select(_dealt(shard_count).alias("shard"), "vec_id", "vector").distinct()
+        dealt = vectors.select(_dealt(shard_count).alias("shard"), "vec_id", "vector")
+        dealt = dealt.repartitionByRange(shard_count, "shard").distinct()
         return cls(materialize(dealt.groupBy("shard").applyInArrow(_index_shard, INDEX)), shard_count)
 
-    def top_k(self, queries: DataFrame, k: int, block_rows: int = 512) -> DataFrame:
+    def top_k(self, queries: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best rows, or all if fewer.
 
         ``queries`` are ``integer_vectors``; none finds its own id. Ties go to the smaller id, and
         vectors that share an id count by their best score. Scores beyond 64 bits raise an error.
-        Each task meets one shard with one block of about ``block_rows`` queries.
+        Queries that are measured to be small are broadcast, and the index stays where it is. Otherwise
+        each task meets one shard with one block of about ``block_rows`` queries.
         """
+        asked = materialize(queries.select("vec_id", "vector").distinct())
+        found = self._in_place(asked, k) if skew.fits_broadcast(asked) else self._in_tiles(asked, k, block_rows)
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def _in_place(self, queries: DataFrame, k: int) -> DataFrame:
+        block = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (pa.table(batch[row : row + 1]) for batch in batches for row in range(len(batch))):
+                yield from _search_block(shard, block.value, k).to_batches()
+
+        return self.shards.mapInArrow(search_shards, FOUND)
+
+    def _in_tiles(self, queries: DataFrame, k: int, block_rows: int) -> DataFrame:
         block_count = max(math.ceil(queries.count() / block_rows), 1)
-        asked = queries.select(_dealt(block_count).alias("block"), "vec_id", "vector").distinct()
-        asked = asked.withColumn("shard", _each(self.shard_count))
+        asked = queries.withColumn("block", _dealt(block_count)).withColumn("shard", _each(self.shard_count))
         shards = self.shards.withColumn("block", _each(block_count))
 
         def search_block(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -74,9 +92,7 @@ class ImpactIndex:
 
         tasks, tile = settings.shuffle_partitions(queries.sparkSession), ("shard", "block")
         shards, asked = (side.repartition(tasks, *tile).groupBy(*tile) for side in (shards, asked))
-        found = shards.cogroup(asked).applyInArrow(search_block, "query_id bigint, vec_id bigint, score bigint")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return shards.cogroup(asked).applyInArrow(search_block, FOUND)
 
 
 def _dealt(count: int) -> Column:
@@ -126,7 +142,8 @@ class Shard:
         self.lows, self.highs = column["lows"].astype(float), column["highs"].astype(float)
         self.matrix = column["components"].reshape(len(self.ids), -1)
         self.peaks = np.abs(self.matrix.astype(float)).max(axis=0)
-        self.segments = np.split(column["postings"], np.cumsum(self.sizes)[:-1])
+        self.postings, self.starts = column["postings"], arrays.offsets_of(self.sizes)
+        self.postings_read = 0
         # So many more rows than k are sure to hold k different ids.
         self.repeats = len(self.ids) - len(np.unique(self.ids))
 
@@ -143,11 +160,12 @@ class Shard:
         impacts = np.maximum(weights * self.lows, weights * self.highs)
         order = np.argsort(-np.abs(impacts))[: np.count_nonzero(impacts)]
         accumulators, read = np.where(allowed, 0.0, -np.inf), 0
-        for share in PROOF_POINTS:
-            step, read = order[read : round(share * len(order))], round(share * len(order))
-            if len(step):
-                rows = np.concatenate([self.segments[segment] for segment in step.tolist()])
-                accumulators += np.bincount(rows, np.repeat(impacts[step], self.sizes[step]), len(self.ids))
+        reached = arrays.offsets_of(self.sizes[order])
+        for stop in np.searchsorted(reached, np.multiply(PROOF_POINTS, reached[-1])):
+            step, read = order[read:stop], stop
+            rows = self.postings.take(arrays.ranges(self.starts[step], self.sizes[step]))
+            accumulators += np.bincount(rows, np.repeat(impacts[step], self.sizes[step]), len(self.ids))
+            self.postings_read += len(rows)
             # A row is in one segment per dimension, so it gains at most each dimension's best unread impact.
             unread = np.zeros(len(query))
             np.maximum.at(unread, self.dimensions[order[read:]], impacts[order[read:]])
