@@ -60,7 +60,8 @@ def brute_force(rows, whole_tokens):
             "".join(f"{it}{' ' if end in common else ','}" for (it, _), end in zip(side, own, strict=True)).split()
             for side, own in zip(sides, ends, strict=True)
         )
-        aligned.append(((doc_id, len(a), len(b), len(common)), links, ";".join(map("|".join, zip(*lists, strict=True)))))
+        groups = ";".join(map("|".join, zip(*lists, strict=True)))
+        aligned.append(((doc_id, len(a), len(b), len(common)), links, groups))
     counts, highest = Counter(link for _, links, _ in aligned for link in links), defaultdict(int)
     for (_, b_id), count in counts.items():
         highest[b_id] = max(highest[b_id], count)

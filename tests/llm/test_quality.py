@@ -2,10 +2,12 @@
 
 import math
 import random
+import zlib
 
 import numpy as np
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.llm.invented_texts import ODD, prose
 from tickloom.llm import quality, queries, statistics
 from tickloom.llm.quality import Condition
@@ -101,3 +103,17 @@ def test_quality_scores_on_held_out_labels(spark, sample_dir):
     labels = queries.load(spark, sample_dir, "labels")
     rows = queries.quality_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").toPandas()
     assert (rows["predicted"] == rows["quality"]).groupby(rows["quality"]).mean().min() >= 0.9
+
+
+def test_the_query_applies_the_rules_row_by_row_and_ignores_held_out_labels(spark, sample_dir):
+    def is_held_out(doc_id):
+        return zlib.crc32(b"%d" % doc_id) % 3 == 1
+
+    table, labels = (queries.load(spark, sample_dir, name) for name in ("documents", "labels"))
+    flipped = [(row.doc_id, 1 - row.quality if is_held_out(row.doc_id) else row.quality) for row in labels.collect()]
+    model, expected = queries.fit_quality(table, spark.createDataFrame(flipped, LABELS)), []
+    for doc_id, values in table.select("doc_id", statistics.text_statistics()).collect():
+        holding = (rule for rule in model.weights if all((values[name] > at) == (how == ">") for name, how, at in rule))
+        score = 1 / (1 + math.exp(-model.intercept - sum(map(model.weights.get, holding))))
+        expected.append((doc_id, is_held_out(doc_id), score, int(score >= 0.5)))
+    assert_same_rows(queries.quality_scores(spark, sample_dir), expected)

@@ -83,7 +83,8 @@ class Aligner(NamedTuple):
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Alignment]]:
         """Rows of packed ids, a few at a time. Each stretch between two token ends is exactly one link."""
         for rows in (batch[piece] for batch in batches for piece in arrays.pieces(batch["a_ids"], ID_PIECE_BYTES)):
-            (a_ids, a_offsets), (b_ids, b_offsets) = (arrays.unpack(rows[it], self.id_type) for it in ("a_ids", "b_ids"))
+            a_ids, a_offsets = arrays.unpack(rows["a_ids"], self.id_type)
+            b_ids, b_offsets = arrays.unpack(rows["b_ids"], self.id_type)
             a_ends, b_ends = np.cumsum(self.a_lengths.take(a_ids)), np.cumsum(self.b_lengths.take(b_ids))
             marks = np.zeros(a_ends.max(initial=0) + 1, np.uint8)
             marks[a_ends] = _A_ENDS

@@ -128,7 +128,7 @@ def subset_survivors(rows: DataFrame, filters: Sequence[str], part: str, labels:
             groups, sizes = np.unique(keys, return_counts=True)
             counts = positional_popcounts(batch["word"].to_numpy()[np.argsort(keys)], sizes)
             listed = arrays.lists(counts.ravel(), np.arange(len(groups) + 1) * SUBSETS)
-            yield pa.record_batch([parts.dictionary.take(groups // mixes), groups % mixes, listed], ["part", "mix", "n"])
+            yield pa.record_batch({"part": parts.dictionary.take(groups // mixes), "mix": groups % mixes, "n": listed})
 
     def summed(counted: str) -> Column:
         return F.expr(f"array({', '.join(f'sum(if({counted}, n[{it}], 0))' for it in range(2 ** len(filters)))})")

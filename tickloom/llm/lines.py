@@ -52,7 +52,8 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _reassembled(marked: DataFrame) -> DataFrame:
-    split = marked.select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("dropped", F.array()).alias("gone"))
+    split = marked.select("doc_id", F.split("text", "\n"), F.coalesce("dropped", F.array()))
+    split = split.toDF("doc_id", "lines", "gone")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return split.select(
         "doc_id",
