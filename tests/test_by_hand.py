@@ -304,7 +304,7 @@ def test_an_outage_spans_the_night_and_only_a_landing_in_a_trading_minute_ends_i
 
 
 def test_the_version_that_landed_last_wins_and_then_the_higher_close(run):
-    versions = [quote("A", OPEN, minute(1), 9.0), quote("A", OPEN, minute(2), 3.0, 7), quote("A", OPEN, minute(2), 2.0, 8)]
+    versions = [quote("A", OPEN, minute(landed), *values) for landed, *values in ((1, 9.0), (2, 3.0, 7), (2, 2.0, 8))]
     found = run("latest_bar_versions", raw=[*versions, quote("A", "never", OPEN), quote(None, OPEN, OPEN)])
     assert_same_rows(found, [("A", OPEN, 1.0, 1.0, 1.0, 3.0, 7, minute(2), 3)])
 

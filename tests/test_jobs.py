@@ -71,7 +71,7 @@ def test_a_refresh_rewrites_only_the_days_and_the_bucket_that_a_late_row_can_cha
     assert incremental.IndicatorStore(spark, path).table.version == store.table.version
 
 
-def test_punctual_rows_are_appended_from_the_tails_alone_also_beside_late_ones(spark, tmp_path, monkeypatch, tight_limits):
+def test_punctual_rows_are_appended_from_the_tails_alone(spark, tmp_path, monkeypatch, tight_limits):
     store, landed = incremental.IndicatorStore(spark, str(tmp_path)), []
 
     def add(rows: list[tuple]) -> set[str]:
@@ -94,7 +94,8 @@ def test_punctual_rows_are_appended_from_the_tails_alone_also_beside_late_ones(s
 
     add(quotes("B", range(25, 30)) + quotes(["A", None], [20, 40]) + [raw_row("THIN", None, math.nan)])
     files = set(store.read().inputFiles())
-    assert add(quotes(["A", "B", None, "THIN"], [41])) <= {"state_0", "state_1"} and files < set(store.read().inputFiles())
+    assert add(quotes(["A", "B", None, "THIN"], [41])) <= {"state_0", "state_1"}
+    assert files < set(store.read().inputFiles())
 
 
 def test_a_refresh_takes_flushes_that_became_visible_after_later_ones(spark, tmp_path):

@@ -83,7 +83,7 @@ def collect_new_bars(
         sent, received, failed, started = answers.agg(*tallies).first()
         if failed or received > sent:
             problems.append_once(_problems(answers, cycle_no), batch.label)
-        log.info("cycle %d published %d bars and skipped %d; %d requests failed", cycle_no, sent, received - sent, failed)
+        log.info("cycle %d sent %d bars and skipped %d; %d requests failed", cycle_no, sent, received - sent, failed)
         reached = F.coalesce(F.unix_micros("bar_time"), "after").alias("after")
         requests = store_requests(answers.where("is_last").select("symbol", reached))
         turns.record(turn=cycle_no + 1, requests=requests, answers=None, last_start=started or clock.now())

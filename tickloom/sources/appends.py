@@ -81,4 +81,4 @@ class ParquetTable:
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
         if not self.pieces.journal.last().number and home.exists():
             return reader.parquet(self.path)
-        return follow(self.spark, self.pieces, self.schema, parquet_rows)
+        return follow(self.pieces, self.schema, parquet_rows)

@@ -331,8 +331,8 @@ class SqlRunTable(SqlTable):
             reader = self.spark.read.schema(rows.schema)
             parts = itertools.batched(reader.parquet(folder).inputFiles(), self.database.connections)
             ids = [self._insert_part(reader.parquet(*map(unquote, files))) for files in parts]
-            entries = [f"INSERT INTO {LEDGER} VALUES (?, ?)", *(f"INSERT INTO {PARTS} VALUES ({it}, ?, ?)" for it in ids)]
-            self._execute(*((entry, self.name, label) for entry in entries))
+            entries = [f"{LEDGER} VALUES (?, ?)", *(f"{PARTS} VALUES ({part_id}, ?, ?)" for part_id in ids)]
+            self._execute(*((f"INSERT INTO {entry}", self.name, label) for entry in entries))
 
     def _insert_part(self, rows: DataFrame) -> int:
         """A task that is run again after it committed spoils the part's count. The part is then done anew."""

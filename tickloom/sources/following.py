@@ -68,12 +68,12 @@ def python_stream(spark: SparkSession, reader: DataSourceStreamReader, schema: S
     return spark.readStream.format(name).schema(schema).load()
 
 
-def follow(spark: SparkSession, pieces: Pieces, schema: str, read: SliceReader, flush: Flush | None = None) -> DataFrame:
+def follow(pieces: Pieces, schema: str, read: SliceReader, flush: Flush | None = None) -> DataFrame:
     """What the folder holds when the stream first starts, and then every row that is appended, once."""
     pieces.take_in()
     fields, home = StructType.fromDDL(schema), ArrowLocation(pieces.home.qualified())
-    reader = PieceReader(home, to_arrow_schema(fields), read, flush, spark.sparkContext.defaultParallelism)
-    return python_stream(spark, reader, fields)
+    reader = PieceReader(home, to_arrow_schema(fields), read, flush, pieces.spark.sparkContext.defaultParallelism)
+    return python_stream(pieces.spark, reader, fields)
 
 
 class PieceReader(DataSourceStreamReader):

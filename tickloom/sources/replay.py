@@ -26,7 +26,8 @@ def store_bars(bars: DataFrame, clock: Clock) -> "StoredBars":
     """File each bar once, by symbol, in the shared folder, where tasks can look it up."""
     spark = bars.sparkSession
     folder, buckets = Location(spark, scratch_folder(spark, "provider")).qualified(), settings.shuffle_partitions(spark)
-    rows = distinct_bars(bars.select(*BAR_COLUMNS)).withColumns(coerce_ohlcv() | {"bucket": F.crc32("symbol") % buckets})
+    rows = distinct_bars(bars.select(*BAR_COLUMNS)).withColumns(coerce_ohlcv())
+    rows = rows.withColumn("bucket", F.crc32("symbol") % buckets)
     filed = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "symbol", "bar_time")
     save(filed, folder, mode="append", partitionBy="bucket", **{"parquet.block.size": _ROW_GROUP_BYTES})
     return StoredBars(ArrowLocation(folder), buckets, clock)

@@ -108,7 +108,7 @@ class MessageFolder:
 
     def flushes(self, flush: Flush | None) -> DataFrame:
         """The loader's stream. Its offsets count messages, so it can hold a batch back until ``flush`` is due."""
-        return follow(self.spark, self.pieces, schemas.TOPIC_RECORDS, line_records, flush)
+        return follow(self.pieces, schemas.TOPIC_RECORDS, line_records, flush)
 
     def read(self) -> DataFrame:
         """All records in the folder."""
