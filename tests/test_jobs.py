@@ -115,7 +115,8 @@ def test_archiving_survives_stops_and_keeps_later_indicators(spark, raw, raw_cop
     stop_at_each_rename(lambda: archiving.archive_raw_history(raw_copy, archive, cutoff))
     assert not archive.read().isEmpty() and archiving.archive_raw_history(raw_copy, archive, cutoff) == 0
     assert_same_rows(raw_copy.read().union(archive.read()), MARKET["raw_stock_data"])
-    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("raw/**/part-*")) == raw_copy.read().count()
+    stored = set(tmp_path.glob("raw/**/part-*")) - set(tmp_path.glob("raw/_labels/*/part-*"))
+    assert sum(pq.read_metadata(file).num_rows for file in stored) == raw_copy.read().count()
     live, whole = (quote_indicators(rows).where(F.col("event_time") >= cutoff) for rows in (raw_copy.read(), raw))
     assert_same_rows(live, rows_of(whole))
 

@@ -18,7 +18,7 @@ from tickloom import schemas
 from tickloom.cli import main
 from tickloom.operators.indicators import quote_indicators
 from tickloom.plans import archiving, upkeep
-from tickloom.plans.incremental import IndicatorStore
+from tickloom.plans.incremental import IndicatorStore, refresh_indicators
 from tickloom.sources import following
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.datasets import load
@@ -142,6 +142,34 @@ def test_indicators_resume_across_upkeep_even_if_unread_rows_were_archived(spark
     assert_same_rows(follow("new"), rows_of(quote_indicators(live.read())))
 
 
+def test_a_refresh_reads_only_the_new_pieces_even_if_they_were_archived(spark, live, archive, tmp_path, monkeypatch):
+    rows, path = land(live, 4, 5), str(tmp_path / "indicators")
+    assert refresh_indicators(live, path) == 100
+    rows += land(live, 6)
+    archiving.archive_raw_history(live, archive, at("2024-03-08"))
+    read, read_paths = [], live.read_paths
+    monkeypatch.setattr(live, "read_paths", lambda paths: read.extend(paths) or read_paths(paths))
+    assert [refresh_indicators(live, path) for _ in range(2)] == [50, 0]
+    assert [it.rpartition("/")[2] for it in read] == ["batch=day 6"]
+    assert_same_rows(IndicatorStore(spark, path).read(), rows_of(quote_indicators(frame(spark, rows, schemas.RAW))))
+    with pytest.raises(ValueError, match="needs that table"):
+        refresh_indicators(live.read(), path)
+
+
+def test_a_stream_over_files_of_other_programs_passes_over_their_rewrite(spark, live):
+    rows, seen = day_of_quotes(4), []
+    frame(spark, rows, schemas.RAW).repartition(2).write.parquet(live.path)
+    query = live.stream().writeStream.foreachBatch(lambda batch, _: seen.extend(rows_of(batch))).start()
+    try:
+        query.processAllAvailable()
+        assert archiving.fold_flushes(live) == 2
+        rows += land(live, 5)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(seen, rows)
+
+
 def test_a_stream_that_is_behind_what_has_expired_fails(live, tmp_path):
     land(live, 4)
     position = reader_of(live.path, schemas.RAW, following.parquet_rows).latestOffset()

@@ -164,7 +164,7 @@ def _collect_new_bars(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream_latest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep publishing every symbol's newest bar from a growing folder of bars."""
-    bars, topic = _bars(spark, options.bars).stream(), _topic(spark, options)
+    bars, topic = _bars(spark, options.bars).file_stream(), _topic(spark, options)
     cycle = None if options.once else options.cycle_seconds
     run_until(quotes.stream_latest_quotes(bars, topic, options.progress, cycle), _stop_on_signal())
 
@@ -252,12 +252,17 @@ def _run_on_raw_table(job: Callable, spark: SparkSession, options: argparse.Name
 
 
 def _run_stream(job: Callable, inputs: list[str], spark: SparkSession, options: argparse.Namespace) -> None:
+    chores = []
+
     def stream(name: str) -> DataFrame:
         if name == "topic":
             return _topic(spark, options).stream()
-        return ParquetTable(spark, getattr(options, name), _STREAM_SCHEMAS[name]).stream()
+        table = ParquetTable(spark, getattr(options, name), _STREAM_SCHEMAS[name])
+        if name == "raw" and options.every_seconds and table.has_journal():
+            chores.append(table.pieces.intake_timer(options.every_seconds))
+        return table.stream() if name == "raw" else table.file_stream()
 
-    run_until(job(*map(stream, inputs), options.output, options.every_seconds), _stop_on_signal())
+    run_until(job(*map(stream, inputs), options.output, options.every_seconds), _stop_on_signal(), chores)
 
 
 def _poll_to_indicators(spark: SparkSession, options: argparse.Namespace) -> None:

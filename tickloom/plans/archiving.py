@@ -20,13 +20,13 @@ from tickloom.operators.skew import attach
 from tickloom.plans.checks import fingerprint, require_equal
 from tickloom.schemas import RAW_COLUMNS
 from tickloom.sources.appends import ParquetTable
-from tickloom.sources.files import save, unique_name
-from tickloom.sources.pieces import PREFIX
+from tickloom.sources.files import save
+from tickloom.sources.pieces import PREFIX, REWRITTEN
 from tickloom.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-_FOLDED = "folded"
+_FOLD = "fold"
 _PLACE = ("file", "row")
 
 
@@ -36,13 +36,13 @@ def fold_flushes(live: ParquetTable) -> int:
     The old files go to ``<live>/_replaced``, where a storage policy can expire them.
     """
     before = live.pieces.snapshot()
-    if len(small := [name for name in before.names if not name.startswith(PREFIX + _FOLDED)]) < 2:
+    if len(small := [name for name in before.names if not name.startswith(f"{PREFIX}{REWRITTEN}-{_FOLD}")]) < 2:
         return 0
     rows = _read(live, small)
     with live.pieces.home.draft() as draft:
         save(rows.hint("rebalance"), draft.path)
         require_equal("folded rows", fingerprint(rows), fingerprint(live.read_paths([f"{draft.path}/part-*"])))
-    live.pieces.rewrite(before, small, unique_name(_FOLDED), draft)
+    live.pieces.rewrite(before, small, _FOLD, draft)
     log.info("folded %d pieces of %s", len(small), live.path)
     return len(small)
 
@@ -57,7 +57,7 @@ def archive_raw_history(live: ParquetTable, archive: ParquetTable, cutoff: datet
     before, home = live.pieces.snapshot(), live.pieces.home
     if not before.names:
         return 0
-    with scratch_scope(), home.draft() as draft:
+    with scratch_scope(), archive.pieces.home.draft() as draft:
         aged = _aged(_read(live, before.names), cutoff)
         needed = materialize(_still_needed(aged))
         piece = F.get(F.split("file", "/+"), len(re.split("/+", home.qualified())))
@@ -66,12 +66,14 @@ def archive_raw_history(live: ParquetTable, archive: ParquetTable, cutoff: datet
             return 0
         rows = _read(live, moving)
         save(_marked(_aged(rows, cutoff), needed).select(*RAW_COLUMNS, "is_moved"), draft.path, partitionBy="is_moved")
-        (kept := draft / "is_moved=false").make_folder()
-        written = live.read_paths([kept.path, f"{draft.path}/is_moved=true"])
-        require_equal("live plus archived rows", fingerprint(rows), fingerprint(written))
-    # If no rename leads to the archive, this fails before anything has changed.
-    (draft / "is_moved=true").move_to(moved := archive.pieces.home.new_folder("_draft"))
-    live.pieces.rewrite(before, sorted(moving), unique_name("archiving"), kept, (moved, archive.pieces.home))
+        kept, moved = (draft / f"is_moved={it}" for it in ("false", "true"))
+        kept.make_folder()
+        require_equal("live plus archived", fingerprint(rows), fingerprint(live.read_paths([kept.path, moved.path])))
+        # If no rename leads from one table to the other, the run must fail before its note binds all writers.
+        (draft / "trial").make_folder()
+        (draft / "trial").move_to(trial := home.new_folder("_draft"))
+        trial.remove()
+    live.pieces.rewrite(before, sorted(moving), "archive", kept, (moved, archive.pieces.home))
     draft.remove()
     log.info("moved %d rows of %d pieces to %s", sum(moving.values()), len(moving), archive.path)
     return sum(moving.values())

@@ -1,8 +1,11 @@
 """Queries that compute indicators: in full, incrementally and from streams."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import parse_event_time
 from tickloom.operators import clock_frames, indicators
 from tickloom.plans import incremental
 from tickloom.plans import indicators as jobs
@@ -10,7 +13,7 @@ from tickloom.queries import SECOND_LOAD_FROM
 from tickloom.queries import sql_parts as sql
 from tickloom.sources.datasets import load, load_stream
 from tickloom.sources.scratch import scratch_folder
-from tickloom.sources.tables import processed_table
+from tickloom.sources.tables import latest_run_days, processed_table, read_latest_run
 from tickloom.sources.versioned import read_table
 from tickloom.streaming import quotes, strength
 
@@ -27,6 +30,18 @@ def compute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return processed.read()
 
 
+LATEST_PROCESSED_DAY_SQL = f"""
+SELECT * FROM ({QUOTE_INDICATORS_SQL})
+QUALIFY {sql.local_date("event_time")} = max({sql.local_date("event_time")}) OVER ()"""
+
+
+def latest_processed_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main job, then read what a daily report needs: the last trading day, from its own folder."""
+    processed = processed_table(spark, scratch_folder(spark, "processed"))
+    jobs.compute_indicators(load(spark, data_dir, "raw_stock_data"), processed)
+    return read_latest_run(processed, max(latest_run_days(processed), default=date.min)).drop("processed_at")
+
+
 PROCESSED_RUN_HISTORY_SQL = f"""
 WITH {sql.QUOTES},
 runs AS (
@@ -61,6 +76,19 @@ def refresh_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.IndicatorStore(spark, path).read()
 
 
+APPEND_PUNCTUAL_INDICATORS_SQL = QUOTE_INDICATORS_SQL
+
+
+def append_punctual_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the indicators in two steps of event time; the second only appends to the first. Equals one full run."""
+    raw, path = load(spark, data_dir, "raw_stock_data"), scratch_folder(spark, "indicators")
+    store = incremental.IndicatorStore(spark, path)
+    is_recent = (parse_event_time(F.col("record_time")) >= SECOND_LOAD_FROM).eqNullSafe(True)
+    for step in (~is_recent, is_recent):
+        store.add(raw.where(step), marks={})
+    return store.read()
+
+
 STREAM_INDICATORS_SQL = QUOTE_INDICATORS_SQL
 
 

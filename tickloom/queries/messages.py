@@ -1,6 +1,8 @@
 """Queries that publish quote messages, land them and watch the topic."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, time
+from threading import Event
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,23 @@ def publish_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read_quotes()
 
 
+LOAD_BAR_HISTORY_SQL = f"{PUBLISH_BAR_HISTORY_SQL} AND length(symbol) <= {schemas.MAX_SYMBOL_LENGTH}"
+
+
+def load_bar_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the provider's bars to a folder while its loader is running, then stop that; returns what it landed."""
+    folder, stop = scratch_folder(spark, "history"), Event()
+    topic, raw = MessageFolder(spark, f"{folder}/messages"), raw_table(spark, f"{folder}/raw")
+    rejects = ParquetTable(spark, f"{folder}/rejects", schemas.REJECTS)
+    with ThreadPoolExecutor(1) as beside:
+        bars = load(spark, data_dir, "provider_bars")
+        published = beside.submit(polling.publish_bar_history, bars, topic)
+        published.add_done_callback(lambda _: stop.set())
+        ingest.run_loader(topic, raw, rejects, f"{folder}/progress", stop)
+        published.result()
+    return raw.read().drop("ingest_at")
+
+
 STREAM_LATEST_QUOTES_SQL = f"""
 WITH newest AS (
     SELECT * FROM provider_bars QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY bar_time DESC) = 1)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tickloom import settings
 from tickloom.sources.files import save
 from tickloom.sources.following import follow, parquet_rows
-from tickloom.sources.pieces import Pieces
+from tickloom.sources.pieces import PREFIX, REWRITTEN, Pieces
 
 NO_VALUE = "none"
 
@@ -70,15 +70,23 @@ class ParquetTable:
         """The rows of some files or folders with this table's schema."""
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
 
+    def has_journal(self) -> bool:
+        """False for a single file, and for a folder that holds only what other programs wrote."""
+        home = self.pieces.home
+        if not home.is_folder():
+            return not home.exists()
+        return self.pieces.journal.last().number > 0 or not home.visible_names()
+
     def stream(self) -> DataFrame:
-        """The table as a stream, which folding and archiving leave undisturbed.
+        """The table as a stream, which takes no rows that folding or archiving rewrites for new ones."""
+        if self.has_journal():
+            return follow(self.pieces, self.schema, parquet_rows)
+        return self.file_stream().where(~F.col("_metadata.file_path").contains(f"/{PREFIX}{REWRITTEN}-"))
 
-        A folder that only other programs write has no journal to follow, and is listed instead.
-        """
+    def file_stream(self) -> DataFrame:
+        """The rows by Spark's file source, which lists the folder for every batch."""
         home, reader = self.pieces.home, self.spark.readStream.schema(self.schema).options(**stream_options(self.spark))
         if home.exists() and not home.is_folder():
             # A file stream takes a single file only in the form of a pattern.
             return reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]")
-        if not self.pieces.journal.last().number and home.exists():
-            return reader.parquet(self.path)
-        return follow(self.pieces, self.schema, parquet_rows)
+        return reader.parquet(self.path)

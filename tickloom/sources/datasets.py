@@ -27,4 +27,4 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows of an input table as a stream."""
-    return input_table(spark, data_dir, name).stream()
+    return input_table(spark, data_dir, name).file_stream()

@@ -21,13 +21,12 @@ from pyspark.sql.types import StructType
 
 from tickloom.sources.files import ArrowLocation, unique_name
 from tickloom.sources.journal import Journal
-from tickloom.sources.pieces import REWRITE, Pieces, added_between, names_as_of
+from tickloom.sources.pieces import Pieces, locate, names_since
 
 # What a task reads, and what opening a file counts for.
 LEAST_TASK_BYTES, MOST_TASK_BYTES, OPENING_BYTES = 2**20, 128 * 2**20, 2**16
 LINE_BATCH_BYTES = 4 * 2**20
 
-_NOT_STARTED = -1
 _COMPRESSED = (".gz", ".bz2", ".zst")
 
 
@@ -83,10 +82,10 @@ class PieceReader(DataSourceStreamReader):
         self._journal, self._schema, self._read, self._cores = Journal(home), schema, read, cores
         self._flush = flush or Flush(messages=0)
         self._offered: dict | None = None
-        self._offered_at, self._last_found_in = 0.0, home
+        self._offered_at = 0.0
 
     def initialOffset(self) -> dict:
-        return {"note": _NOT_STARTED, "count": 0}
+        return {"note": None, "count": 0}
 
     def latestOffset(self) -> dict:
         if not self._journal.is_settled(last := self._journal.last()):
@@ -104,31 +103,16 @@ class PieceReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
         if "note" not in start or "note" not in end:
             raise ValueError(f"this progress was saved by a stream that listed the files of {self._journal.home.path}")
-        if start["note"] == _NOT_STARTED:
-            pieces = names_as_of(self._journal, self._journal.note(end["note"]))
-        else:
-            pieces = added_between(self._journal, start["note"], end["note"])
-        sizes = {f"{piece}{rest}": size for piece in pieces for rest, size in self._find(piece).file_sizes().items()}
+        pieces = names_since(self._journal, start["note"], end["note"])
+        found = zip(pieces, locate(self._journal, pieces), strict=True)
+        sizes = {f"{piece}{rest}": size for piece, place in found for rest, size in place.file_sizes().items()}
         share = (sum(sizes.values()) + OPENING_BYTES * len(sizes)) // self._cores
         return list(map(InputPartition, _dealt(sizes, min(max(share, LEAST_TASK_BYTES), MOST_TASK_BYTES))))
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        for part in partition.value:
-            yield from self._read(self._find(part.name), part, self._schema)
-
-    def _find(self, name: str) -> ArrowLocation:
-        """A piece or file, in the folder or where a rewrite has put it since."""
-
-        def places() -> Iterator[ArrowLocation]:
-            yield from (self._journal.home, self._last_found_in)
-            for rewrite in self._journal.marked(REWRITE, self._journal.last()):
-                yield self._journal.home / rewrite.event["retired_to"]
-
-        for place in places():
-            if (place / name).exists():
-                self._last_found_in = place
-                return place / name
-        raise FileNotFoundError(f"{name} of {self._journal.home.path} expired before this stream had read it")
+        files = locate(self._journal, (part.name for part in partition.value))
+        for file, part in zip(files, partition.value, strict=True):
+            yield from self._read(file, part, self._schema)
 
 
 def _dealt(sizes: dict[str, int], task_bytes: int) -> Iterator[list[Slice]]:

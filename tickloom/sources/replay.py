@@ -27,8 +27,7 @@ def store_bars(bars: DataFrame, clock: Clock) -> "StoredBars":
     spark = bars.sparkSession
     folder, buckets = Location(spark, scratch_folder(spark, "provider")).qualified(), settings.shuffle_partitions(spark)
     rows = distinct_bars(bars.select(*BAR_COLUMNS)).withColumns(coerce_ohlcv())
-    rows = rows.withColumn("bucket", F.crc32("symbol") % buckets)
-    filed = rows.repartition(buckets, "bucket").sortWithinPartitions("bucket", "symbol", "bar_time")
+    filed = rows.withColumn("bucket", F.crc32("symbol") % buckets).orderBy("bucket", "symbol", "bar_time")
     save(filed, folder, mode="append", partitionBy="bucket", **{"parquet.block.size": _ROW_GROUP_BYTES})
     return StoredBars(ArrowLocation(folder), buckets, clock)
 
@@ -58,6 +57,6 @@ class StoredBars:
                 with (folder / name.lstrip("/")).open() as file:
                     own = pq.read_table(file, columns=BARS.names, filters=[("symbol", "=", symbol)], use_threads=False)
                 parts.append(own.cast(BARS))
-            self._symbol, self._bars = symbol, pa.concat_tables(parts).combine_chunks()
+            self._symbol, self._bars = symbol, pa.concat_tables(parts).sort_by("bar_time")
             self._times = self._bars["bar_time"].cast(pa.int64()).to_numpy()
         return int(self._times.searchsorted(moment, side="right"))

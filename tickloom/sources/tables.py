@@ -1,5 +1,6 @@
 """The raw and the processed table. Each is a Parquet folder or, as ``sql:<name>``, a SQL table."""
 
+import re
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
@@ -60,6 +61,13 @@ def write_processed(table: AppendTable, processed: DataFrame, run_time: datetime
     table.append_once(processed, run_time.strftime(_RUN_LABEL))
 
 
+def latest_run_days(table: ParquetTable) -> list[date]:
+    """The trading days of the newest complete run, in order, from the names of its folders."""
+    folders = (Location(table.spark, table.pieces.path_of(it.strftime(_RUN_LABEL))) for it in run_times(table)[-1:])
+    days = (name.removeprefix("date=") for folder in folders for name in folder.names("date="))
+    return [date.fromisoformat(day) for day in days if re.fullmatch(r"(?!0000)\d{4}-\d\d-\d\d", day)]
+
+
 def read_latest_run(table: AppendTable, day: date | None = None) -> DataFrame:
     """The rows of the newest complete run, or of one trading day of it. No others are read or fetched."""
     if not (times := run_times(table)):

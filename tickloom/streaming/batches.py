@@ -4,7 +4,7 @@ No row is ever too late for these jobs, so no watermark could expire their state
 tables partitioned by day, of which a batch touches only the days it has rows for.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Event
 
@@ -63,7 +63,7 @@ def start_batches(
     return writer.foreachBatch(run).trigger(**trigger).start()
 
 
-def run_until(query: StreamingQuery, stop: Event, meanwhile: Callable[[], None] = lambda: None) -> None:
+def run_until(query: StreamingQuery, stop: Event, meanwhile: Sequence[Callable[[], None]] = ()) -> None:
     """Let a query run until ``stop`` is set and the batch then under way is done. A failure is raised."""
 
     def last_batch() -> int | None:
@@ -71,7 +71,8 @@ def run_until(query: StreamingQuery, stop: Event, meanwhile: Callable[[], None]
 
     try:
         while not stop.is_set() and not query.awaitTermination(WAIT_SECONDS):
-            meanwhile()
+            for chore in meanwhile:
+                chore()
         finished = last_batch()
         while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(WAIT_SECONDS):
             pass

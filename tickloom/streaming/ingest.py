@@ -1,7 +1,6 @@
 """Loaders that consume the quote topic."""
 
 import logging
-import time
 from threading import Event
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,8 +23,6 @@ from tickloom.streaming.batches import Batch, run_until, start_batches
 log = logging.getLogger(__name__)
 
 POLL_SECONDS = 0.5
-# A loader spends at most this share of its time listing a folder for the files of other programs.
-LISTING_SHARE = 0.01
 
 
 def _stored(decoded: DataFrame) -> DataFrame:
@@ -73,16 +70,8 @@ def run_loader(
     The source holds a batch back until it is due. A flush takes all that waits, so a backlog is not
     cut into small ones. Files that other programs put into a folder have no count, and wait for the timer.
     """
-    next_search = 0.0
-
-    def look_for_loose_files() -> None:
-        nonlocal next_search
-        if isinstance(topic, MessageFolder) and (start := time.monotonic()) >= next_search:
-            topic.pieces.take_in()
-            next_search = start + max(flush.seconds, (time.monotonic() - start) / LISTING_SHARE)
-
     query = ingest_quotes(topic.flushes(flush), raw, rejects, checkpoint, every_seconds=POLL_SECONDS)
-    run_until(query, stop, meanwhile=look_for_loose_files)
+    run_until(query, stop, [topic.pieces.intake_timer(flush.seconds)] if isinstance(topic, MessageFolder) else [])
     land_waiting(topic, raw, rejects, checkpoint)
 
 

@@ -83,4 +83,4 @@ class Turns:
         if timing_of(self.state):
             reader = RequestReader(ArrowLocation(self._home.qualified()), requests, ask, clock, timing_of)
             answers = python_stream(self._spark, reader, from_arrow_schema(schema))
-            run_until(start_batches(answers, take_turn, (self._home / "checkpoint").path, POLL_SECONDS), done, watch)
+            run_until(start_batches(answers, take_turn, (self._home / "checkpoint").path, POLL_SECONDS), done, [watch])
