@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
+from tests.comparing import assert_same_rows
 from tests.llm.invented_texts import ODD
 from tickloom.llm import mixing, queries
 
@@ -89,3 +91,23 @@ def test_source_mix_runs_no_python_and_meets_its_targets(spark, sample_dir):
     assert rows["doc_id"].is_unique and (rows["taken"] <= 3 * rows["size"]).all()
     assert sources["target"].sum() == pytest.approx(rows["size"].sum())
     assert ((sources["taken"] - sources["target"]).abs() <= sources["size"] / 2).all()
+
+
+def test_the_query_equals_laying_each_sources_documents_end_to_end(spark, sample_dir):
+    def draw(doc_id):
+        hashed = xxhash.xxh64_intdigest(bytes(4), seed=xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little"), seed=42))
+        return hashed ^ 2**63
+
+    rows = queries.load(spark, sample_dir, "documents").collect()
+    sizes, source_sizes = {row.doc_id: len(row.text.encode().split()) for row in rows}, Counter()
+    middles = {}
+    for row in sorted(rows, key=lambda row: draw(row.doc_id)):
+        source_sizes[row.source] += sizes[row.doc_id]
+        middles[row.doc_id] = source_sizes[row.source] - sizes[row.doc_id] / 2
+    weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(source_sizes))}
+    targets, expected = water_filled(source_sizes, weights, source_sizes.total()), []
+    for row in rows:
+        size, total, target = sizes[row.doc_id], source_sizes[row.source], float(targets[row.source])
+        epochs = sum(epoch * total + middles[row.doc_id] < target for epoch in range(3))
+        expected.append((row.doc_id, size, total, target, epochs * size))
+    assert_same_rows(queries.source_mix(spark, sample_dir).drop("source", "first_due"), expected)

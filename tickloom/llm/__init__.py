@@ -3,4 +3,7 @@
 Nothing else in the package depends on this one. Operators read only the columns that they name,
 so further columns never clash with theirs. Unless one says otherwise, a null text is an empty
 text, texts are processed whole, and an empty table gives an empty result.
+
+A task holds a few megabytes of text at a time, or one longer text. That takes up to about 35 bytes
+of a worker's memory per byte, so a text of 15 MB needs some 500 MB.
 """

@@ -56,7 +56,7 @@ class LanguageIdentifier:
         ``lang`` is the best language even if the text is rejected; ties go to the first by name.
         ``score`` is its posterior probability, lowered as the misfit nears and passes the tolerance.
         A null text, one without letters, and any text if nothing was learned, is ``und``, scores 0
-        and is rejected.
+        and is rejected. A long text is read whole, in memory some tens of times its size. No other column is read.
         """
         symbols = _symbol_table()
 

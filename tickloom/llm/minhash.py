@@ -53,7 +53,8 @@ def near_duplicate_classes(
     A pair of similarity s is a candidate with probability 1 - (1 - s ** band_rows) ** bands, by
     default 0.9996 at the threshold. Texts without words, and null ones, are copies of each other.
     Rows that share an id share their class, and a row without an id has none. The last two
-    parameters bound what a task holds and do not affect the result.
+    parameters bound what a task holds and do not affect the result. Only a single long text can exceed
+    them, taking some tens of times its size. Further columns are ignored, whatever their names.
     """
     sketch = partial(_vectors, threshold=threshold, sampler=Sampler(bands * band_rows, seed), band_rows=band_rows)
     verify = partial(_verified_links, threshold=threshold, tile_shingles=tile_shingles)

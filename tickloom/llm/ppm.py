@@ -4,6 +4,7 @@ Both models see the same tokens: the words of a text with A to Z in lower case,
 They are trained on the rows for which ``is_training`` is true and score all rows. To score one
 corpus by another, pass the union of the two. A null or empty text is just its end mark. Every
 row gives one row, and repeated rows count each time. Without training rows, all bytes are equally likely.
+A long text is scored whole, in memory some tens of times its size. Further columns are ignored.
 
 The byte-context trie is a table per depth, whose key packs a context and the byte that follows.
 Dropping a key's oldest byte leads to the parent node. A node has at most 256 children and 256

@@ -49,7 +49,8 @@ class RuleEnsemble:
     def score(self, documents: DataFrame, name: str = "score") -> DataFrame:
         """All rows, with the probability that their ``text`` is good in the column ``name``, new or replaced.
 
-        Null and empty texts are scored by the same rules, on statistics of 0.
+        Null and empty texts are scored by the same rules, on statistics of 0. A long text is measured whole,
+        in memory some tens of times its size.
         """
         terms = (F.when(F.expr(_sql(rule, f"`{name}`.")), it).otherwise(0.0) for rule, it in self.weights.items())
         odds = reduce(add, terms, F.lit(self.intercept))

@@ -30,8 +30,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tickloom.llm import arrays, warc_records
 from tickloom.operators import skew
-from tickloom.sources.files import Location
-from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.sources.files import Location, save
+from tickloom.sources.scratch import materialize, scratch_folder, scratch_scope
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
 PAGE_FIELD = "Page-ID"
@@ -96,11 +96,12 @@ def write_warc(
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    manifest, schema = scratch_folder(spark, "manifest"), from_arrow_schema(ARCHIVES)
     with scratch_scope():
         marked = skew.attach(rows, _revisits(rows, min_revisit_bytes), ["page_id", "content"], "left")
         ordered = marked.sortWithinPartitions("page_id", "content", "url")
-        written = ordered.mapInArrow(write_partition, from_arrow_schema(ARCHIVES)).toArrow()
-    return spark.createDataFrame(written, from_arrow_schema(ARCHIVES))
+        save(ordered.mapInArrow(write_partition, schema), manifest, mode="append")
+    return spark.read.schema(schema).parquet(manifest)
 
 
 def _revisits(rows: DataFrame, min_bytes: int) -> DataFrame:
