@@ -69,12 +69,15 @@ def run_until(query: StreamingQuery, stop: Event, meanwhile: Sequence[Callable[[
     def last_batch() -> int | None:
         return query.lastProgress and query.lastProgress["batchId"]
 
+    def is_busy() -> bool:
+        return (status := query.status)["isTriggerActive"] or status["message"].startswith("Initializing")
+
     try:
         while not stop.is_set() and not query.awaitTermination(WAIT_SECONDS):
             for chore in meanwhile:
                 chore()
         finished = last_batch()
-        while query.status["isTriggerActive"] and last_batch() == finished and not query.awaitTermination(WAIT_SECONDS):
+        while is_busy() and last_batch() == finished and not query.awaitTermination(WAIT_SECONDS):
             pass
         if failure := query.exception():
             raise failure
