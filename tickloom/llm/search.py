@@ -57,7 +57,8 @@ class ImpactIndex:
         """Index all ``integer_vectors``. Repeated rows count once, and a shorter vector ends in zeros."""
         shard_count = max(math.ceil(vectors.count() / shard_rows), 1)
         dealt = vectors.select(_dealt(shard_count).alias("shard"), "vec_id", "vector")
-        dealt = dealt.repartitionByRange(shard_count, "shard").distinct()
+        tasks = min(shard_count, settings.shuffle_partitions(vectors.sparkSession))
+        dealt = dealt.repartitionByRange(tasks, "shard").distinct()
         return cls(materialize(dealt.groupBy("shard").applyInArrow(_index_shard, INDEX)), shard_count)
 
     def top_k(self, queries: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
