@@ -22,6 +22,7 @@ from tickloom.operators.universe import listed_symbols
 from tickloom.plans import archiving, chain, incremental, indicators, upkeep
 from tickloom.plans.checks import CheckFailed, fingerprint
 from tickloom.queries.messages import POLL_TO_INDICATORS_SQL
+from tickloom.sources import versioned
 from tickloom.sources.datasets import load
 from tickloom.sources.scratch import materialize
 from tickloom.sources.tables import processed_table, raw_table, read_latest_run, run_times
@@ -97,6 +98,10 @@ def test_punctual_rows_are_appended_from_the_tails_alone(spark, tmp_path, monkey
     assert add(quotes(["A", "B", None, "THIN"], [41])) <= {"state_0", "state_1"}
     assert files < set(store.read().inputFiles())
 
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 2)
+    add(quotes("A", [39]) + quotes(["B", None], [42]))
+    assert max(len(store.table.folders([name])) for name in store.table.partitions) <= 2
+
 
 def test_a_refresh_takes_flushes_that_became_visible_after_later_ones(spark, tmp_path):
     raw, path = raw_table(spark, str(tmp_path / "raw")), str(tmp_path / "indicators")

@@ -140,7 +140,7 @@ def _snapshot_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
 def _paced_polling(spark: SparkSession, options: argparse.Namespace) -> None:
     """Poll each ticker file cycle after cycle at a limited pace, and publish the answers."""
     lines = read_ticker_lines(spark, _ticker_files(spark, options))
-    pace = pacing.Pace(options.interval_seconds, options.cycle_seconds, options.run_seconds)
+    pace = pacing.Pace(options.interval_seconds, options.cycle_seconds, options.run_seconds, options.hold_seconds)
     source, topic = _source(spark, options), _topic(spark, options)
     requests = pacing.paced_polling(lines, source, topic, _clock(options), pace, options.workers, _stop_on_signal())
     if options.skipped:
@@ -316,6 +316,7 @@ def _parser() -> argparse.ArgumentParser:
     snapshot.add_argument("--max-requests", type=int, default=8, help="requests to the provider at once")
     paced.add_argument("--interval-seconds", type=float, default=pacing.Pace.interval, help="between two requests")
     paced.add_argument("--run-seconds", type=float, default=pacing.Pace.run_limit, help="no cycle starts later")
+    paced.add_argument("--hold-seconds", type=float, default=pacing.Pace.hold, help="publish about this often")
     collector.add_argument("--cycles", type=int, help="stop after so many; by default, run until interrupted")
     for command in (paced, collector):
         command.add_argument("--cycle-seconds", type=float, default=pacing.Pace.cycle, help="the shortest cycle")

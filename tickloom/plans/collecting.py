@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import MICROS
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.clocks import Clock, WallClock, as_instant
+from tickloom.sources.journal import State
 from tickloom.sources.provider import NO_BARS, HistoryProvider, as_bars
 from tickloom.sources.replay import store_bars
-from tickloom.sources.requests import State, Timing
+from tickloom.sources.requests import Timing
 from tickloom.sources.scratch import materialize
 from tickloom.sources.topic import Topic, publish_quotes
 from tickloom.streaming.batches import Batch

@@ -40,7 +40,7 @@ class IndicatorStore:
     """The indicators of all raw rows so far, one row each, partitioned by trading day and bucket of symbols.
 
     Each symbol's last 19 rows, its *tail*, are kept as state. New rows that all follow the tail are
-    punctual: they need nothing else and are only appended.
+    punctual: they need nothing else and are only appended. Every few dozen batches, a partition's files are merged.
 
     A late row changes the 19 rows after it, which in turn need the 19 before. A side table of row
     counts per symbol and day says in which days those rows lie, however thinly a symbol trades,
@@ -52,7 +52,8 @@ class IndicatorStore:
         self._cell_partition = self._buckets.partition(F.col("day"))
         self._tail_partition = F.concat(F.lit(STATE), self._buckets.bucket)
         partition = F.when(F.col("is_tail"), self._tail_partition).otherwise(self._buckets.partition(_event_day()))
-        self.table = VersionedTable(spark, f"{path}/rows", f"{schemas.INDICATORS}, ingest_at timestamp", partition)
+        stored = f"{schemas.INDICATORS}, ingest_at timestamp, is_tail boolean"
+        self.table = VersionedTable(spark, f"{path}/rows", stored, partition)
         counted = "symbol string, day date, count bigint"
         self._counts = VersionedTable(spark, f"{path}/counts", counted, self._cell_partition)
 
@@ -98,7 +99,7 @@ class IndicatorStore:
         series = Series.of(context.select(*new.columns).unionByName(new), ["symbol"], QUOTE_ORDER, sizes=sizes)
         restated = attach(with_indicators(series).rows(), changed, _CELL, "left_semi", stored=True)
         untouched = attach(stored_in(partitions), changed, _CELL, "left_anti", stored=True)
-        return untouched.unionByName(restated), partitions
+        return untouched.unionByName(restated.withColumn("is_tail", F.lit(False))), partitions
 
     def _cells_around(self, new: DataFrame) -> DataFrame:
         """The symbol-days whose rows can change (``is_changed``) or are needed to recompute those."""

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import MICROS, floor_div, session_date
 from tickloom.operators.series import Series
 from tickloom.sources.clocks import Clock, WallClock
+from tickloom.sources.journal import State
 from tickloom.sources.provider import Provider, as_bars
 from tickloom.sources.replay import store_bars
-from tickloom.sources.requests import State, Timing, answer_schema
+from tickloom.sources.requests import Timing, answer_schema
 from tickloom.sources.scratch import scratch_folder
 from tickloom.sources.topic import Topic, publish_quotes
 from tickloom.streaming.batches import Batch
@@ -37,11 +38,15 @@ _SLOTS = pa.schema({"due": pa.int64(), "slot": pa.int64()})
 
 @dataclass(frozen=True)
 class Pace:
-    """In seconds: the least time between a poller's requests, its shortest cycle, and its last start of one."""
+    """In seconds: the least time between a poller's requests, its shortest cycle, and its last start of one.
+
+    In real time, answers are published at the end of each cycle and about every ``hold`` seconds.
+    """
 
     interval: float = 1.0
     cycle: float = 60.0
     run_limit: float = 300.0
+    hold: float = 20.0
 
 
 def paced_polling(
@@ -110,8 +115,8 @@ def _with_status(answers: DataFrame) -> DataFrame:
 def _schedule(lines: DataFrame, clock: Clock, pace: Pace) -> DataFrame:
     """Every request that the run limit allows, with the moment it is ``due`` and the ``slot`` of its batch.
 
-    A slot is a cycle. In real time it lasts about as long as the shortest cycle, so that a long list,
-    which then takes several, neither holds up the others nor its own quotes.
+    A slot is a cycle. In real time it is a stretch of the schedule, and a cycle starts with a new
+    one. So a long list, which takes several, holds up neither the others nor its own quotes.
     """
     placed = Series.of(lines.select("line_id", "list_name", "symbol"), ["list_name"], ["line_id"]).with_place().rows()
     interval = round(pace.interval * MICROS)
@@ -121,7 +126,8 @@ def _schedule(lines: DataFrame, clock: Clock, pace: Pace) -> DataFrame:
     started = placed.withColumn("start", F.explode(F.lit(clock.starts()).cast("array<bigint>")))
     cycle_start = (F.col("cycle_no") - 1) * length
     wait = cycle_start + F.col("place") * interval
-    timed_slot = F.greatest(floor_div(wait, least), -floor_div(-cycle_start, least))
+    stretch = min(max(round(pace.hold * MICROS), interval, 1), least)
+    timed_slot = F.greatest(floor_div(wait, stretch), -floor_div(-cycle_start, stretch))
     return started.withColumn("cycle_no", F.explode(cycles)).withColumns(
         {
             "poller": F.xxhash64("list_name", "start"),

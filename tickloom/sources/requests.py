@@ -6,8 +6,8 @@ file. Since the job plans the next turn only after publishing this one, no turn
 and no request depends on how many tasks run at once.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql.datasource import DataSourceStreamReader, InputPartition
 
 from tickloom.sources.clocks import Clock
 from tickloom.sources.files import ArrowLocation
-from tickloom.sources.journal import Journal
+from tickloom.sources.journal import Journal, State
 from tickloom.sources.provider import BARS, describe
 
 REQUESTS_AT_ONCE = 4096
@@ -33,9 +33,6 @@ class Timing(NamedTuple):
     shift: int
 
 
-State = Mapping[str, Any]
-
-
 def answer_schema(requests: pa.Schema) -> pa.Schema:
     """A request gives a row per bar, or a single one without. ``is_last`` marks the last of its rows."""
     return pa.schema([*requests, *_OUTCOME])

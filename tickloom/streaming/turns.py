@@ -12,8 +12,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickloom.sources.clocks import Clock
 from tickloom.sources.files import ArrowLocation, Location, OwnFolder, save
 from tickloom.sources.following import python_stream
-from tickloom.sources.journal import Journal, Note
-from tickloom.sources.requests import RequestReader, State, Timing, answer_schema
+from tickloom.sources.journal import Journal, Note, State
+from tickloom.sources.requests import RequestReader, Timing, answer_schema
 from tickloom.streaming.batches import Batch, run_until, start_batches
 
 POLL_SECONDS = 0.1
