@@ -290,27 +290,28 @@ def test_row_counts_take_nan_and_null_as_equal_to_themselves(run):
     assert_same_rows(found, [(MARCH[12], 5, 2, 4, 2, 2, 3, 2, 2, 2), (MARCH[13], 1, 1, 1, 1, 0, 0, 0, 1, 0)])
 
 
-def quote(symbol, time, landed, close=1.0, volume=1) -> tuple:
+def landing(symbol, time, landed, close=1.0, volume=1) -> tuple:
     return symbol, str(time), 1.0, 1.0, 1.0, close, volume, landed
 
 
 def test_an_outage_spans_the_night_and_only_a_landing_in_a_trading_minute_ends_it(run):
     bars = [bar("A", minute(number), None) for number in (-1, 0, 1, 2, 3, 4, 387, 388, 389, 390, 1440, 1442, 1443)]
     bars += [bar("B", minute(388), 1.0)] * 2 + [bar("B", minute(1444 + number), 1.0) for number in range(5)]
-    raw = [quote(None, "", minute(4.5)), quote("A", minute(388.5), minute(390)), quote("B", minute(387), minute(1441))]
-    found = run("feed_outages", bars=bars, raw=[*raw, quote("A", minute(388), minute(1443.25))])
+    raw = [landing(None, "", minute(4.5)), landing("A", minute(388.5), minute(390))]
+    raw += [landing("B", minute(387), minute(1441)), landing("A", minute(388), minute(1443.25))]
+    found = run("feed_outages", bars=bars, raw=raw)
     expected = [(minute(387), minute(1442), 5, minute(1443.25), 6, 5), (minute(1444), minute(1448), 5, None, 5, 5)]
     assert_same_rows(found, expected)
 
 
 def test_the_version_that_landed_last_wins_and_then_the_higher_close(run):
-    versions = [quote("A", OPEN, minute(landed), *values) for landed, *values in ((1, 9.0), (2, 3.0, 7), (2, 2.0, 8))]
-    found = run("latest_bar_versions", raw=[*versions, quote("A", "never", OPEN), quote(None, OPEN, OPEN)])
+    versions = [landing("A", OPEN, minute(landed), *values) for landed, *values in ((1, 9.0), (2, 3.0, 7), (2, 2.0, 8))]
+    found = run("latest_bar_versions", raw=[*versions, landing("A", "never", OPEN), landing(None, OPEN, OPEN)])
     assert_same_rows(found, [("A", OPEN, 1.0, 1.0, 1.0, 3.0, 7, minute(2), 3)])
 
 
 def test_the_second_run_takes_in_a_late_row_and_leaves_the_first_as_it_was(run):
-    first = [quote("A", minute(1), OPEN, 2.0), quote("A", minute(2), OPEN, 4.0)]
-    second = [quote("A", minute(0), at("2024-03-14"), 12.0), quote("B", "never", at("2024-03-14"), nan)]
+    first = [landing("A", minute(1), OPEN, 2.0), landing("A", minute(2), OPEN, 4.0)]
+    second = [landing("A", minute(0), at("2024-03-14"), 12.0), landing("B", "never", at("2024-03-14"), nan)]
     expected = [(1, "A", 2, minute(2), 2.0, 3.0), (2, "A", 3, minute(2), 6.0, 12.0), (2, "B", 1, None, None, None)]
     assert_same_rows(run("processed_run_history", raw=first + second), expected)
