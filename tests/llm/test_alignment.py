@@ -1,6 +1,7 @@
 """Alignment against the tokenizers run on whole texts, with links found byte by byte. All texts are made up."""
 
 import hashlib
+import pickle
 import random
 from collections import Counter, defaultdict
 from itertools import accumulate
@@ -118,3 +119,11 @@ def test_the_query_on_the_sample_data(spark, sample_dir, whole_tokens):
     expected = brute_force(rows, whole_tokens)
     digested = [(*row, groups and hashlib.sha256(groups.encode()).hexdigest()) for *row, groups in expected]
     assert_same_rows(queries.token_alignments(spark, sample_dir), digested)
+
+
+def test_executors_need_no_copy_of_the_package_to_read_the_broadcasts(spark, documents, pair, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(value) or broadcast(value))
+    alignment.align(documents([(1, "a b")]), pair)
+    tables = [value for value in sent if not isinstance(value, bytes)]
+    assert len(tables) == 3 and b"tickloom.llm" not in pickle.dumps(tables)

@@ -7,6 +7,7 @@ second pass aligns the texts again and looks its links up, so no text, token or
 """
 
 from collections.abc import Iterator
+from dataclasses import astuple
 from typing import NamedTuple
 
 import numpy as np
@@ -94,14 +95,6 @@ class Aligner(NamedTuple):
             yield rows, Alignment(a_ids, b_ids, a_offsets, b_offsets, a_places, b_places, endings)
 
 
-class PairTable(NamedTuple):
-    """Per slot, a pair's links and whether no pair of its B id has more. A last, empty slot is for other pairs."""
-
-    index: PerfectHash
-    counts: np.ndarray
-    is_best: np.ndarray
-
-
 def align(documents: DataFrame, tokenizers: TokenizerPair, table_pairs: int = TABLE_PAIRS) -> DataFrame:
     """For each row: ``doc_id``, its tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, and how usual its links are.
 
@@ -115,7 +108,7 @@ def align(documents: DataFrame, tokenizers: TokenizerPair, table_pairs: int = TA
     """
     context = documents.sparkSession.sparkContext
     aligner = Aligner(*(pc.binary_length(it).to_numpy() for it in tokenizers.spellings), tokenizers.id_type)
-    tokens = materialize(_tokenized(documents, context.broadcast(tokenizers)))
+    tokens = materialize(_tokenized(documents, context.broadcast(astuple(tokenizers))))
     tallies = materialize(_tallied(tokens, aligner))
     pairs = materialize(tallies.select("key").distinct())
 
@@ -130,8 +123,9 @@ def align(documents: DataFrame, tokenizers: TokenizerPair, table_pairs: int = TA
 
 def _tokenized(documents: DataFrame, tokenizers: Broadcast) -> DataFrame:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair = TokenizerPair(*tokenizers.value)
         for batch in arrays.small_batches(batches, TEXT_PIECE_BYTES):
-            a_ids, b_ids = tokenizers.value.encode(batch["text"])
+            a_ids, b_ids = pair.encode(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "a_ids": a_ids, "b_ids": b_ids})
             pa.default_memory_pool().release_unused()
 
@@ -173,19 +167,21 @@ def _shares(pairs: DataFrame, limit: int) -> list[DataFrame]:
     return [pairs.where(b_id.between(start, stop - 1)) for start, stop in zip(starts, stops, strict=True)]
 
 
-def _pair_table(pairs: DataFrame, tallies: DataFrame) -> PairTable:
+def _pair_table(pairs: DataFrame, tallies: DataFrame) -> tuple[np.ndarray, ...]:
+    """The hash's arrays, each slot's links, and whether they are its B id's most. A last slot is for other pairs."""
     index = PerfectHash.build(pairs.toArrow()["key"].to_numpy())
     counts, b_ids = tree_counts(tallies, index), index.keys >> ID_BITS
     highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, b_ids, counts)
-    return PairTable(index, np.append(counts, 0), np.append(counts == highest[b_ids], False))
+    return *index, np.append(counts, 0), np.append(counts == highest[b_ids], False)
 
 
 def _looked_up(tokens: DataFrame, aligner: Aligner, table: Broadcast, is_last: bool) -> DataFrame:
     """Add the links that are in the table to each row's sums. The last pass describes the rows instead of their ids."""
 
     def look_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, counts, is_best = table.value
+        *hash_arrays, counts, is_best = table.value
+        index = PerfectHash(*hash_arrays)
         ids = range(max(len(aligner.a_lengths), len(aligner.b_lengths)))
         numerals = pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS])
         for rows, alignment in aligner.pieces(batches):

@@ -1,7 +1,7 @@
 """A minimal perfect hash of integer keys, and counting into dense vectors that it indexes."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,7 @@ BLOCK_SLOTS = 2**16
 _BLOCKS = "node int, start bigint, counts binary"
 
 
-@dataclass(frozen=True)
-class PerfectHash:
+class PerfectHash(NamedTuple):
     """Gives n keys the slots 0 to n - 1, by hash and displace (Belazzougui, Botelho and Dietzfelbinger, 2009).
 
     A key's bucket has a seed and a shift that lead all its keys to free slots. Any other key would
@@ -80,12 +79,13 @@ def tree_counts(tallies: DataFrame, index: PerfectHash, fan_in: int = FAN_IN) ->
     driver gets more than ``fan_in`` of them, and a frequent key costs no more than a rare one.
     """
     context = tallies.sparkSession.sparkContext
-    shared, size, width = context.broadcast(index), len(index.keys), context.defaultParallelism
+    # A broadcast names its classes, which executors may lack, so it holds plain values only.
+    shared, size, width = context.broadcast(tuple(index)), len(index.keys), context.defaultParallelism
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, node = np.zeros(size + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
-            np.add.at(counts, shared.value.slots(batch["key"].to_numpy()), batch["count"].to_numpy())
+            np.add.at(counts, PerfectHash(*shared.value).slots(batch["key"].to_numpy()), batch["count"].to_numpy())
         for start in range(0, size, BLOCK_SLOTS):
             block = counts[start : min(start + BLOCK_SLOTS, size)].tobytes()
             yield pa.record_batch({"node": pa.array([node], pa.int32()), "start": [start], "counts": [block]})

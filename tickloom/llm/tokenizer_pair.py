@@ -40,9 +40,6 @@ class TokenizerPair:
             raise ValueError(f"{b_path} has pieces that span words")
         return cls(*contents)
 
-    def __reduce__(self) -> tuple:
-        return type(self), (self.a_json, self.b_model)
-
     @cached_property
     def _a(self) -> Tokenizer:
         # Spark runs a task on every core already.
