@@ -1,8 +1,9 @@
 """Collecting every bar once. The providers, their bars and their failures are made up."""
 
 import math
+import time
 from datetime import timedelta
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pytest
 
@@ -99,3 +100,19 @@ def test_the_command_line_collects_stored_bars(spark, topic, tmp_path, own_signa
     locations = (f"--{name}={tmp_path / name}" for name in ("tickers", "bars", "topic", "progress"))
     main(["collect-new-bars", *locations, "--replay", "2024-03-12T13:30", "2024-03-13"])
     assert [[row.volume for row in topic.read_quotes(it).collect()] for it in topic.labels()] == [[2**62], [2**62 + 1]]
+
+
+def test_a_task_has_as_many_requests_under_way_as_it_has_threads(spark, topic, first_bars, tmp_path):
+    def provider(symbol, _):
+        with open(tmp_path / "under_way", "ab", buffering=0) as changes:
+            changes.write(b"1 ")
+            time.sleep(0.3)
+            changes.write(b"-1 ")
+        return first_bars(len(symbol))
+
+    names, progress = ["A" * length for length in range(1, 10)], str(tmp_path / "progress")
+    symbols = symbols_of(spark, *names)
+    collect_new_bars(symbols, provider, topic, progress, cycle_seconds=0, cycles=2, workers=1, threads=3)
+    assert max(accumulate(map(int, (tmp_path / "under_way").read_text().split()))) == 3
+    expected = [(name, minute) for name in names for minute in range(len(name))]
+    assert_same_rows(topic.read_quotes().select("symbol", "volume"), expected)

@@ -3,6 +3,7 @@
 import gzip
 import json
 import math
+import time
 from itertools import pairwise
 from unittest.mock import patch
 
@@ -14,7 +15,7 @@ from tests.invented import frame
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.plans import pacing, polling
-from tickloom.sources.provider import fetch_bars
+from tickloom.sources.provider import ask, fetch_bars, with_timeout
 from tickloom.sources.topic import Flush, KafkaTopic, MessageFolder, kafka_records, open_topic
 from tickloom.sources.versioned import read_table
 
@@ -165,3 +166,40 @@ def test_a_long_list_is_published_in_parts_and_does_not_hold_up_a_short_one(spar
 def test_a_poller_without_symbols_asks_nothing(spark, provider, tmp_path):
     lines = frame(spark, [], "line_id bigint, list_name string, symbol string")
     assert pacing.paced_polling(lines, provider, MessageFolder(spark, str(tmp_path))).isEmpty()
+
+
+def test_lists_that_share_a_task_wait_for_answers_side_by_side_but_each_asks_in_turn(spark, tmp_path):
+    (arrivals := tmp_path / "arrivals").mkdir()
+
+    def answer_when_all_lists_have_asked(symbol: str) -> list[dict]:
+        (arrivals / symbol).touch()
+        while len(list(arrivals.glob(f"{symbol[0]}-*"))) < 6:
+            time.sleep(0.01)
+        time.sleep(0.2)
+        return [{"bar_time": "2024-03-11", **dict.fromkeys(("open", "high", "low", "close")), "volume": symbol[2:]}]
+
+    columns = "id AS line_id", "string(id % 6) AS list_name", "concat(id DIV 6, '-', id) AS symbol"
+    lines, provider = spark.range(18).selectExpr(*columns), with_timeout(answer_when_all_lists_have_asked, 3)
+    topic, pace = MessageFolder(spark, str(tmp_path / "topic")), pacing.Pace(interval=0.05, run_limit=0)
+    asked = pacing.paced_polling(lines, provider, topic, pace=pace, workers=1).orderBy("line_id").collect()
+    assert [(row.status, row.volume) for row in asked] == [("sent", line) for line in range(18)]
+    assert all((asked[line + 6].asked_at - asked[line].asked_at).total_seconds() >= 0.2 for line in range(12))
+
+
+def test_a_timeout_passes_on_answers_and_errors_and_covers_lazy_answers(provider):
+    def lazy(symbol: str):
+        yield time.sleep(60)
+
+    for symbol in ("AAA", "DOWN", "NONE", "GARBLED"):
+        assert str(ask(with_timeout(provider), symbol).to_pylist()) == str(ask(provider, symbol).to_pylist())
+    assert ask(with_timeout(lazy, 0.1), "A")["error"].to_pylist() == ["TimeoutError: no answer within 0.1 seconds"]
+
+
+def test_a_request_that_hangs_is_reported_and_the_list_goes_on(spark, provider, tmp_path, own_signals):
+    (tmp_path / "tickers.txt").write_text("HANGS\nA\n")
+    options = f"--tickers={tmp_path}/tickers.txt", f"--topic={tmp_path}/topic", f"--skipped={tmp_path}/skipped"
+    with patch("pkgutil.resolve_name", return_value=lambda it: time.sleep(600) if it == "HANGS" else provider(it)):
+        main(["paced-polling", *options, "--provider=any:one", "--run-seconds=0", "--timeout-seconds=2"])
+    skipped = read_table(spark, f"{tmp_path}/skipped").select("symbol", "status", "error")
+    assert_same_rows(skipped, [("HANGS", "failed", "TimeoutError: no answer within 2 seconds")])
+    assert_same_rows(MessageFolder(spark, f"{tmp_path}/topic").read_quotes().select("symbol"), [("A",)])

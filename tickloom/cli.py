@@ -31,7 +31,7 @@ from tickloom.plans import (
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.clocks import Clock, ReplayClock, WallClock
 from tickloom.sources.database import DEFAULT_SECTION, Database
-from tickloom.sources.provider import Provider
+from tickloom.sources.provider import TIMEOUT_SECONDS, Provider, with_timeout
 from tickloom.sources.published import replaced_folders
 from tickloom.sources.tables import processed_table, raw_table
 from tickloom.sources.tickers import TickerLists, read_symbols, read_ticker_lines
@@ -104,7 +104,9 @@ def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Provider:
-    return pkgutil.resolve_name(options.provider) if options.provider else _bars(spark, options.bars).read()
+    if options.provider:
+        return with_timeout(pkgutil.resolve_name(options.provider), options.timeout_seconds)
+    return _bars(spark, options.bars).read()
 
 
 def _instant(text: str) -> datetime:
@@ -141,8 +143,8 @@ def _paced_polling(spark: SparkSession, options: argparse.Namespace) -> None:
     """Poll each ticker file cycle after cycle at a limited pace, and publish the answers."""
     lines = read_ticker_lines(spark, _ticker_files(spark, options))
     pace = pacing.Pace(options.interval_seconds, options.cycle_seconds, options.run_seconds, options.hold_seconds)
-    source, topic = _source(spark, options), _topic(spark, options)
-    requests = pacing.paced_polling(lines, source, topic, _clock(options), pace, options.workers, _stop_on_signal())
+    source, topic, stop = _source(spark, options), _topic(spark, options), _stop_on_signal()
+    requests = pacing.paced_polling(lines, source, topic, _clock(options), pace, options.workers, stop, options.threads)
     if options.skipped:
         replace_table(requests.where("status != 'sent'"), options.skipped)
 
@@ -158,6 +160,7 @@ def _collect_new_bars(spark: SparkSession, options: argparse.Namespace) -> None:
         cycle_seconds=options.cycle_seconds,
         cycles=options.cycles,
         workers=options.workers,
+        threads=options.threads,
         stop=_stop_on_signal(),
     )
 
@@ -311,6 +314,7 @@ def _parser() -> argparse.ArgumentParser:
         source = command.add_mutually_exclusive_group(required=True)
         source.add_argument("--bars", help=_BARS)
         source.add_argument("--provider", help="<module>:<function> that returns a symbol's bars")
+        command.add_argument("--timeout-seconds", type=float, default=TIMEOUT_SECONDS, help="then a request has failed")
     for command in (snapshot, paced):
         command.add_argument("--skipped", help="a table for the lines that sent nothing")
     snapshot.add_argument("--max-requests", type=int, default=8, help="requests to the provider at once")
@@ -318,10 +322,11 @@ def _parser() -> argparse.ArgumentParser:
     paced.add_argument("--run-seconds", type=float, default=pacing.Pace.run_limit, help="no cycle starts later")
     paced.add_argument("--hold-seconds", type=float, default=pacing.Pace.hold, help="publish about this often")
     collector.add_argument("--cycles", type=int, help="stop after so many; by default, run until interrupted")
-    for command in (paced, collector):
+    for command, threads in ((paced, pacing.THREADS), (collector, 1)):
         command.add_argument("--cycle-seconds", type=float, default=pacing.Pace.cycle, help="the shortest cycle")
         command.add_argument("--replay", type=_instant, nargs="+", help="start at these times, on a stand-in clock")
-        command.add_argument("--workers", type=int, help="requests to the provider at once; by default, one a core")
+        command.add_argument("--workers", type=int, help="tasks that ask the provider; by default, one a core")
+        command.add_argument("--threads", type=int, default=threads, help="requests that a task has under way at once")
 
     latest = job(_stream_latest_quotes, bars=_BARS, topic=_TOPIC, progress=_PROGRESS)
     latest.add_argument("--cycle-seconds", type=int, default=quotes.CYCLE_SECONDS)

@@ -46,6 +46,7 @@ def collect_new_bars(
     cycle_seconds: float = CYCLE_SECONDS,
     cycles: int | None = None,
     workers: int | None = None,
+    threads: int = 1,
     stop: Event | None = None,
 ) -> None:
     """Cycle after cycle, ask for each symbol's bars after the last one received, and publish them before the next.
@@ -53,7 +54,8 @@ def collect_new_bars(
     ``source`` is a provider or stored bars. A request that fails changes nothing, so the next cycle
     catches up. Bars that the provider sends again are passed over. The job ends after ``cycles``,
     with the clock, or at ``stop``; run again, it goes on from the positions saved at ``progress``,
-    also for symbols that were off the lists meanwhile. At most ``workers`` requests run at once.
+    also for symbols that were off the lists meanwhile. Each of ``workers`` tasks, by default one per
+    core, has up to ``threads`` requests to a provider under way at once.
     """
     spark = symbols.sparkSession
     provider = store_bars(source, clock).after if isinstance(source, DataFrame) else source
@@ -94,7 +96,7 @@ def collect_new_bars(
     if not turns.state["answers"]:
         positions = turns.load(_REQUESTS, *filter(None, [turns.state["requests"]])).select("symbol", "after")
         turns.record(requests=store_requests(positions), last_start=turns.state.get("last_start", 0))
-    turns.run(_REQUESTS, ask, clock, timing_of, finish, stop)
+    turns.run(_REQUESTS, ask, clock, timing_of, finish, stop, threads if provider is source else 1)
 
 
 def _requests(symbols: DataFrame, positions: DataFrame, workers: int) -> DataFrame:
@@ -103,7 +105,7 @@ def _requests(symbols: DataFrame, positions: DataFrame, workers: int) -> DataFra
     known = listed.union(positions.withColumn("is_listed", F.lit(False))).groupBy("symbol")
     requests = known.agg(F.max("after").alias("after"), F.max("is_listed").alias("is_listed"))
     dealt = requests.repartition(workers, "symbol").sortWithinPartitions("symbol")
-    return dealt.withColumns({"poller": F.lit(0), "due": F.lit(0)})
+    return dealt.withColumns({"poller": F.hash("symbol"), "due": F.lit(0)})
 
 
 def _problems(answers: DataFrame, cycle_no: int) -> DataFrame:

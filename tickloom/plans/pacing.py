@@ -22,6 +22,8 @@ from tickloom.streaming.turns import Turns
 
 log = logging.getLogger(__name__)
 
+THREADS = 32
+
 _REQUESTS = pa.schema(
     {
         "line_id": pa.int64(),
@@ -57,6 +59,7 @@ def paced_polling(
     pace: Pace = Pace(),
     workers: int | None = None,
     stop: Event | None = None,
+    threads: int = THREADS,
 ) -> DataFrame:
     """Run one poller per ``list_name`` and start, publishing each cycle before its next; returns the requests.
 
@@ -64,8 +67,10 @@ def paced_polling(
     ask, or stored bars, of which a request gets the newest that is at least a minute old. The
     ``status`` is ``no_data`` without a bar, ``failed`` after an error or without a volume, else ``sent``.
 
-    The pollers take turns on ``workers`` tasks, by default one per core. The run limit applies to
-    their schedule: waiting for a core, an answer or the topic postpones requests, but drops none.
+    The pollers share ``workers`` tasks, by default one per core. In each, up to ``threads`` of them wait
+    for answers at once; give 1 for a provider that is not thread-safe. The run limit applies to their
+    schedule: waiting for a core, an answer or the topic postpones requests, but drops none. A batch
+    ends with its slowest answer, so wrap a provider that may hang in ``with_timeout``.
     """
     spark = lines.sparkSession
     provider = store_bars(source, clock).newest if isinstance(source, DataFrame) else source
@@ -92,7 +97,8 @@ def paced_polling(
         plan(turns.state["turn"] + 1, shift=max(late for *_, late in outcomes))
 
     plan(1, shift=0)
-    turns.run(_REQUESTS, ask, clock, _timing, finish, stop)
+    # Stored bars keep nobody waiting, and hold one symbol at a time.
+    turns.run(_REQUESTS, ask, clock, _timing, finish, stop, threads if provider is source else 1)
     requests = _with_status(turns.load(answer_schema(_REQUESTS), *answered))
     started = F.timestamp_micros("start")
     dated = requests.withColumns({"started_at": started, "session_date": session_date(started)})

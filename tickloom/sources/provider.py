@@ -1,8 +1,10 @@
 """Bars from a quote provider that the caller supplies as a function."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future
 from datetime import datetime
 from numbers import Integral
+from threading import Thread
 from typing import Any
 
 import pandas as pd
@@ -21,6 +23,8 @@ Provider = Callable[[str], Answer]
 # Given a symbol and a time, returns at least its bars after that; given None, all that it has.
 HistoryProvider = Callable[[str, datetime | None], Answer]
 
+TIMEOUT_SECONDS = 30.0
+
 BARS = pa.schema({"bar_time": pa.timestamp("us", "UTC"), **dict.fromkeys(PRICES, pa.float64()), "volume": pa.int64()})
 NO_BARS = BARS.empty_table()
 _TEXT = pa.string()
@@ -61,6 +65,29 @@ def ask(provider: Provider, symbol: str) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([row | {"symbol": symbol} for row in rows], ANSWER)
 
 
+def with_timeout(provider: Callable[..., Answer], seconds: float = TIMEOUT_SECONDS) -> Callable[..., pa.Table]:
+    """The same provider, except that a request fails after so many seconds, so that none can hold up a job for good.
+
+    Each call runs in a thread of its own. One that hangs cannot be ended; it is left behind and its answer ignored.
+    """
+
+    def answer_into(answer: Future, *request: Any) -> None:
+        try:
+            answer.set_result(as_bars(provider(*request)))
+        except Exception as error:
+            answer.set_exception(error)
+
+    def timed(*request: Any) -> pa.Table:
+        thread = Thread(target=answer_into, args=(answer := Future(), *request), daemon=True)
+        thread.start()
+        thread.join(seconds)
+        if not answer.done():
+            raise TimeoutError(f"no answer within {seconds:g} seconds")
+        return answer.result()
+
+    return timed
+
+
 def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 

@@ -3,10 +3,13 @@
 A job stores a turn's requests as Parquet and names them in the journal of its progress folder. The
 source's offset is the turn's number. It offers a turn once the clock says so, with one task per
 file. Since the job plans the next turn only after publishing this one, no turn overtakes another,
-and no request depends on how many tasks run at once.
+and no request depends on how many tasks run at once. Waiting for an answer takes no core, so in
+real time the pollers that share a task can ask side by side.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +36,15 @@ class Timing(NamedTuple):
     shift: int
 
 
+class Outcome(NamedTuple):
+    """What came of the request at this ``place`` among those read at once."""
+
+    place: int
+    asked_at: int
+    bars: pa.Table
+    error: str | None
+
+
 def answer_schema(requests: pa.Schema) -> pa.Schema:
     """A request gives a row per bar, or a single one without. ``is_last`` marks the last of its rows."""
     return pa.schema([*requests, *_OUTCOME])
@@ -42,7 +54,8 @@ class RequestReader(DataSourceStreamReader):
     """``ask`` turns a request into ``BARS``. ``timing_of`` reads the journal's state, and gives None at the end.
 
     Requests have a ``poller`` and the moment they are ``due``. One that is late makes its poller's
-    later ones just as late, so that they keep their distance.
+    later ones just as late, so that they keep their distance. In real time a task deals its pollers
+    to so many ``threads``; a poller never has two requests under way.
     """
 
     def __init__(
@@ -52,9 +65,14 @@ class RequestReader(DataSourceStreamReader):
         ask: Callable[[dict], pa.Table],
         clock: Clock,
         timing_of: Callable[[State], Timing | None],
+        threads: int = 1,
     ):
+        if threads < 1:
+            raise ValueError("requests need at least one thread")
         self._journal, self._requests = Journal(progress), requests
         self._ask, self._clock, self._timing_of = ask, clock, timing_of
+        # A stand-in clock shows the time of just one request.
+        self._threads = threads if clock.is_real else 1
 
     def initialOffset(self) -> dict:
         return {"turn": 0}
@@ -79,15 +97,21 @@ class RequestReader(DataSourceStreamReader):
         with (self._journal.home / name).open() as file:
             for stored in pq.ParquetFile(file).iter_batches(REQUESTS_AT_ONCE, use_threads=False):
                 requests, outcomes, held = stored.select(self._requests.names).cast(self._requests), [], 0
-                for place, request in enumerate(requests.to_pylist()):
-                    now = self._clock.wait_until(request["due"] + shifts.get(request["poller"], shift))
-                    if now > request["due"] + shift:
-                        shifts[request["poller"]] = now - request["due"]
-                    outcomes.append((place, now, *self._answer(request)))
-                    if (held := held + len(outcomes[-1][2])) >= HELD_BARS or place == len(requests) - 1:
+                lanes = [self._in_turn(lane, shift, shifts) for lane in _lanes(requests, self._threads)]
+                for count, outcome in enumerate(lanes[0] if len(lanes) == 1 else _side_by_side(lanes), 1):
+                    outcomes.append(outcome)
+                    if (held := held + len(outcome.bars)) >= HELD_BARS or count == len(requests):
                         yield from self._rows(requests, outcomes)
                         outcomes, held = [], 0
 
+    def _in_turn(self, lane: dict[int, dict], shift: int, shifts: dict[int, int]) -> Iterator[Outcome]:
+        """Ask one after the other, and note in ``shifts`` which pollers have fallen behind."""
+        for place, request in lane.items():
+            now = self._clock.wait_until(request["due"] + shifts.get(request["poller"], shift))
+            if now > request["due"] + shift:
+                shifts[request["poller"]] = now - request["due"]
+            yield Outcome(place, now, *self._answer(request))
+
     def _answer(self, request: dict) -> tuple[pa.Table, str | None]:
         try:
             bars = self._ask(request)
@@ -95,7 +119,7 @@ class RequestReader(DataSourceStreamReader):
             return _NO_BAR, describe(error)
         return bars if len(bars) else _NO_BAR, None
 
-    def _rows(self, requests: pa.RecordBatch, outcomes: list[tuple]) -> list[pa.RecordBatch]:
+    def _rows(self, requests: pa.RecordBatch, outcomes: list[Outcome]) -> list[pa.RecordBatch]:
         places, moments, answers, errors = zip(*outcomes, strict=True)
         origins = np.repeat(np.arange(len(outcomes)), list(map(len, answers)))
         columns = [
@@ -106,3 +130,23 @@ class RequestReader(DataSourceStreamReader):
             np.diff(origins, append=-1) != 0,
         ]
         return pa.table(columns, answer_schema(self._requests)).to_batches()
+
+
+def _lanes(requests: pa.RecordBatch, count: int) -> list[dict[int, dict]]:
+    """The requests by their place, in at most ``count`` lanes to which the pollers are dealt in turn."""
+    numbers, lanes = {}, defaultdict(dict)
+    for place, request in enumerate(requests.to_pylist()):
+        lanes[numbers.setdefault(request["poller"], len(numbers)) % count][place] = request
+    return list(lanes.values())
+
+
+def _side_by_side(lanes: list[Iterator[Outcome]]) -> Iterator[Outcome]:
+    """The outcomes as they come. No lane gets more than one ahead of the reader, which bounds the bars held."""
+    with ThreadPoolExecutor(max(len(lanes), 1)) as pool:
+        under_way = {pool.submit(next, lane, None): lane for lane in lanes}
+        while under_way:
+            for finished in wait(under_way, return_when=FIRST_COMPLETED).done:
+                lane = under_way.pop(finished)
+                if outcome := finished.result():
+                    under_way[pool.submit(next, lane, None)] = lane
+                    yield outcome

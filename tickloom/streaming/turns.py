@@ -60,6 +60,7 @@ class Turns:
         timing_of: Callable[[State], Timing | None],
         finish: Callable[[Batch], None],
         stop: Event | None = None,
+        threads: int = 1,
     ) -> None:
         """Run one batch a turn until there is none left or ``stop`` is set; see ``RequestReader``.
 
@@ -81,6 +82,6 @@ class Turns:
                 done.set()
 
         if timing_of(self.state):
-            reader = RequestReader(ArrowLocation(self._home.qualified()), requests, ask, clock, timing_of)
+            reader = RequestReader(ArrowLocation(self._home.qualified()), requests, ask, clock, timing_of, threads)
             answers = python_stream(self._spark, reader, from_arrow_schema(schema))
             run_until(start_batches(answers, take_turn, (self._home / "checkpoint").path, POLL_SECONDS), done, [watch])
