@@ -15,7 +15,7 @@ from tickloom.plans.exporting import export_raw_database, exported_table
 from tickloom.plans.incremental import IndicatorStore, refresh_indicators
 from tickloom.plans.indicators import compute_indicators
 from tickloom.sources import database as databases
-from tickloom.sources.arrivals import TableChanged
+from tickloom.sources.arrivals import TableChanged, arrivals
 from tickloom.sources.database import Database, SqlTable
 from tickloom.sources.tables import processed_table, raw_table, read_latest_run
 
@@ -146,3 +146,65 @@ def test_one_day_of_the_newest_run_is_read_alone(spark, database, fetches, tmp_p
         assert [file.split("/")[-2] for file in day.inputFiles()] == ["date=2024-03-05"]
     else:
         assert [count for _, count, _ in fetches] == [21, 0]
+
+
+def test_quick_exports_count_only_recent_days_and_a_full_one_finds_the_rest(spark, raw, insert, tmp_path):
+    slipped_in, overtaken, newer = (raw_row("B", 0, 1.0, 86_400 * day, day) for day in (4, 5, 7))
+    runs = [(HISTORY, 1), ([slipped_in, overtaken, newer, (None,) * 8], 1), ([], 0), ([], None), ([], None)]
+    counts = [insert(rows) or export_raw_database(raw, str(tmp_path), recheck_days) for rows, recheck_days in runs]
+    assert counts == [60, 3, 0, 1, 0]
+    assert_same_rows(exported_table(spark, str(tmp_path)).read().drop("run_no"), HISTORY + runs[1][0])
+
+
+def test_a_quick_look_at_plain_rows_keeps_the_counts_of_older_days(spark):
+    slipped_in, overtaken = (raw_row("B", 0, 1.0, 86_400 * day, day) for day in (5, 6))
+    taken, rows = list(HISTORY), frame(spark, [*HISTORY, slipped_in, overtaken], schemas.RAW)
+    arrived = arrivals(frame(spark, HISTORY, schemas.RAW), schemas.RAW_COLUMNS, {}, 0)
+    for recheck_days, expected in ((0, overtaken), (None, slipped_in)):
+        arrived = arrivals(rows, schemas.RAW_COLUMNS, arrived.marks, recheck_days)
+        assert len(arrived.in_doubt) == 1
+        assert_same_rows(arrived.new_rows(lambda: frame(spark, taken, schemas.RAW))[0], [expected])
+        taken.append(expected)
+    with pytest.raises(ValueError, match="negative"):
+        arrivals(rows, schemas.RAW_COLUMNS, arrived.marks, -1)
+
+
+def test_the_database_visits_only_the_rows_of_the_days_that_it_counts(raw, insert, monkeypatch):
+    insert(HISTORY)
+    asked, query = [], SqlTable._query
+    monkeypatch.setattr(SqlTable, "_query", lambda table, sql: asked.append(sql) or query(table, sql))
+    newest = max(raw.count_by_day(None))
+    assert raw.count_by_day(None, date.fromisoformat(newest.day)) == [newest]
+    with raw._transaction() as connection:
+        connection.createStatement().execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        counts = connection.createStatement().executeQuery(asked[-1])
+        while counts.next():
+            pass
+        counts.close()
+        plan = connection.createStatement().executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        plan.next()
+        visited = sum(map(int, re.findall(r"rows visited=(\d+)", plan.getString(1))))
+    assert 20 <= visited <= 22
+
+
+@pytest.mark.parametrize("is_killed", [False, True])
+def test_a_failed_run_takes_its_parts_back_and_a_killed_one_leaves_them_unlisted(
+    spark, database, monkeypatch, capsys, is_killed
+):
+    processed, raw = processed_table(spark, "sql:processed", database), frame(spark, HISTORY, schemas.RAW)
+    insert = SqlTable._insert
+    compute_indicators(raw, processed)
+
+    def insert_then_fail(*arguments):
+        insert(*arguments)
+        raise ConnectionError
+
+    monkeypatch.setattr(SqlTable, "_insert", insert_then_fail)
+    if is_killed:
+        monkeypatch.setattr(databases.SqlRunTable, "_take_back", lambda *_: None)
+    with pytest.raises(ConnectionError):
+        compute_indicators(raw.limit(7), processed)
+    assert processed._values("SELECT COUNT(*) FROM processed") == ["60"]
+    monkeypatch.setenv("TICKLOOM_JDBC_URL", database.url)
+    main(["unlisted-parts", "--table=processed"])
+    assert capsys.readouterr().out.split()[1::2] == ["7"] * is_killed

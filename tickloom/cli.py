@@ -196,13 +196,13 @@ def _compute_indicators(spark: SparkSession, options: argparse.Namespace) -> Non
 
 def _refresh_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring stored indicators up to date from the raw rows that are new since the last refresh."""
-    incremental.refresh_indicators(raw_table(spark, options.raw), options.output)
+    incremental.refresh_indicators(raw_table(spark, options.raw), options.output, options.recheck_days)
 
 
 def _export_raw_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add the new rows of a SQL raw table to a copy in Parquet."""
     source = raw_table(spark, f"sql:{options.table}", Database.from_file(options.settings, options.section))
-    exporting.export_raw_database(source, options.output)
+    exporting.export_raw_database(source, options.output, options.recheck_days)
 
 
 def _clean_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -250,6 +250,12 @@ def _unused_folders(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _unlisted_parts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the parts of a SQL processed table that no reader sees, with their rows; killed runs leave such parts."""
+    for part in processed_table(spark, f"sql:{options.table}").unlisted_parts().toLocalIterator():
+        print(*part)
+
+
 def _run_on_raw_table(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
     job(raw_table(spark, options.raw).read(), options.output)
 
@@ -339,9 +345,11 @@ def _parser() -> argparse.ArgumentParser:
     history = job(_publish_bar_history, bars=_BARS, topic=_TOPIC)
     history.add_argument("--label", default="history", help="a folder takes each label only once")
     job(_compute_indicators, raw=_RAW, processed="the processed table: a Parquet folder, or sql:<table>")
-    job(_refresh_indicators, raw=_RAW, output=_OUTPUT)
+    refresh = job(_refresh_indicators, raw=_RAW, output=_OUTPUT)
     export = job(_export_raw_database, settings="an INI file of databases", table="the SQL table", output="the copy")
     export.add_argument("--section", default=DEFAULT_SECTION, help="the database's section of the file")
+    for command in (refresh, export):
+        command.add_argument("--recheck-days", type=int, help="look for overtaken flushes only so far back")
     job(_clean_quotes, raw=_RAW, clean="where the clean table is kept", quarantine="where the other rows are kept")
     job(_recover_lost_messages, topic=_TOPIC, raw=_RAW)
     job(_backfill_missing_bars, bars=_BARS, raw=_RAW)
@@ -351,6 +359,7 @@ def _parser() -> argparse.ArgumentParser:
     job(_fold_flushes, raw="the raw table, a Parquet folder")
     job(_daily_member_panel, pages="a Parquet folder of stored pages", bars=_BARS, output=_OUTPUT)
     job(_unused_folders, table="where a job keeps one table")
+    job(_unlisted_parts, table="the name of a SQL processed table that compute-indicators made")
     takes_tickers(job(_poll_to_indicators, bars=_BARS, folder="where all stages keep their output"))
     for name, function in _RAW_TABLE_JOBS.items():
         command_for(name, function.__doc__, partial(_run_on_raw_table, function), raw=_RAW, output=_OUTPUT)

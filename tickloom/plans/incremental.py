@@ -141,14 +141,15 @@ def _new_rows_and_tails(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
     return copies.where("is_kept").drop("is_new", "is_near_end", "is_kept")
 
 
-def refresh_indicators(raw: DataFrame | AppendTable, path: str) -> int:
+def refresh_indicators(raw: DataFrame | AppendTable, path: str, recheck_days: int | None = None) -> int:
     """Add the raw rows that are new since the last refresh to an ``IndicatorStore``; returns how many.
 
-    Flushes may land in any order; see ``sources.arrivals``. A database hands over only new rows, and five columns.
+    Flushes may land in any order; see ``sources.arrivals``, also for ``recheck_days``. A database hands
+    over only new rows, and five columns.
     """
     store, count = IndicatorStore(raw.sparkSession if isinstance(raw, DataFrame) else raw.spark, path), 0
     with scratch_scope():
-        if arrived := arrivals(raw, INDICATOR_INPUTS, store.table.marks):
+        if arrived := arrivals(raw, INDICATOR_INPUTS, store.table.marks, recheck_days):
             quotes, count = arrived.new_rows(store.table.read, ordered_quotes)
             if arrived.in_doubt:
                 store.add_quotes(quotes, arrived.marks)

@@ -6,8 +6,9 @@ import re
 import secrets
 from collections.abc import Callable, Iterator, Sequence
 from configparser import ConfigParser
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 
@@ -133,8 +134,8 @@ class SqlTable:
         )
 
     def create_if_absent(self) -> None:
-        """Create the table unless it exists. Existing rows are kept."""
-        self._create_if_absent(self.name, self._definition)
+        """Create the table, with an index on the time that reads go by. An existing table is left as it is."""
+        self._create_if_absent(self.name, self._definition, indexed=self._split_by)
         self._create_if_absent(LEDGER, _LEDGER_COLUMNS)
 
     def labels(self) -> list[str]:
@@ -170,14 +171,22 @@ class SqlTable:
         tests = ("BETWEEN {} AND {}".format(*map(self._literal, span)) if span else "IS NULL" for span in spans)
         return f"({' OR '.join(f'{time} {test}' for test in tests) or '1 = 0'})"
 
-    def count_by_day(self, moment: int | None) -> list[DayCount]:
-        """The database's own counts, by its own dates. Without a moment, every row that has a time is later."""
+    def count_by_day(self, moment: int | None, first_day: date | None = None) -> list[DayCount]:
+        """The database's own counts, by its own dates. Without a moment, every row that has a time is later.
+
+        Days before ``first_day`` are left out, so that an index on the time spares the database their rows.
+        """
         time = self._split_by
         is_later = f"{time} IS NOT NULL" if moment is None else f"{time} > {self._literal(moment)}"
-        days = self._query(
+        wanted = [f"{time} >= CAST('{first_day} 00:00:00' AS TIMESTAMP)", f"{time} IS NULL"] if first_day else ["1 = 1"]
+        # Joined by OR, the conditions would keep some databases from using the index.
+        counts = (
             f"SELECT CAST({time} AS DATE) AS on_day, COUNT(*) AS n, COUNT(CASE WHEN {is_later} THEN 1 END) AS n_later, "
-            f"MIN({time}) AS first_at, MAX({time}) AS last_at FROM {self.name} GROUP BY CAST({time} AS DATE)"
+            f"MIN({time}) AS first_at, MAX({time}) AS last_at "
+            f"FROM {self.name} WHERE {condition} GROUP BY CAST({time} AS DATE)"
+            for condition in wanted
         )
+        days = self._query(" UNION ALL ".join(counts))
         days = days.select("on_day", "n", "n_later", F.unix_micros("first_at"), F.unix_micros("last_at"))
         return [DayCount(str(day), *figures) for day, *figures in days.collect()]
 
@@ -263,9 +272,14 @@ class SqlTable:
             return not self._values(f"SELECT 1 FROM {table} WHERE 1 = 0")
         return False
 
-    def _create_if_absent(self, table: str, definition: str) -> None:
-        if not self._exists(table):
-            self._execute((f"CREATE TABLE {table} ({definition})",))
+    def _create_if_absent(self, table: str, definition: str, indexed: str | None = None) -> None:
+        if self._exists(table):
+            return
+        self._execute((f"CREATE TABLE {table} ({definition})",))
+        if indexed:
+            # Column stores have no indexes, and need none to pass over blocks of rows.
+            with suppress(Py4JJavaError):
+                self._execute((f"CREATE INDEX {table.rpartition('.')[2]}_{indexed} ON {table} ({indexed})",))
 
     @contextmanager
     def _transaction(self) -> Iterator[Any]:
@@ -313,15 +327,15 @@ class SqlRunTable(SqlTable):
         self._create_if_absent(LEDGER, _LEDGER_COLUMNS)
         if not self._exists(self.name):
             self._create_if_absent(PARTS, _PARTS_COLUMNS)
-            self._create_if_absent(self._rows, f"{self._definition}, part_id BIGINT NOT NULL")
-            # Column stores have no indexes, and need none to find a part.
-            with suppress(Py4JJavaError):
-                self._execute((f"CREATE INDEX {self._rows.rpartition('.')[2]}_part ON {self._rows} (part_id)",))
+            self._create_if_absent(self._rows, f"{self._definition}, part_id BIGINT NOT NULL", indexed="part_id")
             listed = f"SELECT {self._columns} FROM {self._rows} WHERE part_id IN (SELECT part_id FROM {PARTS})"
             self._execute((f"CREATE VIEW {self.name} AS {listed}",))
 
     def append_once(self, rows: DataFrame, label: str) -> None:
-        """Append rows in parallel, unless this label has been appended before. A failed append stays invisible."""
+        """Append rows in parallel, unless this label has been appended before.
+
+        An append that fails takes back the parts that it inserted. One that is killed leaves ``unlisted_parts``.
+        """
         self.create_if_absent()
         if not self._exists(self._rows):
             super().append_once(rows, label)
@@ -330,21 +344,36 @@ class SqlRunTable(SqlTable):
             save(rows, folder, mode="append", maxRecordsPerFile=CONNECTION_ROWS)
             reader = self.spark.read.schema(rows.schema)
             parts = itertools.batched(reader.parquet(folder).inputFiles(), self.database.connections)
-            ids = [self._insert_part(reader.parquet(*map(unquote, files))) for files in parts]
+            with ExitStack() as undo:
+                ids = [self._insert_part(reader.parquet(*map(unquote, files)), undo) for files in parts]
+                # A commit whose answer is lost may yet take effect, so from here on the parts must stay.
+                undo.pop_all()
             entries = [f"{LEDGER} VALUES (?, ?)", *(f"{PARTS} VALUES ({part_id}, ?, ?)" for part_id in ids)]
             self._execute(*((f"INSERT INTO {entry}", self.name, label) for entry in entries))
 
-    def _insert_part(self, rows: DataFrame) -> int:
+    def unlisted_parts(self) -> DataFrame:
+        """``part_id`` and ``row_count`` of the parts that no reader sees: those of killed appends and running ones."""
+        counts = self._query(f"SELECT part_id, COUNT(*) AS n FROM {self._rows} GROUP BY part_id")
+        unlisted = counts.join(self._query(f"SELECT part_id FROM {PARTS}"), "part_id", "left_anti")
+        return unlisted.select("part_id", F.col("n").cast("bigint")).toDF("part_id", "row_count")
+
+    def _insert_part(self, rows: DataFrame, undo: ExitStack) -> int:
         """A task that is run again after it committed spoils the part's count. The part is then done anew."""
         expected = rows.count()
         for _ in range(_PART_ATTEMPTS):
             part_id = secrets.randbits(63)
+            undo.callback(self._take_back, part_id)
             self._insert(rows.withColumn("part_id", F.lit(part_id)), self._rows)
             if int(self._values(f"SELECT COUNT(*) FROM {self._rows} WHERE part_id = {part_id}")[0]) == expected:
                 return part_id
-            self._execute((f"DELETE FROM {self._rows} WHERE part_id = {part_id}",))
+            self._take_back(part_id)
         raise RuntimeError(f"{self._rows} never held just the {expected} rows that were inserted")
 
+    def _take_back(self, part_id: int) -> None:
+        """If the database is out of reach, the part just stays unlisted."""
+        with suppress(Py4JJavaError):
+            self._execute((f"DELETE FROM {self._rows} WHERE part_id = {part_id}",))
+
 
 def _prepare(connection: Any, sql: str, *parameters: str) -> Any:
     statement = connection.prepareStatement(sql)
