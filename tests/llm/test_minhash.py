@@ -6,10 +6,12 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.llm.invented_texts import ODD, words
-from tickloom.llm import minhash, queries
+from tickloom.llm import minhash, queries, shingles
 
 
 def shingle_counts(text):
@@ -107,3 +109,31 @@ def test_pages_that_fill_one_template_too_differently_are_never_compared(documen
     rows = [(number, f"{template} {' '.join(words(rng, 20 if number < 3 else 35))}") for number in range(300)]
     classes = dict(minhash.near_duplicate_classes(documents(rows)).collect())
     assert classes == brute_force_classes(rows) and len(set(classes.values())) == 298 and seats == [3, 0]
+
+
+def test_relays_give_the_same_weights_and_no_shard_hears_from_every_block(documents, monkeypatch):
+    rng, heard, answered = random.Random(3), [], shingles._answered
+    passages = [" ".join(words(rng, 40)) for _ in range(30)]
+    texts = [*(" ".join([passages[0], *rng.choices(passages, k=3), *words(rng, 40)]) for _ in range(150)), *ODD]
+    counts = list(map(shingle_counts, texts))
+    holders = Counter(shingle for own in counts for shingle in own)
+    expected = [
+        (doc_id, sum((1 + math.log(count)) * (2 - math.log(holders[it], len(texts))) for it, count in own.items()))
+        for doc_id, own in enumerate(counts)
+    ]
+
+    def total_weights(block):
+        return pa.table({"doc_id": block.doc_ids, "weight": np.add.reduceat(block.weights, block.offsets[:-1])})
+
+    def count_and_answer(requests):
+        heard.append(requests.groupBy("shard").count().agg({"count": "max"}).first()[0])
+        return answered(requests)
+
+    monkeypatch.setattr(shingles, "_answered", count_and_answer)
+    block_bytes = sum(len((text or "").encode()) + shingles.ROW_BYTES for text in texts) // 60 + 1
+    table = documents(enumerate(texts))
+    for fan_out in (60, 59):
+        arguments = total_weights, "doc_id bigint, weight double", 5, block_bytes, fan_out
+        assert_same_rows(shingles.map_weighted_shingles(table, *arguments), expected)
+    filled_blocks = table.selectExpr("pmod(xxhash64(doc_id), 60)").distinct().count()
+    assert heard == [filled_blocks, 8] and filled_blocks > 50

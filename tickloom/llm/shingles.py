@@ -3,6 +3,10 @@
 Documents are dealt to blocks of bounded size. Each block sends every different shingle once, with
 its own count, to the shard that sums this shingle, and gets the totals back. A shingle that is in
 every document thus costs its shard one entry per block. Entries travel packed, in five bytes each.
+
+There are as many shards as blocks, so a row for every pair of them would grow with the square of the
+corpus. A large corpus is therefore counted in two levels. A *relay* adds up what a group of blocks
+has for a range of shards, asks those shards as if it were a block, and hands the totals back.
 """
 
 import math
@@ -22,6 +26,8 @@ BLOCK_BYTES = 4 * 2**20
 ROW_BYTES = 64
 # A shard holds about a million shingles at any corpus size, and this many bytes of hash tell them apart.
 CHECK_BYTES = 5
+# Blocks ask up to so many shards directly, which covers 32 GiB. With relays, 256 TiB need no more rows per block.
+FAN_OUT = 8192
 REQUESTS = "shard bigint, block bigint, checks binary, counts binary"
 ANSWERS = "block bigint, shard bigint, frequencies binary"
 
@@ -51,48 +57,89 @@ def map_weighted_shingles(
     schema: str,
     words: int,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Apply a function to the shingles of each block of ``doc_id`` and ``text``.
 
     Words are runs between ASCII white space, in lower case. A text with fewer than ``words`` is one shingle.
+    More than ``fan_out`` blocks are counted through relays, which changes no weight.
     """
     rows = documents.select("doc_id", arrays.whole_text().alias("text"))
     count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()
     block_count = max(math.ceil((size or 0) / block_bytes), 1)
+    span = 1 if block_count <= fan_out else math.ceil(math.sqrt(block_count))
 
     def ask(block: pa.Table) -> pa.Table:
         terms = shingle_terms(block["text"].combine_chunks(), words)
-        shards, starts = np.unique((terms.distinct >> 32) * block_count >> 32, return_index=True)
-        offsets = np.append(starts, len(terms.distinct))
-        checks = terms.distinct.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CHECK_BYTES].ravel()
-        columns = {
-            "shard": shards.astype(np.int64),
-            "block": pa.repeat(block["block"][0], len(shards)),
-            "checks": arrays.pack(checks, offsets * CHECK_BYTES),
-            "counts": arrays.pack(np.bincount(terms.index).astype(np.uint32), offsets),
-        }
-        return pa.table(columns)
+        return _requests(block["block"][0], terms.distinct, np.bincount(terms.index), block_count, span)
 
     def weigh(block: pa.Table, answers: pa.Table) -> pa.Table:
         terms = shingle_terms(block["text"].combine_chunks(), words)
-        # Shards are ranges of hashes, so their answers line up with the sorted shingles.
-        frequencies = arrays.unpack(answers.sort_by("shard")["frequencies"], np.uint32)[0][terms.index]
+        frequencies = _frequencies(answers)[terms.index]
         offsets = np.searchsorted(terms.rows, np.arange(len(block) + 1))
         hashes, weights = terms.distinct[terms.index], weight(terms.counts, frequencies, count)
         return function(WeightedShingles(block["doc_id"].to_numpy(), offsets, hashes, weights, frequencies > 1))
 
     # Both passes read the same shuffle of the texts.
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(block_count))).groupBy("block")
-    answers = blocks.applyInArrow(ask, REQUESTS).groupBy("shard").applyInArrow(_answer, ANSWERS)
+    requests = blocks.applyInArrow(ask, REQUESTS)
+    answers = _answered(requests) if span == 1 else _relayed(requests, block_count, span)
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(weigh, schema)
 
 
+def _requests(sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray, shard_count: int, span: int = 1) -> pa.Table:
+    """Sorted hashes and their counts, in a row per range of ``span`` shards. A relay needs whole hashes to send on."""
+    shards, starts = np.unique(((hashes >> 32) * shard_count >> 32) // span, return_index=True)
+    offsets, width = np.append(starts, len(hashes)), CHECK_BYTES if span == 1 else 8
+    checks = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].ravel()
+    columns = {
+        "shard": shards.astype(np.int64),
+        "block": pa.repeat(sender, len(shards)),
+        "checks": arrays.pack(checks, offsets * width),
+        "counts": arrays.pack(_saturated(counts), offsets),
+    }
+    return pa.table(columns)
+
+
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+
+
+def _relayed(requests: DataFrame, shard_count: int, span: int) -> DataFrame:
+    """``ANSWERS`` for ranges of ``span`` shards. Each relay serves as many blocks, so it holds about one's shingles."""
+
+    def merged(received: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(arrays.unpack(received["checks"], "<u8")[0], return_inverse=True)
+
+    def send_on(received: pa.Table) -> pa.Table:
+        hashes, index = merged(received)
+        counts = np.bincount(index, arrays.unpack(received["counts"], np.uint32)[0])
+        return _requests(received["relay"][0], hashes, counts, shard_count)
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        totals, offsets = _frequencies(answers)[merged(received)[1]], arrays.unpack(received["counts"], np.uint32)[1]
+        return received.select(["block", "shard"]).append_column("frequencies", arrays.pack(totals, offsets))
+
+    relays = requests.withColumn("relay", F.col("block") - F.col("block") % span + F.col("shard")).groupBy("relay")
+    answers = _answered(relays.applyInArrow(send_on, REQUESTS))
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(hand_back, ANSWERS)
+
+
+def _frequencies(answers: pa.Table) -> np.ndarray:
+    """Shards are ranges of hashes, so their answers line up with the asker's sorted shingles."""
+    return arrays.unpack(answers.sort_by("shard")["frequencies"], np.uint32)[0]
+
+
+def _answered(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("shard").applyInArrow(_answer, ANSWERS)
+
+
 def _answer(requests: pa.Table) -> pa.Table:
     counts, offsets = arrays.unpack(requests["counts"], np.uint32)
     checks = np.zeros((len(counts), 8), np.uint8)
     checks[:, :CHECK_BYTES] = arrays.unpack(requests["checks"])[0].reshape(-1, CHECK_BYTES)
     _, index = np.unique(checks.view(np.uint64).ravel(), return_inverse=True)
-    totals = np.minimum(np.bincount(index, counts), np.iinfo(np.uint32).max).astype(np.uint32)
+    totals = _saturated(np.bincount(index, counts))
     return requests.select(["block", "shard"]).append_column("frequencies", arrays.pack(totals[index], offsets))
 
 
