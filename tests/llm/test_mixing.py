@@ -111,3 +111,14 @@ def test_the_query_equals_laying_each_sources_documents_end_to_end(spark, sample
         epochs = sum(epoch * total + middles[row.doc_id] < target for epoch in range(3))
         expected.append((row.doc_id, size, total, target, epochs * size))
     assert_same_rows(queries.source_mix(spark, sample_dir).drop("source", "first_due"), expected)
+
+
+def test_arranging_reads_the_texts_once_and_takes_more_tasks_for_more_words(spark, documents, monkeypatch):
+    docs = documents([(number, "word " * (1 + number % 9), "abc"[number % 3]) for number in range(180)])
+    stream, reads = queries.plan_curriculum(mixing.document_sizes(docs)).stream, spark.sparkContext.accumulator(0)
+    planned = stream.orderBy(*mixing.TRAINING_ORDER).collect()
+    counted = docs.mapInArrow(lambda batches: (reads.add(len(it)) or it for it in batches), docs.schema)
+    monkeypatch.setattr(mixing, "RANGE_WORDS", sum(row.size for row in planned) // 9 + 1)
+    arranged = mixing.arrange(counted, stream).selectExpr("doc_id", "spark_partition_id() AS task").collect()
+    assert [row.doc_id for row in arranged] == [row.doc_id for row in planned]
+    assert reads.value == 180 and {row.task for row in arranged} == set(range(9))

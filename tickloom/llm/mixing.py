@@ -22,6 +22,8 @@ from tickloom.sources.scratch import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 # A source's shuffled order is cut into stretches of at most about so many documents.
 STRETCH_ROWS = 100_000
+# A task puts documents with at most about so many words in order.
+RANGE_WORDS = 2**24
 TRAINING_ORDER = ("position", "doc_id", "source", "epoch")
 
 
@@ -82,10 +84,17 @@ def plan_mix(
 
 
 def arrange(documents: DataFrame, stream: DataFrame) -> DataFrame:
-    """The documents with all their columns, once for each time they are taken, in training order."""
+    """The documents with all their columns, once for each time they are taken, in training order.
+
+    The ranges of the sort are drawn on the stream alone. Sampling them from the joined rows would read all text twice.
+    """
+    (words,) = stream.agg(F.sum("size")).first()
+    count = max(math.ceil((words or 0) / RANGE_WORDS), settings.shuffle_partitions(stream.sparkSession))
+    ranges = stream.select(*TRAINING_ORDER).repartitionByRange(count, *TRAINING_ORDER)
+    ranged = materialize(ranges.withColumn("range", F.spark_partition_id()))
     packed = documents.select("doc_id", "source", F.struct("*").alias("document"))
-    taken = skew.join_on(packed, stream, ["doc_id", "source"], "inner")
-    return taken.orderBy(*TRAINING_ORDER).select("document.*")
+    taken = skew.join_on(packed, ranged, ["doc_id", "source"], "inner")
+    return taken.repartitionById(count, "range").sortWithinPartitions(*TRAINING_ORDER).select("document.*")
 
 
 def with_stored_position(arranged: DataFrame) -> DataFrame:
