@@ -49,6 +49,16 @@ def test_the_threshold_counts_documents_and_not_lines(documents):
     assert_same_rows(lines.drop_common_lines(documents(rows), min_documents=3), expected)
 
 
+def test_further_columns_are_carried_along_even_if_their_names_clash(documents):
+    table = documents([(1, "a\nb", "aa", None), (1, "a\nb", "bb", "web"), (2, "A", None, "web")])
+    table = table.selectExpr("*", "1 AS lines", "2 AS kept_0", "map(3, 4) AS text_hash", "5 AS N_Lines")
+    keep = ["text", "lang", "source", "lines", "kept_0", "text_hash", "N_Lines"]
+    cleaned = lines.drop_common_lines(table, min_documents=2, keep=keep)
+    assert cleaned.columns == ["doc_id", "text", "n_lines", "n_dropped", *keep[1:-1]]
+    expected = [(1, "b", 2, 1, "aa", None), (1, "b", 2, 1, "bb", "web"), (2, "", 1, 1, None, "web")]
+    assert_same_rows(cleaned, [(*row, 1, 2, [(3, 4)]) for row in expected])
+
+
 def test_an_empty_table(documents):
     assert lines.drop_common_lines(documents([])).isEmpty()
 

@@ -102,6 +102,8 @@ def align(documents: DataFrame, tokenizers: TokenizerPair, table_pairs: int = TA
     ``n_best`` counts those whose pair is the most frequent of its B id, ties included. ``groups``
     lists the ids, as in ``a1,a2|b1;a3|b2,b3``. A null or empty text, and one that a tokenizer cannot
     spell, has no tokens: zeros and an empty string. Repeated rows and null ids count like any others.
+    A long text is aligned whole in one task, in time and memory in proportion to it. Further columns are
+    ignored whatever their names, and an empty table gives an empty one.
 
     Texts are tokenized once and the ids stored. The vocabularies bound the number of pairs. If there
     are more than ``table_pairs``, they are looked up in several passes, which changes no result.

@@ -40,7 +40,8 @@ def text_failures(
 
     Words lie between ASCII white space and their case counts. A copy has the same text as a smaller
     id, whatever else is wrong with either. So a repeated row is no copy of itself, and a row without
-    an id neither is nor causes one. A null text is empty.
+    an id neither is nor causes one. A null text is empty, and a long one is judged whole. A count that is
+    exactly at its limit passes. Further columns are ignored whatever their names, and no rows give none.
     """
     rows = documents.select("doc_id", "source", arrays.whole_text().alias("text"))
     rows = rows.withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))

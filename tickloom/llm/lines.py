@@ -5,6 +5,7 @@ only the positions that it loses. Everything is a Spark expression.
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from tickloom.sources.scratch import materialize
 
 # The hash of the text tells rows apart that share an id or have none.
 _DOCUMENT = ["doc_id", "text_hash"]
+_RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
 
-def drop_common_lines(documents: DataFrame, *, min_documents: int = 10, min_chars: int = 1) -> DataFrame:
+def drop_common_lines(
+    documents: DataFrame, *, min_documents: int = 10, min_chars: int = 1, keep: Sequence[str] = ()
+) -> DataFrame:
     """For each row: ``doc_id``, the ``text`` that is left, its ``n_lines`` before, and ``n_dropped``.
 
     Lines end at line feeds. They are compared without ASCII white space at their ends and with A
@@ -26,15 +30,23 @@ def drop_common_lines(documents: DataFrame, *, min_documents: int = 10, min_char
 
     A null or empty text is one empty line, and a text that loses all lines is empty. A document
     counts once however often it has a line. Rows that agree in id and text are one document, but
-    each gives its own row. A null id is an id like any other.
+    each gives its own row. A null id is an id like any other, and an empty table gives an empty one.
+    A text of any length is taken whole, in time and memory in proportion to it.
+
+    The columns named in ``keep`` follow unchanged, which spares joining the texts to them again. Other
+    columns are ignored whatever their names, and so are those named like a column of the result.
     """
-    rows = documents.select("doc_id", arrays.whole_text().alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    carried = {f"kept_{place}": name for place, name in enumerate(keep) if name.lower() not in _RESULT}
+    further = (F.col(name).alias(alias) for alias, name in carried.items())
+    rows = documents.select("doc_id", arrays.whole_text().alias("text"), *further)
+    rows = rows.withColumn("text_hash", F.xxhash64("text"))
     lines = materialize(_hashed_lines(rows, min_chars))
     holders = lines.select("line_hash", *_DOCUMENT).distinct().groupBy("line_hash").count()
     common = holders.where(F.col("count") >= min_documents).select("line_hash")
     # A group is one document, whose own lines bound it.
     dropped = skew.attach(lines, common, ["line_hash"], "left_semi").groupBy(*_DOCUMENT)
-    return _reassembled(skew.attach(rows, dropped.agg(F.collect_set("position").alias("dropped")), _DOCUMENT, "left"))
+    marked = skew.attach(rows, dropped.agg(F.collect_set("position").alias("dropped")), _DOCUMENT, "left")
+    return _reassembled(marked).select(*_RESULT, *carried).toDF(*_RESULT, *carried.values())
 
 
 def _hashed_lines(rows: DataFrame, min_chars: int) -> DataFrame:
@@ -52,11 +64,10 @@ def _lower_ascii(text: Column) -> Column:
 
 
 def _reassembled(marked: DataFrame) -> DataFrame:
-    split = marked.select("doc_id", F.split("text", "\n"), F.coalesce("dropped", F.array()))
-    split = split.toDF("doc_id", "lines", "gone")
+    split = marked.withColumns({"lines": F.split("text", "\n"), "gone": F.coalesce("dropped", F.array())}).drop("text")
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return split.select(
-        "doc_id",
+        "*",
         F.array_join(F.transform(kept, lambda position: F.get("lines", position)), "\n").alias("text"),
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size("gone").cast("bigint").alias("n_dropped"),
