@@ -33,7 +33,7 @@ from tickloom.sources.clocks import Clock, ReplayClock, WallClock
 from tickloom.sources.database import DEFAULT_SECTION, Database
 from tickloom.sources.provider import TIMEOUT_SECONDS, Provider, with_timeout
 from tickloom.sources.published import replaced_folders
-from tickloom.sources.tables import processed_table, raw_table
+from tickloom.sources.tables import across_rewrites, processed_table, raw_table
 from tickloom.sources.tickers import TickerLists, read_symbols, read_ticker_lines
 from tickloom.sources.topic import Flush, Topic, open_topic
 from tickloom.sources.versioned import VersionedTable, replace_table
@@ -185,13 +185,13 @@ def _ingest_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
         ingest.land_waiting(topic, raw, rejects, options.progress)
     else:
         flush = Flush(options.flush_messages, options.flush_seconds)
-        ingest.run_loader(topic, raw, rejects, options.progress, _stop_on_signal(), flush)
+        ingest.run_loader(topic, raw, rejects, options.progress, _stop_on_signal(), flush, options.fold_after)
 
 
 def _compute_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the moving averages and volatility of all raw quotes to the processed table."""
-    raw = raw_table(spark, options.raw).select(*INDICATOR_INPUTS)
-    indicators.compute_indicators(raw, processed_table(spark, options.processed))
+    raw, processed = raw_table(spark, options.raw), processed_table(spark, options.processed)
+    across_rewrites(raw, lambda: indicators.compute_indicators(raw.select(*INDICATOR_INPUTS), processed))
 
 
 def _refresh_indicators(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -207,7 +207,8 @@ def _export_raw_database(spark: SparkSession, options: argparse.Namespace) -> No
 
 def _clean_quotes(spark: SparkSession, options: argparse.Namespace) -> None:
     """Split the raw table into a clean table and a quarantine with reasons."""
-    upkeep.clean_quotes(raw_table(spark, options.raw).read(), options.clean, options.quarantine)
+    raw = raw_table(spark, options.raw)
+    across_rewrites(raw, lambda: upkeep.clean_quotes(raw.read(), options.clean, options.quarantine))
 
 
 def _recover_lost_messages(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -257,7 +258,8 @@ def _unlisted_parts(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_on_raw_table(job: Callable, spark: SparkSession, options: argparse.Namespace) -> None:
-    job(raw_table(spark, options.raw).read(), options.output)
+    raw = raw_table(spark, options.raw)
+    across_rewrites(raw, lambda: job(raw.read(), options.output))
 
 
 def _run_stream(job: Callable, inputs: list[str], spark: SparkSession, options: argparse.Namespace) -> None:
@@ -339,6 +341,7 @@ def _parser() -> argparse.ArgumentParser:
     loader = job(_ingest_quotes, topic=_TOPIC, raw=_RAW, rejects="a folder for bad messages", progress=_PROGRESS)
     loader.add_argument("--flush-messages", type=int, default=Flush.messages)
     loader.add_argument("--flush-seconds", type=int, default=Flush.seconds)
+    loader.add_argument("--fold-after", type=int, help="while running, merge the small files after so many flushes")
     for command in (latest, loader):
         command.add_argument("--once", action="store_true", help="take what is waiting, then stop")
 

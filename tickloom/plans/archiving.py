@@ -2,12 +2,14 @@
 
 The loader and the streams that follow the table may run meanwhile. What replaces some pieces is
 written aside and checked against them, and then takes their place in one step. Their labels stay
-known, so none can land again. A run that was stopped is completed by the table's next writer.
+known, so none can land again. A run that was stopped is completed by the table's next writer,
+and one that another overtakes starts again from what that one left.
 """
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -20,9 +22,10 @@ from tickloom.operators.skew import attach
 from tickloom.plans.checks import fingerprint, require_equal
 from tickloom.schemas import RAW_COLUMNS
 from tickloom.sources.appends import ParquetTable
-from tickloom.sources.files import save
-from tickloom.sources.pieces import PREFIX, REWRITTEN
+from tickloom.sources.files import OwnFolder, save
+from tickloom.sources.pieces import PREFIX, REWRITTEN, RivalRewrite
 from tickloom.sources.scratch import materialize, scratch_scope
+from tickloom.sources.tables import across_rewrites
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +38,28 @@ def fold_flushes(live: ParquetTable) -> int:
 
     The old files go to ``<live>/_replaced``, where a storage policy can expire them.
     """
+    return across_rewrites(live, lambda: _fold(live))
+
+
+def folding_chore(live: ParquetTable, flushes: int) -> Callable[[], None]:
+    """For a running job to call often: folds the table whenever so many flushes have landed since its last rewrite.
+
+    The journal has that count, so a call lists nothing and a restarted job goes on counting.
+    """
+    if flushes < 2:
+        raise ValueError("folding takes at least two flushes")
+    tried = 0
+
+    def fold_if_due() -> None:
+        nonlocal tried
+        if (number := live.pieces.journal.last().number) - max(tried, live.pieces.last_rewrite()) >= flushes:
+            tried = number
+            fold_flushes(live)
+
+    return fold_if_due
+
+
+def _fold(live: ParquetTable) -> int:
     before = live.pieces.snapshot()
     if len(small := [name for name in before.names if not name.startswith(f"{PREFIX}{REWRITTEN}-{_FOLD}")]) < 2:
         return 0
@@ -42,7 +67,8 @@ def fold_flushes(live: ParquetTable) -> int:
     with live.pieces.home.draft() as draft:
         save(rows.hint("rebalance"), draft.path)
         require_equal("folded rows", fingerprint(rows), fingerprint(live.read_paths([f"{draft.path}/part-*"])))
-    live.pieces.rewrite(before, small, _FOLD, draft)
+    with _dropped_if_overtaken(draft):
+        live.pieces.rewrite(before, small, _FOLD, draft)
     log.info("folded %d pieces of %s", len(small), live.path)
     return len(small)
 
@@ -54,6 +80,10 @@ def archive_raw_history(live: ParquetTable, archive: ParquetTable, cutoff: datet
     Only pieces with rows to move are rewritten. Their old files leave the live table for
     ``<archive>/_replaced``, where a storage policy can expire them. Both tables share a file system.
     """
+    return across_rewrites(live, lambda: _archive(live, archive, cutoff))
+
+
+def _archive(live: ParquetTable, archive: ParquetTable, cutoff: datetime) -> int:
     before, home = live.pieces.snapshot(), live.pieces.home
     if not before.names:
         return 0
@@ -73,12 +103,23 @@ def archive_raw_history(live: ParquetTable, archive: ParquetTable, cutoff: datet
         (draft / "trial").make_folder()
         (draft / "trial").move_to(trial := home.new_folder("_draft"))
         trial.remove()
-    live.pieces.rewrite(before, sorted(moving), "archive", kept, (moved, archive.pieces.home))
+    with _dropped_if_overtaken(draft):
+        live.pieces.rewrite(before, sorted(moving), "archive", kept, (moved, archive.pieces.home))
     draft.remove()
     log.info("moved %d rows of %d pieces to %s", sum(moving.values()), len(moving), archive.path)
     return sum(moving.values())
 
 
+@contextmanager
+def _dropped_if_overtaken(draft: OwnFolder) -> Iterator[None]:
+    """After any other failure the draft has to stay, as a note may already name it."""
+    try:
+        yield
+    except RivalRewrite:
+        draft.remove()
+        raise
+
+
 def _read(table: ParquetTable, names: Iterable[str]) -> DataFrame:
     return table.read_paths([f"{table.path}/{name}" for name in names])
 

@@ -23,7 +23,7 @@ from tickloom.operators.skew import attach
 from tickloom.sources.arrivals import arrivals
 from tickloom.sources.buckets import SymbolBuckets, partitions_of
 from tickloom.sources.scratch import materialize, scratch_scope
-from tickloom.sources.tables import AppendTable
+from tickloom.sources.tables import AppendTable, across_rewrites
 from tickloom.sources.versioned import STATE, Marks, VersionedTable
 
 log = logging.getLogger(__name__)
@@ -145,8 +145,14 @@ def refresh_indicators(raw: DataFrame | AppendTable, path: str, recheck_days: in
     """Add the raw rows that are new since the last refresh to an ``IndicatorStore``; returns how many.
 
     Flushes may land in any order; see ``sources.arrivals``, also for ``recheck_days``. A database hands
-    over only new rows, and five columns.
+    over only new rows, and five columns. A Parquet table may be folded or archived meanwhile.
     """
+    count = across_rewrites(raw, lambda: _refresh(raw, path, recheck_days))
+    log.info("refreshed %s with %d new rows", path, count)
+    return count
+
+
+def _refresh(raw: DataFrame | AppendTable, path: str, recheck_days: int | None) -> int:
     store, count = IndicatorStore(raw.sparkSession if isinstance(raw, DataFrame) else raw.spark, path), 0
     with scratch_scope():
         if arrived := arrivals(raw, INDICATOR_INPUTS, store.table.marks, recheck_days):
@@ -155,7 +161,6 @@ def refresh_indicators(raw: DataFrame | AppendTable, path: str, recheck_days: in
                 store.add_quotes(quotes, arrived.marks)
             else:
                 store.add(arrived.later, arrived.marks)
-    log.info("refreshed %s with %d new rows", path, count)
     return count
 
 

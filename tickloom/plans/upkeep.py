@@ -1,6 +1,7 @@
 """Jobs that clean, repair, summarize and compact the raw table."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from tickloom.sources.appends import ParquetTable, save_by_date
 from tickloom.sources.files import unique_name
 from tickloom.sources.published import PublishedFolder
 from tickloom.sources.scratch import materialize
-from tickloom.sources.tables import AppendTable, append_raw
+from tickloom.sources.tables import AppendTable, across_rewrites, append_raw
 from tickloom.sources.versioned import VersionedTable, replace_table
 
 log = logging.getLogger(__name__)
@@ -63,17 +64,17 @@ def write_latest_versions(raw: DataFrame, output: str) -> VersionsReport:
 def recover_lost_messages(records: DataFrame, raw: AppendTable) -> DataFrame:
     """Land the valid quotes on the topic that the raw table and its archives lack, and return them."""
     valid = valid_messages(decode_message(spread(records)))
-    return _land(lost_quotes(valid, raw.history(*QUOTE_VALUES)), raw, "recovery")
+    return _land(lambda: lost_quotes(valid, raw.history(*QUOTE_VALUES)), raw, "recovery")
 
 
 def backfill_missing_bars(bars: DataFrame, raw: AppendTable) -> DataFrame:
     """Land the provider's bars for the minutes that the raw table and its archives lack, and return them."""
-    return _land(missing_bars(raw.history("symbol", "record_time"), bars), raw, "backfill")
+    return _land(lambda: missing_bars(raw.history("symbol", "record_time"), bars), raw, "backfill")
 
 
-def _land(quotes: DataFrame, raw: AppendTable, purpose: str) -> DataFrame:
+def _land(find_quotes: Callable[[], DataFrame], raw: AppendTable, purpose: str) -> DataFrame:
     """Append in one piece, so that a second run finds either all of the rows or none."""
-    added = materialize(quotes)
+    added = across_rewrites(raw, lambda: materialize(find_quotes()))
     if count := added.count():
         append_raw(raw, added, unique_name(purpose))
     log.info("%s added %d rows", purpose, count)

@@ -62,13 +62,12 @@ class ParquetTable:
 
     def history(self, *columns: str) -> DataFrame:
         """Some columns of all rows that ever landed, including those that have moved to archives."""
-        archives = self.pieces.state()["archives"]
-        rows = self.select(*columns)
-        return rows.union(self.read_paths(archives).select(*columns)) if archives else rows
+        return self.pieces.read_history(self.read_paths).select(*columns)
 
     def read_paths(self, paths: list[str]) -> DataFrame:
-        """The rows of some files or folders with this table's schema."""
-        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+        """The rows of some files or folders. A file that moves away is an error, whatever the session's settings."""
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup=True, ignoreMissingFiles=False)
+        return reader.parquet(*paths)
 
     def has_journal(self) -> bool:
         """False for a single file, and for a folder that holds only what other programs wrote."""

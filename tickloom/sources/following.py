@@ -88,8 +88,7 @@ class PieceReader(DataSourceStreamReader):
         return {"note": None, "count": 0}
 
     def latestOffset(self) -> dict:
-        if not self._journal.is_settled(last := self._journal.last()):
-            last = self._journal.note(last.number - 1)
+        last = self._journal.last_settled()
         newest = {"note": last.number, "count": last.state.get("count", 0)}
         if newest != self._offered and self._is_due(newest):
             self._offered, self._offered_at = newest, time.monotonic()

@@ -1,9 +1,13 @@
 """The raw and the processed table. Each is a Parquet folder or, as ``sql:<name>``, a SQL table."""
 
+import logging
 import re
+from collections.abc import Callable
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
@@ -14,8 +18,12 @@ from tickloom.sources.clocks import as_moment
 from tickloom.sources.database import Database, SqlRunTable, SqlTable
 from tickloom.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 AppendTable = ParquetTable | SqlTable
 
+RESTARTS = 3
+
 _SQL_PREFIX = "sql:"
 _RUN_LABEL = "run-%Y%m%dT%H%M%S.%f"
 
@@ -40,6 +48,23 @@ def processed_table(spark: SparkSession, address: str, database: Database | None
     return ParquetTable(spark, address, schemas.PROCESSED, date=session_date("event_time"))
 
 
+def across_rewrites[T](raw: AppendTable | DataFrame, job: Callable[[], T], restarts: int = RESTARTS) -> T:
+    """Run a job that reads the table, and start it again if it fails after folding or archiving moved files.
+
+    The job must read the table anew in each call, and be safe to repeat after a failure, as all of this
+    package are. A failure is raised if no files have moved, or once the ``restarts`` are used up.
+    """
+    for _ in range(restarts if isinstance(raw, ParquetTable) else 0):
+        start = raw.pieces.journal.last_settled()
+        try:
+            return job()
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            if raw.pieces.last_rewrite() <= start.number:
+                raise
+            log.warning("starting again after %s, since %s was rewritten meanwhile", type(error).__name__, raw.path)
+    return job()
+
+
 def append_raw(table: AppendTable, quotes: DataFrame, label: str) -> None:
     """Land quotes as one flush, stamped with the current time, unless the label has landed before."""
     table.append_once(stamp_ingest(quotes, current_time()), label)

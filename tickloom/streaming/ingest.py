@@ -12,6 +12,7 @@ from tickloom.functions.times import parse_event_time, session_date
 from tickloom.operators.evaluation import spread
 from tickloom.operators.messages import decode_message, rejected_messages, valid_messages
 from tickloom.operators.quotes import BAR_KEY
+from tickloom.plans.archiving import folding_chore
 from tickloom.schemas import BAR_VALUES
 from tickloom.sources.appends import ParquetTable
 from tickloom.sources.scratch import materialize
@@ -63,15 +64,26 @@ def land_waiting(topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoi
 
 
 def run_loader(
-    topic: Topic, raw: AppendTable, rejects: ParquetTable, checkpoint: str, stop: Event, flush: Flush = Flush()
+    topic: Topic,
+    raw: AppendTable,
+    rejects: ParquetTable,
+    checkpoint: str,
+    stop: Event,
+    flush: Flush = Flush(),
+    fold_after: int | None = None,
 ) -> None:
     """Keep landing messages in one long-lived query until ``stop`` is set, then land those still waiting.
 
     The source holds a batch back until it is due. A flush takes all that waits, so a backlog is not
     cut into small ones. Files that other programs put into a folder have no count, and wait for the timer.
+    With ``fold_after``, each Parquet table is folded after so many of its flushes, while the next ones land.
+    A fold that fails stops the loader, as a failed write does.
     """
+    chores = [topic.pieces.intake_timer(flush.seconds)] if isinstance(topic, MessageFolder) else []
+    if fold_after is not None:
+        chores += [folding_chore(table, fold_after) for table in (raw, rejects) if isinstance(table, ParquetTable)]
     query = ingest_quotes(topic.flushes(flush), raw, rejects, checkpoint, every_seconds=POLL_SECONDS)
-    run_until(query, stop, [topic.pieces.intake_timer(flush.seconds)] if isinstance(topic, MessageFolder) else [])
+    run_until(query, stop, chores)
     land_waiting(topic, raw, rejects, checkpoint)
 
 
