@@ -103,6 +103,27 @@ def test_odd_rows_equal_brute_force_with_one_table_or_several(documents, pair, w
     assert_same_rows(alignment.align(documents(rows), pair, table_pairs), brute_force(rows, whole_tokens))
 
 
+def test_only_rare_links_go_past_the_further_tables(spark, pair, whole_tokens, monkeypatch, tight_limits):
+    # Every task meets the filler. Its "7" ends a word in each text, but in a single one stands alone far more often.
+    filler = "the cat sat on the mat " * 200 + "1997"
+    own_words = ["7 " * 50, "red green blue", "north south east", "one two six", "sun moon star", "oak elm ash"]
+    rows = [(None, f"{filler} {own}") for own in [*own_words, "", ""]]
+    corpus = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1).repartition(4)
+    stored, materialize = [], alignment.materialize
+    monkeypatch.setattr(alignment, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+
+    expected = list(brute_force(rows, whole_tokens))
+    assert_same_rows(alignment.align(corpus, pair, table_pairs=12), expected)
+    left = [table.selectExpr("sum(length(keys)) / 8").first()[0] for table in stored if "keys" in table.columns]
+    assert len(left) > 1 and left[-1] == 0 and left[0] < sum(row[4] for row in expected) / 50
+    assert sum("a_ids" in table.columns for table in stored) == 1
+
+
+def test_pairs_that_are_all_equally_rare_leave_the_first_table_empty(documents, pair, whole_tokens):
+    rows = [(1, "seven unremarkable words in 1 lonely text")]
+    assert_same_rows(alignment.align(documents(rows), pair, table_pairs=6), brute_force(rows, whole_tokens))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "▁")]])
 def test_a_corpus_without_tokens(documents, pair, rows):
     assert_same_rows(alignment.align(documents(rows), pair), [(row[0], 0, 0, 0, 0, 0, 0, "") for row in rows])

@@ -3,7 +3,10 @@
 Two tokens, one of tokenizer A and one of B, are *linked* where their bytes overlap. The places at
 which tokens of both end cut a text into *groups*. A first pass aligns all texts and tallies the
 linked pairs of ids. The distinct pairs get a minimal perfect hash, which indexes their counts. A
-second pass aligns the texts again and looks its links up, so no text, token or link is ever shuffled.
+second pass aligns the texts again and looks its links up, so no text or link is ever shuffled.
+
+If the pairs are too many for one table, it takes the most widespread. The few links that it does
+not know are set aside, and only those go past the further tables, one after the other.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 from tickloom.llm import arrays
 from tickloom.llm.perfect_hash import PerfectHash, tree_counts
 from tickloom.llm.tokenizer_pair import TokenizerPair
+from tickloom.operators import skew
 from tickloom.sources.scratch import materialize
 
 # A pair's key has B's id above so many bits of A's.
@@ -31,10 +35,15 @@ TEXT_PIECE_BYTES = 16 * 2**20
 ID_PIECE_BYTES = 2**17
 # A task sends on its tally when it holds so many pairs.
 HELD_PAIRS = 2**20
+# Pairs are ranked by the number of tallies that hold them, in so many levels to each doubling.
+LEVELS_PER_DOUBLING = 8
 
 _TOKENS = "doc_id bigint, a_ids binary, b_ids binary"
 _SUMS = "n_best bigint, count_sum bigint"
 _ALIGNED = f"doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, {_SUMS}, groups string"
+# Where a row's ids are stored tells it from all others, even if it is repeated or has no id.
+_PLACE = ["file_name", "row_index"]
+_SET_ASIDE = "file_name string, row_index bigint, keys binary"
 _A_ENDS, _B_ENDS = 1, 2
 # What follows an id: inside a list, after a group's A ids, after its B ids, and at the end of a text.
 _SEPARATORS = (",", "|", ";", "")
@@ -54,9 +63,9 @@ class Alignment(NamedTuple):
     def pair_keys(self) -> np.ndarray:
         return self.b_ids.take(self.b_places).astype(np.int64) << ID_BITS | self.a_ids.take(self.a_places)
 
-    def text_sums(self, values: np.ndarray) -> np.ndarray:
-        """For each text, the sum of a value per link."""
-        return np.diff(arrays.offsets_of(values)[np.searchsorted(self.a_places, self.a_offsets)])
+    def link_offsets(self) -> np.ndarray:
+        """Where each text's links start, and where the last one's end."""
+        return np.searchsorted(self.a_places, self.a_offsets)
 
     def written_groups(self, numerals: pa.Array) -> pa.Array:
         """Each text as ``a1,a2|b1;a3|b2,b3``. ``numerals`` has every id with each of the separators."""
@@ -95,6 +104,29 @@ class Aligner(NamedTuple):
             yield rows, Alignment(a_ids, b_ids, a_offsets, b_offsets, a_places, b_places, endings)
 
 
+class PairCounts(NamedTuple):
+    """Some pairs by their perfect hash, and for each slot its pair's links in the whole corpus."""
+
+    slots: PerfectHash
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, pairs: DataFrame, tallies: DataFrame) -> "PairCounts":
+        slots = PerfectHash.build(pairs.select("key").toArrow()["key"].to_numpy())
+        return cls(slots, tree_counts(tallies, slots))
+
+    def highest(self, elsewhere: np.ndarray) -> np.ndarray:
+        """Each B id's highest count, here or elsewhere."""
+        highest = elsewhere.copy()
+        np.maximum.at(highest, self.slots.keys >> ID_BITS, self.counts)
+        return highest
+
+    def table(self, highest: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hash's arrays, the counts, and which are their B id's highest. A last slot is for other pairs."""
+        is_best = self.counts == highest[self.slots.keys >> ID_BITS]
+        return *self.slots, np.append(self.counts, 0), np.append(is_best, False)
+
+
 def align(documents: DataFrame, tokenizers: TokenizerPair, table_pairs: int = TABLE_PAIRS) -> DataFrame:
     """For each row: ``doc_id``, its tokens ``n_a`` and ``n_b``, ``n_groups``, ``n_links``, and how usual its links are.
 
@@ -106,21 +138,31 @@ def align(documents: DataFrame, tokenizers: TokenizerPair, table_pairs: int = TA
     ignored whatever their names, and an empty table gives an empty one.
 
     Texts are tokenized once and the ids stored. The vocabularies bound the number of pairs. If there
-    are more than ``table_pairs``, they are looked up in several passes, which changes no result.
+    are more than ``table_pairs``, however many, the ids are read once more and joined to the sums of
+    their rare links, which changes no result.
     """
     context = documents.sparkSession.sparkContext
     aligner = Aligner(*(pc.binary_length(it).to_numpy() for it in tokenizers.spellings), tokenizers.id_type)
     tokens = materialize(_tokenized(documents, context.broadcast(astuple(tokenizers))))
     tallies = materialize(_tallied(tokens, aligner))
-    pairs = materialize(tallies.select("key").distinct())
-
-    rows = tokens.withColumns(dict.fromkeys(("n_best", "count_sum"), F.lit(0).cast("bigint")))
-    *earlier, last = _shares(pairs, table_pairs)
-    for share in earlier:
-        table = context.broadcast(_pair_table(share, tallies))
-        rows = materialize(_looked_up(rows, aligner, table, is_last=False))
-        table.unpersist()
-    return _looked_up(rows, aligner, context.broadcast(_pair_table(last, tallies)), is_last=True)
+    common_pairs, rare_shares = _split_pairs(tallies, table_pairs)
+    common = PairCounts.of(common_pairs, tallies)
+    highest = common.highest(np.zeros(len(aligner.b_lengths), np.int64))
+
+    rows = _with_zero_sums(tokens)
+    if rare_shares:
+        placed = tokens.select("*", *(f"_metadata.{name}" for name in _PLACE))
+        aside = _with_zero_sums(_unknown_links(placed, aligner, context.broadcast(tuple(common.slots))))
+        for share in rare_shares:
+            rare = PairCounts.of(share, tallies)
+            # No other share has these B ids, so their highest counts are final.
+            highest = rare.highest(highest)
+            table = context.broadcast(rare.table(highest))
+            aside = materialize(_worked_off(aside, table))
+            table.unpersist()
+        rows = skew.attach(placed, aside.drop("keys"), _PLACE, "left", stored=True).drop(*_PLACE)
+        rows = rows.fillna(0, ["n_best", "count_sum"])
+    return _described(rows, aligner, context.broadcast(common.table(highest)))
 
 
 def _tokenized(documents: DataFrame, tokenizers: Broadcast) -> DataFrame:
@@ -157,6 +199,17 @@ def _tallied(tokens: DataFrame, aligner: Aligner) -> DataFrame:
     return tokens.mapInArrow(tally_batches, "key bigint, count bigint")
 
 
+def _split_pairs(tallies: DataFrame, limit: int) -> tuple[DataFrame, list[DataFrame]]:
+    """At most ``limit`` of the most widespread pairs, and the ``_shares`` of any others."""
+    level = F.floor(LEVELS_PER_DOUBLING * F.log2(F.count("*")))
+    pairs, held = materialize(tallies.groupBy("key").agg(level.alias("level"))), 0
+    # A few hundred rows at most.
+    for number, count in sorted(pairs.groupBy("level").count().collect(), reverse=True):
+        if (held := held + count) > limit:
+            return pairs.where(F.col("level") > number), _shares(pairs.where(F.col("level") <= number), limit)
+    return pairs, []
+
+
 def _shares(pairs: DataFrame, limit: int) -> list[DataFrame]:
     """The pairs in ranges of B ids, each with at most ``limit`` pairs or a single id."""
     b_id, starts, held = F.shiftright("key", ID_BITS), [0], 0
@@ -169,39 +222,69 @@ def _shares(pairs: DataFrame, limit: int) -> list[DataFrame]:
     return [pairs.where(b_id.between(start, stop - 1)) for start, stop in zip(starts, stops, strict=True)]
 
 
-def _pair_table(pairs: DataFrame, tallies: DataFrame) -> tuple[np.ndarray, ...]:
-    """The hash's arrays, each slot's links, and whether they are its B id's most. A last slot is for other pairs."""
-    index = PerfectHash.build(pairs.toArrow()["key"].to_numpy())
-    counts, b_ids = tree_counts(tallies, index), index.keys >> ID_BITS
-    highest = np.zeros(b_ids.max(initial=0) + 1, np.int64)
-    np.maximum.at(highest, b_ids, counts)
-    return *index, np.append(counts, 0), np.append(counts == highest[b_ids], False)
+def _with_zero_sums(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(("n_best", "count_sum"), F.lit(0).cast("bigint")))
+
+
+def _row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(arrays.offsets_of(values)[offsets])
+
 
+def _look_up(
+    table: Broadcast, rows: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray
+) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The rows' sums with the links that are in the table added, and which links are not."""
+    *hash_arrays, counts, is_best = table.value
+    slots = PerfectHash(*hash_arrays).slots(keys)
+    added = {"n_best": is_best.take(slots), "count_sum": counts.take(slots)}
+    return {name: rows[name].to_numpy() + _row_sums(values, offsets) for name, values in added.items()}, slots < 0
 
-def _looked_up(tokens: DataFrame, aligner: Aligner, table: Broadcast, is_last: bool) -> DataFrame:
-    """Add the links that are in the table to each row's sums. The last pass describes the rows instead of their ids."""
 
-    def look_up_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        *hash_arrays, counts, is_best = table.value
-        index = PerfectHash(*hash_arrays)
+def _set_aside(rows: pa.RecordBatch, keys: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> dict[str, pa.Array]:
+    packed = arrays.pack(keys[chosen], arrays.offsets_of(chosen)[offsets])
+    return {name: rows[name] for name in _PLACE} | {"keys": packed}
+
+
+def _unknown_links(placed: DataFrame, aligner: Aligner, hash_arrays: Broadcast) -> DataFrame:
+    """The ``keys`` of the links that a perfect hash does not know, for each row that has any."""
+
+    def sift_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = PerfectHash(*hash_arrays.value)
+        for rows, alignment in aligner.pieces(batches):
+            keys = alignment.pair_keys()
+            yield pa.record_batch(_set_aside(rows, keys, alignment.link_offsets(), known.slots(keys) < 0))
+
+    return placed.mapInArrow(sift_batches, _SET_ASIDE).where(F.length("keys") > 0)
+
+
+def _worked_off(aside: DataFrame, table: Broadcast) -> DataFrame:
+    """Move the links that are in the table from each row's ``keys`` into its sums."""
+
+    def work_off_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[piece] for batch in batches for piece in arrays.pieces(batch["keys"])):
+            keys, offsets = arrays.unpack(rows["keys"], np.int64)
+            sums, is_unknown = _look_up(table, rows, keys, offsets)
+            yield pa.record_batch(_set_aside(rows, keys, offsets, is_unknown) | sums)
+
+    return aside.mapInArrow(work_off_batches, f"{_SET_ASIDE}, {_SUMS}")
+
+
+def _described(tokens: DataFrame, aligner: Aligner, table: Broadcast) -> DataFrame:
+    """Align each row again, add its links that are in the table to its sums, and write out its groups."""
+
+    def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = range(max(len(aligner.a_lengths), len(aligner.b_lengths)))
         numerals = pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS])
         for rows, alignment in aligner.pieces(batches):
-            slots = index.slots(alignment.pair_keys())
-            sums = {
-                "n_best": rows["n_best"].to_numpy() + alignment.text_sums(is_best.take(slots)),
-                "count_sum": rows["count_sum"].to_numpy() + alignment.text_sums(counts.take(slots)),
-            }
-            if not is_last:
-                yield pa.record_batch({name: rows[name] for name in ("doc_id", "a_ids", "b_ids")} | sums)
-                continue
+            offsets = alignment.link_offsets()
+            sums, _ = _look_up(table, rows, alignment.pair_keys(), offsets)
             sizes = {
                 "n_a": np.diff(alignment.a_offsets),
                 "n_b": np.diff(alignment.b_offsets),
-                "n_groups": alignment.text_sums(alignment.endings == _A_ENDS | _B_ENDS),
-                "n_links": alignment.text_sums(alignment.endings > 0),
+                "n_groups": _row_sums(alignment.endings == _A_ENDS | _B_ENDS, offsets),
+                "n_links": np.diff(offsets),
             }
             groups = alignment.written_groups(numerals)
             yield pa.record_batch({"doc_id": rows["doc_id"], **sizes, **sums, "groups": groups})
 
-    return tokens.mapInArrow(look_up_batches, _ALIGNED if is_last else f"{_TOKENS}, {_SUMS}")
+    return tokens.mapInArrow(describe_batches, _ALIGNED)
