@@ -23,7 +23,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.percentiles import exact_percentiles
 from tickloom.operators.recurrence import Recurrence, scan
 from tickloom.operators.series import Series, running_count, running_last, running_max, running_product
-from tickloom.operators.trades import trades_with_bars
+from tickloom.operators.trades import trades_asof_indicators, trades_with_bars
 
 SCHEMA = "key string, time bigint, value double"
 
@@ -132,6 +132,31 @@ def test_a_series_that_is_long_only_by_its_copies_is_not_cut(spark, tight_limits
     assert_same_rows(placed, [("hot", 1, 0, 1), ("hot", 2, 1, 1), ("short", 1, 0, 0)])
 
 
+@pytest.mark.parametrize("dedupe", [None, lambda rows: rows.distinct()], ids=["all rows", "distinct rows"])
+def test_more_short_series_make_more_tasks_and_not_larger_ones(spark, dedupe):
+    data = spark.range(0, 8000, numPartitions=2).select((F.col("id") % 1600).alias("key"), "id")
+    with spark_settings(spark, {"spark.tickloom.taskRows": 500}):
+        counted = Series.of(data, ["key"], ["id"], dedupe=dedupe).with_running(position=running_count()).rows()
+        found = counted.select("id", "position", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == [(number, number // 1600 + 1) for number in range(8000)]
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
+def test_trades_meet_their_last_bars_in_tasks_of_bounded_size(spark):
+    number, symbol = F.col("id"), (F.col("id") % 1000).cast("string").alias("symbol")
+    minute = F.floor(number / 1000)
+    rows = spark.range(0, 3000, numPartitions=2)
+    bars = rows.select(symbol, F.timestamp_seconds(60 * minute).alias("bar_time"), (minute + 1.0).alias("close_price"))
+    made = F.timestamp_seconds(60 * minute).alias("trade_time"), F.lit(1.0).alias("price"), F.lit(1).alias("trade_size")
+    ticks = rows.select(number.alias("trade_id"), symbol, *made)
+    with spark_settings(spark, {"spark.tickloom.taskRows": 1000}):
+        matched = trades_asof_indicators(ticks.union(ticks), bars.union(bars))
+        found = matched.select("trade_id", "close_price", "sma_20", F.spark_partition_id().alias("task")).collect()
+    expected = [(it, *[(None, None), (1.0, 1.0), (2.0, 1.5)][it // 1000]) for it in range(3000)]
+    assert sorted(row[:3] for row in found) == expected
+    assert max(Counter(row.task for row in found).values()) < 500
+
+
 def test_percentiles_of_large_and_small_groups_are_exact(spark, rows, tight_limits):
     shares = {"least": 0.0, "low": 0.013, "middle": 0.5, "most": 1.0}
     groups = brute_force.grouped(row for row in rows if row[2] is not None)

@@ -1,10 +1,12 @@
 """Joins that hold up when one key has a large share of all rows."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -18,16 +20,37 @@ SIZEABLE_SHARE = 0.2
 FAN_OUT_SALTS = 64
 
 
-def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+class Extent(NamedTuple):
+    """The rows of all keys together, and those of the largest."""
+
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, sizes: DataFrame) -> "Extent":
+        return cls(*(rows or 0 for rows in sizes.agg(F.sum("count"), F.max("count")).first()))
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """Into how many tasks to shuffle so many rows; None if one task could hold them all.
+
+    Spark itself sizes tasks by compressed bytes. Quotes shrink to a few bytes each, so it would
+    give one task millions of them.
+    """
+    tasks = math.ceil(rows / settings.task_rows(spark))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else None
+
+
+def hot_keys(sizes: DataFrame, keys: Sequence[str], extent: Extent | None = None) -> DataFrame | None:
     """The ``_slot`` of every key that is too large for one task and the ``_parts`` it needs; None if no key is.
 
     That is a key over the limit for any group, or a sizeable one with more than a task's even
-    share of all rows. ``sizes`` has the key columns and a ``count``.
+    share of all rows. ``sizes`` has the key columns and a ``count``; its ``extent`` may be known already.
     """
     limit, count = settings.max_group_rows(sizes.sparkSession), F.col("count")
-    total, largest = sizes.agg(F.sum(count), F.max(count)).first()
-    limit = min(limit, max(limit * SIZEABLE_SHARE, (total or 0) / settings.shuffle_partitions(sizes.sparkSession)))
-    if (largest or 0) <= limit:
+    total, largest = extent or Extent.of(sizes)
+    limit = min(limit, max(limit * SIZEABLE_SHARE, total / settings.shuffle_partitions(sizes.sparkSession)))
+    if largest <= limit:
         return None
     slots = sizes.where(count > limit).groupBy(_slot(keys).alias("_slot"))
     return materialize(slots.agg(F.ceil(F.max(count) / limit).cast("int").alias("_parts")))

@@ -14,6 +14,7 @@ from tickloom.operators.quotes import rows_per_symbol
 from tickloom.operators.series import Series, running_last, running_sum
 from tickloom.operators.skew import attach, hot_keys, salted_join
 from tickloom.schemas import BAR_VALUES
+from tickloom.sources.scratch import materialize
 
 TRADE_ORDER = ("trade_time", "trade_id")
 DAY_KEY = ("symbol", "session_date")
@@ -67,20 +68,22 @@ def trades_asof_indicators(trades: DataFrame, bars: DataFrame) -> DataFrame:
     Bars and trades are merged into one series, so no trade is ever paired with more than one bar.
     """
     averaged = bar_series(bars).with_frames(lambda window: {"sma_20": sma_20(window)}, before=LONG_ROWS - 1)
-    finished = averaged.rows().select(
-        "symbol",
-        add_seconds("bar_time", MINUTE).alias("at"),
-        F.struct("bar_time", "close_price", "sma_20").alias("bar"),
-    )
+    finished = averaged.rows().select("symbol", add_seconds("bar_time", MINUTE).alias("at"), "close_price", "sma_20")
+    sizes = rows_per_symbol(bars.select("symbol").union(trades.select("symbol")))
+    if hot_keys(sizes, ["symbol"]) is not None:
+        # The merged series reads the bars once for its short symbols and again for its long ones.
+        finished = materialize(finished)
     made = usable_trades(trades).select("symbol", F.col("trade_time").alias("at"), "trade_id", "price")
     # A bar has no trade_id, which puts it ahead of the trades of the instant at which it finishes.
     merged = Series.of(
-        finished.unionByName(made.distinct(), allowMissingColumns=True),
+        finished.unionByName(made, allowMissingColumns=True),
         ["symbol"],
         ["at", "trade_id"],
-        sizes=rows_per_symbol(bars.select("symbol").union(trades.select("symbol"))),
+        sizes=sizes,
+        dedupe=lambda copies: copies.distinct(),
     )
-    matched = merged.with_running(last_bar=running_last(F.col("bar"))).rows()
+    bar = F.struct(add_seconds("at", -MINUTE).alias("bar_time"), "close_price", "sma_20")
+    matched = merged.with_running(last_bar=running_last(F.when(F.col("close_price").isNotNull(), bar))).rows()
     return matched.where(F.col("trade_id").isNotNull()).select("trade_id", "symbol", "price", "last_bar.*")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.tickloom.maxGroupRows"
+TASK_ROWS = "spark.tickloom.taskRows"
 MAX_BROADCAST_BYTES = "spark.tickloom.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.tickloom.maxBatchBytes"
 SYMBOL_BUCKETS = "spark.tickloom.symbolBuckets"
@@ -13,6 +14,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, "250000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About how many rows a task is given to sort; more rows make more tasks."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many tasks Spark divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
