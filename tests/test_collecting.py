@@ -5,14 +5,18 @@ import time
 from datetime import timedelta
 from itertools import accumulate, pairwise
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, at
 from tests.invented import frame
 from tickloom import schemas
 from tickloom.cli import main
 from tickloom.plans.collecting import collect_new_bars, collection_problems
-from tickloom.sources.clocks import ReplayClock, as_instant
+from tickloom.sources import replay
+from tickloom.sources.clocks import ReplayClock, as_instant, as_moment
+from tickloom.sources.files import ArrowLocation
 from tickloom.sources.topic import MessageFolder
 
 OPENING = at("2024-03-11 13:30")
@@ -116,3 +120,31 @@ def test_a_task_has_as_many_requests_under_way_as_it_has_threads(spark, topic, f
     assert max(accumulate(map(int, (tmp_path / "under_way").read_text().split()))) == 3
     expected = [(name, minute) for name in names for minute in range(len(name))]
     assert_same_rows(topic.read_quotes().select("symbol", "volume"), expected)
+
+
+def test_stored_bars_are_read_once_for_all_symbols_of_a_row_group(spark, monkeypatch):
+    number = F.col("id")
+    names = sorted([*(f"S{it}" for it in range(300)), "", "é", "\uff21", "\U0001d400", "Z" * 5000])
+    symbol = F.when(number < 30 * len(names), F.get(F.lit(names), (number % len(names)).cast("int"))).otherwise("S150")
+    prices = (F.lit(1.0).alias(name) for name in schemas.PRICES)
+    columns = symbol.alias("symbol"), F.timestamp_seconds(number).alias("bar_time"), *prices, number.alias("volume")
+    bars, clock = spark.range(20_000).select(*columns), ReplayClock([OPENING])
+    clock.wait_until(as_moment(OPENING))
+    monkeypatch.setattr(replay, "_ROW_GROUP_BYTES", 2**14)
+    stored, opened, open_file = replay.store_bars(bars.union(bars), clock), [], ArrowLocation.open
+    monkeypatch.setattr(ArrowLocation, "open", lambda file: opened.append(file.path) or open_file(file))
+
+    expected = {name: list(range(place, 30 * len(names), len(names))) for place, name in enumerate(names)}
+    expected["S150"] += range(30 * len(names), 20_000)
+    assert {name: stored.after(name, None)["volume"].to_pylist() for name in names} == expected
+    groups = sum(pq.read_metadata(path.removeprefix("file:")).num_row_groups for path in set(opened))
+    assert len(set(opened)) < groups and len(opened) <= len(set(opened)) + groups
+    assert {name: stored.after(name, None)["volume"].to_pylist() for name in reversed(names)} == expected
+    assert [len(stored.after(name, None)) for name in ("A", "S1000", "\U0010ffff")] == [0, 0, 0]
+
+
+def test_each_worker_asks_for_a_range_of_symbols(spark, topic, tmp_path):
+    names = [f"S{number:02d}" for number in range(60)]
+    collect_new_bars(symbols_of(spark, *names), lambda *_: None, topic, str(tmp_path / "progress"), cycles=1, workers=3)
+    shares = [pq.read_table(file)["symbol"].to_pylist() for file in tmp_path.glob("progress/requests-*/*.parquet")]
+    assert len(shares) == 3 and [name for share in sorted(shares) for name in share] == names

@@ -100,11 +100,11 @@ def collect_new_bars(
 
 
 def _requests(symbols: DataFrame, positions: DataFrame, workers: int) -> DataFrame:
-    """Every symbol that is listed or has a position, once."""
+    """Every symbol that is listed or has a position, once. A worker gets a range, whose stored bars lie together."""
     listed = symbols.select("symbol", F.lit(None).cast("bigint").alias("after"), F.lit(True).alias("is_listed"))
     known = listed.union(positions.withColumn("is_listed", F.lit(False))).groupBy("symbol")
     requests = known.agg(F.max("after").alias("after"), F.max("is_listed").alias("is_listed"))
-    dealt = requests.repartition(workers, "symbol").sortWithinPartitions("symbol")
+    dealt = requests.repartitionByRange(workers, "symbol").sortWithinPartitions("symbol")
     return dealt.withColumns({"poller": F.hash("symbol"), "due": F.lit(0)})
 
 

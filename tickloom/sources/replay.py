@@ -1,10 +1,11 @@
 """A quote provider that answers from stored bars, so that pollers can be run over the past."""
 
-import zlib
+from bisect import bisect_left, bisect_right
 from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tickloom import settings
 from tickloom.functions.prices import coerce_ohlcv
 from tickloom.functions.times import MICROS, MINUTE
 from tickloom.operators.bars import BAR_COLUMNS, distinct_bars
+from tickloom.operators.skew import tasks_for
 from tickloom.sources.clocks import Clock, as_moment
 from tickloom.sources.files import ArrowLocation, Location, save
 from tickloom.sources.provider import BARS, NO_BARS
@@ -23,20 +25,62 @@ _ROW_GROUP_BYTES = 2**20
 
 
 def store_bars(bars: DataFrame, clock: Clock) -> "StoredBars":
-    """File each bar once, by symbol, in the shared folder, where tasks can look it up."""
-    spark = bars.sparkSession
-    folder, buckets = Location(spark, scratch_folder(spark, "provider")).qualified(), settings.shuffle_partitions(spark)
-    rows = distinct_bars(bars.select(*BAR_COLUMNS)).withColumns(coerce_ohlcv())
-    filed = rows.withColumn("bucket", F.crc32("symbol") % buckets).orderBy("bucket", "symbol", "bar_time")
-    save(filed, folder, mode="append", partitionBy="bucket", **{"parquet.block.size": _ROW_GROUP_BYTES})
-    return StoredBars(ArrowLocation(folder), buckets, clock)
+    """File each bar once, in the order of the symbols, in the shared folder, where tasks can look it up."""
+    spark, order = bars.sparkSession, ("symbol", "bar_time")
+    folder = Location(spark, scratch_folder(spark, "provider")).qualified()
+    rows = bars.select(*BAR_COLUMNS).dropna(subset="symbol")
+    ranged = rows.repartitionByRange(tasks_for(spark, bars.count()) or settings.shuffle_partitions(spark), *order)
+    filed = distinct_bars(ranged).withColumns(coerce_ohlcv()).sortWithinPartitions(*order)
+    save(filed, folder, mode="append", **{"parquet.block.size": _ROW_GROUP_BYTES})
+    symbols = spark.read.schema("symbol string").parquet(folder).select("_metadata.file_name", "symbol").distinct()
+    files = symbols.groupBy("file_name").agg(F.min("symbol"), F.max("symbol")).collect()
+    return StoredBars(ArrowLocation(folder), sorted((first, last, name) for name, first, last in files), clock)
+
+
+def _span(file: pq.ParquetFile, group: int) -> tuple[str, str]:
+    """The first and last symbol of a row group. Parquet keeps no statistics of very long texts."""
+    bounds = file.metadata.row_group(group).column(file.schema.names.index("symbol")).statistics
+    if bounds and bounds.has_min_max:
+        return bounds.min, bounds.max
+    symbols = file.read_row_group(group, ["symbol"], use_threads=False)["symbol"]
+    return symbols[0].as_py(), symbols[-1].as_py()
+
+
+class _BarFile:
+    """A file of bars in the order of their symbols. It keeps the row group that was read last."""
+
+    def __init__(self, location: ArrowLocation):
+        self.location = location
+        with location.open() as file:
+            stored = pq.ParquetFile(file)
+            self._footer, self._spans = stored.metadata, [_span(stored, it) for it in range(stored.num_row_groups)]
+        self._group, self._bars, self._places = None, NO_BARS, {}
+
+    def bars_of(self, symbol: str) -> list[pa.Table]:
+        groups = (group for group, (first, last) in enumerate(self._spans) if first <= symbol <= last)
+        return [self._bars_in(group, symbol) for group in groups]
+
+    def _bars_in(self, group: int, symbol: str) -> pa.Table:
+        if group != self._group:
+            with self.location.open() as file:
+                rows = pq.ParquetFile(file, metadata=self._footer).read_row_group(group, use_threads=False)
+            runs = pc.run_end_encode(rows["symbol"].combine_chunks())
+            ends = runs.run_ends.to_pylist()
+            self._places = dict(zip(runs.values.to_pylist(), map(slice, [0, *ends], ends), strict=True))
+            self._group, self._bars = group, rows.select(BARS.names).cast(BARS)
+        return self._bars[self._places.get(symbol, slice(0))]
 
 
 class StoredBars:
-    """Knows the bars from before the clock's time. It holds one symbol's at a time."""
+    """Knows the bars from before the clock's time. It holds one symbol's at a time, and one row group.
 
-    def __init__(self, folder: ArrowLocation, buckets: int, clock: Clock):
-        self._folder, self._buckets, self._clock = folder, buckets, clock
+    ``spans`` has the first symbol, the last symbol and the name of each file, in order. Asking for
+    symbols in their order reads each row group once.
+    """
+
+    def __init__(self, folder: ArrowLocation, spans: list[tuple[str, str, str]], clock: Clock):
+        self._folder, self._spans, self._clock = folder, spans, clock
+        self._file: _BarFile | None = None
         self._symbol, self._bars, self._times = None, NO_BARS, np.empty(0, np.int64)
 
     def newest(self, symbol: str) -> pa.Table:
@@ -52,11 +96,17 @@ class StoredBars:
 
     def _count_up_to(self, symbol: str, moment: int) -> int:
         if symbol != self._symbol:
-            folder, parts = self._folder / f"bucket={zlib.crc32(symbol.encode()) % self._buckets}", [NO_BARS]
-            for name in folder.file_sizes() if folder.exists() else ():
-                with (folder / name.lstrip("/")).open() as file:
-                    own = pq.read_table(file, columns=BARS.names, filters=[("symbol", "=", symbol)], use_threads=False)
-                parts.append(own.cast(BARS))
-            self._symbol, self._bars = symbol, pa.concat_tables(parts).sort_by("bar_time")
+            self._symbol, self._bars = symbol, self._bars_of(symbol)
             self._times = self._bars["bar_time"].cast(pa.int64()).to_numpy()
         return int(self._times.searchsorted(moment, side="right"))
+
+    def _bars_of(self, symbol: str) -> pa.Table:
+        start = bisect_left(self._spans, symbol, key=lambda span: span[1])
+        stop = bisect_right(self._spans, symbol, key=lambda span: span[0])
+        parts = []
+        for *_, name in self._spans[start:stop]:
+            location = self._folder / name
+            if not self._file or self._file.location.path != location.path:
+                self._file = _BarFile(location)
+            parts += self._file.bars_of(symbol)
+        return pa.concat_tables(parts or [NO_BARS])
