@@ -242,3 +242,40 @@ def test_one_query_makes_all_flushes_and_the_timer_takes_few_messages_and_foreig
         stop.set()
         loader.join()
     assert len(runs) == live.read().count() == rejects.read().count() == 1
+
+
+def test_archiving_joins_one_row_per_symbol_and_keeps_19_of_tied_rows(spark, live, archive, monkeypatch):
+    copies = [raw_row("TIED", 0, 1.0, landed=4, day=4), (None, "no time", *day_of_quotes(4)[0][2:])] * 15
+    few = [raw_row("FEW", minute, 1.0, landed=4, day=4) for minute in range(18)]
+    for label, rows in (("one", copies), ("other", copies + few)):
+        live.append_once(frame(spark, rows, schemas.RAW), label)
+    land(live, 4, 8)
+    joined, attach = [], archiving.attach
+
+    def counting_attach(rows, facts, *arguments, **options):
+        joined.append(facts.count())
+        return attach(rows, facts, *arguments, **options)
+
+    monkeypatch.setattr(archiving, "attach", counting_attach)
+    assert archiving.archive_raw_history(live, archive, at("2024-03-07")) == 2 * (30 - 19) + 2 * (25 - 19)
+    kept = [("A", 19 + 25), ("B", 19 + 25), ("FEW", 18), ("TIED", 19), (None, 19)]
+    assert_same_rows(live.read().groupBy("symbol").count(), kept)
+    assert set(joined) == {4}
+
+
+def test_a_first_batch_is_read_once_and_its_late_successors_equal_a_full_run(spark, tmp_path, tight_limits):
+    first = [raw_row("BUSY", minute, minute / 7, landed=day, day=day) for day in (4, 5, 6) for minute in range(25)] * 4
+    batches = [first + day_of_quotes(5), [raw_row("BUSY", 3, 9.0, landed=7, day=5), *day_of_quotes(7)]]
+    batches.append([raw_row("BUSY", 0, 2.0, landed=8, day=8), raw_row("A", 1, 3.0, landed=8, day=4)])
+    store, read = IndicatorStore(spark, str(tmp_path / "indicators")), spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            read.add(len(part))
+            yield part
+
+    for number, rows in enumerate(batches):
+        store.add(frame(spark, rows, schemas.RAW).mapInArrow(counted, schemas.RAW), {"batch": number})
+    assert read.value == sum(map(len, batches))
+    expected = quote_indicators(frame(spark, [row for rows in batches for row in rows], schemas.RAW))
+    assert_same_rows(store.read(), rows_of(expected))

@@ -30,7 +30,8 @@ from tickloom.sources.tables import across_rewrites
 log = logging.getLogger(__name__)
 
 _FOLD = "fold"
-_PLACE = ("file", "row")
+# Rows that tie in ``QUOTE_ORDER`` are told apart by where they are stored.
+_PLACE = (*QUOTE_ORDER, "file_id", "row")
 
 
 def fold_flushes(live: ParquetTable) -> int:
@@ -89,9 +90,9 @@ def _archive(live: ParquetTable, archive: ParquetTable, cutoff: datetime) -> int
         return 0
     with scratch_scope(), archive.pieces.home.draft() as draft:
         aged = _aged(_read(live, before.names), cutoff)
-        needed = materialize(_still_needed(aged))
+        needed = materialize(_first_needed(aged))
         piece = F.get(F.split("file", "/+"), len(re.split("/+", home.qualified())))
-        per_piece = _marked(aged, needed).where("is_moved").groupBy(piece).count()
+        per_piece = _marked(aged, needed).where("is_moved").groupBy("file").count().groupBy(piece).sum("count")
         if not (moving := {unquote(name): count for name, count in per_piece.collect()}):
             return 0
         rows = _read(live, moving)
@@ -125,16 +126,19 @@ def _read(table: ParquetTable, names: Iterable[str]) -> DataFrame:
 
 
 def _aged(rows: DataFrame, cutoff: datetime) -> DataFrame:
-    placed = rows.withColumns({"file": F.col("_metadata.file_path"), "row": F.col("_metadata.row_index")})
+    file = F.col("_metadata.file_path")
+    placed = rows.withColumns({"file": file, "file_id": F.xxhash64(file), "row": F.col("_metadata.row_index")})
     return with_event_time(placed).withColumn("is_old", ~(F.col("event_time") >= cutoff).eqNullSafe(True))
 
 
-def _still_needed(aged: DataFrame) -> DataFrame:
+def _first_needed(aged: DataFrame) -> DataFrame:
+    """The place of each symbol's 19th old row from the end, if it has so many. The rows before it move."""
     # Each task passes on only its own last rows of a symbol, so a busy one gathers nowhere.
-    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, (*QUOTE_ORDER, *_PLACE))))
-    return aged.where("is_old").select(*_PLACE, from_end.alias("from_end")).where(F.col("from_end") < LONG_ROWS)
+    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, _PLACE)))
+    last = aged.where("is_old").withColumn("from_end", from_end).where(F.col("from_end") == LONG_ROWS - 1)
+    return last.select("symbol", F.struct(*_PLACE).alias("first_needed"))
 
 
 def _marked(aged: DataFrame, needed: DataFrame) -> DataFrame:
-    marked = attach(aged, needed, _PLACE, "left", stored=True)
-    return marked.withColumn("is_moved", F.col("is_old") & F.col("from_end").isNull())
+    marked = attach(aged, needed, ["symbol"], "left", stored=True)
+    return marked.withColumn("is_moved", (F.struct(*_PLACE) < F.col("first_needed")).eqNullSafe(True))

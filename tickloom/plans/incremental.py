@@ -10,14 +10,7 @@ from tickloom import schemas
 from tickloom.functions.frames import LONG_ROWS, standard_indicators
 from tickloom.functions.times import session_date
 from tickloom.operators.indicators import INDICATOR_COLUMNS, with_indicators
-from tickloom.operators.quotes import (
-    INDICATOR_INPUTS,
-    QUOTE_ORDER,
-    ordered_quotes,
-    rows_per_symbol,
-    timed_quotes,
-    winning_versions,
-)
+from tickloom.operators.quotes import INDICATOR_INPUTS, QUOTE_ORDER, ordered_quotes, timed_quotes, winning_versions
 from tickloom.operators.series import Series
 from tickloom.operators.skew import attach
 from tickloom.sources.arrivals import arrivals
@@ -65,8 +58,8 @@ class IndicatorStore:
         if self.table.partitions:
             self.add_quotes(ordered_quotes(raw), marks)
         else:
-            quotes = ordered_quotes(raw).withColumn("is_new", F.lit(True))
-            self.table.append(_new_rows_and_tails(quotes, rows_per_symbol(raw)), marks)
+            quotes = materialize(ordered_quotes(raw)).withColumn("is_new", F.lit(True))
+            self.table.append(_new_rows_and_tails(quotes), marks)
 
     def add_quotes(self, quotes: DataFrame, marks: Marks) -> None:
         """Like ``add``, for rows that are ``ordered_quotes`` already."""
@@ -77,11 +70,13 @@ class IndicatorStore:
         is_late = F.min(F.when(F.col("is_new"), place)) < F.max(F.when(~F.col("is_new"), place))
         late = materialize(both.groupBy("symbol").agg(is_late.alias("is_late")).where("is_late"))
 
-        rows = _new_rows_and_tails(both, rows_per_symbol(both))
-        if not late.isEmpty():
-            rewritten, partitions = self._restated(attach(new, late, ["symbol"], "left_semi", stored=True))
-            punctual = attach(rows, late, ["symbol"], "left", stored=True).where("is_tail OR is_late IS NULL")
-            rows, replaced = punctual.unionByName(rewritten, allowMissingColumns=True), replaced + partitions
+        if late.isEmpty():
+            rows = _new_rows_and_tails(both)
+        else:
+            punctual, behind = (attach(both, late, ["symbol"], how, stored=True) for how in ("left_anti", "left_semi"))
+            rewritten, partitions = self._restated(behind.where("is_new").drop("is_new"))
+            rows = _new_rows_and_tails(punctual).unionByName(rewritten, allowMissingColumns=True)
+            rows, replaced = rows.unionByName(_tails(behind), allowMissingColumns=True), replaced + partitions
         self.table.append(rows, marks, replacing=replaced)
 
     def _restated(self, late: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -94,11 +89,15 @@ class IndicatorStore:
         def stored_in(names: list[str]) -> DataFrame:
             return self.table.read(names).withColumn("day", _event_day())
 
-        context = attach(stored_in(needed), cells.select(*_CELL), _CELL, "left_semi", stored=True)
+        def having(rows: DataFrame, condition: str, how: str) -> DataFrame:
+            """Only cells with stored rows are joined. However large a batch is, those are a few for each symbol."""
+            return attach(rows, cells.where("stored > 0").where(condition).select(*_CELL), _CELL, how, stored=True)
+
+        context = materialize(having(stored_in(needed), "true", "left_semi").select(*new.columns))
         sizes = cells.groupBy("symbol").agg(F.sum("count").alias("count"))
-        series = Series.of(context.select(*new.columns).unionByName(new), ["symbol"], QUOTE_ORDER, sizes=sizes)
-        restated = attach(with_indicators(series).rows(), changed, _CELL, "left_semi", stored=True)
-        untouched = attach(stored_in(partitions), changed, _CELL, "left_anti", stored=True)
+        series = Series.of(context.unionByName(new), ["symbol"], QUOTE_ORDER, sizes=sizes)
+        restated = having(with_indicators(series).rows(), "is_changed IS NOT TRUE", "left_anti")
+        untouched = having(stored_in(partitions), "is_changed", "left_anti")
         return untouched.unionByName(restated.withColumn("is_tail", F.lit(False))), partitions
 
     def _cells_around(self, new: DataFrame) -> DataFrame:
@@ -123,19 +122,27 @@ class IndicatorStore:
         flagged = placed.select(
             *_CELL,
             "count",
+            "stored",
             (rows_since_new < LONG_ROWS - 1).alias("is_changed"),
             (rows_until_new < LONG_ROWS - 1).alias("is_needed"),
         )
         return flagged.where(F.col("is_changed") | F.col("is_needed"))
 
 
-def _new_rows_and_tails(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
+def _tails(quotes: DataFrame) -> DataFrame:
+    """Each symbol's last rows as ``is_tail``. A task passes on only its own, so a busy symbol gathers nowhere."""
+    from_end = F.row_number().over(Window.partitionBy("symbol").orderBy(*map(F.desc, QUOTE_ORDER)))
+    last = quotes.withColumn("from_end", from_end).where(F.col("from_end") <= _TAIL_ROWS)
+    return last.select("symbol", *QUOTE_ORDER, F.lit(True).alias("is_tail"))
+
+
+def _new_rows_and_tails(quotes: DataFrame) -> DataFrame:
     """From one window: the rows that are ``is_new``, with indicators, and copies of the last ones as ``is_tail``."""
 
     def near_end(window: WindowSpec) -> dict[str, Column]:
         return {"is_near_end": F.lead("is_new", _TAIL_ROWS).over(window).isNull()}
 
-    series = Series.of(quotes, ["symbol"], [*QUOTE_ORDER, "is_new"], sizes=sizes)
+    series = Series.of(quotes, ["symbol"], [*QUOTE_ORDER, "is_new"])
     rows = series.with_frames(standard_indicators, near_end, before=_TAIL_ROWS, after=_TAIL_ROWS).rows()
     copies = rows.selectExpr("*", "stack(2, false, is_new, true, is_near_end) AS (is_tail, is_kept)")
     return copies.where("is_kept").drop("is_new", "is_near_end", "is_kept")
