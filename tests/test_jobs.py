@@ -5,6 +5,7 @@ import time
 from contextlib import nullcontext
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +104,36 @@ def test_punctual_rows_are_appended_from_the_tails_alone(spark, tmp_path, monkey
     assert max(len(store.table.folders([name])) for name in store.table.partitions) <= 2
 
 
+def test_a_batch_is_counted_in_one_pass_and_the_first_one_is_not_counted_again(spark, tmp_path, monkeypatch):
+    first = [raw_row(symbol, minute, minute / 7, day=day) for symbol in "AB" for day in (4, 5) for minute in range(30)]
+    second = [raw_row(symbol, minute, 2.0, landed=1, day=5) for symbol, minute in [("A", 3), ("A", 40), ("B", 40)]]
+    store, grouped, group_by = incremental.IndicatorStore(spark, str(tmp_path)), [], type(spark.range(0)).groupBy
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "groupBy", lambda rows, *by: grouped.append(rows) or group_by(rows, *by))
+        for batch in (first, second):
+            store.add(frame(spark, batch, schemas.RAW), {})
+    assert sum("close_price" in rows.columns for rows in grouped) == 2
+    assert_same_rows(store.read(), rows_of(quote_indicators(frame(spark, first + second, schemas.RAW))), tolerance=0)
+
+
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_odd_late_rows_are_restated_with_or_without_the_first_counts(spark, tmp_path, monkeypatch, is_stopped):
+    places = [(symbol, day, minute) for symbol in ("A", None) for day in (4, 5, 6) for minute in (None, *range(12))]
+    first = [raw_row(symbol, minute, day + (minute or 0) / 7, day=day) for symbol, day, minute in places] * 2
+    second = [raw_row("A", None, None, landed=1), *[raw_row(None, 3, math.nan, landed=1, day=5)] * 2]
+    second.append(raw_row("NEW", None, 1.0, landed=1))
+    path, everything = str(tmp_path), frame(spark, first + second, schemas.RAW)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError) if is_stopped else nullcontext():
+        if is_stopped:
+            patch.setattr(VersionedTable, "overwrite", Mock(side_effect=RuntimeError("stopped by the test")))
+        incremental.refresh_indicators(frame(spark, first, schemas.RAW), path)
+
+    assert incremental.refresh_indicators(everything, path) == len(second)
+    store = incremental.IndicatorStore(spark, path)
+    store.add(frame(spark, [], schemas.RAW), {})
+    assert_same_rows(store.read(), rows_of(quote_indicators(everything)), tolerance=0)
+
+
 def test_a_refresh_takes_flushes_that_became_visible_after_later_ones(spark, tmp_path):
     raw, path = raw_table(spark, str(tmp_path / "raw")), str(tmp_path / "indicators")
     first = [raw_row("A", 0, 1.0, landed=50), raw_row("A", 5, math.nan, landed=100)]

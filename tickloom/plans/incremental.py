@@ -29,6 +29,16 @@ def _event_day() -> Column:
     return session_date("event_time")
 
 
+def _cell_counts(quotes: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``count`` of rows per symbol and day, and any further aggregates."""
+    return quotes.groupBy("symbol", _event_day().alias("day")).agg(F.count("*").alias("count"), *aggregates)
+
+
+def _symbol_sizes(counts: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``sizes`` of a ``Series`` by symbol, added up from finer counts; and any further aggregates."""
+    return counts.groupBy("symbol").agg(F.sum("count").alias("count"), *aggregates)
+
+
 class IndicatorStore:
     """The indicators of all raw rows so far, one row each, partitioned by trading day and bucket of symbols.
 
@@ -59,30 +69,40 @@ class IndicatorStore:
             self.add_quotes(ordered_quotes(raw), marks)
         else:
             quotes = materialize(ordered_quotes(raw)).withColumn("is_new", F.lit(True))
-            self.table.append(_new_rows_and_tails(quotes), marks)
+            counts = materialize(_cell_counts(quotes))
+            self.table.append(_new_rows_and_tails(quotes, _symbol_sizes(counts)), marks)
+            # After a stop between these two writes, the counts are derived from the rows when they are needed.
+            self._counts.seed(self.table, counts)
 
     def add_quotes(self, quotes: DataFrame, marks: Marks) -> None:
         """Like ``add``, for rows that are ``ordered_quotes`` already."""
-        new = materialize(quotes)
-        replaced = [name for (name,) in new.select(self._tail_partition).distinct().collect()]
+        new, place = materialize(quotes), F.struct(*QUOTE_ORDER)
+        # One pass over the batch tells its buckets, which symbols are late, in which days, and how busy each is.
+        added = materialize(_cell_counts(new, F.min(place).alias("first_new")))
+        replaced = [name for (name,) in added.select(self._tail_partition).distinct().collect()]
         tails = self.table.read(replaced).select(*new.columns, F.lit(False).alias("is_new"))
-        both, place = tails.union(new.withColumn("is_new", F.lit(True))), F.struct(*QUOTE_ORDER)
-        is_late = F.min(F.when(F.col("is_new"), place)) < F.max(F.when(~F.col("is_new"), place))
-        late = materialize(both.groupBy("symbol").agg(is_late.alias("is_late")).where("is_late"))
+        both = tails.union(new.withColumn("is_new", F.lit(True)))
+        in_tails = tails.select("symbol", F.lit(1).alias("count"), place.alias("in_tail"))
+        counts = added.unionByName(in_tails, allowMissingColumns=True)
+        is_late = (F.min("first_new") < F.max("in_tail")).alias("is_late")
+        symbols = _symbol_sizes(counts, is_late, F.min("day").alias("day"))
+        late = materialize(symbols.where("is_late").select("symbol", "day"))
 
         if late.isEmpty():
-            rows = _new_rows_and_tails(both)
+            rows = _new_rows_and_tails(both, _symbol_sizes(counts))
         else:
-            punctual, behind = (attach(both, late, ["symbol"], how, stored=True) for how in ("left_anti", "left_semi"))
-            rewritten, partitions = self._restated(behind.where("is_new").drop("is_new"))
-            rows = _new_rows_and_tails(punctual).unionByName(rewritten, allowMissingColumns=True)
+            sides = ("left_anti", "left_semi")
+            punctual, behind = (attach(both, late.select("symbol"), ["symbol"], how, stored=True) for how in sides)
+            cells = materialize(self._cells_around(added, late))
+            rewritten, partitions = self._restated(behind.where("is_new").drop("is_new"), cells)
+            rows = _new_rows_and_tails(punctual, symbols.where("is_late IS NOT TRUE"))
+            rows = rows.unionByName(rewritten, allowMissingColumns=True)
             rows, replaced = rows.unionByName(_tails(behind), allowMissingColumns=True), replaced + partitions
         self.table.append(rows, marks, replacing=replaced)
 
-    def _restated(self, late: DataFrame) -> tuple[DataFrame, list[str]]:
+    def _restated(self, late: DataFrame, cells: DataFrame) -> tuple[DataFrame, list[str]]:
         """The new rows of late symbols together with all rows of the partitions that they change; and those."""
         new = late.withColumn("day", _event_day())
-        cells = materialize(self._cells_around(new))
         changed = cells.where("is_changed").select(*_CELL)
         needed, partitions = (self.table.partitions_named(it.select(self._cell_partition)) for it in (cells, changed))
 
@@ -94,22 +114,21 @@ class IndicatorStore:
             return attach(rows, cells.where("stored > 0").where(condition).select(*_CELL), _CELL, how, stored=True)
 
         context = materialize(having(stored_in(needed), "true", "left_semi").select(*new.columns))
-        sizes = cells.groupBy("symbol").agg(F.sum("count").alias("count"))
-        series = Series.of(context.unionByName(new), ["symbol"], QUOTE_ORDER, sizes=sizes)
+        series = Series.of(context.unionByName(new), ["symbol"], QUOTE_ORDER, sizes=_symbol_sizes(cells))
         restated = having(with_indicators(series).rows(), "is_changed IS NOT TRUE", "left_anti")
         untouched = having(stored_in(partitions), "is_changed", "left_anti")
         return untouched.unionByName(restated.withColumn("is_tail", F.lit(False))), partitions
 
-    def _cells_around(self, new: DataFrame) -> DataFrame:
-        """The symbol-days whose rows can change (``is_changed``) or are needed to recompute those."""
-        self._counts.derive(self.table, lambda rows: rows.groupBy("symbol", _event_day().alias("day")).count())
-        buckets = self._buckets.first_days(new, F.col("day"))
+    def _cells_around(self, added: DataFrame, late: DataFrame) -> DataFrame:
+        """The days of ``late`` symbols whose rows can change (``is_changed``) or are needed to recompute those."""
+        self._counts.derive(self.table, _cell_counts)
+        buckets = self._buckets.first_days(late, F.col("day"))
         stored = self._counts.read(partitions_of(self._counts, buckets, whole_history=True))
-        stored = attach(stored, new.select("symbol").distinct(), ["symbol"], "left_semi")
         stored = stored.withColumn("stored", F.col("count"))
-        added = new.groupBy(*_CELL).count().withColumn("stored", F.lit(0))
+        counts = stored.unionByName(added.select(*_CELL, "count", F.lit(0).alias("stored")))
+        counts = attach(counts, late.select("symbol"), ["symbol"], "left_semi", stored=True)
         totals = (F.sum(name).alias(name) for name in ("count", "stored"))
-        cells = stored.unionByName(added).groupBy(*_CELL).agg(*totals)
+        cells = counts.groupBy(*_CELL).agg(*totals)
 
         # One row per day and symbol, so the calendar bounds these windows.
         forwards = Window.partitionBy("symbol").orderBy("day")
@@ -136,13 +155,13 @@ def _tails(quotes: DataFrame) -> DataFrame:
     return last.select("symbol", *QUOTE_ORDER, F.lit(True).alias("is_tail"))
 
 
-def _new_rows_and_tails(quotes: DataFrame) -> DataFrame:
+def _new_rows_and_tails(quotes: DataFrame, sizes: DataFrame) -> DataFrame:
     """From one window: the rows that are ``is_new``, with indicators, and copies of the last ones as ``is_tail``."""
 
     def near_end(window: WindowSpec) -> dict[str, Column]:
         return {"is_near_end": F.lead("is_new", _TAIL_ROWS).over(window).isNull()}
 
-    series = Series.of(quotes, ["symbol"], [*QUOTE_ORDER, "is_new"])
+    series = Series.of(quotes, ["symbol"], [*QUOTE_ORDER, "is_new"], sizes=sizes)
     rows = series.with_frames(standard_indicators, near_end, before=_TAIL_ROWS, after=_TAIL_ROWS).rows()
     copies = rows.selectExpr("*", "stack(2, false, is_new, true, is_near_end) AS (is_tail, is_kept)")
     return copies.where("is_kept").drop("is_new", "is_near_end", "is_kept")

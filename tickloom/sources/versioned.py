@@ -151,6 +151,10 @@ class VersionedTable:
         if changed or not self.version:
             self.replace(compute(source.read(changed)), changed, {"source_version": source.version})
 
+    def seed(self, source: "VersionedTable", rows: DataFrame) -> None:
+        """Store what ``derive`` would compute from all of ``source``, where the writer has it at hand already."""
+        self.overwrite(rows, {"source_version": source.version})
+
     def unused_folders(self) -> list[str]:
         """Data folders that the current version doesn't use, for a storage policy to expire."""
         used = self._use_counts()
