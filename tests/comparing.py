@@ -69,3 +69,17 @@ def assert_matches_sql(found: DataFrame, statement: str, data_dir: str) -> None:
     expected = run_sql(statement, data_dir)
     assert found.columns == expected.column_names
     assert_same_rows(found, rows_of(expected))
+
+
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a query and return how many rows each of its shuffles wrote, from the last shuffle to the first."""
+
+    def written(node) -> list[int]:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if node.nodeName() == "Exchange" else []
+        children = node.children()
+        return own + [rows for index in range(children.size()) for rows in written(children.apply(index))]
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan().executedPlan())

@@ -1,10 +1,11 @@
 import math
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_same_rows, at, rows_of
+from tests import brute_force, invented
+from tests.comparing import assert_matches_sql, assert_same_rows, at, rows_of, shuffled_rows
 from tests.invented import NEW_YORK, frame, raw_row
 from tickloom import schemas
 from tickloom.functions.times import format_bar_time, parse_event_time, session_date
@@ -146,6 +147,26 @@ def test_equal_closes_have_no_volatility_across_a_block_boundary(spark, close):
     assert rows_of(found) == [(1, None), (2, 0.0), (3, 0.0), (4, 0.0)] + [(5, 0.0)] * 8
 
 
+def test_clock_frames_shuffle_neither_echoes_nor_repeats(spark):
+    rows = series("A", [1.0] * 240) + [raw_row("A", 7, 1.0)] * 1000
+    result = clock_frames.time_window_indicators(frame(spark, rows, schemas.RAW))
+    into_spans, into_closes = shuffled_rows(result)
+    assert into_spans == 240 + 2 * clock_frames.LONG_MINUTES
+    assert into_closes < 250
+
+
+@pytest.mark.parametrize("boundary", ["2024-03-04 16:00", "1970-01-01 00:00"])
+def test_clock_frames_reach_across_spans_to_the_microsecond(spark, tmp_path, boundary):
+    steps = [timedelta(minutes=minute, microseconds=micros) for minute in range(-130, 30, 5) for micros in (-1, 0, 1)]
+    times = [(at(boundary) + step).isoformat() for step in steps]
+    rows = [("A", time, *raw_row("A", 0, 1.0 + number % 7)[2:]) for number, time in enumerate(times)]
+    resent = [(*row[:2], *raw_row("A", 0, close, landed=1)[2:]) for row in rows[::4] for close in (9.0, None, NAN)]
+    odd = [(None, *rows[0][1:]), ("A", None, *rows[0][2:]), raw_row("A", None, 2.0), raw_row("ALONE", 25, 3.0)]
+    data = invented.write({"raw_stock_data": rows * 2 + resent + odd}, tmp_path)
+    assert_matches_sql(queries.time_window_indicators(spark, data), queries.TIME_WINDOW_INDICATORS_SQL, data)
+    assert clock_frames.time_window_indicators(frame(spark, [], schemas.RAW)).isEmpty()
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_total_returns_follow_one_share_bar_by_bar(spark, request, tight_limits, folder):
     data_dir, expected = request.getfixturevalue(folder), []

Echo closes after the shuffle in time_window_indicators

Symptom: time_window_indicators shuffled 3.5 times the size of its input.
Evidence: On 37 MB of raw quotes it shuffled 132 MB. Of those, 98 MB were three copies of every close, each with four helper columns.
Fix: Closes are shuffled by symbol and two-hour span, and only those of a span's last 20 minutes travel twice. The copies and helper columns are made after the shuffle. Repeated quotes still collapse before any shuffle.
Effect: at 1 GB of input CPU 440 -> 410 s, shuffle 1.38 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 1808 -> 1468 s, shuffle 8.19 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 387 -> 373 s, shuffle 1.28 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 638 -> 201 MB.

@@ -4,34 +4,32 @@ Spark aggregates a sliding frame anew for every row, which is quadratic for a sy
 times a second. Here time is cut into blocks as long as the frame. A row's frame is then the head
 of its own block plus the tail of the previous one, and both are running aggregates. To bring the
 tail into reach, every close is echoed one frame length later.
+
+The echoes are made after the shuffle, which deals closes out in spans of several blocks. Only the
+closes of a span's last block travel twice, because they are echoed into the next span.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom import settings
 from tickloom.functions.times import MICROS, MINUTE, floor_div
 from tickloom.operators.quotes import final_closes, priced_quotes
 
 # The long frame must be a multiple of the short one, so that blocks nest.
 SHORT_MINUTES = 5
 LONG_MINUTES = 20
+# Long blocks in a span. With more, fewer closes travel twice, but a busy symbol is spread over fewer tasks.
+SPAN_BLOCKS = 6
 
 
 def time_window_indicators(raw: DataFrame) -> DataFrame:
     """Row counts, mean closes and volatility over the last 5 and 20 minutes up to each close."""
-    echoes = final_closes(priced_quotes(raw)).withColumn("delay", F.explode(F.lit([0, SHORT_MINUTES, LONG_MINUTES])))
-    at = F.unix_micros("event_time") + F.col("delay").cast("bigint") * (MINUTE * MICROS)
-    blocks = echoes.withColumns(
-        {
-            "long_block": floor_div(at, LONG_MINUTES * MINUTE * MICROS),
-            "short_block": floor_div(at, SHORT_MINUTES * MINUTE * MICROS),
-            # An echo sorts just before a close of the same instant, and so is outside its frame.
-            "place": 2 * at + (F.col("delay") == 0).cast("int"),
-        }
-    ).repartition("symbol", "long_block")
-
-    heads = _running_stats(blocks, "head", long_delay=0, short_delay=0)
-    backwards = heads.withColumns({name: -F.col(name) for name in ("short_block", "place")})
+    closes = _in_spans(final_closes(priced_quotes(raw)))
+    heads = _running_stats(_placed(closes, delay=F.lit(0)), "head", long_delay=0, short_delay=0)
+    echoes = _placed(heads, delay=F.explode(F.lit([0, SHORT_MINUTES, LONG_MINUTES])))
+    in_span = echoes.where(floor_div(F.col("long_block"), SPAN_BLOCKS) == F.col("span"))
+    backwards = in_span.withColumns({name: -F.col(name) for name in ("short_block", "place")})
     both = _running_stats(backwards, "tail", long_delay=LONG_MINUTES, short_delay=SHORT_MINUTES)
 
     def total(stat: str) -> Column:
@@ -49,11 +47,33 @@ def time_window_indicators(raw: DataFrame) -> DataFrame:
     )
 
 
+def _in_spans(closes: DataFrame) -> DataFrame:
+    """Deal each close to its own ``span``, and to the next one if it is echoed there."""
+    block = floor_div(F.unix_micros("event_time"), LONG_MINUTES * MINUTE * MICROS)
+    spans = F.sequence(floor_div(block, SPAN_BLOCKS), floor_div(block + 1, SPAN_BLOCKS))
+    # Spark would merge partitions by their size before the echoes, and so give a task too many rows to sort.
+    tasks = settings.shuffle_partitions(closes.sparkSession)
+    return closes.withColumn("span", F.explode(spans)).repartition(tasks, "symbol", "span")
+
+
+def _placed(closes: DataFrame, delay: Column) -> DataFrame:
+    """Add the blocks and the ``place`` at which each close stands ``delay`` minutes later."""
+    at = F.unix_micros("event_time") + F.col("delay").cast("bigint") * (MINUTE * MICROS)
+    return closes.withColumn("delay", delay).withColumns(
+        {
+            "long_block": floor_div(at, LONG_MINUTES * MINUTE * MICROS),
+            "short_block": floor_div(at, SHORT_MINUTES * MINUTE * MICROS),
+            # An echo sorts just before a close of the same instant, and so is outside its frame.
+            "place": 2 * at + (F.col("delay") == 0).cast("int"),
+        }
+    )
+
+
 def _running_stats(rows: DataFrame, side: str, long_delay: int, short_delay: int) -> DataFrame:
     """Add running aggregates of the closes with the given delays; both windows share one sort."""
     so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
-    in_long = so_far.partitionBy("symbol", "long_block").orderBy("short_block", "place")
-    in_short = so_far.partitionBy("symbol", "long_block", "short_block").orderBy("place")
+    in_long = so_far.partitionBy("symbol", "span", "long_block").orderBy("short_block", "place")
+    in_short = so_far.partitionBy("symbol", "span", "long_block", "short_block").orderBy("place")
     long, short = (F.when(F.col("delay") == d, F.col("close_price")) for d in (long_delay, short_delay))
     return rows.withColumns(
         {
