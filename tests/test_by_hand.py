@@ -10,8 +10,10 @@ from math import inf, log, nan, sqrt
 import pytest
 
 from tests import invented
-from tests.comparing import assert_same_rows, at, rows_of
+from tests.comparing import assert_same_rows, at, rows_of, shuffled_rows
 from tickloom.cli import find_queries
+from tickloom.operators.bars import resample_bars
+from tickloom.schemas import PROVIDER_BARS
 
 QUERIES = find_queries()
 OPEN = at("2024-03-11 13:30")
@@ -182,6 +184,29 @@ def test_resampled_days_start_at_midnight_in_new_york(run):
     )
 
 
+def test_resampling_shuffles_a_bar_once_for_all_three_lengths(spark):
+    bars = [bar(symbol, minute(61 * number), 1.0) for symbol in "AB" for number in range(50)]
+    into_days, into_bars = shuffled_rows(resample_bars(invented.frame(spark, bars + bars[:1] * 1000, PROVIDER_BARS)))
+    assert into_days == len(bars) and into_bars < len(bars) + 10
+
+
+def test_resampling_keeps_bars_without_a_symbol_or_a_time(run):
+    bars = [bar(None, OPEN, 2.0, -3), bar(None, minute(1), 4.0, 7), bar("A", None, 5.0), bar("A", OPEN, nan)]
+    starts = {"5m": OPEN, "1h": at("2024-03-11 13:00"), "1d": at("2024-03-11 04:00")}
+    assert_same_rows(
+        run("resample_bars", bars=bars * 2),
+        [(length, None, start, 2.0, 4.0, 2.0, 4.0, 7, 2) for length, start in starts.items()]
+        + [(length, "A", None, None, 5.0, 5.0, None, 1, 1) for length in starts],
+    )
+
+
+@pytest.mark.parametrize("eve, hours", [("2024-03-11 03:55", 2), ("1880-03-11 04:53", 1)])
+def test_resampled_hours_stay_whole_around_midnight(spark, eve, hours):
+    bars = invented.frame(spark, [bar("A", eve, 1.0), bar("A", at(eve) + timedelta(minutes=5), 1.0)], PROVIDER_BARS)
+    assert dict(resample_bars(bars).groupBy("bar_length").count().collect()) == {"5m": 2, "1h": hours, "1d": 2}
+    assert resample_bars(bars.limit(0)).isEmpty()
+
+
 def test_the_bar_that_carries_a_split_is_in_new_shares(run):
     bars = [bar("A", OPEN, 12.0, 3), bar("A", minute(1), nan, None, split=2.0), bar("A", minute(2), 2.0, split=3.0)]
     found = run("split_adjusted_closes", bars=[*bars, bars[2], bar("A", minute(3), 2.0, split=nan)])

Roll up all bar lengths from one shuffle in resample_bars

Symptom: resample_bars shuffled more than ten times the size of its input.
Evidence: On 27 MB of bars it shuffled 285 MB: 73 to drop copies, 89 for five-minute bars and 123 for all lengths. Dropping copies scatters a period's bars over the tasks, so the partial roll-ups merged little.
Fix: The distinct bars are shuffled once by symbol and New York day, and one aggregation makes all three lengths there. Copies still collapse before any shuffle, and a busy symbol is spread by its days.
Effect: at 1 GB of input CPU 372 -> 291 s, shuffle 3.08 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 570 -> 537 MB; at 6 GB of input CPU 1649 -> 1258 s, shuffle 19.37 -> 9.36 GB, spill 3.30 -> 3.30 GB, read 1.90 -> 1.90 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 344 -> 306 s, shuffle 3.08 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 570 -> 537 MB.

@@ -29,6 +29,8 @@ from tickloom.schemas import BAR_VALUES, PRICES
 
 BAR_COLUMNS = ("symbol", "bar_time", *BAR_VALUES)
 GRID_MINUTES = 15
+# New York took up standard time on this date. Until then its midnight fell inside a clock hour.
+_STANDARD_TIME_FROM = date(1883, 11, 18)
 
 
 def distinct_bars(bars: DataFrame) -> DataFrame:
@@ -96,31 +98,25 @@ def closing_polls(bars: DataFrame, dates: Sequence[date]) -> DataFrame:
 
 def resample_bars(bars: DataFrame) -> DataFrame:
     """Five-minute, hourly and daily bars from the bars whose four prices are usable."""
-    usable = distinct_bars(bars.where(is_price(*PRICES))).withColumns(
-        {"volume": F.greatest("volume", F.lit(0)), "bar_count": F.lit(1).cast("bigint")}
-    )
-
-    def roll_up(rows: DataFrame, *keys: Column | str) -> DataFrame:
-        return rows.groupBy("symbol", *keys).agg(
-            F.min("bar_time").alias("bar_time"),
-            F.min_by("open_price", "bar_time").alias("open_price"),
-            F.max("high_price").alias("high_price"),
-            F.min("low_price").alias("low_price"),
-            F.max_by("close_price", "bar_time").alias("close_price"),
-            F.sum("volume").alias("volume"),
-            F.sum("bar_count").alias("bar_count"),
-        )
-
-    # Longer periods are made of whole five-minute bars, so only those are copied to each length.
+    usable = distinct_bars(bars.where(is_price(*PRICES)))
+    # No period reaches across days, so one shuffle by symbol and day serves all three lengths.
+    day = F.greatest(session_date("bar_time"), F.lit(_STANDARD_TIME_FROM))
+    by_day = usable.withColumn("day", day).repartition("symbol", "day")
     starts = {
         "5m": period_start("bar_time", 5 * MINUTE),
         "1h": period_start("bar_time", HOUR),
         "1d": session_time(session_date("bar_time"), 0),
     }
-    shortest = roll_up(usable, starts["5m"].alias("shortest"))
     periods = F.stack(F.lit(len(starts)), *(it for pair in starts.items() for it in map(F.lit, pair)))
-    copies = shortest.select("*", periods.alias("bar_length", "period_start"))
-    rolled = roll_up(copies, "bar_length", "period_start")
+    copies = by_day.select("*", periods.alias("bar_length", "period_start"))
+    rolled = copies.groupBy("symbol", "day", "bar_length", "period_start").agg(
+        F.min_by("open_price", "bar_time").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "bar_time").alias("close_price"),
+        F.sum(F.greatest("volume", F.lit(0))).alias("volume"),
+        F.count("*").alias("bar_count"),
+    )
     return rolled.select("bar_length", "symbol", "period_start", *BAR_VALUES, "bar_count")
 
 
